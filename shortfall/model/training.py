@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from shortfall.model.inputs import Design
@@ -45,13 +46,14 @@ def fit_logistic(
 def forest_scores(train: DataFrame, scored: DataFrame) -> DataFrame:
     """Fits a random forest on the same inputs and weights, and adds its ``risk_score`` to other rows.
 
-    All trees grow together, so the fit takes about one pass over the rows per level of depth.
+    Regression on a 0/1 label makes each leaf the weighted share of label 1. All trees grow
+    together, so the fit takes about one pass over the rows per level of depth.
     """
     design = Design.measure(train)
     design.require_both_labels()
-    forest = RandomForestClassifier(weightCol="weight", **FOREST_SETTINGS).fit(_examples(train, design))
-    predicted = forest.transform(scored.withColumn("features", array_to_vector(design.scaled_values())))
-    return predicted.select(*scored.columns, vector_to_array(predicted["probability"])[1].alias("risk_score"))
+    learner = RandomForestRegressor(weightCol="weight", predictionCol="risk_score", **FOREST_SETTINGS)
+    forest = learner.fit(_examples(train, design))
+    return forest.transform(scored.withColumn("features", array_to_vector(design.scaled_values()))).drop("features")
 
 
 def _examples(rows: DataFrame, design: Design) -> DataFrame:
