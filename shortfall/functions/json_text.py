@@ -1,41 +1,30 @@
-"""Strict decoding of JSON response bodies."""
+"""Strict decoding of JSON text, as SQL expressions over a column or another expression."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
-}
 
-
-def parse_document(text: Column | str, data_type: str) -> Column:
+def document_sql(text: str, data_type: str) -> str:
     """The value of text that is exactly one complete JSON document of the given type, else null.
 
     ``from_json`` alone returns parts of a broken document and ignores whatever follows a
     complete one. Decoding the text inside an enclosing document exposes both.
     """
-    enclosed = F.concat(F.lit('{"documents":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(enclosed, f"documents array<{data_type}>, closed boolean, corrupt string", _STRICT)
-
-    def only_document(outcome: Column) -> Column:
-        documents = outcome["documents"]
-        is_sound = outcome["closed"] & F.isnull(outcome["corrupt"]) & (F.array_size(documents) == 1)
-        return F.when(is_sound, F.get(documents, 0))
-
-    # Binding the outcome to a lambda variable decodes the text once for all of its uses.
-    return F.get(F.transform(F.array(parsed), only_document), 0)
+    enclosed = f"""'{{"documents":[' || {text} || '],"closed":true}}'"""
+    decoded = f"from_json({enclosed}, 'documents array<{data_type}>, closed boolean, corrupt string', {_STRICT})"
+    is_sound = "outcome.closed AND outcome.corrupt IS NULL AND size(outcome.documents) = 1"
+    return with_value(decoded, "outcome", f"if({is_sound}, outcome.documents[0], NULL)")
 
 
-def parse_records(text: Column | str, record_type: str) -> Column:
+def records_sql(text: str, record_type: str) -> str:
     """The elements of a complete JSON array as structs, else null.
 
     A value of an unexpected type nulls only its own field or element. Arrays with such
     values are decoded a second time, element by element.
     """
-    elements = parse_document(text, "array<string>")
-    return F.coalesce(
-        parse_document(text, f"array<{record_type}>"),
-        F.transform(elements, lambda element: F.from_json(element, record_type)),
-    )
+    one_by_one = f"transform({document_sql(text, 'array<string>')}, element -> from_json(element, '{record_type}'))"
+    return f"coalesce({document_sql(text, f'array<{record_type}>')}, {one_by_one})"
+
+
+def with_value(value: str, name: str, expression: str) -> str:
+    """An expression in which ``name`` stands for a costly value, which is then computed only once."""
+    return f"transform(array({value}), {name} -> {expression})[0]"

@@ -5,63 +5,65 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SINGLE_QUOTED = r"(?:[^'\\\r\n]++|\\.)*+'"
-_DOUBLE_QUOTED = r'(?:[^"\\\r\n]++|\\.)*+"'
-_TEXT = rf"""(?:'{_SINGLE_QUOTED}|"{_DOUBLE_QUOTED})"""
-_CONSTANT = r"(?:None|True|False|[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?)"
-_SCALAR = rf"(?:{_TEXT}|{_CONSTANT})"
-_FLAT_DICTIONARY = rf"\{{(?:{_TEXT}: ?{_SCALAR}(?:, ?|(?=\}})))*+\}}"
-_TEXT_MARK = "t"
+from shortfall.functions.json_text import document_sql
+from shortfall.functions.sql_text import text_sql
 
-# What stands outside quotes in a Python literal, and the JSON that takes its place.
-_JSON_FOR_SYNTAX = (
-    (_CONSTANT, '""'),
-    (r"\(", "["),
-    (r"\)", "]"),
-    (r",(?=\s*+[\]}])", ""),
-)
+_TEXT = r"""(?>'[^'\\\r\n]*(?:\\.[^'\\\r\n]*)*+'|"[^"\\\r\n]*(?:\\.[^"\\\r\n]*)*+")"""
+_CONSTANT = r"(?:None|True|False|[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?)"
+_TOKEN = rf"(?s){_TEXT}|{_CONSTANT}|,\s*+[\])}}]|."
+_TEXT_PIECE = r"[^\\]++|\\(?:x\p{XDigit}{2}|u\p{XDigit}{4}|U00(?:10|0\p{XDigit})\p{XDigit}{4}|[0-7]{1,3}|.)"
 
-# The escapes that JSON lacks, and what takes their place.
-_JSON_FOR_ESCAPE = (
-    (r"\\x", r"\\u00"),
-    (r"""\\(?![\\'"bfnrtu])""", r"\\\\"),
-)
+# The letters of Python's one-letter escapes, and the characters that they stand for.
+_ESCAPE_LETTERS = "\\'\"abfnrtv"
+_ESCAPED_CHARACTERS = "\\'\"\a\b\f\n\r\t\v"
 
 
-def dictionary_text(cell: Column | str, key: str) -> Column:
-    """The text stored under a top-level ``key`` in a cell such as ``{'id': 1, 'label': 'x'}``.
+def dictionary_text(column: str, key: str) -> Column:
+    """The text stored under a top-level ``key`` in cells such as ``{'id': 1, 'label': 'x'}``.
 
     A malformed cell, a value that is no dictionary, and an absent or non-text entry give null.
-    Octal, named and eight-digit escapes are left as they are written.
     """
-    return F.coalesce(_usual_entry(cell, key), _any_entry(cell, key))
+    return F.expr(f"coalesce({_usual_entry(column, key)}, {_unescaped(_any_entry(column, key))})")
 
 
-def _usual_entry(cell: Column | str, key: str) -> Column:
-    """Checks and reads, in one match, a cell that is nested at most once and has no escape in the entry."""
-    name = rf"""(?:'{re.escape(key)}'|"{re.escape(key)}")"""
-    wanted = rf"""{name}: ?(['"])((?<=')[^'\\\r\n]*+|(?<=")[^"\\\r\n]*+)\1"""
-    other = rf"(?!{name}){_TEXT}: ?(?:{_SCALAR}|{_FLAT_DICTIONARY})"
-    whole_cell = rf"^\{{(?:{other}, ?)*+{wanted}(?:, ?{other})*+\}}\z"
-    return F.get(F.regexp_extract_all(cell, F.lit(whole_cell), 2), 0)
+def _usual_entry(cell: str, key: str) -> str:
+    """Checks and reads the usual cell in one match: plain keys, at most one level of nesting, no escape in the entry."""
+    name = r"""(?:'\w*'|"\w*"): """
+    scalar = rf"(?>\d+|{_TEXT}|None|True|False)"
+    other = rf"(?!.{re.escape(key)}){name}(?:{scalar}|\{{{name}{scalar}(?:, {name}{scalar})*+\}})"
+    wanted = rf"""(?:'{re.escape(key)}'|"{re.escape(key)}"): (['"])((?<=')[^'\\\r\n]*|(?<=")[^"\\\r\n]*)\1"""
+    whole_cell = rf"^\{{(?:{other}, )*+{wanted}(?:, {other})*+\}}\z"
+    return f"get(regexp_extract_all({cell}, {text_sql(whole_cell)}, 2), 0)"
 
 
-def _any_entry(cell: Column | str, key: str) -> Column:
-    """Rewrites the cell as JSON and leaves its structure to Spark's JSON reader.
+def _any_entry(cell: str, key: str) -> str:
+    """Rewrites the cell token by token as JSON, and leaves its structure to Spark's JSON reader.
 
-    That reader returns nested values as text too, so every real text is marked by a first letter.
+    Texts become their hexadecimal digits. That spares translating their escapes, and a value
+    that does not decode from hexadecimal afterwards was no text.
     """
-    text = F.regexp_substr(cell, F.lit(rf"^\s*+\{{(?:{_TEXT}|{_CONSTANT}|[\s{{}}\[\](),:])*+\z"))
-    text = F.regexp_replace(text, rf"""(')({_SINGLE_QUOTED})|(")({_DOUBLE_QUOTED})""", f"$1$3{_TEXT_MARK}$2$4")
-    for syntax, json in _JSON_FOR_SYNTAX:
-        text = _replace_tokens(text, syntax, json, step=rf"""[\s:{{}}]++|{_TEXT}|[^'"]""")
-    for escape, json in _JSON_FOR_ESCAPE:
-        text = _replace_tokens(text, escape, json, step=r"[^\\]++|\\.")
-    enclosed = F.concat(F.lit('[{"cell":'), text, F.lit("}]"))
-    entry = F.get_json_object(enclosed, f"$[0].cell['{_TEXT_MARK}{key}']")
-    return F.get(F.regexp_extract_all(entry, F.lit(f"(?s)^{_TEXT_MARK}(.*)"), 1), 0)
-
-
-def _replace_tokens(text: Column, token: str, replacement: str, step: str) -> Column:
-    """Replaces ``token`` wherever it can be reached from the start in whole ``step`` matches."""
-    return F.regexp_replace(text, rf"\G((?:(?!{token})(?:{step}))*+){token}", f"$1{replacement}")
+    as_json = f"""CASE WHEN token RLIKE {text_sql(f"^{_TEXT}")} THEN '"' || hex(substr(token, 2, len(token) - 2)) || '"'
+                       WHEN token RLIKE {text_sql(f"^{_CONSTANT}")} THEN '"constant"'
+                       WHEN token RLIKE {text_sql(r"^[\[\](){},:\s]")} THEN translate(right(token, 1), '()', '[]')
+                       ELSE '?' END"""
+    field = key.encode().hex().upper()
+    document = document_sql(_rewritten(cell, _TOKEN, as_json), f"struct<`{field}`: string>")
+    return f"string(unhex({document}.`{field}`))"
+
+
+def _unescaped(text: str) -> str:
+    def character(hex_code: str) -> str:
+        return f"substr(decode(unhex('00000020' || lpad({hex_code}, 8, '0')), 'UTF-32'), 2)"
+
+    letters, characters = text_sql(_ESCAPE_LETTERS), text_sql(_ESCAPED_CHARACTERS)
+    meaning = f"""CASE WHEN token RLIKE {text_sql(r"^\\[xuU].")} THEN {character("substr(token, 3)")}
+                       WHEN token RLIKE {text_sql(r"^\\[0-7]")} THEN {character("conv(substr(token, 2), 8, 16)")}
+                       WHEN token RLIKE {text_sql(rf"^\\[{re.escape(_ESCAPE_LETTERS)}]")}
+                           THEN translate(right(token, 1), {letters}, {characters})
+                       ELSE token END"""
+    return _rewritten(text, _TEXT_PIECE, meaning)
+
+
+def _rewritten(text: str, token_pattern: str, replacement: str) -> str:
+    tokens = f"regexp_extract_all({text}, {text_sql(token_pattern)}, 0)"
+    return f"array_join(transform({tokens}, token -> {replacement}), '')"

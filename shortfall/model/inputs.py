@@ -110,7 +110,7 @@ class Design:
 
     def weight(self) -> Column:
         """A row's weight, such that both labels carry the same total and all weights sum to the row count."""
-        return F.expr(f"{self.size}D / (2D * if(label = 1, {self.positives}L, {self.negatives}L))")
+        return F.expr(f"try_divide({self.size}D, 2D * if(label = 1, {self.positives}L, {self.negatives}L))")
 
 
 def input_matrix(training: DataFrame, design: Design) -> DataFrame:

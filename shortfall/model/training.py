@@ -1,5 +1,6 @@
 """Distributed fits with MLlib."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -17,6 +18,9 @@ MAX_ITERATIONS = 1_000
 # them. MLlib's default tolerance stops well short of the optimum there.
 TOLERANCE = 1e-12
 
+# Every step of a fit is a Spark job. Tasks with fewer rows than this take longer to start than to run.
+MIN_EXAMPLES_PER_TASK = 50_000
+
 FOREST_SETTINGS = {"numTrees": 48, "maxDepth": 6, "minInstancesPerNode": 10, "seed": 7}
 
 
@@ -58,4 +62,4 @@ def forest_scores(train: DataFrame, scored: DataFrame) -> DataFrame:
 
 def _examples(rows: DataFrame, design: Design) -> DataFrame:
     prepared = rows.withColumns({"features": array_to_vector(design.scaled_values()), "weight": design.weight()})
-    return prepared.select("features", "label", "weight")
+    return prepared.select("features", "label", "weight").coalesce(math.ceil(design.size / MIN_EXAMPLES_PER_TASK))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortfall.functions.numbers import normalize_din
-from shortfall.operators.grouping import first_per_key
+from shortfall.operators.columns import with_costly_columns
 from shortfall.operators.joins import lookup
 from shortfall.operators.reports import typed_reports
 
@@ -31,8 +31,8 @@ COMBINED_REPORT_COLUMNS = (
 
 
 def with_din(products: DataFrame) -> DataFrame:
-    """Adds each product's ``din`` in plain form. A generator yields it, so filters don't decode it again."""
-    return products.withColumn("din", F.explode(F.array(normalize_din("drug_identification_number"))))
+    """Adds each product's ``din`` in plain form."""
+    return with_costly_columns(products, {"din": normalize_din("drug_identification_number")})
 
 
 def named_ingredients(ingredients: DataFrame) -> DataFrame:
@@ -66,9 +66,14 @@ def first_ingredients(ingredients: DataFrame) -> DataFrame:
 
 def first_products(products: DataFrame, keep_null_din: bool = False) -> DataFrame:
     """The first product of each DIN: by download order where ``seq`` gives it, else by ``drug_code``."""
-    order = [name for name in ("seq", "drug_code") if name in products.columns]
-    keyed = with_din(products).selectExpr("din", *order, "company_name", "class_name AS drug_class")
-    return first_per_key(keyed if keep_null_din else keyed.where("din IS NOT NULL"), ["din"], order).drop("seq")
+    order = "coalesce(seq, drug_code)" if "seq" in products.columns else "drug_code"
+    keyed = with_din(products) if keep_null_din else with_din(products).where("din IS NOT NULL")
+    # The order has no ties, so all columns come from one row. Picking them singly lets Spark skip unused ones.
+    return keyed.groupBy("din").agg(
+        F.expr(f"min_by(drug_code, {order}) AS drug_code"),
+        F.expr(f"min_by(company_name, {order}) AS company_name"),
+        F.expr(f"min_by(class_name, {order}) AS drug_class"),
+    )
 
 
 def build_dimension(products: DataFrame, ingredients: DataFrame, keep_null_din: bool = False) -> DataFrame:

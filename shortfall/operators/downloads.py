@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortfall.functions.json_text import parse_document
+from shortfall.functions.json_text import document_sql
 from shortfall.operators.grouping import last_per_key
 from shortfall.operators.joins import lookup
 from shortfall.runtime import materialize
@@ -92,8 +92,8 @@ def restart_points(pages: DataFrame) -> DataFrame:
 def field_profile(pages: DataFrame) -> DataFrame:
     """Every top-level field of the envelopes and of the records, with how often it is present and null."""
     any_object = "map<string, string>"
-    envelopes = pages.where(f"http_status < {FIRST_ERROR_STATUS}").select(
-        "page_id", F.explode(F.array(parse_document("body", any_object))).alias("envelope")
+    envelopes = pages.where(f"http_status < {FIRST_ERROR_STATUS}").selectExpr(
+        "page_id", f"explode(array({document_sql('body', any_object)})) AS envelope"
     )
     records = f"transform(from_json(envelope['data'], 'array<string>'), record -> from_json(record, '{any_object}'))"
     objects = envelopes.selectExpr(

@@ -1,30 +1,21 @@
 """Small aggregation patterns that several jobs share."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortfall.runtime import materialize
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The whole row that sorts first within each key. Null sorts lowest."""
-    return _pick_per_key(rows, keys, order, F.min_by)
-
-
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The whole row that sorts last within each key. Null sorts lowest."""
-    return _pick_per_key(rows, keys, order, F.max_by)
-
+    """The whole row that sorts last within each key. Null sorts lowest.
 
-def _pick_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column, Column], Column]
-) -> DataFrame:
-    """Picks by aggregation, so that each task sends on one row per key, however hot the key is."""
-    values = F.struct(*(name for name in rows.columns if name not in keys))
-    picked = rows.groupBy(*keys).agg(pick(values, F.struct(*order)).alias("picked"))
+    This is an aggregation and no window, so each task sends on one row per key, however hot the key is.
+    """
+    values = ", ".join(name for name in rows.columns if name not in keys)
+    picked = rows.groupBy(*keys).agg(F.expr(f"max_by(struct({values}), struct({', '.join(order)})) AS picked"))
     return picked.selectExpr(*(name if name in keys else f"picked.{name}" for name in rows.columns))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from shortfall.functions.literals import dictionary_text
 from shortfall.functions.numbers import normalize_din
 from shortfall.functions.times import event_start, parse_instant
+from shortfall.operators.columns import with_costly_columns
 
 DEFAULT_CUTOFF = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -55,13 +56,7 @@ def typed_reports(reports: DataFrame, *columns: str) -> DataFrame:
     - ``actual_start_time``, ``anticipated_start_time`` and ``end_time``
     """
     decoded = {name: value for name in columns if (value := _decoded(reports, name)) is not None}
-    if not decoded:
-        return reports.select(*columns)
-    # Spark copies a projected expression into every filter and join condition that uses it. It does not
-    # do so with a generator's, so yielding the values from one decodes each cell exactly once.
-    values = F.named_struct(*(part for name, value in decoded.items() for part in (F.lit(name), value)))
-    raw = [name for name in columns if name not in decoded]
-    return reports.select(*raw, F.inline(F.array(values))).selectExpr(*columns)
+    return with_costly_columns(reports, decoded).selectExpr(*columns)
 
 
 def _decoded(reports: DataFrame, name: str) -> Column | None:

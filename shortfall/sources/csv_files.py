@@ -28,7 +28,7 @@ def scan_csv(spark: SparkSession, path: str, table: Table, position: str | None
     return cells.withColumns(values).select(*([position] if position else []), *table.columns)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Overwrites a header CSV folder. Nested cells are written as JSON, and the row order is kept."""
+def write_csv(rows: DataFrame, path: str, overwrite: bool = False) -> None:
+    """Writes a header CSV folder. Nested cells are written as JSON, and the row order is kept."""
     nested = {name: F.to_json(name) for name, kind in rows.dtypes if kind.startswith(("struct", "array", "map"))}
-    rows.withColumns(nested).write.csv(path, mode="overwrite", emptyValue="", **_DIALECT)
+    rows.withColumns(nested).write.csv(path, mode="overwrite" if overwrite else "error", emptyValue="", **_DIALECT)

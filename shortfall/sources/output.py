@@ -30,17 +30,17 @@ class JobOutput:
     def save_csv(self, name: str, rows: DataFrame) -> str:
         """Overwrites the folder ``<name>.csv`` and returns its path."""
         path = self.path(f"{name}.csv")
-        self._save(name, rows, path, write_csv)
+        self._save(name, rows, path, lambda counted: write_csv(counted, path, overwrite=True))
         return path
 
     def save_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Overwrites the folder ``<name>.parquet`` and returns the rows as stored."""
         path = self.path(f"{name}.parquet")
-        self._save(name, rows, path, lambda counted, target: counted.write.parquet(target, mode="overwrite"))
+        self._save(name, rows, path, lambda counted: counted.write.parquet(path, mode="overwrite"))
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def _save(self, name: str, rows: DataFrame, path: str, write: Callable[[DataFrame, str], None]) -> None:
+    def _save(self, name: str, rows: DataFrame, path: str, write: Callable[[DataFrame], None]) -> None:
         written = Observation()
-        write(rows.observe(written, F.expr("count(*) AS rows")), path)
+        write(rows.observe(written, F.expr("count(*) AS rows")))
         self.saved_rows[name] = written.get.get("rows", 0)
         log.info("Saved %d rows to %s", self.saved_rows[name], path)

@@ -2,10 +2,11 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortfall.functions.json_text import parse_document, parse_records
+from shortfall.functions.json_text import document_sql, records_sql, with_value
+from shortfall.operators.columns import with_costly_columns
 from shortfall.operators.ordered import OrderedGroups
 from shortfall.runtime import materialize
 from shortfall.sources.schemas import INGREDIENT_FIELDS, NESTED_FIELDS, PRODUCT_FIELDS, REPORT_FIELDS, struct_of
@@ -32,27 +33,23 @@ def decode_pages(pages: DataFrame, record_type: str = REPORT_RECORD) -> DataFram
     A page is usable if the request succeeded and the body is one complete JSON object. Fields
     that ``record_type`` leaves out are skipped without being decoded.
     """
-    well_typed = parse_document("body", struct_of(ENVELOPE_FIELDS | {"data": f"array<{record_type}>"}))
-    page = F.when(F.expr(f"http_status < {FIRST_ERROR_STATUS}"), F.coalesce(well_typed, _loose_page(record_type)))
+    well_typed = document_sql("body", struct_of(ENVELOPE_FIELDS | {"data": f"array<{record_type}>"}))
+    page = F.expr(f"if(http_status < {FIRST_ERROR_STATUS}, coalesce({well_typed}, {_loose_page(record_type)}), NULL)")
     cause = F.expr(
         f"""CASE WHEN http_status >= {FIRST_ERROR_STATUS} THEN 'http_error'
                  WHEN NOT has_body THEN 'no_body'
                  WHEN page IS NULL THEN 'not_a_json_object' END"""
     )
-    # As a generator, the decoding is not copied into the filters that follow, and so runs once.
-    decoded = pages.withColumn("has_body", F.isnotnull("body")).withColumn("page", F.explode(F.array(page)))
+    decoded = with_costly_columns(pages, {"page": page, "has_body": F.isnotnull("body")})
     return decoded.withColumn("cause", cause).drop("body", "has_body")
 
 
-def _loose_page(record_type: str) -> Column:
+def _loose_page(record_type: str) -> str:
     """Decodes a page in which some value has an unexpected type, and nulls only that value."""
-    as_text = parse_document("body", struct_of(dict.fromkeys([*ENVELOPE_FIELDS, "data"], "string")))
-
-    def typed(page: Column) -> Column:
-        figures = (page[name].try_cast("double").try_cast(kind).alias(name) for name, kind in ENVELOPE_FIELDS.items())
-        return F.when(F.isnotnull(page), F.struct(*figures, parse_records(page["data"], record_type).alias("data")))
-
-    return F.get(F.transform(F.array(as_text), typed), 0)
+    as_text = document_sql("body", struct_of(dict.fromkeys([*ENVELOPE_FIELDS, "data"], "string")))
+    figures = (f"try_cast(try_cast(loose.{name} AS double) AS {kind}) AS {name}" for name, kind in ENVELOPE_FIELDS.items())
+    typed = f"struct({', '.join(figures)}, {records_sql('loose.data', record_type)} AS data)"
+    return with_value(as_text, "loose", f"if(loose IS NULL, NULL, {typed})")
 
 
 def unusable_pages(decoded: DataFrame) -> DataFrame:
@@ -73,7 +70,7 @@ def decode_catalog(payloads: DataFrame) -> Catalog:
     the responses' sizes, so the records themselves are never sorted.
     """
     records = {
-        endpoint: F.when(F.col("endpoint") == endpoint, parse_records("body", struct_of(fields)))
+        endpoint: F.expr(f"if(endpoint = '{endpoint}', {records_sql('body', struct_of(fields))}, NULL)")
         for endpoint, fields in ENDPOINT_FIELDS.items()
     }
     size = F.coalesce(*(F.array_size(endpoint) for endpoint in ENDPOINT_FIELDS))

@@ -1,5 +1,6 @@
 """Building input tables, running the SQL definitions, and comparing results."""
 
+import csv
 import math
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -70,6 +71,15 @@ def stored_rows(folder, name) -> list[dict]:
     return pq.read_table(Path(folder, f"{name}.parquet")).to_pylist()
 
 
+def csv_rows(folder) -> list[dict]:
+    """The records of a CSV folder, with its files in name order."""
+    rows = []
+    for path in sorted(Path(folder).glob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            rows += csv.DictReader(file)
+    return rows
+
+
 def query(folder, sql) -> pa.Table:
     """Runs SQL in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
