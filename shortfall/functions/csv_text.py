@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shortfall.functions.numbers import nan_to_null, whole_number
+from shortfall.functions.numbers import whole_number
+from shortfall.functions.sql_text import text_sql
 from shortfall.functions.times import parse_instant
 
 # Cell texts that spreadsheets and pandas write for a missing value.
@@ -29,10 +30,12 @@ MISSING_VALUE_TOKENS = (
     "-1.#QNAN",
 )
 
-# A quote is special only at the start of a cell. Possessive repeats keep long cells off the stack.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_CELL = rf'(?:"{_INSIDE_QUOTES}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"\G(?:\A\uFEFF)?+(?:\r?\n)*+(?!\z)({_CELL}(?:,{_CELL})*+)"
+# A quote is special only at the start of a cell. Groups repeat possessively, which keeps long cells off the stack.
+_INSIDE_QUOTES = r'[^"]*(?:""[^"]*)*+'
+_CELL = rf'(?>(?:"{_INSIDE_QUOTES}"?)?[^,\r\n]*(?:\r(?!\n)[^,\r\n]*)*+)'
+_RECORD = rf"\G(?:\A﻿)?+(?:\r?\n)*+(?!\z)({_CELL}(?:,{_CELL})*+)"
+
+_FLAG = r"(?i)^(?:true|false)\z"
 
 
 def split_records(content: Column | str) -> Column:
@@ -45,22 +48,21 @@ def split_cells(record: Column | str) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
 
 
-def unquote(cell: Column) -> Column:
+def unquoted_sql(cell: str) -> str:
     """The text of a cell, without its enclosing quotes and with doubled quotes made single."""
-    inner = F.regexp_replace(cell, f'^"({_INSIDE_QUOTES})"?', "$1")
-    return F.coalesce(F.when(F.startswith(cell, F.lit('"')), F.replace(inner, F.lit('""'), F.lit('"'))), cell)
+    inner = f"""regexp_replace({cell}, '^"({_INSIDE_QUOTES})"?', '$1')"""
+    return f"""if(startswith({cell}, '"'), replace({inner}, '""', '"'), {cell})"""
 
 
-def cell_value(column_name: str, data_type: str) -> Column:
+def cell_value(column: str, data_type: str) -> Column:
     """A column of cell texts as values of a type. Missing and unreadable values are null."""
-    text = F.col(column_name)
     if data_type == "boolean":
-        return F.expr(f"CASE lower({column_name}) WHEN 'true' THEN true WHEN 'false' THEN false END")
+        return F.expr(f"CASE WHEN {column} RLIKE {text_sql(_FLAG)} THEN boolean({column}) END")
     if data_type in ("bigint", "int"):
-        return whole_number(text).try_cast(data_type)
+        return whole_number(column).try_cast(data_type)
     if data_type == "double":
-        return nan_to_null(text.try_cast("double"))
+        return F.expr(f"nanvl(try_cast({column} AS double), NULL)")
     if data_type == "timestamp":
-        return parse_instant(text)
+        return parse_instant(column)
     tokens = ", ".join(f"'{token}'" for token in MISSING_VALUE_TOKENS)
-    return F.expr(f"CASE WHEN {column_name} NOT IN ({tokens}) THEN {column_name} END")
+    return F.expr(f"CASE WHEN {column} NOT IN ({tokens}) THEN {column} END")

@@ -1,5 +1,7 @@
 """Strict decoding of JSON text, as SQL expressions over a column or another expression."""
 
+from shortfall.functions.sql_text import with_value
+
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
 
 
@@ -23,8 +25,3 @@ def records_sql(text: str, record_type: str) -> str:
     """
     one_by_one = f"transform({document_sql(text, 'array<string>')}, element -> from_json(element, '{record_type}'))"
     return f"coalesce({document_sql(text, f'array<{record_type}>')}, {one_by_one})"
-
-
-def with_value(value: str, name: str, expression: str) -> str:
-    """An expression in which ``name`` stands for a costly value, which is then computed only once."""
-    return f"transform(array({value}), {name} -> {expression})[0]"

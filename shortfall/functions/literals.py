@@ -6,9 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shortfall.functions.json_text import document_sql
-from shortfall.functions.sql_text import text_sql
+from shortfall.functions.sql_text import text_sql, with_value
 
-_TEXT = r"""(?>'[^'\\\r\n]*(?:\\.[^'\\\r\n]*)*+'|"[^"\\\r\n]*(?:\\.[^"\\\r\n]*)*+")"""
+_IN_SINGLE_QUOTES = r"[^'\\\r\n]*(?:\\.[^'\\\r\n]*)*+"
+_IN_DOUBLE_QUOTES = r'[^"\\\r\n]*(?:\\.[^"\\\r\n]*)*+'
+_TEXT = rf"""(?>'{_IN_SINGLE_QUOTES}'|"{_IN_DOUBLE_QUOTES}")"""
 _CONSTANT = r"(?:None|True|False|[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?)"
 _TOKEN = rf"(?s){_TEXT}|{_CONSTANT}|,\s*+[\])}}]|."
 _TEXT_PIECE = r"[^\\]++|\\(?:x\p{XDigit}{2}|u\p{XDigit}{4}|U00(?:10|0\p{XDigit})\p{XDigit}{4}|[0-7]{1,3}|.)"
@@ -23,15 +25,18 @@ def dictionary_text(column: str, key: str) -> Column:
 
     A malformed cell, a value that is no dictionary, and an absent or non-text entry give null.
     """
-    return F.expr(f"coalesce({_usual_entry(column, key)}, {_unescaped(_any_entry(column, key))})")
+    may_hold_it = f"""{column} RLIKE {text_sql(rf"(?s){re.escape(key)}.\s*:\s*{_TEXT}.*\}}")}"""
+    written = f"coalesce({_usual_entry(column, key)}, if({may_hold_it}, {_any_entry(column, key)}, NULL))"
+    has_escape = f"contains(written, {text_sql('\\')})"
+    return F.expr(with_value(written, "written", f"if({has_escape}, {_unescaped('written')}, written)"))
 
 
 def _usual_entry(cell: str, key: str) -> str:
-    """Checks and reads the usual cell in one match: plain keys, at most one level of nesting, no escape in the entry."""
+    """Checks and reads the usual cell in one match: it has plain keys and at most one level of nesting."""
     name = r"""(?:'\w*'|"\w*"): """
     scalar = rf"(?>\d+|{_TEXT}|None|True|False)"
     other = rf"(?!.{re.escape(key)}){name}(?:{scalar}|\{{{name}{scalar}(?:, {name}{scalar})*+\}})"
-    wanted = rf"""(?:'{re.escape(key)}'|"{re.escape(key)}"): (['"])((?<=')[^'\\\r\n]*|(?<=")[^"\\\r\n]*)\1"""
+    wanted = rf"""(?:'{re.escape(key)}'|"{re.escape(key)}"): (['"])((?<='){_IN_SINGLE_QUOTES}|(?<="){_IN_DOUBLE_QUOTES})\1"""
     whole_cell = rf"^\{{(?:{other}, )*+{wanted}(?:, {other})*+\}}\z"
     return f"get(regexp_extract_all({cell}, {text_sql(whole_cell)}, 2), 0)"
 

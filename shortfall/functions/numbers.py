@@ -3,55 +3,60 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shortfall.functions.sql_text import text_sql
+
 HIGH_RISK_PERCENT = 70
 NO_VALUE_TEXT = "—"
 
-_PLAIN_WHOLE_NUMBER = r"^[+-]?\d++(?=(?:\.0*+)?\z)"
-_OTHER_DECIMAL = r"^[+-]?(?:(?:\d++\.?\d*+|\.\d++)[eE][+-]?\d{1,4}|\.0++)\z"
+_PLAIN_WHOLE_NUMBER = r"^ *[+-]?\d+(?:\.0*)? *\z"
+_OTHER_DECIMAL = r"^ *[+-]?(?:(?:\d++\.?\d*+|\.\d++)[eE][+-]?\d{1,4}|\.0++) *\z"
 
 
-def whole_number(text: Column | str) -> Column:
+def whole_number(column: str) -> Column:
     """The 64-bit whole number that decimal text denotes (``0101``, ``101.0``, ``1.01e2``), else null.
 
     Only text with the right shape reaches a cast, because Spark handles a failed cast by
     raising and catching an exception for the row.
     """
-    trimmed = F.trim(text)
-    plain = F.regexp_substr(trimmed, F.lit(_PLAIN_WHOLE_NUMBER))
-    decimal = F.regexp_substr(trimmed, F.lit(_OTHER_DECIMAL)).try_cast("decimal(38,19)")
-    return F.coalesce(plain.try_cast("bigint"), F.when(decimal == F.floor(decimal), decimal.try_cast("bigint")))
+    decimal = f"try_cast({column} AS decimal(38, 19))"
+    return F.expr(
+        f"""CASE WHEN {column} RLIKE {text_sql(_PLAIN_WHOLE_NUMBER)}
+                     THEN try_cast(substring_index({column}, '.', 1) AS bigint)
+                 WHEN {column} RLIKE {text_sql(_OTHER_DECIMAL)} AND {decimal} = floor({decimal})
+                     THEN try_cast({decimal} AS bigint) END"""
+    )
 
 
-def normalize_din(text: Column | str) -> Column:
+def normalize_din(column: str) -> Column:
     """A drug identification number (DIN) as plain integer text, so that all its spellings join.
 
     Junk such as ``pending`` or ``12.5`` becomes null.
     """
-    return whole_number(text).cast("string")
+    return whole_number(column).cast("string")
 
 
-def nan_to_null(number: Column | str) -> Column:
+def nan_to_null(column: str) -> Column:
     """The number, with NaN as null."""
-    return F.nanvl(number, F.lit(None))
+    return F.expr(f"nanvl({column}, NULL)")
 
 
-def risk_tenths(score: Column) -> Column:
-    """A score in whole tenths of a percent, ties to even.
+def risk_tenths(score: str) -> Column:
+    """A score in whole tenths of a percent, ties to even. NaN gives null.
 
     The two multiplications are separate on purpose: in floating point, ``score * 1000`` puts
     some scores on the other side of a tie than their percentage lies.
     """
-    return F.rint(score * 100.0 * 10.0)
+    return F.expr(f"rint(nanvl({score}, NULL) * 100D * 10D)")
 
 
-def risk_percent(score: Column) -> Column:
+def risk_percent(score: str) -> Column:
     """A score as the percentage that users see, with one decimal."""
-    return risk_tenths(score) / 10.0
+    return risk_tenths(score) / 10
 
 
-def is_high_risk(score: Column) -> Column:
+def is_high_risk(score: str) -> Column:
     """Whether the displayed percentage is above the high-risk line. A missing score is not."""
-    return F.coalesce(risk_percent(nan_to_null(score)) > HIGH_RISK_PERCENT, F.lit(False))
+    return F.coalesce(risk_percent(score) > HIGH_RISK_PERCENT, F.lit(False))
 
 
 def format_mean_percent(total_tenths: Column, count: Column) -> Column:

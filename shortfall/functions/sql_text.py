@@ -1,11 +1,16 @@
-"""Python values as exact constants inside SQL expressions."""
+"""Building blocks for SQL expressions."""
 
 
 def double_sql(value: float) -> str:
-    """A number, to the last bit."""
+    """A constant number, exact to the last bit."""
     return f"double('{float(value)!r}')"
 
 
 def text_sql(value: str) -> str:
-    """Text from data or from a user. It enters as bytes, so no character and no setting can make it syntax."""
+    """A constant text. It enters as bytes, so no character in it and no parser setting can turn it into syntax."""
     return f"string(X'{value.encode().hex()}')"
+
+
+def with_value(value: str, name: str, expression: str) -> str:
+    """An expression in which ``name`` stands for a costly value, which is then computed only once."""
+    return f"transform(array({value}), {name} -> {expression})[0]"

@@ -3,33 +3,33 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shortfall.functions.sql_text import text_sql
+
 MICROS_PER_DAY = 86_400_000_000
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_TIME = r"[T ]\d\d:\d\d:\d\d(?:\.\d++)?"
+_TIME = r"[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
 
 
-def parse_instant(text: Column | str) -> Column:
+def parse_instant(column: str) -> Column:
     """The instant of an ISO date, with or without a time and an offset. No offset means UTC.
 
     Other text and impossible dates give null. Spark's cast alone is too lenient: it reads a
     bare year, or a time of day as falling on today's date.
     """
-    trimmed = F.trim(text)
 
-    def has_form(pattern: str) -> Column:
-        return F.rlike(trimmed, F.lit(rf"^{pattern}\z"))
+    def has_form(pattern: str) -> str:
+        return f"{column} RLIKE {text_sql(rf'^ *{pattern} *\z')}"
 
-    with_offset = F.coalesce(
-        F.when(has_form(_DATE + _TIME + _OFFSET), trimmed),
-        F.when(has_form(_DATE), F.concat(trimmed, F.lit("T00:00:00Z"))),
-        F.when(has_form(_DATE + _TIME), F.concat(trimmed, F.lit("Z"))),
+    return F.expr(
+        f"""try_cast(CASE WHEN {has_form(_DATE + _TIME + _OFFSET)} THEN {column}
+                          WHEN {has_form(_DATE)} THEN rtrim({column}) || 'T00:00:00Z'
+                          WHEN {has_form(_DATE + _TIME)} THEN rtrim({column}) || 'Z' END AS timestamp_ltz)"""
     )
-    return with_offset.try_cast("timestamp")
 
 
-def event_start(actual: Column | str, anticipated: Column | str) -> Column:
+def event_start(actual: str, anticipated: str) -> Column:
     """When a report starts: its actual start if that is readable, else its anticipated one."""
     return F.coalesce(parse_instant(actual), parse_instant(anticipated))
 

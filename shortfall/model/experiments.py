@@ -11,11 +11,11 @@ from statistics import fmean
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shortfall.model.inputs import ALL_CLASSES, Design
+from shortfall.model.inputs import ALL_CLASSES, Design, describe_buckets
 from shortfall.model.metrics import confusion_counts, roc_auc, with_rates
 from shortfall.model.risk_model import INTERCEPT, RiskModel
 from shortfall.model.training import fit_logistic
-from shortfall.operators.features import NUMERIC_FEATURES, OTHER_CLASS, FeatureSet
+from shortfall.operators.features import NUMERIC_FEATURES
 from shortfall.operators.grouping import union_all
 from shortfall.runtime import concurrently, small_table
 
@@ -43,17 +43,18 @@ def hash_bucket() -> Column:
     return F.expr("int(pmod(bigint(conv(left(md5(din), 8), 16, 10)), 100))")
 
 
-def split_holdout(rows: DataFrame, percent: int = HOLDOUT_PERCENT) -> tuple[DataFrame, DataFrame]:
-    """The drugs to train on and the drugs held out."""
-    return rows.where(hash_bucket() >= percent), rows.where(hash_bucket() < percent)
+def is_held_out(percent: int = HOLDOUT_PERCENT) -> Column:
+    """Whether a drug is among those that are kept from training."""
+    return hash_bucket() < percent
 
 
-def _measure_all(parts: Sequence[DataFrame]) -> list[Design]:
-    return concurrently(parts[0].sparkSession, [partial(Design.measure, part) for part in parts])
+def split_holdout(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The drugs to train on and the drugs held out."""
+    return rows.where(~is_held_out()), rows.where(is_held_out())
 
 
 def _fit_all(fits: Sequence[Fit]) -> list[RiskModel | None]:
-    return concurrently(fits[0].rows.sparkSession, [fit.run for fit in fits])
+    return concurrently(fits[0].rows.sparkSession, [fit.run for fit in fits]) if fits else []
 
 
 def _score_with_each(rows: DataFrame, models: Sequence[RiskModel | None], part: int = 0) -> DataFrame:
@@ -72,14 +73,14 @@ def evaluate_holdout(training: DataFrame) -> DataFrame:
     """One row with the sizes of the split, and the quality on held-out drugs of a fit on the others."""
     spark = training.sparkSession
     train, test = split_holdout(training)
-    design = Design.measure(train)
+    groups = describe_buckets(training, is_held_out().alias("held_out"))
+    design, held_out = (Design.pool([group for group in groups if group.held_out == side]) for side in (False, True))
     scored = _score_with_each(test, [Fit(train, design).run()])
-    sizes = test.agg(F.count("*"), F.expr("count_if(label = 1)"))
     rates = with_rates(confusion_counts(scored)).select("recall", "precision", "accuracy")
-    test_sizes, test_rates, aucs = concurrently(spark, [sizes.first, rates.first, partial(_aucs, scored)])
+    test_rates, aucs = concurrently(spark, [rates.first, partial(_aucs, scored)])
     return small_table(
         spark,
-        [(design.size, *test_sizes, aucs.get((0, 0)), *test_rates)],
+        [(design.size, held_out.size, held_out.positives, aucs.get((0, 0)), *test_rates)],
         "train_rows bigint, test_rows bigint, test_positives bigint, "
         "auc double, recall double, precision double, accuracy double",
     )
@@ -91,7 +92,8 @@ def cross_validate(
     """The mean AUC over the folds for each penalty. The best is marked, the stronger penalty on a tie."""
     fold = F.pmod(hash_bucket(), folds)
     rests = [training.where(fold != index) for index in range(folds)]
-    designs = _measure_all(rests)
+    groups = describe_buckets(training, fold.alias("fold"))
+    designs = [Design.pool([group for group in groups if group.fold != index]) for index in range(folds)]
     models = iter(_fit_all([Fit(*pair, c) for pair in zip(rests, designs, strict=True) for c in inverse_penalties]))
     aucs = _aucs(
         union_all(
@@ -130,7 +132,7 @@ def backtest(training_by_year: Mapping[int, DataFrame], years_ahead: int) -> Dat
     if not years:
         raise ValueError(f"No two cutoffs lie {years_ahead} years apart")
     trains = [training_by_year[year] for year in years]
-    designs = _measure_all(trains)
+    designs = concurrently(trains[0].sparkSession, [partial(Design.measure, rows) for rows in trains])
     models = _fit_all([Fit(*pair) for pair in zip(trains, designs, strict=True)])
     scored = union_all(
         _score_with_each(training_by_year[year + years_ahead], [model], year)
@@ -154,14 +156,13 @@ def backtest(training_by_year: Mapping[int, DataFrame], years_ahead: int) -> Dat
     )
 
 
-def fit_per_class(training: FeatureSet) -> DataFrame:
+def fit_per_class(training: DataFrame) -> DataFrame:
     """The coefficients of a model of its own for each class bucket that has both labels.
 
     Each is a distributed fit, as one bucket may hold most of the drugs.
     """
-    buckets = sorted({*training.classes, OTHER_CLASS})
-    parts = [training.rows.where(F.col("class_bucket") == bucket) for bucket in buckets]
-    fits = [Fit(part, design.without(ALL_CLASSES)) for part, design in zip(parts, _measure_all(parts), strict=True)]
+    buckets = {group.class_bucket: Design.pool([group]).without(ALL_CLASSES) for group in describe_buckets(training)}
+    fits = [Fit(training.where(F.col("class_bucket") == bucket), design) for bucket, design in buckets.items()]
     results = [
         (bucket, term, fit.design.size, coefficient)
         for bucket, fit, model in zip(buckets, fits, _fit_all(fits), strict=True)
@@ -169,4 +170,4 @@ def fit_per_class(training: FeatureSet) -> DataFrame:
         for term, coefficient in zip((INTERCEPT, *NUMERIC_FEATURES), (model.intercept, *model.coefficients), strict=True)
     ]
     schema = "class_bucket string, term string, training_rows bigint, coefficient double"
-    return small_table(training.rows.sparkSession, results, schema)
+    return small_table(training.sparkSession, results, schema)

@@ -1,11 +1,12 @@
 """How features become model inputs: zero filling, class indicators, scaling and label weights."""
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shortfall.functions.sql_text import double_sql, text_sql
@@ -51,6 +52,31 @@ def term_names(inputs: Sequence[ModelInput]) -> Column:
     return F.expr(f"CAST(array({', '.join(text_sql(item.term) for item in inputs)}) AS array<string>)")
 
 
+def describe_buckets(training: DataFrame, *keys: Column) -> list[Row]:
+    """Size, positives and feature moments of each class bucket, divided further by keys with few values.
+
+    The design of any union of these groups follows without another pass, so one call serves all
+    the folds or classes of an experiment.
+    """
+    figures = ["count(*) AS size", "count_if(label = 1) AS positives"]
+    for name in NUMERIC_FEATURES:
+        value = ModelInput(name).raw_sql
+        figures.append(
+            f"(avg({value}) AS mean, var_pop({value}) AS variance, min({value}) AS low, max({value}) AS high) AS {name}"
+        )
+    return sorted(training.groupBy("class_bucket", *keys).agg(*map(F.expr, figures)).collect())
+
+
+def _pooled_input(name: str, groups: Sequence[Row], size: int) -> ModelInput:
+    # A constant is told by its extremes, since floating point error can leave it a tiny variance.
+    extremes = {value for group in groups for value in (group[name].low, group[name].high)}
+    if len(extremes) <= 1:
+        return ModelInput(name, mean=max(extremes, default=0.0))
+    mean = sum(group.size * group[name].mean for group in groups) / size
+    variance = sum(group.size * (group[name].variance + (group[name].mean - mean) ** 2) for group in groups) / size
+    return ModelInput(name, mean, math.sqrt(variance))
+
+
 @dataclass(frozen=True)
 class Design:
     """The inputs and the label counts of a set of training rows."""
@@ -61,24 +87,21 @@ class Design:
 
     @classmethod
     def measure(cls, training: DataFrame) -> Self:
-        """Finds the buckets present and the scaling, in one pass that returns one row per bucket."""
-        figures = ["count(*) AS size", "count_if(label = 1) AS positives", "grouping(class_bucket) = 1 AS is_total"]
-        for name in NUMERIC_FEATURES:
-            value = ModelInput(name).raw_sql
-            figures.append(f"array(avg({value}), stddev_pop({value}), min({value}), max({value})) AS {name}")
-        groups = training.rollup("class_bucket").agg(*map(F.expr, figures)).collect()
-        total = next((group for group in groups if group.is_total), None)
-        if total is None:
-            return cls(tuple(map(ModelInput, NUMERIC_FEATURES)), 0, 0)
-
-        inputs = []
-        for name in NUMERIC_FEATURES:
-            mean, deviation, lowest, highest = total[name]
-            inputs.append(ModelInput(name, lowest) if lowest == highest else ModelInput(name, mean, deviation))
-        for bucket, size in sorted((group.class_bucket, group.size) for group in groups if not group.is_total):
-            share = size / total.size
+        """Finds the buckets present, the scaling and the label counts in one pass."""
+        return cls.pool(describe_buckets(training))
+
+    @classmethod
+    def pool(cls, groups: Sequence[Row]) -> Self:
+        """The design of the rows that some groups of ``describe_buckets`` hold together."""
+        bucket_sizes = Counter()
+        for group in groups:
+            bucket_sizes[group.class_bucket] += group.size
+        size, positives = bucket_sizes.total(), sum(group.positives for group in groups)
+        inputs = [_pooled_input(name, groups, size) for name in NUMERIC_FEATURES]
+        for bucket, bucket_size in sorted(bucket_sizes.items()):
+            share = bucket_size / size
             inputs.append(ModelInput(CLASS_PREFIX + bucket, share, math.sqrt(share * (1 - share)) or 1.0))
-        return cls(tuple(inputs), total.size - total.positives, total.positives)
+        return cls(tuple(inputs), size - positives, positives)
 
     @property
     def size(self) -> int:

@@ -55,7 +55,7 @@ def with_rates(counts: DataFrame) -> DataFrame:
 
 def threshold_sweep(scored: DataFrame) -> DataFrame:
     """What flagging from each whole percentage, 0 to 100, would catch. The running sums see one row for each."""
-    percents = scored.withColumn("percent", risk_percent(F.col("risk_score")))
+    percents = scored.withColumn("percent", risk_percent("risk_score"))
     highest_setting = percents.selectExpr("if(percent < 0, -1, int(least(percent, 100))) AS min_risk", "label")
     every_setting = scored.sparkSession.range(0, 101, 1, 1).selectExpr("int(id) AS min_risk", "int(NULL) AS label")
     return (
@@ -105,7 +105,7 @@ def isotonic_calibration(scored: DataFrame) -> DataFrame:
 
     Drugs are first counted per tenth of a percent, so the fit sees about a thousand weighted points.
     """
-    tenths = risk_tenths(F.col("risk_score")).try_cast("bigint").alias("risk_tenths")
+    tenths = risk_tenths("risk_score").try_cast("bigint").alias("risk_tenths")
     counts = scored.groupBy(tenths).agg(F.expr("count(*) AS drugs"), F.expr("count_if(label = 1) AS positives"))
     points = materialize(
         counts.where("risk_tenths IS NOT NULL").selectExpr(

@@ -12,7 +12,7 @@ from shortfall.runtime import small_table
 from shortfall.sources.schemas import SAVED_MODEL, schema_of
 
 INTERCEPT = "intercept"
-MAX_TERMS = 1_000
+MAX_TERMS = 250
 
 
 @dataclass(frozen=True)

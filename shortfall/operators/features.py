@@ -94,21 +94,21 @@ def bucket_class(therapeutic_class: str, classes: Sequence[str]) -> Column:
     return F.when(column.isin(*classes), column).otherwise(OTHER_CLASS)
 
 
-def _history(counts: str, order: Sequence[str]) -> str:
+def _history(counts: str, order: Sequence[str], with_names: bool = True) -> str:
     """The aggregates that sum up a drug, over its reports that meet the condition ``counts``."""
     place = f"struct({', '.join(order)})" if len(order) > 1 else order[0]
 
     def first_known(column: str) -> str:
-        return f"min_by({column}, {place}) FILTER (WHERE {counts} AND {column} IS NOT NULL)"
+        return f"min_by({column}, if({counts} AND {column} IS NOT NULL, {place}, NULL))" if with_names else "string(NULL)"
 
     return f"""struct(
         count_if({counts}) AS report_count,
         count_if({counts} AND {IS_SHORTAGE}) AS prior_shortage_count,
         count_if({counts} AND {IS_DISCONTINUATION}) AS prior_discontinuation_count,
         count_if({counts} AND tier_3) AS prior_tier3_count,
-        coalesce(avg(double(resolved)) FILTER (WHERE {counts}), 0D) AS resolved_rate,
-        max(start_time) FILTER (WHERE {counts}) AS most_recent_date,
-        min_by(atc_description, {place}) FILTER (WHERE {counts}) AS first_report_class,
+        coalesce(avg(if({counts}, double(resolved), NULL)), 0D) AS resolved_rate,
+        max(if({counts}, start_time, NULL)) AS most_recent_date,
+        min_by(atc_description, if({counts}, {place}, NULL)) AS first_report_class,
         {first_known("en_drug_brand_name")} AS brand_name,
         {first_known("atc_description")} AS atc_description)"""
 
@@ -154,8 +154,9 @@ def history_features(history: DataFrame, classes: Sequence[str], as_of: datetime
 class DrugHistories:
     """The history of every drug at any number of cutoffs, from a single shuffle of the reports.
 
-    ``with_current`` also keeps the history over all reports, for ``current``. ``order`` names the
-    columns that decide which report is a drug's first.
+    ``with_current`` also keeps the history over all reports, for ``current``. The training sets
+    have null names unless ``with_names`` is set, since no model needs them and they are most of
+    the bytes. ``order`` names the columns that decide which report is a drug's first.
     """
 
     def __init__(
@@ -164,6 +165,7 @@ class DrugHistories:
         dimension: DataFrame,
         periods: Sequence[Period] = (Period(),),
         with_current: bool = False,
+        with_names: bool = False,
         order: Sequence[str] = ("id",),
         class_count: int = TOP_CLASS_COUNT,
     ):
@@ -171,7 +173,7 @@ class DrugHistories:
         self._periods = periods
         aggregates = [f"{_history('true', order)} AS whole"] if with_current else []
         for index, period in enumerate(periods):
-            aggregates.append(f"{_history(period.is_past, order)} AS past_{index}")
+            aggregates.append(f"{_history(period.is_past, order, with_names)} AS past_{index}")
             aggregates.append(f"int(count_if({period.is_outcome}) > 0) AS label_{index}")
 
         def store_histories() -> DataFrame:

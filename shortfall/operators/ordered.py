@@ -34,6 +34,7 @@ class OrderedGroups:
     keys: Sequence[str]
     order: Sequence[str]
     slices: int
+    is_windowed: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
@@ -41,15 +42,8 @@ class OrderedGroups:
         # Range bounds come from a sample. Storing the result fixes them for every later use.
         sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
         slices = sliced.rdd.getNumPartitions()
-        if slices <= 1 or not keys:
-            return cls(sliced.withColumn("_at_edge", F.lit(True)), keys, order, slices)
-        # Only the first and the last group of a slice can go on in another slice.
-        group = f"struct({', '.join(keys)})"
-        edges = sliced.groupBy("_slice").agg(F.expr(f"min({group}) AS _first"), F.expr(f"max({group}) AS _last"))
-        marked = sliced.join(F.broadcast(edges), "_slice").withColumn(
-            "_at_edge", F.expr(f"{group} <=> _first OR {group} <=> _last")
-        )
-        return cls(marked.drop("_first", "_last"), keys, order, slices)
+        marked = _mark_edges(sliced, keys) if keys and slices > 1 else sliced.withColumn("_at_edge", F.lit(True))
+        return cls(marked, keys, order, slices)
 
     def preceding(self, **aggregates: Mapping[str, str]) -> Self:
         """Adds aggregates over the group's earlier rows, the row itself left out.
@@ -74,7 +68,9 @@ class OrderedGroups:
     def _add(self, aggregates: Mapping[str, Mapping[str, str]], direction: str) -> Self:
         wanted = [(name, kind, value) for kind, columns in aggregates.items() for name, value in columns.items()]
         in_slice = _earlier_rows(["_slice", *self.keys, "_at_edge"], self.order, direction)
-        rows = self.sliced.selectExpr("*", *(f"{kind}({value}) {in_slice} AS {name}" for name, kind, value in wanted))
+        # Spark does not know that each slice is a partition, and would hash several slices into one.
+        rows = self.sliced if self.is_windowed else self.sliced.repartitionById(max(self.slices, 1), "_slice")
+        rows = rows.selectExpr("*", *(f"{kind}({value}) {in_slice} AS {name}" for name, kind, value in wanted))
         if self.slices > 1:
             same_piece = " AND ".join(f"{key} <=> _carried.{key}" for key in ("_slice", *self.keys))
             rows = rows.join(F.broadcast(self._carried(wanted, direction)), F.expr(same_piece), "left")
@@ -82,7 +78,7 @@ class OrderedGroups:
             name: F.expr(_COMBINE[kind].format(inside=name, outside=f"_carried.{name}" if self.slices > 1 else "NULL"))
             for name, kind, _ in wanted
         }
-        return replace(self, sliced=rows.withColumns(totals).drop("_carried"))
+        return replace(self, sliced=rows.withColumns(totals).drop("_carried"), is_windowed=True)
 
     def _carried(self, wanted: Sequence[tuple[str, str, str]], direction: str) -> DataFrame:
         """For the groups at the edges of each slice, the aggregates over their slices before it."""
@@ -96,6 +92,14 @@ class OrderedGroups:
         return pieces.selectExpr("_slice", *self.keys, *running).selectExpr("struct(*) AS _carried")
 
 
+def _mark_edges(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Marks the first and the last group of each slice, the only ones that can go on in another slice."""
+    group = f"struct({', '.join(keys)})"
+    edges = sliced.groupBy("_slice").agg(F.expr(f"min({group}) AS _first"), F.expr(f"max({group}) AS _last"))
+    at_edge = F.expr(f"{group} <=> _first OR {group} <=> _last")
+    return sliced.join(F.broadcast(edges), "_slice").withColumn("_at_edge", at_edge).drop("_first", "_last")
+
+
 def _earlier_rows(keys: Sequence[str], order: Sequence[str], direction: str) -> str:
     partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
     sort = ", ".join(f"{name} {direction}" for name in order)

@@ -1,23 +1,19 @@
 """Ranking, filtering and summing up risk scores, as the dashboard does."""
 
-from collections.abc import Iterator
-from dataclasses import dataclass
 from datetime import datetime
-from itertools import batched
 
-from pyspark.errors import IllegalArgumentException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortfall.functions.numbers import format_mean_percent, is_high_risk, nan_to_null, risk_percent, risk_tenths
-from shortfall.functions.sql_text import text_sql
-from shortfall.operators.grouping import union_all
+from shortfall.functions.sql_text import double_sql, text_sql
+from shortfall.operators.joins import lookup
 from shortfall.operators.ranking import numbered
 from shortfall.operators.reports import label_later_reports, typed_reports
 
 ANY_CLASS = "All"
 TOP_COUNT = 15
-SETTINGS_PER_SCAN = 512
+MAX_INLINED_SETTINGS = 256
 
 # Case is ignored for all of Unicode, so that an accented capital matches its small letter.
 _SEARCH_FLAGS = "(?iU)"
@@ -33,34 +29,6 @@ DISPLAY_TITLES = {
 }
 
 
-@dataclass(frozen=True)
-class ScoreFilter:
-    """A setting of the dashboard's controls. ``search`` is a Java regular expression; None is the default."""
-
-    search: str | None = ""
-    therapeutic_class: str | None = ANY_CLASS
-    min_risk: float | None = 0
-
-    def is_valid(self, spark: SparkSession) -> bool:
-        """Whether the search compiles. The JVM is asked, as Python's dialect differs from the one Spark runs."""
-        try:
-            if self.search:
-                spark._jvm.java.util.regex.Pattern.compile(_SEARCH_FLAGS + self.search)
-        except IllegalArgumentException:
-            return False
-        return True
-
-    @property
-    def condition(self) -> str:
-        """SQL over scores with ``risk_percent`` that is true for the drugs shown. Cheap tests come first."""
-        tests = [f"risk_percent >= {float(self.min_risk or 0)!r}D"]
-        if self.therapeutic_class not in (None, ANY_CLASS):
-            tests.append(f"atc_description = {text_sql(self.therapeutic_class)}")
-        if self.search:
-            tests.append(f"brand_name RLIKE {text_sql(_SEARCH_FLAGS + self.search)}")
-        return " AND ".join(tests)
-
-
 def by_risk() -> list[Column]:
     """Highest unrounded score first, missing scores last, ties by DIN."""
     return [F.desc_nulls_last(nan_to_null("risk_score")), F.col("din")]
@@ -74,48 +42,68 @@ def rank_by_risk(scores: DataFrame, name: str) -> DataFrame:
 def with_percent(scores: DataFrame) -> DataFrame:
     """The drugs that have a score, with its ``risk_percent``."""
     scored = scores.where("risk_score IS NOT NULL AND NOT isnan(risk_score)")
-    return scored.withColumn("risk_percent", risk_percent(F.col("risk_score")))
+    return scored.withColumn("risk_percent", risk_percent("risk_score"))
+
+
+def _is_shown(search: str, therapeutic_class: str, min_risk: str) -> str:
+    """Whether a drug passes the three controls, each given as SQL. The cheap tests come first."""
+    return f"""risk_percent >= {min_risk}
+        AND ({therapeutic_class} = '{ANY_CLASS}' OR atc_description = {therapeutic_class})
+        AND ({search} = '' OR brand_name RLIKE '{_SEARCH_FLAGS}' || {search})"""
 
 
-def filter_scores(scores: DataFrame, setting: ScoreFilter) -> DataFrame:
-    """The drugs that one setting shows."""
-    if not setting.is_valid(scores.sparkSession):
-        raise ValueError(f"The search {setting.search!r} is not a valid regular expression")
-    return with_percent(scores).where(setting.condition)
+def _is_shown_with(search: str, therapeutic_class: str, min_risk: float) -> str:
+    return _is_shown(text_sql(search), text_sql(therapeutic_class), double_sql(min_risk))
 
 
-def match_settings(scores: DataFrame, settings: DataFrame, per_scan: int = SETTINGS_PER_SCAN) -> DataFrame:
+def _compiles(search: str) -> str:
+    """Whether a search is a valid regular expression. Spark has no ``try_rlike``, so Java is asked directly."""
+    return f"try_reflect('java.util.regex.Pattern', 'compile', '{_SEARCH_FLAGS}' || {search}) IS NOT NULL"
+
+
+def filter_scores(
+    scores: DataFrame, search: str = "", therapeutic_class: str = ANY_CLASS, min_risk: float = 0
+) -> DataFrame:
+    """The drugs whose name holds a match of a Java regular expression, of a class, from a risk percentage up."""
+    if search and not scores.sparkSession.sql(f"SELECT {_compiles(text_sql(search))}").first()[0]:
+        raise ValueError(f"The search {search!r} is not a valid regular expression")
+    return with_percent(scores).where(_is_shown_with(search, therapeutic_class, min_risk))
+
+
+def match_settings(scores: DataFrame, settings: DataFrame, max_inlined: int = MAX_INLINED_SETTINGS) -> DataFrame:
     """The drugs that each row of a settings table shows, with its ``filter_id``. Invalid searches show none.
 
-    The settings become constant predicates, so each search is compiled once per task and one
-    scan of the scores serves ``per_scan`` settings. More settings than that take further scans.
+    Up to ``max_inlined`` settings become constant predicates, so that one scan without a join
+    serves them all and each search is compiled once per task. More than that are joined by class.
     """
     scored = with_percent(scores)
+    valid = settings.selectExpr(
+        "filter_id",
+        "coalesce(search_text, '') AS search_text",
+        f"coalesce(selected_class, '{ANY_CLASS}') AS selected_class",
+        "coalesce(min_risk, 0) AS min_risk",
+    ).where(_compiles("search_text"))
 
-    def scan(batch: tuple[str, ...]) -> DataFrame:
-        candidates = f"CAST(array({', '.join(batch)}) AS array<bigint>)"
-        return scored.selectExpr(f"explode({candidates}) AS filter_id", "*").where("filter_id IS NOT NULL")
+    few = valid.limit(max_inlined + 1).collect()
+    if len(few) <= max_inlined:
+        ids = ", ".join(f"if({_is_shown_with(*controls)}, {filter_id}L, NULL)" for filter_id, *controls in few)
+        shown = scored.selectExpr(f"explode(CAST(array({ids}) AS array<bigint>)) AS filter_id", "*")
+        return shown.where("filter_id IS NOT NULL")
 
-    return union_all(map(scan, list(batched(_id_if_shown(settings), per_scan)) or [()]))
-
-
-def _id_if_shown(settings: DataFrame) -> Iterator[str]:
-    for row in settings.collect():
-        setting = ScoreFilter(row.search_text, row.selected_class, row.min_risk)
-        if setting.is_valid(settings.sparkSession):
-            yield f"if({setting.condition}, {row.filter_id}L, NULL)"
+    choices = scored.withColumn("selected_class", F.expr(f"explode(array_distinct(array('{ANY_CLASS}', atc_description)))"))
+    candidates = lookup(choices, valid, ["selected_class"], "inner")
+    return candidates.where(_is_shown("search_text", "selected_class", "min_risk")).select("filter_id", *scored.columns)
 
 
 def summarize_settings(scores: DataFrame, settings: DataFrame) -> DataFrame:
     """For every setting, the number of drugs shown, their mean risk and how many are high risk."""
-    score = F.col("risk_score")
     shown = match_settings(scores, settings).select("filter_id", "risk_score", "risk_percent")
     every_setting = shown.unionByName(settings.select("filter_id"), allowMissingColumns=True)
     totals = every_setting.groupBy("filter_id").agg(
         F.expr("count(risk_score) AS drugs_shown"),
         F.expr("avg(risk_percent) AS average_risk"),
-        F.try_sum(risk_tenths(score).try_cast("bigint")).alias("total_tenths"),
-        F.count_if(is_high_risk(score)).alias("high_risk"),
+        F.try_sum(risk_tenths("risk_score").try_cast("bigint")).alias("total_tenths"),
+        F.count_if(is_high_risk("risk_score")).alias("high_risk"),
     )
     average_text = format_mean_percent(F.col("total_tenths"), F.col("drugs_shown")).alias("average_text")
     return totals.select("filter_id", "drugs_shown", "average_risk", average_text, "high_risk")
@@ -139,9 +127,7 @@ def compare_scores(old: DataFrame, new: DataFrame) -> DataFrame:
     both = old.selectExpr("din", "risk_score AS old_score", "true AS was_listed").join(
         new.selectExpr("din", "risk_score AS new_score", "true AS is_listed"), "din", "full"
     )
-    flagged = both.withColumns(
-        {"was_high": is_high_risk(F.col("old_score")), "is_high": is_high_risk(F.col("new_score"))}
-    )
+    flagged = both.withColumns({"was_high": is_high_risk("old_score"), "is_high": is_high_risk("new_score")})
     return flagged.selectExpr(
         "din",
         "old_score",

@@ -39,9 +39,10 @@ def winning_updates(updates: DataFrame, stored: DataFrame, *stored_columns: str)
     """Each report's latest update, if it beats the stored row. Replayed and outdated updates drop out.
 
     ``previous`` holds the given columns of the row that is replaced, and is null for a new
-    report. Nothing else of the stored table is read.
+    report. Nothing else of the stored table is read, and for a small batch it is not shuffled.
     """
-    previous = stored.select("id", F.struct(*VERSION_ORDER, *stored_columns).alias("previous"))
+    touched = stored.join(updates.select("id").distinct(), "id", "left_semi")
+    previous = touched.select("id", F.struct(*VERSION_ORDER, *stored_columns).alias("previous"))
     is_newer = "previous IS NULL OR (updated_at, update_id) > (previous.updated_at, previous.update_id)"
     return last_per_key(updates, ["id"], VERSION_ORDER).join(previous, "id", "left").where(is_newer)
 

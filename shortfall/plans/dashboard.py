@@ -7,7 +7,6 @@ from shortfall.operators.scores import (
     ANY_CLASS,
     DISPLAY_TITLES,
     TOP_COUNT,
-    ScoreFilter,
     by_risk,
     class_options,
     filter_scores,
@@ -34,7 +33,7 @@ def explore_scores(
 
     ``display_titles`` gives the six shown columns under their on-screen titles.
     """
-    shown = filter_scores(Inputs(spark, data_dir).published_scores, ScoreFilter(search, therapeutic_class, min_risk))
+    shown = filter_scores(Inputs(spark, data_dir).published_scores, search, therapeutic_class, min_risk)
     table = rank_by_risk(shown, "position").selectExpr(
         "position",
         "din",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shortfall.functions.times import utc_date
 from shortfall.operators import statistics
 from shortfall.operators.catalog import ingredient_suppliers
-from shortfall.operators.features import NUMERIC_FEATURES, DrugHistories
+from shortfall.operators.features import NUMERIC_FEATURES
 from shortfall.operators.reports import IS_SHORTAGE, typed_reports
 from shortfall.plans.inputs import Inputs
 
@@ -34,8 +34,7 @@ def approx_drugs_affected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Estimates the median, quartiles and tails of each numeric feature over all reported drugs."""
-    inputs = Inputs(spark, data_dir)
-    features = DrugHistories(inputs.reports, inputs.dimension, periods=(), with_current=True).current(classes=())
+    features = Inputs(spark, data_dir).whole_histories().current(classes=())
     return statistics.estimate_quantiles(features, NUMERIC_FEATURES, percentiles)
 
 

@@ -83,7 +83,7 @@ def backtest_risk_model(
 
 def per_class_risk_models(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Fits a separate model for each class bucket, to show whether the signals differ between classes."""
-    return experiments.fit_per_class(Inputs(spark, data_dir).training(cutoff))
+    return experiments.fit_per_class(Inputs(spark, data_dir).training(cutoff).rows)
 
 
 def challenger_risk_model(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:

@@ -30,7 +30,7 @@ def top_therapeutic_classes(spark: SparkSession, data_dir: str, cutoff: datetime
 
 def training_set(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Builds each drug's features from before the cutoff, labelled by whether it was reported again."""
-    return Inputs(spark, data_dir).training(cutoff).rows
+    return Inputs(spark, data_dir).training(cutoff, with_names=True).rows
 
 
 def current_drug_features(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
@@ -42,7 +42,7 @@ def current_drug_features(spark: SparkSession, data_dir: str, cutoff: datetime =
 
 def training_matrix(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Shows the encoded, standardized and weighted values that the model is fitted on."""
-    training = training_set(spark, data_dir, cutoff)
+    training = Inputs(spark, data_dir).training(cutoff).rows
     return input_matrix(training, Design.measure(training))
 
 
@@ -81,12 +81,12 @@ def history_at_each_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_rate_by_history(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Shows how often drugs were reported again, by past shortages, recency, severity, makers and class."""
-    return label_rates(training_set(spark, data_dir, cutoff))
+    return label_rates(Inputs(spark, data_dir).training(cutoff).rows)
 
 
 def feature_correlations(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Correlates the numeric features with each other and with the label."""
-    return correlations(training_set(spark, data_dir, cutoff), [*NUMERIC_FEATURES, "label"])
+    return correlations(Inputs(spark, data_dir).training(cutoff).rows, [*NUMERIC_FEATURES, "label"])
 
 
 def feature_drift(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:

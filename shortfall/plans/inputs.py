@@ -9,12 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from shortfall.model.risk_model import RiskModel
 from shortfall.operators.catalog import build_dimension
 from shortfall.operators.features import DrugHistories, FeatureSet, Period
-from shortfall.sources import schemas
+from shortfall.sources import folders, schemas
+from shortfall.sources.response_files import read_page_files, read_payload_files
 from shortfall.sources.tables import read_table
+from shortfall.sources.versioned import score_table
 
 
 class Inputs:
-    """The tables of a data folder. Each is looked up and checked when a job first uses it."""
+    """The tables of a data folder. Each is looked up and checked when a job first uses it.
+
+    A table is ``<name>.parquet`` or ``<name>.csv``. A folder without an extension holds saved
+    responses as JSON files, or the scores that a refresh or a stream keeps current.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -38,11 +44,15 @@ class Inputs:
 
     @cached_property
     def report_pages(self) -> DataFrame:
+        if folder := self._plain_folder(schemas.REPORT_PAGES):
+            return read_page_files(self.spark, folder)
         return read_table(self.spark, self.data_dir, schemas.REPORT_PAGES, spread_by="page_id")
 
     @cached_property
     def catalog_payloads(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, schemas.CATALOG_PAYLOADS, spread_by="payload_id")
+        if folder := self._plain_folder(schemas.CATALOG_PAYLOADS):
+            return read_payload_files(self.spark, folder)
+        return read_table(self.spark, self.data_dir, schemas.CATALOG_PAYLOADS)
 
     @cached_property
     def report_files(self) -> DataFrame:
@@ -50,6 +60,8 @@ class Inputs:
 
     @cached_property
     def published_scores(self) -> DataFrame:
+        if self._plain_folder(schemas.PUBLISHED_SCORES):
+            return score_table(self.spark, self.data_dir).read()
         return read_table(self.spark, self.data_dir, schemas.PUBLISHED_SCORES)
 
     @cached_property
@@ -64,8 +76,11 @@ class Inputs:
     def dimension(self) -> DataFrame:
         return build_dimension(self.products, self.ingredients)
 
-    def training(self, cutoff: datetime) -> FeatureSet:
-        return DrugHistories(self.reports, self.dimension, [Period(cutoff)]).training()
+    def training(self, cutoff: datetime, with_names: bool = False) -> FeatureSet:
+        return DrugHistories(self.reports, self.dimension, [Period(cutoff)], with_names=with_names).training()
+
+    def whole_histories(self) -> DrugHistories:
+        return DrugHistories(self.reports, self.dimension, periods=(), with_current=True)
 
     def training_by_year(self, years: Sequence[int], label_years: int) -> dict[int, DataFrame]:
         periods = [
@@ -73,3 +88,7 @@ class Inputs:
         ]
         training_sets = DrugHistories(self.reports, self.dimension, periods).all_training()
         return {year: training.rows for year, training in zip(years, training_sets, strict=True)}
+
+    def _plain_folder(self, table: schemas.Table) -> str | None:
+        path = f"{self.data_dir}/{table.name}"
+        return path if folders.exists(self.spark, path) else None

@@ -1,6 +1,5 @@
 """The whole refresh, from saved service responses to published scores, as a job that can be resumed."""
 
-import hashlib
 import logging
 from collections.abc import Callable
 from datetime import UTC, datetime
@@ -21,7 +20,7 @@ from shortfall.sources import folders
 from shortfall.sources.output import JobOutput
 from shortfall.sources.responses import decode_catalog, decode_pages, page_reports, unusable_pages
 from shortfall.sources.schemas import CATALOG_PAYLOADS, PUBLISHED_SCORES, REPORT_PAGES, SAVED_MODEL
-from shortfall.sources.versioned import VersionedTable
+from shortfall.sources.versioned import score_table
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +35,7 @@ def refresh_from_downloads(
 
     Each stage saves its tables in ``runs/<id>``, where the id stands for the input files and the
     cutoff. Started again on the same input, the job keeps every table that is complete. The table
-    ``scores``, which ``published_table`` opens, changes only once all new scores are written.
+    ``published_scores`` changes only once all new scores are written.
     """
     output_dir = output_dir or new_run_folder(spark)
     run = _Run(JobOutput(spark, f"{output_dir}/runs/{_run_id(spark, data_dir, cutoff)}"))
@@ -55,16 +54,11 @@ def refresh_from_downloads(
     def scores() -> DataFrame:
         return model.score(histories().current(model.classes)).select(*PUBLISHED_SCORES.columns).orderBy(by_risk())
 
-    published = published_table(spark, output_dir)
+    published = score_table(spark, output_dir)
     published.replace(run.table(PUBLISHED_SCORES.name, scores))
     return published.read()
 
 
-def published_table(spark: SparkSession, output_dir: str) -> VersionedTable:
-    """The score table that refreshes into an output folder publish."""
-    return VersionedTable(spark, f"{output_dir}/scores", PUBLISHED_SCORES.columns, ["din"])
-
-
 class _Run:
     """The tables of one refresh. A table is built only if an earlier attempt did not complete it."""
 
@@ -86,9 +80,8 @@ class _Run:
 
 
 def _run_id(spark: SparkSession, data_dir: str, cutoff: datetime) -> str:
-    tables = f"{{{REPORT_PAGES.name},{CATALOG_PAYLOADS.name}}}.*"
-    files = [entry for pattern in (tables, f"{tables}/*") for entry in folders.glob(spark, data_dir, pattern)]
-    return hashlib.sha256(repr((cutoff.astimezone(UTC), files)).encode()).hexdigest()[:16]
+    responses = f"{{{REPORT_PAGES.name},{CATALOG_PAYLOADS.name}}}*"
+    return f"{cutoff.astimezone(UTC):%Y%m%dT%H%M%S}-{folders.fingerprint(spark, data_dir, responses)}"
 
 
 def _ingest_reports(run: _Run, inputs: Inputs) -> DataFrame:

@@ -69,13 +69,7 @@ def feature_importance(
 
 
 def _features_for_saved_model(inputs: Inputs) -> tuple[RiskModel, DataFrame]:
-    model, histories = concurrently(
-        inputs.spark,
-        [
-            lambda: inputs.saved_model,
-            lambda: DrugHistories(inputs.reports, inputs.dimension, periods=(), with_current=True),
-        ],
-    )
+    model, histories = concurrently(inputs.spark, [lambda: inputs.saved_model, inputs.whole_histories])
     return model, histories.current(model.classes)
 
 

@@ -1,17 +1,10 @@
 """File listings through Hadoop, so that they work on every file system that Spark reads."""
 
 import re
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
-class FileEntry(NamedTuple):
-    path: str
-    size: int
-    modified: int
-
-
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hadoop_path
@@ -23,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Makes an empty file, unless there is one."""
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.createNewFile(hadoop_path)
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
     file_system, hadoop_path = _resolve(spark, path)
@@ -34,10 +33,13 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def glob(spark: SparkSession, folder: str, pattern: str) -> list[FileEntry]:
-    """The files and folders below a folder that match a glob pattern, in path order."""
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a glob pattern, in order."""
     file_system, hadoop_path = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
-    return sorted(
-        FileEntry(status.getPath().toString(), status.getLen(), status.getModificationTime())
-        for status in file_system.globStatus(hadoop_path) or ()
-    )
+    return sorted(status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ())
+
+
+def fingerprint(spark: SparkSession, folder: str, pattern: str) -> str:
+    """A hash of the paths, sizes and times of all files at or below the matches of a pattern. No file is read."""
+    files = spark.read.load(f"{escape_glob(folder)}/{pattern}", format="binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0].lower()

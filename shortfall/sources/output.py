@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shortfall.runtime import new_run_folder
+from shortfall.sources import folders
 from shortfall.sources.csv_files import write_csv
 
 log = logging.getLogger(__name__)
@@ -16,7 +17,8 @@ class JobOutput:
     """Saves a job's tables side by side, and logs and keeps the number of rows in each.
 
     Without a folder, the tables go to a new one below the session's shared folder. They are
-    named as ``read_table`` expects, so one job's output folder can be the next one's input.
+    named as ``read_table`` expects, so one job's output folder can be the next one's input. A
+    table replaces its own earlier output, which ``_outputs`` lists, and never anything else.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -29,16 +31,24 @@ class JobOutput:
 
     def save_csv(self, name: str, rows: DataFrame) -> str:
         """Overwrites the folder ``<name>.csv`` and returns its path."""
-        path = self.path(f"{name}.csv")
+        path = self._claim(f"{name}.csv")
         self._save(name, rows, path, lambda counted: write_csv(counted, path, overwrite=True))
         return path
 
     def save_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Overwrites the folder ``<name>.parquet`` and returns the rows as stored."""
-        path = self.path(f"{name}.parquet")
+        path = self._claim(f"{name}.parquet")
         self._save(name, rows, path, lambda counted: counted.write.parquet(path, mode="overwrite"))
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def _claim(self, name: str) -> str:
+        path, claim = self.path(name), self.path(f"_outputs/{name}")
+        if not folders.exists(self.spark, claim):
+            if folders.exists(self.spark, path):
+                raise FileExistsError(f"{path} is not the output of an earlier run, so it will not be replaced")
+            folders.touch(self.spark, claim)
+        return path
+
     def _save(self, name: str, rows: DataFrame, path: str, write: Callable[[DataFrame], None]) -> None:
         written = Observation()
         write(rows.observe(written, F.expr("count(*) AS rows")))

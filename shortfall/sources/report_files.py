@@ -7,7 +7,7 @@ by column expressions and bound to the report columns through its own header.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shortfall.functions.csv_text import cell_value, split_cells, split_records, unquote
+from shortfall.functions.csv_text import cell_value, split_cells, split_records, unquoted_sql
 from shortfall.sources.schemas import REPORT_FIELDS
 
 _INTEGER = r"^ *[+-]?\d+ *\z"
@@ -27,17 +27,18 @@ def split_report_files(files: DataFrame) -> DataFrame:
     ``cells`` holds the texts of the report columns in their declared order. A rejected record
     keeps its whole text in ``record``.
     """
-    names = F.array(*map(F.lit, REPORT_FIELDS))
+    names = ", ".join(f"'{name}'" for name in REPORT_FIELDS)
     records = (
         files.withColumn("records", split_records("content"))
-        .withColumn("header", F.transform(split_cells(F.get("records", 0)), unquote))
-        .withColumn("places", F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1))
+        .withColumn("header", split_cells(F.get("records", 0)))
+        .withColumn("header", F.expr(f"transform(header, cell -> {unquoted_sql('cell')})"))
+        .withColumn("places", F.expr(f"transform(array({names}), name -> int(array_position(header, name)) - 1)"))
         .selectExpr(
             "file_id", "file_name", "places", "size(header) AS width", "posexplode(records) AS (record_no, record)"
         )
         .where("record_no > 0")
         .withColumn("raw_cells", split_cells("record"))
-        .withColumn("cells", F.transform("places", lambda place: unquote(F.get("raw_cells", place))))
+        .withColumn("cells", F.expr(f"transform(places, place -> {unquoted_sql('get(raw_cells, place)')})"))
     )
     id_text = F.get("cells", list(REPORT_FIELDS).index("id"))
     has_id = F.isnotnull(F.regexp_substr(id_text, F.lit(_INTEGER)).try_cast("bigint"))

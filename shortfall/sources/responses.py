@@ -1,14 +1,16 @@
 """Saved responses of the report service and the catalogue service."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortfall.functions.json_text import document_sql, records_sql, with_value
+from shortfall.functions.json_text import document_sql, records_sql
+from shortfall.functions.sql_text import with_value
 from shortfall.operators.columns import with_costly_columns
-from shortfall.operators.ordered import OrderedGroups
-from shortfall.runtime import materialize
+from shortfall.operators.ranking import number_runs
+from shortfall.runtime import concurrently, materialize
 from shortfall.sources.schemas import INGREDIENT_FIELDS, NESTED_FIELDS, PRODUCT_FIELDS, REPORT_FIELDS, struct_of
 
 FIRST_ERROR_STATUS = 400
@@ -66,32 +68,24 @@ def page_reports(decoded: DataFrame) -> DataFrame:
 def decode_catalog(payloads: DataFrame) -> Catalog:
     """Turns catalogue responses into products and ingredients, and lists the unreadable responses.
 
-    ``seq`` numbers each endpoint's records in download order. It comes from a running total over
-    the responses' sizes, so the records themselves are never sorted.
+    ``seq`` numbers each endpoint's records in download order. Only the responses are sorted;
+    their records are numbered as they come out.
     """
     records = {
         endpoint: F.expr(f"if(endpoint = '{endpoint}', {records_sql('body', struct_of(fields))}, NULL)")
         for endpoint, fields in ENDPOINT_FIELDS.items()
     }
-    size = F.coalesce(*(F.array_size(endpoint) for endpoint in ENDPOINT_FIELDS))
-    cause = (
-        F.when(~F.col("endpoint").isin(*ENDPOINT_FIELDS), "unknown_endpoint")
-        .when(F.isnull("body"), "no_body")
-        .when(F.isnull("size"), "not_a_json_array")
+    cause = F.expr(
+        f"""CASE WHEN endpoint NOT IN ('{PRODUCT_ENDPOINT}', '{INGREDIENT_ENDPOINT}') THEN 'unknown_endpoint'
+                 WHEN body IS NULL THEN 'no_body'
+                 WHEN {PRODUCT_ENDPOINT} IS NULL AND {INGREDIENT_ENDPOINT} IS NULL THEN 'not_a_json_array' END"""
     )
-    decoded = materialize(payloads.withColumns(records).withColumn("size", size).withColumn("cause", cause).drop("body"))
-
-    sizes = decoded.where("size > 0").select("endpoint", "payload_id", "size")
-    offsets = OrderedGroups.of(sizes, ["endpoint"], ["payload_id"]).preceding(sum={"records_before": "size"}).rows()
-    placed = decoded.join(offsets.select("payload_id", "records_before"), "payload_id")
+    decoded = materialize(payloads.orderBy("payload_id").withColumns(records).withColumn("cause", cause).drop("body"))
 
     def table(endpoint: str) -> DataFrame:
-        elements = placed.where(F.col("endpoint") == endpoint).selectExpr(
-            "endpoint", "payload_id", "records_before", f"posexplode({endpoint}) AS (position, record)"
-        )
-        return elements.selectExpr(
-            "endpoint", "records_before + position + 1 AS seq", "payload_id", "position", "record.*"
-        )
-
-    rejected = decoded.where("cause IS NOT NULL").select("payload_id", "endpoint", "cause")
-    return Catalog(table(PRODUCT_ENDPOINT), table(INGREDIENT_ENDPOINT), rejected)
+        elements = decoded.selectExpr("endpoint", "payload_id", f"posexplode({endpoint}) AS (position, record)")
+        in_order = number_runs(elements, F.spark_partition_id(), "seq")
+        return in_order.select("endpoint", "seq", "payload_id", "position", "record.*")
+
+    products, ingredients = concurrently(payloads.sparkSession, [partial(table, name) for name in ENDPOINT_FIELDS])
+    return Catalog(products, ingredients, decoded.where("cause IS NOT NULL").select("payload_id", "endpoint", "cause"))

@@ -10,7 +10,7 @@ from shortfall.operators.grouping import last_per_key
 from shortfall.operators.joins import lookup
 from shortfall.runtime import small_table
 from shortfall.sources import folders
-from shortfall.sources.schemas import schema_of
+from shortfall.sources.schemas import PUBLISHED_SCORES, schema_of
 
 DELETED = "deleted"
 
@@ -104,3 +104,8 @@ class VersionedTable:
         newest = max(full | changes, default=-1) if version is None else version
         base = max((number for number in full if number <= newest), default=-1)
         return full.get(base), [path for number, path in changes.items() if base < number <= newest]
+
+
+def score_table(spark: SparkSession, folder: str) -> VersionedTable:
+    """The scores that are published in a folder. The dashboard's jobs can read them while they are replaced."""
+    return VersionedTable(spark, f"{folder}/{PUBLISHED_SCORES.name}", PUBLISHED_SCORES.columns, ["din"])

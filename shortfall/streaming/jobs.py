@@ -19,14 +19,22 @@ from shortfall.operators.versions import winning_updates
 from shortfall.plans.inputs import Inputs
 from shortfall.runtime import concurrently, materialize
 from shortfall.sources.responses import decode_pages
-from shortfall.sources.schemas import NESTED_FIELDS, PUBLISHED_SCORES, REPORT_FIELDS, REPORT_PAGES, REPORT_UPDATES, struct_of
+from shortfall.sources.schemas import NESTED_FIELDS, REPORT_FIELDS, REPORT_PAGES, REPORT_UPDATES, struct_of
 from shortfall.sources.tables import stream_table
-from shortfall.sources.versioned import VersionedTable
+from shortfall.sources.versioned import score_table
 from shortfall.streaming.history import LiveHistory, history_versions
 from shortfall.streaming.runner import INITIAL_VERSION, StreamRun
 
 LATE_AFTER_DAYS = 7
 
+# Each weekly count, with the condition under which an update adds to it.
+DELIVERY_COUNTS = {
+    "deliveries": "true",
+    "shortage_deliveries": IS_SHORTAGE,
+    "tier3_deliveries": "tier_3",
+    "late_deliveries": f"unix_micros(received_at) - unix_micros(updated_at) > {LATE_AFTER_DAYS * MICROS_PER_DAY}",
+}
+
 # The fields of a report that the current table keeps.
 _CURRENT_FIELDS = (
     "id",
@@ -114,23 +122,32 @@ def stream_drug_history(
 def stream_weekly_activity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Counts the report changes of each week and class, and those delivered more than a week after they were made."""
+    """Counts the report changes of each week and class, and those delivered more than a week after they were made.
+
+    Repeats are found in the table ``counted_updates`` and not by ``dropDuplicates``, which would
+    send all copies of an update to one task. As update ids rise, a batch skips its older files.
+    """
     updates = stream_table(spark, data_dir, REPORT_UPDATES, files_per_batch).where("updated_at IS NOT NULL")
-    delay = "unix_micros(received_at) - unix_micros(updated_at)"
-    counts = (
+    keys = ["week_start", "atc_description"]
+    deliveries = (
         typed_reports(updates, "update_id", "received_at", "updated_at", "atc_description", "report_type", "tier_3")
-        .dropDuplicates(["update_id"])
-        .groupBy(utc_week_start("updated_at").alias("week_start"), "atc_description")
-        .agg(
-            F.expr("count(*) AS deliveries"),
-            F.expr(f"count_if({IS_SHORTAGE}) AS shortage_deliveries"),
-            F.expr("count_if(tier_3) AS tier3_deliveries"),
-            F.expr(f"count_if({delay} > {LATE_AFTER_DAYS * MICROS_PER_DAY}) AS late_deliveries"),
-        )
+        .withColumn("week_start", utc_week_start("updated_at"))
+        .selectExpr("update_id", *keys, *(f"bigint(({test}) IS TRUE) AS {name}" for name, test in DELIVERY_COUNTS.items()))
     )
     run = StreamRun(spark, output_dir)
-    weekly = run.table("weekly_activity", counts, ["week_start", "atc_description"])
-    run.catch_up(counts, weekly.merge)
+    counted = run.table("counted_updates", deliveries.select("update_id"), ["update_id"])
+    weekly = run.table("weekly_activity", deliveries.drop("update_id"), keys)
+
+    def apply_batch(batch: DataFrame, version: int) -> None:
+        delivered = materialize(batch.distinct())
+        recent = counted.read(version - 1).where(F.col("update_id") >= delivered.agg(F.min("update_id")).first()[0])
+        fresh = delivered.join(recent, "update_id", "left_anti")
+        so_far = lookup(weekly.read(version - 1), delivered.select(*keys).distinct(), keys, "left_semi", match_nulls=True)
+        totals = so_far.unionByName(fresh.drop("update_id")).groupBy(*keys)
+        counted.merge(fresh, version)
+        weekly.merge(totals.agg(*(F.expr(f"sum({name}) AS {name}") for name in DELIVERY_COUNTS)), version)
+
+    run.catch_up(deliveries, apply_batch)
     return weekly.read()
 
 
@@ -163,13 +180,13 @@ def stream_risk_scores(
     """Keeps all scores current with the stored model, starting from the full download, as versions arrive.
 
     Histories are updated for the affected drugs only. All drugs are then scored again, since the
-    latest start and the medians bear on each of them, and the table ``scores`` is replaced whole.
+    latest start and the medians bear on each of them, and ``published_scores`` is replaced whole.
     """
     inputs = Inputs(spark, data_dir)
     versions = history_versions(stream_table(spark, data_dir, REPORT_UPDATES, files_per_batch))
     run = StreamRun(spark, output_dir)
     history = LiveHistory(run, versions)
-    scores = VersionedTable(spark, f"{run.folder}/scores", PUBLISHED_SCORES.columns, ["din"])
+    scores = score_table(spark, run.folder)
     model, dimension = concurrently(spark, [lambda: inputs.saved_model, lambda: materialize(inputs.dimension)])
 
     def publish(version: int) -> None:

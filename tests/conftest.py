@@ -1,10 +1,13 @@
 import os
+import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from shortfall.jobs import JOBS
 from shortfall.runtime import session_builder
 from tests.awkward_data import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import plan_of, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -13,11 +16,13 @@ def spark():
     session = (
         session_builder("shortfall-tests")
         .master("local[*]")
+        .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Toronto")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -25,13 +30,43 @@ def spark():
     session.stop()
 
 
-@pytest.fixture
+@pytest.fixture(scope="class")
 def many_partitions(spark):
     """Keeps small shuffles in several partitions, as large ones would be."""
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 
+@pytest.fixture(scope="class")
+def scalable_plans_only(spark):
+    """Fails on any action whose plan pairs all rows with all rows, or that passes rows through Python."""
+    frame_type = type(spark.range(1))
+
+    def checked(action):
+        def run(frame):
+            assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan_of(frame))
+            return action(frame)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "collect", "toArrow"):
+            patch.setattr(frame_type, name, checked(getattr(frame_type, name)))
+        patch.setattr(frame_type, "write", property(checked(frame_type.write.fget)))
+        yield
+
+
+@pytest.fixture(scope="class")
+def job_results(spark, request, folder):
+    """The result, on the class's ``folder``, of each job that a selected test of the class has as its ``name``.
+
+    On small tables a job mostly waits for its own planning, so several run at a time.
+    """
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(lambda job: job(spark, folder).toArrow(), JOBS[name]) for name in names}
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

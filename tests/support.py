@@ -1,8 +1,9 @@
 """Building input tables, running the SQL definitions, and comparing results."""
 
 import csv
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -103,6 +104,13 @@ def values_of(frame, *columns) -> list[tuple]:
     return sorted((tuple(row.values()) for row in rows_of(frame.select(*columns or "*"))), key=_sort_key)
 
 
+def plan_of(frame) -> str:
+    """The physical plan, with what adaptive execution made of it if the DataFrame has been collected."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def assert_same_rows(actual: list[dict], expected: list[dict], tolerance: float = 1e-9) -> None:
     """Compares rows in any order. Floats may differ by the tolerance, and naive times are in UTC."""
     assert len(actual) == len(expected)
@@ -145,4 +153,4 @@ def settings(spark, values):
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value) if value is not None else spark.conf.unset(key)
+            spark.conf.set(key, value)

@@ -47,8 +47,8 @@ def test_an_invalid_search_is_an_error_when_typed_and_empty_when_saved(spark, fo
     assert summaries == [(1, 3, "83.3%", 2), (2, 0, "—", 0), (3, 1, "70.0%", 0)]
 
 
-def test_settings_beyond_one_scan_are_all_served(spark, awkward_dir):
+def test_too_many_settings_to_inline_show_the_same_drugs(spark, awkward_dir):
     inputs = Inputs(spark, awkward_dir)
-    shown = match_settings(inputs.published_scores, inputs.dashboard_filters, per_scan=7)
+    shown = match_settings(inputs.published_scores, inputs.dashboard_filters, max_inlined=7)
     expected = sorted((row["filter_id"], row["din"]) for row in defined_rows(awkward_dir, "shown_drugs"))
     assert values_of(shown, "filter_id", "din") == expected

@@ -7,24 +7,30 @@ from shortfall.definitions import has_sql, sql_for
 from shortfall.jobs import JOBS
 from tests.support import assert_same_rows, query
 
-DEFINED_JOBS = [name for name in JOBS if has_sql(name)]
 
+class MeetsDefinitions:
+    @pytest.mark.parametrize("name", [name for name in JOBS if has_sql(name)])
+    def test_job(self, job_results, folder, name):
+        actual, expected = job_results[name].result(), query(folder, sql_for(name))
+        assert expected.num_rows > 0
+        assert column_types(actual) == column_types(expected)
+        assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
-def assert_job_meets_definition(spark, folder, name):
-    def types(table):
-        return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
 
-    actual, expected = JOBS[name](spark, folder).toArrow(), query(folder, sql_for(name))
-    assert expected.num_rows > 0
-    assert types(actual) == types(expected)
-    assert_same_rows(actual.to_pylist(), expected.to_pylist())
+class TestOnSampleTables(MeetsDefinitions):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def folder(cls, small_dir):
+        return small_dir
 
 
-@pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_on_sample_tables(spark, small_dir, name):
-    assert_job_meets_definition(spark, small_dir, name)
+@pytest.mark.usefixtures("many_partitions", "scalable_plans_only")
+class TestOnAwkwardTables(MeetsDefinitions):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def folder(cls, awkward_dir):
+        return awkward_dir
 
 
-@pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_on_awkward_tables(spark, awkward_dir, many_partitions, name):
-    assert_job_meets_definition(spark, awkward_dir, name)
+def column_types(table):
+    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]

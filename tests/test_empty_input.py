@@ -25,10 +25,17 @@ FIXED_ROW_COUNTS = {
 NEED_BOTH_LABELS = {"challenger_risk_model", "feature_importance", "refresh_from_downloads", "risk_scores", "train_risk_model"}
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in NEED_BOTH_LABELS:
-        with pytest.raises(SingleLabelError):
-            JOBS[name](spark, empty_dir)
-    else:
-        assert len(JOBS[name](spark, empty_dir).collect()) == FIXED_ROW_COUNTS.get(name, 0)
+@pytest.mark.usefixtures("scalable_plans_only")
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def folder(cls, empty_dir):
+        return empty_dir
+
+    @pytest.mark.parametrize("name", JOBS)
+    def test_job(self, job_results, name):
+        if name in NEED_BOTH_LABELS:
+            with pytest.raises(SingleLabelError):
+                job_results[name].result()
+        else:
+            assert job_results[name].result().num_rows == FIXED_ROW_COUNTS.get(name, 0)

@@ -26,7 +26,7 @@ def evaluate(spark):
     def apply(function, values, data_type="string"):
         table = small_table(spark, [(value,) for value in values], f"value {data_type}")
         # Coalescing keeps Spark from evaluating on the spot, so that the generated code is what gets tested.
-        return [row["result"] for row in rows_of(table.coalesce(1).select(function(F.col("value")).alias("result")))]
+        return [row["result"] for row in rows_of(table.coalesce(1).select(function("value").alias("result")))]
 
     return apply
 
@@ -64,7 +64,7 @@ def test_instants_apply_offsets_and_reject_other_forms(evaluate):
 
 def test_an_unreadable_actual_start_falls_back(evaluate):
     expected = {"2020-01-01": utc(2020, 1, 1), "unknown": utc(2021, 1, 1), None: utc(2021, 1, 1)}
-    assert_maps(evaluate, lambda actual: event_start(actual, F.lit("2021-01-01")), expected)
+    assert_maps(evaluate, lambda actual: event_start(actual, "'2021-01-01'"), expected)
 
 
 def test_days_are_whole_elapsed_periods(evaluate):
@@ -116,7 +116,7 @@ def test_dictionary_cells_read_as_in_python(evaluate):
         "",
         repr({"note": "a'b\"" * 20_000, "list": [None] * 20_000, "label": "\\" * 20_000}),
     ]
-    assert_maps(evaluate, lambda _: dictionary_text("value", "label"), {cell: python_label(cell) for cell in cells})
+    assert_maps(evaluate, lambda cell: dictionary_text(cell, "label"), {cell: python_label(cell) for cell in cells})
 
 
 TEXTS = st.text(st.sampled_from("'\"\\{}[](),: xuUN\n\xa0\U000e0001") | st.characters(codec="utf-8"), max_size=6)
@@ -133,19 +133,19 @@ VALUES = st.recursive(
 def test_any_printed_dictionary_and_its_fragments_read_as_in_python(evaluate, samples):
     whole = [repr(value) for entries, text in samples for value in (entries, entries | {"label": text})]
     cells = [piece for cell in whole for cut in range(len(cell)) for piece in (cell[:cut], cell[cut:]) if piece[:1] == "{"]
-    assert_maps(evaluate, lambda _: dictionary_text("value", "label"), {cell: python_label(cell) for cell in cells})
+    assert_maps(evaluate, lambda cell: dictionary_text(cell, "label"), {cell: python_label(cell) for cell in cells})
 
 
 def test_only_one_complete_json_document_is_accepted(evaluate):
     broken = [None, "", "null", "[]", "1", '{"a": 1', '{"a": 1} x', '{"a": 1}}', '{"a": 1}]}', '{"a": 1},{"a": 1}']
     broken += ["{'a': 1}", '{"a": 1,}', '{"a": 1, "b": NaN}', '{"a": 1, "b": [1, }']
     expected = dict.fromkeys(broken) | {' {\n"b": [{}], "a": 1}\n': {"a": 1}, "{}": {"a": None}}
-    assert_maps(evaluate, lambda _: F.expr(document_sql("value", "struct<a: int>")), expected)
+    assert_maps(evaluate, lambda text: F.expr(document_sql(text, "struct<a: int>")), expected)
 
 
 def test_a_mistyped_json_value_nulls_only_itself(evaluate):
     body = json.dumps([{"a": 1, "b": "x"}, {"a": "one", "b": 2}, 3, None])
-    [records] = evaluate(lambda _: F.expr(records_sql("value", "struct<a: int, b: string>")), [body])
+    [records] = evaluate(lambda text: F.expr(records_sql(text, "struct<a: int, b: string>")), [body])
     assert [(record or {}).get("a") for record in records] == [1, None, None, None]
     assert [(record or {}).get("b") for record in records] == ["x", "2", None, None]
 
@@ -162,7 +162,7 @@ def test_high_risk_goes_by_the_displayed_percentage(evaluate):
 def test_mean_text_takes_ties_to_the_even_tenth(evaluate):
     pairs = [(total, count) for count in (1, 2, 3, 4) for total in range(0, 30)] + [(841 * 10**15 + 1, 2 * 10**15)]
     expected = [f"{(Decimal(total) / count / 10).quantize(Decimal('0.1'), ROUND_HALF_EVEN)}%" for total, count in pairs]
-    texts = evaluate(lambda pair: format_mean_percent(pair[0], pair[1]), [*pairs, (None, 0)], "array<bigint>")
+    texts = evaluate(lambda pair: format_mean_percent(F.get(pair, 0), F.get(pair, 1)), [*pairs, (None, 0)], "array<bigint>")
     assert texts == [*expected, "—"]
 
 

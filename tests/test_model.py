@@ -8,9 +8,8 @@ import pytest
 
 from shortfall.model import experiments
 from shortfall.model.inputs import Design, ModelInput, SingleLabelError
-from shortfall.model.risk_model import RiskModel
+from shortfall.model.risk_model import MAX_TERMS, RiskModel
 from shortfall.model.training import fit_logistic, forest_scores
-from shortfall.operators.features import FeatureSet
 from shortfall.plans import evaluation, scoring
 from shortfall.plans.features import training_set
 from shortfall.runtime import small_table
@@ -96,6 +95,18 @@ def test_scoring_survives_unseen_buckets_and_extreme_inputs(spark):
     assert scored == [(-1e300, 0), (0, 0.5), (4, pytest.approx(0.98201379)), (1e300, 1)]
 
 
+def test_the_largest_stored_model_scores_and_a_larger_one_is_refused(spark):
+    def stored(size):
+        return RiskModel(tuple(ModelInput(f"class_{n}") for n in range(size)), tuple(map(float, range(size))), 0.5).to_table(spark)
+
+    features = small_table(spark, [(0.0,) * 6 + ("7", "1")], f"{FEATURES}, din string").coalesce(1)
+    model = RiskModel.from_table(stored(MAX_TERMS - 1))
+    assert values_of(model.score(features), "log_odds") == [(7.5,)]
+    assert values_of(model.explain(features, 1), "term", "contribution") == [("class_7", 7)]
+    with pytest.raises(ValueError, match="at most"):
+        RiskModel.from_table(stored(MAX_TERMS))
+
+
 def test_feature_importance(spark, small_dir, training, tmp_path):
     exact = exact_model.fit(training)
     ranking = rows_of(scoring.feature_importance(spark, small_dir, str(tmp_path)).orderBy("importance_rank"))
@@ -171,7 +182,7 @@ def test_experiments_give_nulls_where_a_label_is_missing(spark, small_dir):
     assert {row[1:] for row in values_of(experiments.cross_validate(rows))} == {(0, None, False)}
     assert values_of(experiments.ablate(rows), "auc", "auc_drop") == [(None, None)] * 8
     assert values_of(experiments.backtest({2020: rows, 2022: rows}, 2), "auc", "brier_score") == [(None, None)]
-    assert values_of(experiments.fit_per_class(FeatureSet(rows, ()))) == []
+    assert values_of(experiments.fit_per_class(rows)) == []
 
 
 def test_the_challenger_comes_close_to_the_logistic_model(spark, medium_dir):

@@ -7,8 +7,10 @@ import pytest
 
 from shortfall.model.inputs import SingleLabelError
 from shortfall.model.risk_model import RiskModel
-from shortfall.plans.refresh import published_table, refresh_from_downloads
+from shortfall.plans.inputs import Inputs
+from shortfall.plans.refresh import refresh_from_downloads
 from shortfall.sources.schemas import PUBLISHED_SCORES
+from shortfall.sources.versioned import score_table
 from tests import exact_model
 from tests.awkward_data import awkward_tables
 from tests.support import assert_same_rows, defined_rows, rows_of, utc, values_of, write_part, write_tables
@@ -54,7 +56,7 @@ def test_a_stopped_refresh_keeps_the_old_scores_and_resumes(spark, tmp_path, mon
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         patch.setattr(RiskModel, "score", stop)
         refresh_from_downloads(spark, folder, output)
-    assert values_of(published_table(spark, output).read()) == old_scores
+    assert values_of(Inputs(spark, output).published_scores) == old_scores
 
     finished = set(Path(output).glob("runs/*/*/part-*"))
     with caplog.at_level(logging.INFO, "shortfall"):
@@ -68,4 +70,4 @@ def test_a_stopped_refresh_keeps_the_old_scores_and_resumes(spark, tmp_path, mon
 def test_nothing_is_published_without_both_labels(spark, awkward_dir, tmp_path):
     with pytest.raises(SingleLabelError):
         refresh_from_downloads(spark, awkward_dir, str(tmp_path), cutoff=utc(2100, 1, 1))
-    assert published_table(spark, str(tmp_path)).latest_version() is None
+    assert score_table(spark, str(tmp_path)).latest_version() is None

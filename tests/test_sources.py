@@ -157,6 +157,39 @@ def test_validation_divides_the_reports_without_changing_them(spark, awkward_dir
         assert f"{count} reports break the rule {rule}" in caplog.text
 
 
+def test_an_output_replaces_itself_but_never_an_input(spark, tmp_path):
+    output = JobOutput(spark, write_tables(tmp_path, reports=[{"id": 1}]))
+    output.save_table("result", spark.range(5))
+    assert output.save_table("result", spark.range(2)).count() == 2
+    with pytest.raises(FileExistsError):
+        output.save_table("reports", spark.range(2))
+    assert len(stored_rows(tmp_path, "reports")) == 1
+
+
+def test_responses_load_from_json_files_in_name_order(spark, tmp_path):
+    files = {
+        "report_pages/monday/0.json": '{"offset": 0, "limit": 2, "remaining": 1,\n"data": [{"id": 1}, {"id": 2}]}',
+        "report_pages/monday/1.json": '{"offset": 2, "limit": 2, "remaining": 0, "data": [{"id": 3}]}',
+        "report_pages/tuesday/0.json": '{"offset": 0, "limit": 2, "remaining": 2, "data": [{"id": 1}, {"id": 2}]}',
+        "report_pages/tuesday/1.json": '{"offset": 2, "limit": 2, "remaining": 0, "data": [{"id": 3}, {"id"',
+        "catalog_payloads/activeingredient.json": '[{"drug_code": 7, "ingredient_name": "ZINC"}]',
+        "catalog_payloads/drugproduct-1.json": '[{"drug_code": 9}, {"drug_code": 7}]',
+        "catalog_payloads/drugproduct-2.json": '[{"drug_code": 8}]',
+    }
+    for name, body in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(body)
+    folder = str(tmp_path)
+    assert values_of(ingest.ingest_report_pages(spark, folder), "page_id", "id") == [(1, 1), (1, 2), (2, 3), (3, 1), (3, 2)]
+    assert values_of(ingest.report_pull_restart_points(spark, folder).drop("pull_id")) == [(False, 2, 1, 2), (True, None, 2, 3)]
+    assert values_of(ingest.ingest_catalog(spark, folder), "endpoint", "seq", "drug_code") == [
+        ("activeingredient", 1, 7),
+        ("drugproduct", 1, 9),
+        ("drugproduct", 2, 7),
+        ("drugproduct", 3, 8),
+    ]
+
+
 def test_output_counts_rows_also_when_there_are_none(spark, tmp_path):
     output = JobOutput(spark, str(tmp_path))
     output.save_csv("some", spark.range(7).orderBy("id"))

@@ -48,7 +48,7 @@ def folder(tmp_path_factory):
 @pytest.fixture(scope="module")
 def histories(spark, folder):
     inputs = Inputs(spark, folder)
-    return DrugHistories(inputs.reports, inputs.dimension, with_current=True, class_count=1)
+    return DrugHistories(inputs.reports, inputs.dimension, with_current=True, with_names=True, class_count=1)
 
 
 def test_manufacturers_count_in_any_position(spark, folder):
