@@ -94,7 +94,7 @@ class VersionedTable:
     def _complete_folders(self) -> tuple[dict[int, str], dict[int, str]]:
         by_kind = {"full": {}, "changes": {}}
         for marker in folders.glob(self.spark, self.path, "[0-9]*-{full,changes}-*/_SUCCESS"):
-            folder = marker.path.removesuffix("/_SUCCESS")
+            folder = marker.removesuffix("/_SUCCESS")
             number, kind, _ = folder.rpartition("/")[2].split("-")
             by_kind[kind][int(number)] = folder
         return by_kind["full"], by_kind["changes"]
