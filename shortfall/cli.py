@@ -41,7 +41,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="folder with the input tables")
         command.add_argument("--result", help="new folder for the result: CSV if it ends in .csv, else Parquet")
         _add_options(command, job)

@@ -33,7 +33,7 @@ MISSING_VALUE_TOKENS = (
 # A quote is special only at the start of a cell. Groups repeat possessively, which keeps long cells off the stack.
 _INSIDE_QUOTES = r'[^"]*(?:""[^"]*)*+'
 _CELL = rf'(?>(?:"{_INSIDE_QUOTES}"?)?[^,\r\n]*(?:\r(?!\n)[^,\r\n]*)*+)'
-_RECORD = rf"\G(?:\A﻿)?+(?:\r?\n)*+(?!\z)({_CELL}(?:,{_CELL})*+)"
+_RECORD = rf"\G(?:\A\ufeff)?+(?:\r?\n)*+(?!\z)({_CELL}(?:,{_CELL})*+)"
 
 _FLAG = r"(?i)^(?:true|false)\z"
 

@@ -36,7 +36,8 @@ def _usual_entry(cell: str, key: str) -> str:
     name = r"""(?:'\w*'|"\w*"): """
     scalar = rf"(?>\d+|{_TEXT}|None|True|False)"
     other = rf"(?!.{re.escape(key)}){name}(?:{scalar}|\{{{name}{scalar}(?:, {name}{scalar})*+\}})"
-    wanted = rf"""(?:'{re.escape(key)}'|"{re.escape(key)}"): (['"])((?<='){_IN_SINGLE_QUOTES}|(?<="){_IN_DOUBLE_QUOTES})\1"""
+    entry = rf"""(['"])((?<='){_IN_SINGLE_QUOTES}|(?<="){_IN_DOUBLE_QUOTES})\1"""
+    wanted = rf"""(?:'{re.escape(key)}'|"{re.escape(key)}"): {entry}"""
     whole_cell = rf"^\{{(?:{other}, )*+{wanted}(?:, {other})*+\}}\z"
     return f"get(regexp_extract_all({cell}, {text_sql(whole_cell)}, 2), 0)"
 

@@ -32,7 +32,7 @@ def company_key(name: Column | str) -> Column:
     companies are often just one letter apart. A name without letters or digits is its own key.
     """
     plain = F.translate(F.upper(name), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
-    words = F.regexp_replace(F.regexp_replace(plain, r"[̀-ͯ]", ""), "&", " AND ")
+    words = F.regexp_replace(F.regexp_replace(plain, r"[\u0300-\u036f]", ""), "&", " AND ")
     for word, short_form in SHORT_FORMS.items():
         words = F.regexp_replace(words, rf"\b{word}\b", short_form)
     return F.coalesce(F.nullif(F.regexp_replace(words, r"[^\p{L}\p{M}\p{N}]", ""), F.lit("")), name)

@@ -21,12 +21,26 @@ from shortfall.plans import (
 )
 from shortfall.streaming import jobs as streaming
 
-_MODULES = (ingest, cleaning, catalog, features, scoring, refresh, dashboard, evaluation, insights, supply, estimates)
+_MODULES = (
+    ingest,
+    cleaning,
+    catalog,
+    features,
+    scoring,
+    refresh,
+    dashboard,
+    evaluation,
+    insights,
+    supply,
+    estimates,
+    updates,
+    streaming,
+)
 
 # A job is a public function of one of these modules that starts from a session and a data folder.
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (*_MODULES, updates, streaming)
+    for module in _MODULES
     for name, function in vars(module).items()
     if inspect.isfunction(function)
     and function.__module__ == module.__name__

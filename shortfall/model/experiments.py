@@ -167,7 +167,7 @@ def fit_per_class(training: DataFrame) -> DataFrame:
         (bucket, term, fit.design.size, coefficient)
         for bucket, fit, model in zip(buckets, fits, _fit_all(fits), strict=True)
         if model
-        for term, coefficient in zip((INTERCEPT, *NUMERIC_FEATURES), (model.intercept, *model.coefficients), strict=True)
+        for term, coefficient in ({INTERCEPT: model.intercept} | model.coefficients_by_term()).items()
     ]
     schema = "class_bucket string, term string, training_rows bigint, coefficient double"
     return small_table(training.sparkSession, results, schema)

@@ -51,6 +51,10 @@ class RiskModel:
             rows.append((item.term, position, item.mean, item.deviation, coefficient, None))
         return small_table(spark, rows, schema_of(SAVED_MODEL.columns)).coalesce(1)
 
+    def coefficients_by_term(self) -> dict[str, float]:
+        """Each input's coefficient, without the intercept."""
+        return {item.term: coefficient for item, coefficient in self._weighted_inputs()}
+
     def log_odds(self) -> Column:
         """The log odds, over a feature row, that the drug is reported again."""
         return F.expr(self._log_odds_sql())

@@ -45,7 +45,8 @@ def shortage_profile(reports: DataFrame, products: DataFrame) -> DataFrame:
         reports.where("company_name IS NOT NULL"), "company_name", "din", "shortage_reason_label", "tier_3", "resolved"
     ).withColumnRenamed("shortage_reason_label", "reason")
     # One aggregation counts per company and drug, and per company and reason.
-    counts = rows.groupingSets([["company_name", "din"], ["company_name", "reason"]], "company_name", "din", "reason").agg(
+    groupings = [["company_name", "din"], ["company_name", "reason"]]
+    counts = rows.groupingSets(groupings, "company_name", "din", "reason").agg(
         F.expr("grouping(din) = 0 AS per_drug"),
         F.expr("count(*) AS reports"),
         F.expr("count_if(tier_3) AS severe"),

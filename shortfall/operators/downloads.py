@@ -85,7 +85,9 @@ def restart_points(pages: DataFrame) -> DataFrame:
     return (
         stops.join(kept, "pull_id", "left")
         .fillna({"pages_kept": 0, "records_kept": 0})
-        .selectExpr("pull_id", "finished", "if(finished, NULL, stop_offset) AS next_offset", "pages_kept", "records_kept")
+        .selectExpr(
+            "pull_id", "finished", "if(finished, NULL, stop_offset) AS next_offset", "pages_kept", "records_kept"
+        )
     )
 
 

@@ -99,7 +99,9 @@ def _history(counts: str, order: Sequence[str], with_names: bool = True) -> str:
     place = f"struct({', '.join(order)})" if len(order) > 1 else order[0]
 
     def first_known(column: str) -> str:
-        return f"min_by({column}, if({counts} AND {column} IS NOT NULL, {place}, NULL))" if with_names else "string(NULL)"
+        if not with_names:
+            return "string(NULL)"
+        return f"min_by({column}, if({counts} AND {column} IS NOT NULL, {place}, NULL))"
 
     return f"""struct(
         count_if({counts}) AS report_count,

@@ -39,10 +39,13 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Groups by ``keys``, which may be empty, in ascending ``order``, which must have no ties in a group."""
+        # Groups are ordered by their hash, which Spark sorts and compares much faster than text.
+        hashed = rows.withColumn("_group", F.xxhash64(*keys) if keys else F.lit(0))
+        ranges = hashed.repartitionByRange("_group", *keys, *order)
         # Range bounds come from a sample. Storing the result fixes them for every later use.
-        sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+        sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
         slices = sliced.rdd.getNumPartitions()
-        marked = _mark_edges(sliced, keys) if keys and slices > 1 else sliced.withColumn("_at_edge", F.lit(True))
+        marked = _mark_edges(sliced) if keys and slices > 1 else sliced.withColumn("_at_edge", F.lit(True))
         return cls(marked, keys, order, slices)
 
     def preceding(self, **aggregates: Mapping[str, str]) -> Self:
@@ -63,11 +66,11 @@ class OrderedGroups:
 
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.sliced.drop("_slice", "_at_edge")
+        return self.sliced.drop("_group", "_slice", "_at_edge")
 
     def _add(self, aggregates: Mapping[str, Mapping[str, str]], direction: str) -> Self:
         wanted = [(name, kind, value) for kind, columns in aggregates.items() for name, value in columns.items()]
-        in_slice = _earlier_rows(["_slice", *self.keys, "_at_edge"], self.order, direction)
+        in_slice = _earlier_rows(["_group", *self.keys, "_slice", "_at_edge"], self.order, direction)
         # Spark does not know that each slice is a partition, and would hash several slices into one.
         rows = self.sliced if self.is_windowed else self.sliced.repartitionById(max(self.slices, 1), "_slice")
         rows = rows.selectExpr("*", *(f"{kind}({value}) {in_slice} AS {name}" for name, kind, value in wanted))
@@ -92,11 +95,10 @@ class OrderedGroups:
         return pieces.selectExpr("_slice", *self.keys, *running).selectExpr("struct(*) AS _carried")
 
 
-def _mark_edges(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _mark_edges(sliced: DataFrame) -> DataFrame:
     """Marks the first and the last group of each slice, the only ones that can go on in another slice."""
-    group = f"struct({', '.join(keys)})"
-    edges = sliced.groupBy("_slice").agg(F.expr(f"min({group}) AS _first"), F.expr(f"max({group}) AS _last"))
-    at_edge = F.expr(f"{group} <=> _first OR {group} <=> _last")
+    edges = sliced.groupBy("_slice").agg(F.expr("min(_group) AS _first"), F.expr("max(_group) AS _last"))
+    at_edge = F.expr("_group IN (_first, _last)")
     return sliced.join(F.broadcast(edges), "_slice").withColumn("_at_edge", at_edge).drop("_first", "_last")
 
 

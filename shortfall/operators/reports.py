@@ -41,7 +41,9 @@ def nested_text(rows: DataFrame, column: str, key: str) -> Column:
 
 def flatten_reports(reports: DataFrame) -> DataFrame:
     """Replaces the nested cells by ``report_type`` and ``shortage_reason_label``. The rest stays raw."""
-    entries = {cell: nested_text(reports, cell, key) for cell, key in _NESTED_ENTRIES.values() if cell in reports.columns}
+    entries = {
+        cell: nested_text(reports, cell, key) for cell, key in _NESTED_ENTRIES.values() if cell in reports.columns
+    }
     return reports.withColumns(entries).withColumnsRenamed({cell: name for name, (cell, _) in _NESTED_ENTRIES.items()})
 
 

@@ -90,7 +90,9 @@ def match_settings(scores: DataFrame, settings: DataFrame, max_inlined: int = MA
         shown = scored.selectExpr(f"explode(CAST(array({ids}) AS array<bigint>)) AS filter_id", "*")
         return shown.where("filter_id IS NOT NULL")
 
-    choices = scored.withColumn("selected_class", F.expr(f"explode(array_distinct(array('{ANY_CLASS}', atc_description)))"))
+    choices = scored.withColumn(
+        "selected_class", F.expr(f"explode(array_distinct(array('{ANY_CLASS}', atc_description)))")
+    )
     candidates = lookup(choices, valid, ["selected_class"], "inner")
     return candidates.where(_is_shown("search_text", "selected_class", "min_risk")).select("filter_id", *scored.columns)
 

@@ -107,7 +107,9 @@ def daily_counts(spells: DataFrame) -> DataFrame:
     return (
         levels.where("from_day <= to_day")
         .withColumn("day", F.expr("explode(sequence(from_day, to_day))"))
-        .selectExpr("date_from_unix_date(int(day)) AS calendar_date", "open_reports", "drugs_in_shortage", "tier3_drugs")
+        .selectExpr(
+            "date_from_unix_date(int(day)) AS calendar_date", "open_reports", "drugs_in_shortage", "tier3_drugs"
+        )
     )
 
 

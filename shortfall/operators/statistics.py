@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shortfall.functions.sql_text import double_sql
 from shortfall.operators.ordered import OrderedGroups
+from shortfall.runtime import small_table
 
 # 2^14 registers give a standard error of 0.8%. Small sets take a few bytes per value and are near exact.
 DISTINCT_SKETCH_BITS = 14
@@ -60,34 +61,39 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def drift(train: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, both sides' mean and deviation, and their exact Kolmogorov-Smirnov distance. Nulls count as 0."""
     cells = ", ".join(f"('{name}' AS feature, coalesce(double({name}), 0D) AS value)" for name in columns)
-    names = ", ".join(f"('{name}' AS feature, 0D AS value)" for name in columns)
-    counts = (
-        train.selectExpr(f"inline(array({cells}))", "true AS is_train")
-        .union(current.selectExpr(f"inline(array({cells}))", "false AS is_train"))
-        .union(train.sparkSession.sql(f"SELECT inline(array({names})), boolean(NULL) AS is_train"))
-        .groupBy("feature", "value")
-        .agg(F.expr("count_if(is_train) AS train"), F.expr("count_if(NOT is_train) AS current"))
+    values = train.selectExpr(f"inline(array({cells}))", "true AS is_train").union(
+        current.selectExpr(f"inline(array({cells}))", "false AS is_train")
+    )
+    every_feature = small_table(train.sparkSession, [(name,) for name in columns], "feature string")
+    moments = (
+        values.unionByName(every_feature, allowMissingColumns=True)
+        .groupBy("feature")
+        .agg(
+            F.expr("avg(value) FILTER (WHERE is_train) AS train_mean"),
+            F.expr("avg(value) FILTER (WHERE NOT is_train) AS current_mean"),
+            F.expr("stddev_pop(value) FILTER (WHERE is_train) AS train_deviation"),
+            F.expr("stddev_pop(value) FILTER (WHERE NOT is_train) AS current_deviation"),
+        )
+    )
+    return moments.join(_ks_distances(values), "feature", "left")
+
+
+def _ks_distances(values: DataFrame) -> DataFrame:
+    counts = values.groupBy("feature", "value").agg(
+        F.expr("count_if(is_train) AS train"), F.expr("count_if(NOT is_train) AS current")
     )
-    sides = ("train", "current")
-    amounts = {side: side for side in sides} | {f"{side}_sum": f"{side} * value" for side in sides}
     running = (
         OrderedGroups.of(counts, ["feature"], ["value"])
-        .preceding(sum={f"{name}_below": amount for name, amount in amounts.items()})
-        .following(sum={f"{name}_above": amount for name, amount in amounts.items()})
-        .rows()
-        .selectExpr("*", *(f"{name}_below + {amount} + {name}_above AS {name}_total" for name, amount in amounts.items()))
-    )
-    mean = {side: f"try_divide({side}_sum_total, {side}_total)" for side in sides}
-    share = {side: f"try_divide({side}_below + {side}, {side}_total)" for side in sides}
-    return running.groupBy("feature").agg(
-        *(F.expr(f"try_divide(sum({side} * value), sum({side})) AS {side}_mean") for side in sides),
-        *(
-            F.expr(f"sqrt(try_divide(sum({side} * pow(value - {mean[side]}, 2)), sum({side}))) AS {side}_deviation")
-            for side in sides
-        ),
-        F.expr(f"max(abs({share['train']} - {share['current']})) AS ks_distance"),
+        .preceding(sum={"train_below": "train", "current_below": "current"})
+        .following(sum={"train_above": "train", "current_above": "current"})
     )
 
+    def share_up_to_value(side: str) -> str:
+        return f"try_divide({side}_below + {side}, {side}_below + {side} + {side}_above)"
+
+    gap = f"abs({share_up_to_value('train')} - {share_up_to_value('current')})"
+    return running.rows().groupBy("feature").agg(F.expr(f"max({gap}) AS ks_distance"))
+
 
 def distinct_sketch(column: str) -> Column:
     """An aggregate: a HyperLogLog sketch of a column's non-null values. Hashing first makes empty text count."""

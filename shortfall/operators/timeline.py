@@ -52,7 +52,7 @@ def forerunners(shortages: DataFrame, days: int = SPILLOVER_DAYS) -> DataFrame:
             AS (moment, is_entry, step)""",
     )
     order = ["moment", "is_entry", "id", "step"]
-    per_drug = OrderedGroups.of(events, ["primary_ingredient", "din"], order).preceding(sum={"own": "step"}).rows()
+    per_drug = OrderedGroups.of(events, ["din"], order).preceding(sum={"own": "step"}).rows()
     running = (
         OrderedGroups.of(per_drug, ["primary_ingredient"], order)
         .preceding(sum={"recent": "step"}, max={"last_entry": "if(step = 1, (moment, id, din), NULL)"})

@@ -1,7 +1,5 @@
 """The whole refresh, from saved service responses to published scores, as a job that can be resumed."""
 
-import logging
-from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import cache, partial
 
@@ -13,7 +11,6 @@ from shortfall.model.training import train_model
 from shortfall.operators.catalog import COMBINED_REPORT_COLUMNS, build_dimension, enrich_reports
 from shortfall.operators.features import DrugHistories, Period
 from shortfall.operators.reports import DEFAULT_CUTOFF, typed_reports
-from shortfall.operators.scores import by_risk
 from shortfall.plans.inputs import Inputs
 from shortfall.runtime import concurrently, materialize, new_run_folder
 from shortfall.sources import folders
@@ -22,8 +19,6 @@ from shortfall.sources.responses import decode_catalog, decode_pages, page_repor
 from shortfall.sources.schemas import CATALOG_PAYLOADS, PUBLISHED_SCORES, REPORT_PAGES, SAVED_MODEL
 from shortfall.sources.versioned import score_table
 
-log = logging.getLogger(__name__)
-
 # Copies of a report on different pages may differ, so its place in the download breaks ties.
 REPORT_ORDER = ("id", "page_id", "position")
 
@@ -38,74 +33,56 @@ def refresh_from_downloads(
     ``published_scores`` changes only once all new scores are written.
     """
     output_dir = output_dir or new_run_folder(spark)
-    run = _Run(JobOutput(spark, f"{output_dir}/runs/{_run_id(spark, data_dir, cutoff)}"))
+    responses = folders.fingerprint(spark, data_dir, f"{{{REPORT_PAGES.name},{CATALOG_PAYLOADS.name}}}*")
+    run = JobOutput(spark, f"{output_dir}/runs/{cutoff.astimezone(UTC):%Y%m%dT%H%M%S}-{responses}")
     inputs = Inputs(spark, data_dir)
 
-    reports, dimension = concurrently(spark, [partial(_ingest_reports, run, inputs), partial(_ingest_catalog, run, inputs)])
-
-    def combined() -> DataFrame:
-        return enrich_reports(typed_reports(reports, "page_id", "position", *COMBINED_REPORT_COLUMNS), dimension)
-
-    run.table("combined", combined)
-
-    histories = cache(lambda: DrugHistories(reports, dimension, [Period(cutoff)], with_current=True, order=REPORT_ORDER))
-    model = RiskModel.from_table(run.table(SAVED_MODEL.name, lambda: train_model(histories().training()).to_table(spark)))
-
-    def scores() -> DataFrame:
-        return model.score(histories().current(model.classes)).select(*PUBLISHED_SCORES.columns).orderBy(by_risk())
-
+    reports, dimension = concurrently(spark, [partial(stage, run, inputs) for stage in (_reports, _dimension)])
+    _, scores = concurrently(
+        spark, [partial(_combined, run, reports, dimension), partial(_scores, run, reports, dimension, cutoff)]
+    )
     published = score_table(spark, output_dir)
-    published.replace(run.table(PUBLISHED_SCORES.name, scores))
+    published.replace(scores)
     return published.read()
 
 
-class _Run:
-    """The tables of one refresh. A table is built only if an earlier attempt did not complete it."""
-
-    def __init__(self, output: JobOutput):
-        self.output = output
+def _reports(run: JobOutput, inputs: Inputs) -> DataFrame:
+    decoded = cache(lambda: materialize(decode_pages(inputs.report_pages)))
+    run.resume_table("unusable_pages", lambda: unusable_pages(decoded()))
+    return run.resume_table("reports", lambda: page_reports(decoded())).where("id IS NOT NULL")
 
-    def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return self.tables([name], lambda: [build()])[0]
 
-    def tables(self, names: list[str], build: Callable[[], list[DataFrame]]) -> list[DataFrame]:
-        spark = self.output.spark
-        paths = [self.output.path(f"{name}.parquet") for name in names]
-        if all(folders.exists(spark, f"{path}/_SUCCESS") for path in paths):
-            kept = [spark.read.parquet(path) for path in paths]
-            for path, rows in zip(paths, kept, strict=True):
-                log.info("Kept %d rows in %s", rows.count(), path)
-            return kept
-        return concurrently(spark, [partial(self.output.save_table, *pair) for pair in zip(names, build(), strict=True)])
+def _dimension(run: JobOutput, inputs: Inputs) -> DataFrame:
+    catalog = cache(lambda: decode_catalog(inputs.catalog_payloads))
+    run.resume_table("unreadable_payloads", lambda: catalog().rejected)
+    products = run.resume_table("products", lambda: catalog().products)
+    ingredients = run.resume_table("ingredients", lambda: catalog().ingredients)
+    dimension = build_dimension(
+        _first_copies(products, "drug_identification_number", "company_name", "class_name"),
+        _first_copies(ingredients, "ingredient_name"),
+    )
+    return run.resume_table("drug_dimension", lambda: dimension)
 
 
-def _run_id(spark: SparkSession, data_dir: str, cutoff: datetime) -> str:
-    responses = f"{{{REPORT_PAGES.name},{CATALOG_PAYLOADS.name}}}*"
-    return f"{cutoff.astimezone(UTC):%Y%m%dT%H%M%S}-{folders.fingerprint(spark, data_dir, responses)}"
+def _first_copies(rows: DataFrame, *columns: str) -> DataFrame:
+    """Responses repeat, and repeats on both sides of a join would multiply."""
+    return rows.groupBy("drug_code", *columns).agg(F.expr("min(seq) AS seq"))
 
 
-def _ingest_reports(run: _Run, inputs: Inputs) -> DataFrame:
-    def decode() -> list[DataFrame]:
-        decoded = materialize(decode_pages(inputs.report_pages))
-        return [page_reports(decoded), unusable_pages(decoded)]
+def _combined(run: JobOutput, reports: DataFrame, dimension: DataFrame) -> DataFrame:
+    flattened = typed_reports(reports, "page_id", "position", *COMBINED_REPORT_COLUMNS)
+    return run.resume_table("combined", lambda: enrich_reports(flattened, dimension))
 
-    reports, _ = run.tables(["reports", "unusable_pages"], decode)
-    return reports.where("id IS NOT NULL")
 
+def _scores(run: JobOutput, reports: DataFrame, dimension: DataFrame, cutoff: datetime) -> DataFrame:
+    @cache
+    def histories() -> DrugHistories:
+        return DrugHistories(reports, dimension, [Period(cutoff)], with_current=True, order=REPORT_ORDER)
 
-def _ingest_catalog(run: _Run, inputs: Inputs) -> DataFrame:
-    products, ingredients, _ = run.tables(
-        ["products", "ingredients", "unreadable_payloads"], lambda: list(decode_catalog(inputs.catalog_payloads))
-    )
+    terms = run.resume_table(SAVED_MODEL.name, lambda: train_model(histories().training()).to_table(run.spark))
 
-    def first_copies(rows: DataFrame, *columns: str) -> DataFrame:
-        """Responses repeat, and repeats on both sides of a join would multiply."""
-        return rows.groupBy("drug_code", *columns).agg(F.expr("min(seq) AS seq"))
+    def scores() -> DataFrame:
+        model = RiskModel.from_table(terms)
+        return model.score(histories().current(model.classes)).select(*PUBLISHED_SCORES.columns)
 
-    return run.table(
-        "drug_dimension",
-        lambda: build_dimension(
-            first_copies(products, "drug_identification_number", "company_name", "class_name"),
-            first_copies(ingredients, "ingredient_name"),
-        ),
-    )
+    return run.resume_table(PUBLISHED_SCORES.name, scores)

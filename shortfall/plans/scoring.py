@@ -57,8 +57,7 @@ def feature_importance(
 ) -> DataFrame:
     """Ranks the model's inputs by the size of their coefficients, and saves ``feature_importance.csv``."""
     model = train_model(Inputs(spark, data_dir).training(cutoff))
-    terms = zip((item.term for item in model.inputs), model.coefficients, strict=True)
-    strongest_first = sorted(terms, key=lambda pair: (-abs(pair[1]), pair[0]))
+    strongest_first = sorted(model.coefficients_by_term().items(), key=lambda pair: (-abs(pair[1]), pair[0]))
     ranking = small_table(
         spark,
         [(term, weight, abs(weight), rank) for rank, (term, weight) in enumerate(strongest_first, start=1)],

@@ -7,12 +7,13 @@ WITH announced AS (
     FROM usable_pages
     QUALIFY page_id = max(page_id) OVER (PARTITION BY pull_id)
 ), collected AS (
-    SELECT pull_id, count(*) AS records, count(DISTINCT id) AS reports, first(id ORDER BY page_id, position) AS sample_id
+    SELECT pull_id, count(*) AS records, count(DISTINCT id) AS reports,
+        first(id ORDER BY page_id, position) AS sample_id
     FROM (SELECT *, try_cast(record ->> 'id' AS BIGINT) AS id FROM page_records)
     GROUP BY pull_id
 )
-SELECT pull_id, pages, pages - coalesce(usable, 0) AS unusable_pages, stated_total, stated_pages, stated_limit, remaining,
-    coalesce(records, 0) AS records, coalesce(reports, 0) AS distinct_reports,
+SELECT pull_id, pages, pages - coalesce(usable, 0) AS unusable_pages, stated_total, stated_pages, stated_limit,
+    remaining, coalesce(records, 0) AS records, coalesce(reports, 0) AS distinct_reports,
     stated_total - coalesce(reports, 0) AS missing_reports, sample_id
 FROM (SELECT pull_id, count(*) AS pages FROM report_pages GROUP BY pull_id)
 LEFT JOIN announced USING (pull_id)

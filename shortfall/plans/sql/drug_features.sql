@@ -21,7 +21,7 @@ WITH counted AS (
 )
 SELECT h.cutoff_year, cutoff, din, prior_shortage_count, prior_discontinuation_count, prior_tier3_count,
     coalesce(makers, median(makers) OVER (PARTITION BY h.cutoff_year)) AS manufacturer_count,
-    most_recent_date, resolved_rate, coalesce(t.atc_description, 'OTHER') AS class_bucket, brand_name, h.atc_description,
-    coalesce(days, median(days) OVER (PARTITION BY h.cutoff_year)) AS days_since_last_shortage
+    most_recent_date, resolved_rate, coalesce(t.atc_description, 'OTHER') AS class_bucket, brand_name,
+    h.atc_description, coalesce(days, median(days) OVER (PARTITION BY h.cutoff_year)) AS days_since_last_shortage
 FROM histories h
 LEFT JOIN yearly_top_classes t ON t.cutoff_year = coalesce(h.cutoff_year, 2024) AND t.atc_description = first_class

@@ -3,7 +3,8 @@ WITH buckets AS (
     SELECT din, first(atc_description ORDER BY id) AS first_class FROM report_rows WHERE din IS NOT NULL GROUP BY din
 ), terms AS (
     SELECT din,
-        CASE WHEN 'class_' || first_class IN (SELECT term FROM saved_model) THEN first_class ELSE 'OTHER' END AS class_bucket,
+        CASE WHEN 'class_' || first_class IN (SELECT term FROM saved_model) THEN first_class
+            ELSE 'OTHER' END AS class_bucket,
         unnest((SELECT list(saved_model) FROM saved_model), recursive := true)
     FROM buckets
 )

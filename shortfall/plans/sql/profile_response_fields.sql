@@ -6,7 +6,8 @@ WITH objects AS (
     SELECT *, unnest(list_distinct(json_keys(object))) AS field_name FROM objects
 )
 SELECT scope, field_name, count(*) AS present_count,
-    count(*) FILTER (json_type(object, '/' || replace(replace(field_name, '~', '~0'), '/', '~1')) = 'NULL') AS null_count,
+    count(*) FILTER (json_type(object, '/' || replace(replace(field_name, '~', '~0'), '/', '~1')) = 'NULL')
+        AS null_count,
     (SELECT count(*) FROM objects WHERE objects.scope = fields.scope) - count(*) AS absent_count,
     min(page_id) AS first_page_id
 FROM fields

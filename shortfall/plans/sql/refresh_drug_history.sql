@@ -1,6 +1,7 @@
 WITH states AS (
     SELECT is_new, din, count(*) AS report_count, count(*) FILTER (report_type = 'shortage') AS shortage_count,
-        count(*) FILTER (report_type = 'discontinuance') AS discontinuation_count, count(*) FILTER (tier_3) AS tier3_count,
+        count(*) FILTER (report_type = 'discontinuance') AS discontinuation_count,
+        count(*) FILTER (tier_3) AS tier3_count,
         count(*) FILTER (resolved) AS resolved_count, max(start_time) AS most_recent_date
     FROM (SELECT false AS is_new, * FROM distinct_reports UNION ALL SELECT true, * FROM winning_versions)
     WHERE din IS NOT NULL

@@ -6,5 +6,6 @@ FROM (
     FROM published_scores LEFT JOIN scored_drugs s USING (din)
 )
 FULL JOIN (
-    SELECT din, risk_score AS new_score, round_even(risk_score * 100 * 10, 0) > 700 AS is_high FROM score_with_saved_model
+    SELECT din, risk_score AS new_score, round_even(risk_score * 100 * 10, 0) > 700 AS is_high
+    FROM score_with_saved_model
 ) USING (din)

@@ -6,8 +6,10 @@ WITH drugs AS (
     GROUP BY din, drug_code, company_name, drug_class
 )
 SELECT d.din, len(d.recipe)::INT AS ingredient_count, count(other.din) AS substitute_count,
-    count(DISTINCT other.company_name) AS substitute_companies, arg_min(other.din, other.drug_code) AS first_substitute_din
+    count(DISTINCT other.company_name) AS substitute_companies,
+    arg_min(other.din, other.drug_code) AS first_substitute_din
 FROM drugs d
-LEFT JOIN drugs other ON other.recipe = d.recipe AND other.drug_class IS NOT DISTINCT FROM d.drug_class AND NOT other.is_short
+LEFT JOIN drugs other ON other.recipe = d.recipe AND other.drug_class IS NOT DISTINCT FROM d.drug_class
+    AND NOT other.is_short
 WHERE d.is_short
 GROUP BY d.din, d.recipe

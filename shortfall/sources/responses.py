@@ -49,7 +49,9 @@ def decode_pages(pages: DataFrame, record_type: str = REPORT_RECORD) -> DataFram
 def _loose_page(record_type: str) -> str:
     """Decodes a page in which some value has an unexpected type, and nulls only that value."""
     as_text = document_sql("body", struct_of(dict.fromkeys([*ENVELOPE_FIELDS, "data"], "string")))
-    figures = (f"try_cast(try_cast(loose.{name} AS double) AS {kind}) AS {name}" for name, kind in ENVELOPE_FIELDS.items())
+    figures = (
+        f"try_cast(try_cast(loose.{name} AS double) AS {kind}) AS {name}" for name, kind in ENVELOPE_FIELDS.items()
+    )
     typed = f"struct({', '.join(figures)}, {records_sql('loose.data', record_type)} AS data)"
     return with_value(as_text, "loose", f"if(loose IS NULL, NULL, {typed})")
 

@@ -6,9 +6,9 @@ from shortfall.sources import folders
 from shortfall.sources.csv_files import scan_csv
 from shortfall.sources.schemas import NESTED_FIELDS, SchemaError, Table, schema_of
 
-# Stored types that can stand in for a declared one without changing a value.
-_WIDENS_TO = {
-    "int": ("tinyint", "smallint"),
+# Stored types that can stand in for a declared one.
+_STAND_INS = {
+    "int": ("tinyint", "smallint", "bigint"),
     "bigint": ("tinyint", "smallint", "int"),
     "double": ("tinyint", "smallint", "int", "bigint", "float"),
     "string": ("int", "bigint", "double"),
@@ -21,9 +21,10 @@ _SPREAD_SIZES = range(1 << 18, 1 << 26)
 def read_table(spark: SparkSession, data_dir: str, table: Table, spread_by: str | None = None) -> DataFrame:
     """Reads ``<name>.parquet``, or else ``<name>.csv``, from a folder. Either may be a file or a folder.
 
-    Extra columns are dropped and NaN becomes null. ``spread_by`` names a column by which a
-    small input is spread over all cores, for rows that are costly to decode. A large input has
-    enough splits of its own and is never shuffled here.
+    Extra columns are dropped, NaN becomes null, and times without a zone are in UTC.
+
+    ``spread_by`` names a column by which a small input is spread over all cores, for rows that
+    are costly to decode. A large input has enough splits of its own and is never shuffled here.
     """
     stem = f"{data_dir}/{table.name}"
     if folders.exists(spark, path := f"{stem}.parquet"):
@@ -39,7 +40,8 @@ def read_table(spark: SparkSession, data_dir: str, table: Table, spread_by: str
 
 def stream_table(spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """Reads the files of ``<name>.parquet`` as a stream, as they land."""
-    reader = spark.readStream.schema(schema_of(table.columns))
+    # By default Spark skips a new file whose modification time is a week behind that of the others.
+    reader = spark.readStream.schema(schema_of(table.columns)).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a single file only if it is given as a pattern.
@@ -57,7 +59,9 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
             return f"CAST(NULL AS {declared})"
         if name in NESTED_FIELDS and stored.startswith(("string", "struct")):
             return name
-        if stored != declared and stored not in _WIDENS_TO.get(declared, ()):
+        if (stored, declared) == ("timestamp_ntz", "timestamp"):
+            return f"CAST({name} || 'Z' AS timestamp)"
+        if stored != declared and stored not in _STAND_INS.get(declared, ()):
             raise SchemaError(f"Column {name} of table {table.name} is {stored}, but must be {declared}")
         return f"nanvl(CAST({name} AS double), NULL)" if declared == "double" else f"CAST({name} AS {declared})"
 

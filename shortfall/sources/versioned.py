@@ -13,6 +13,7 @@ from shortfall.sources import folders
 from shortfall.sources.schemas import PUBLISHED_SCORES, schema_of
 
 DELETED = "deleted"
+COMPACT_AT_SHARE = 0.1
 
 
 class VersionedTable:
@@ -20,9 +21,11 @@ class VersionedTable:
 
     Every write goes to a new folder, which counts only once Spark has marked it complete. A stop
     therefore leaves the previous version readable, and a merge writes just the rows it changes.
-    Writing a version again, as a replayed stream batch does, applies it once. After
-    ``compact_every`` merges the table is written in full, which keeps reads cheap. There must be
-    one writer at a time.
+    Writing a version again, as a replayed stream batch does, applies it once. There must be one
+    writer at a time.
+
+    Every ``compact_every`` merges, the table is written in full if the changes have reached a tenth
+    of its size. That keeps reads cheap, and the bytes written in proportion to the bytes changed.
     """
 
     def __init__(
@@ -70,7 +73,7 @@ class VersionedTable:
             return
         numbered = changes.selectExpr(*self.columns, DELETED, f"{version}L AS version")
         self._write(numbered, version, "changes")
-        if len(pending) + 1 >= self.compact_every:
+        if (len(pending) + 1) % self.compact_every == 0 and self._changed_share(version) >= COMPACT_AT_SHARE:
             self.replace(self.read(version), version)
 
     def expired_folders(self, keep_versions: int = 2) -> list[str]:
@@ -81,6 +84,11 @@ class VersionedTable:
         expired = [path for number, path in full.items() if number < base]
         return sorted(expired + [path for number, path in changes.items() if number <= base])
 
+    def _changed_share(self, version: int) -> float:
+        full, changes = self._live_folders(version)
+        changed_bytes = sum(folders.size_in_bytes(self.spark, path) for path in changes)
+        return changed_bytes / folders.size_in_bytes(self.spark, full)
+
     def _or_next(self, version: int | None) -> int:
         if version is not None:
             return version

@@ -132,7 +132,9 @@ def stream_weekly_activity(
     deliveries = (
         typed_reports(updates, "update_id", "received_at", "updated_at", "atc_description", "report_type", "tier_3")
         .withColumn("week_start", utc_week_start("updated_at"))
-        .selectExpr("update_id", *keys, *(f"bigint(({test}) IS TRUE) AS {name}" for name, test in DELIVERY_COUNTS.items()))
+        .selectExpr(
+            "update_id", *keys, *(f"bigint(({test}) IS TRUE) AS {name}" for name, test in DELIVERY_COUNTS.items())
+        )
     )
     run = StreamRun(spark, output_dir)
     counted = run.table("counted_updates", deliveries.select("update_id"), ["update_id"])
@@ -142,7 +144,8 @@ def stream_weekly_activity(
         delivered = materialize(batch.distinct())
         recent = counted.read(version - 1).where(F.col("update_id") >= delivered.agg(F.min("update_id")).first()[0])
         fresh = delivered.join(recent, "update_id", "left_anti")
-        so_far = lookup(weekly.read(version - 1), delivered.select(*keys).distinct(), keys, "left_semi", match_nulls=True)
+        touched = delivered.select(*keys).distinct()
+        so_far = lookup(weekly.read(version - 1), touched, keys, "left_semi", match_nulls=True)
         totals = so_far.unionByName(fresh.drop("update_id")).groupBy(*keys)
         counted.merge(fresh, version)
         weekly.merge(totals.agg(*(F.expr(f"sum({name}) AS {name}") for name in DELIVERY_COUNTS)), version)

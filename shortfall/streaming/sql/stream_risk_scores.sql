@@ -23,7 +23,8 @@ WITH histories AS (
 )
 SELECT din, prior_shortage_count, days AS days_since_last_shortage,
     1 / (1 + exp(least(700, -sum(
-        coefficient * CASE WHEN term = 'intercept' THEN 1 ELSE (input_value - mean) / coalesce(nullif(deviation, 0), 1) END
+        coefficient * CASE WHEN term = 'intercept' THEN 1
+            ELSE (input_value - mean) / coalesce(nullif(deviation, 0), 1) END
     )))) AS risk_score
 FROM inputs
 GROUP BY din, prior_shortage_count, days

@@ -172,7 +172,8 @@ class _Maker(random.Random):
             writer.writerow(header)
             for _ in range(self.randint(0, 25)):
                 record = self.as_text(self.record(self.choice([*range(20), "draft", None, "1.5", 2**63])))
-                cells = [(record | {"tier_3": self.choice(["TRUE", "false", "yes", "1", None])}).get(name) for name in header]
+                record["tier_3"] = self.choice(["TRUE", "false", "yes", "1", None])
+                cells = [record.get(name) for name in header]
                 writer.writerow(self.choice([cells] * 10 + [cells[:5], [*cells, ""], []]))
             rows.append({"file_id": file_id, "file_name": f"{file_id}.csv", "content": text.getvalue()})
         return [*rows, {"file_id": 99, "file_name": "empty.csv", "content": ""}]

@@ -35,17 +35,28 @@ def utc(*parts: int) -> datetime:
 
 def report(id, din, start=None, end=None, label="shortage", **columns):
     """A stored report. Columns that are not given are null."""
-    return {"id": id, "din": din, "actual_start_date": start, "actual_end_date": end, "type": repr({"label": label})} | columns
+    dates = {"actual_start_date": start, "actual_end_date": end}
+    return {"id": id, "din": din, "type": repr({"label": label})} | dates | columns
 
 
 def update(update_id, id, din, updated_at, start=None, label="shortage", **columns):
     """A delivered report version. Columns that are not given are null."""
-    delivery = {"update_id": update_id, "updated_at": updated_at, "received_at": utc(2026, 6, 1), "type": {"label": label}}
+    delivery = {
+        "update_id": update_id,
+        "updated_at": updated_at,
+        "received_at": utc(2026, 6, 1),
+        "type": {"label": label},
+    }
     return report(id, din, start) | delivery | columns
 
 
 def product(drug_code, din, company_name=None, class_name="Human"):
-    return {"drug_code": drug_code, "drug_identification_number": din, "company_name": company_name, "class_name": class_name}
+    return {
+        "drug_code": drug_code,
+        "drug_identification_number": din,
+        "company_name": company_name,
+        "class_name": class_name,
+    }
 
 
 def listed_ingredients(*pairs):
@@ -104,6 +115,11 @@ def values_of(frame, *columns) -> list[tuple]:
     return sorted((tuple(row.values()) for row in rows_of(frame.select(*columns or "*"))), key=_sort_key)
 
 
+def only(rows: list[dict], columns) -> list[dict]:
+    """The rows with just the given columns."""
+    return [{name: row[name] for name in columns} for row in rows]
+
+
 def plan_of(frame) -> str:
     """The physical plan, with what adaptive execution made of it if the DataFrame has been collected."""
     with redirect_stdout(io.StringIO()) as text:

@@ -13,7 +13,9 @@ def folder(tmp_path_factory):
     return write_tables(
         tmp_path_factory.mktemp("companies"),
         products=[product(code, str(code), name) for code, name in enumerate(makers)],
-        ingredients=listed_ingredients((0, "SOLE"), (1, "SOLE"), (2, "SOLE"), (2, "SHARED"), (3, "SHARED"), (4, "NO MAKER")),
+        ingredients=listed_ingredients(
+            (0, "SOLE"), (1, "SOLE"), (2, "SOLE"), (2, "SHARED"), (3, "SHARED"), (4, "NO MAKER")
+        ),
         reports=[report(id, "1", company_name=name) for id, name in reporters],
     )
 
@@ -30,7 +32,11 @@ def test_the_most_used_spelling_is_canonical_and_copies_of_a_report_count_once(s
 
 
 def test_merging_spellings_reveals_a_sole_supplier(spark, folder):
-    assert values_of(resolved_manufacturer_counts(spark, folder)) == [("NO MAKER", 0, 0), ("SHARED", 2, 2), ("SOLE", 2, 1)]
+    assert values_of(resolved_manufacturer_counts(spark, folder)) == [
+        ("NO MAKER", 0, 0),
+        ("SHARED", 2, 2),
+        ("SOLE", 2, 1),
+    ]
 
 
 def test_sample_companies_merge_exactly_where_only_case_spacing_and_dots_differ(spark, medium_dir):
@@ -38,7 +44,8 @@ def test_sample_companies_merge_exactly_where_only_case_spacing_and_dots_differ(
         return " ".join(name.upper().replace(".", "").split())
 
     canonical = dict(values_of(resolve_company_names(spark, medium_dir), "company_name", "canonical_name"))
-    names = {row["company_name"] for table in ("products", "reports") for row in stored_rows(medium_dir, table)} - {None}
+    rows = stored_rows(medium_dir, "products") + stored_rows(medium_dir, "reports")
+    names = {row["company_name"] for row in rows} - {None}
     assert canonical.keys() == names
     assert all(tidy(name) == tidy(canonical[name]) for name in names)
     assert len(set(canonical.values())) == len(set(map(tidy, names))) < len(names)

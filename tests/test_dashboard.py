@@ -10,12 +10,21 @@ from tests.support import defined_rows, values_of, write_tables
 
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
-    drugs = [("1", "ÉTHINYL", "A", 0.7004), ("2", "ETHANOL", "a", 0.9), ("10", None, None, 0.9), ("4", "éther", "A", None)]
+    drugs = [
+        ("1", "ÉTHINYL", "A", 0.7004),
+        ("2", "ETHANOL", "a", 0.9),
+        ("10", None, None, 0.9),
+        ("4", "éther", "A", None),
+    ]
     settings = [(1, None, None, 70), (2, "a{", None, None), (3, r"\p{Lu}TH", "A", None)]
     return write_tables(
         tmp_path_factory.mktemp("dashboard"),
-        published_scores=[dict(zip(("din", "brand_name", "atc_description", "risk_score"), drug, strict=True)) for drug in drugs],
-        dashboard_filters=[dict(zip(("filter_id", "search_text", "selected_class", "min_risk"), row, strict=True)) for row in settings],
+        published_scores=[
+            dict(zip(("din", "brand_name", "atc_description", "risk_score"), drug, strict=True)) for drug in drugs
+        ],
+        dashboard_filters=[
+            dict(zip(("filter_id", "search_text", "selected_class", "min_risk"), row, strict=True)) for row in settings
+        ],
     )
 
 
@@ -36,7 +45,11 @@ def test_controls_filter_and_rank(spark, folder, controls, dins):
 
 def test_display_titles(spark, folder):
     table = explore_scores(spark, folder, display_titles=True)
-    assert [(row["Drug"], row["Risk Score (%)"]) for row in table.collect()] == [(None, 90), ("ETHANOL", 90), ("ÉTHINYL", 70)]
+    assert [(row["Drug"], row["Risk Score (%)"]) for row in table.collect()] == [
+        (None, 90),
+        ("ETHANOL", 90),
+        ("ÉTHINYL", 70),
+    ]
     assert len(table.columns) == 6
 
 

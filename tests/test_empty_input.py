@@ -22,7 +22,13 @@ FIXED_ROW_COUNTS = {
     "table_row_counts": 4,
     "tune_model_penalty": 5,
 }
-NEED_BOTH_LABELS = {"challenger_risk_model", "feature_importance", "refresh_from_downloads", "risk_scores", "train_risk_model"}
+NEED_BOTH_LABELS = {
+    "challenger_risk_model",
+    "feature_importance",
+    "refresh_from_downloads",
+    "risk_scores",
+    "train_risk_model",
+}
 
 
 @pytest.mark.usefixtures("scalable_plans_only")

@@ -45,7 +45,9 @@ def test_quantile_estimates_are_values_near_their_rank(spark, folder):
 def test_frequent_values(spark, folder):
     reports = defined_rows(folder, "report_rows")
     columns = {"din": "din", "company": "company_name", "class": "atc_description"}
-    exact = Counter((name, row[column]) for row in reports for name, column in columns.items() if row[column] is not None)
+    exact = Counter(
+        (name, row[column]) for row in reports for name, column in columns.items() if row[column] is not None
+    )
     listed = {row[:2]: row[2] for row in values_of(estimates.approx_most_reported(spark, folder))}
     assert {value for value, count in exact.items() if count >= 0.005 * len(reports)} <= listed.keys()
     for value, estimate in listed.items():
@@ -56,6 +58,8 @@ def test_sketches_hold_their_bounds_once_they_overflow(spark):
     rows = spark.range(0, 400_000, 1, 8).selectExpr(
         "id % 2 AS half", "CASE WHEN id % 200 = 0 THEN 'in' WHEN id % 251 = 1 THEN 'out' ELSE string(id) END AS value"
     )
-    assert values_of(estimate_frequent_values(rows, {"any": "value"}, 0.0045)) == [("any", "in", pytest.approx(2_000, abs=400))]
+    assert values_of(estimate_frequent_values(rows, {"any": "value"}, 0.0045)) == [
+        ("any", "in", pytest.approx(2_000, abs=400))
+    ]
     estimated = dict(values_of(estimate_distinct_cube(rows, ["half"], "value", "estimate")))
     assert estimated[None] == pytest.approx(rows.select("value").distinct().count(), rel=0.03)

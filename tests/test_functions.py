@@ -37,7 +37,20 @@ def assert_maps(evaluate, function, expected, data_type="string"):
 
 def test_din_spellings_become_one_key(evaluate):
     spellings = ["101", "00000101", "101.0", "101.", " 101 ", "+101", "0" * 50 + "101." + "0" * 50, "1.01e2", "1010E-1"]
-    junk = [None, "", " ", "pending", "12.5", "101.0000000000000000000001", "1 01", "101\n", "\t101", "١٠١", "1e30", "."]
+    junk = [
+        None,
+        "",
+        " ",
+        "pending",
+        "12.5",
+        "101.0000000000000000000001",
+        "1 01",
+        "101\n",
+        "\t101",
+        "١٠١",
+        "1e30",
+        ".",
+    ]
     junk += ["NaN", "0x10", "101L", "1_0", "--1", "1.5e0", str(2**63)]
     edges = {"0": "0", "-0.0": "0", ".0": "0", "-7": "-7", str(2**63 - 1): str(2**63 - 1), str(-(2**63)): str(-(2**63))}
     assert_maps(evaluate, normalize_din, dict.fromkeys(spellings, "101") | dict.fromkeys(junk) | edges)
@@ -73,8 +86,14 @@ def test_days_are_whole_elapsed_periods(evaluate):
 
 
 def test_calendar_dates_are_in_utc(evaluate):
-    assert evaluate(utc_date, [utc(2024, 1, 1), utc(1969, 12, 31, 23)], "timestamp") == [date(2024, 1, 1), date(1969, 12, 31)]
-    assert evaluate(utc_week_start, [utc(2024, 1, 8), utc(2024, 1, 7, 23)], "timestamp") == [date(2024, 1, 8), date(2024, 1, 1)]
+    assert evaluate(utc_date, [utc(2024, 1, 1), utc(1969, 12, 31, 23)], "timestamp") == [
+        date(2024, 1, 1),
+        date(1969, 12, 31),
+    ]
+    assert evaluate(utc_week_start, [utc(2024, 1, 8), utc(2024, 1, 7, 23)], "timestamp") == [
+        date(2024, 1, 8),
+        date(2024, 1, 1),
+    ]
 
 
 def python_label(cell):
@@ -89,7 +108,7 @@ def test_dictionary_cells_read_as_in_python(evaluate):
     cells = [
         "{'x': None, 'label': 'None of it'}",
         '{"label": "l\'a", "on": True}',
-        r"{'label': 'a\'b\"c\\xa0\xa0\n '}",
+        r"{'label': 'a\'b\"c\\xa0\xa0\n\u2028'}",
         r"{'label': '\ufeff\a\101\U0001f600\ufffe'}",
         "{'label': ''}",
         "{'label': '{\"a\": [1]}', 'x': [[]]}",
@@ -132,7 +151,9 @@ VALUES = st.recursive(
 @given(st.lists(st.tuples(st.dictionaries(KEYS, VALUES, max_size=3), TEXTS), min_size=10, max_size=20))
 def test_any_printed_dictionary_and_its_fragments_read_as_in_python(evaluate, samples):
     whole = [repr(value) for entries, text in samples for value in (entries, entries | {"label": text})]
-    cells = [piece for cell in whole for cut in range(len(cell)) for piece in (cell[:cut], cell[cut:]) if piece[:1] == "{"]
+    cells = [
+        piece for cell in whole for cut in range(len(cell)) for piece in (cell[:cut], cell[cut:]) if piece[:1] == "{"
+    ]
     assert_maps(evaluate, lambda cell: dictionary_text(cell, "label"), {cell: python_label(cell) for cell in cells})
 
 
@@ -162,13 +183,15 @@ def test_high_risk_goes_by_the_displayed_percentage(evaluate):
 def test_mean_text_takes_ties_to_the_even_tenth(evaluate):
     pairs = [(total, count) for count in (1, 2, 3, 4) for total in range(0, 30)] + [(841 * 10**15 + 1, 2 * 10**15)]
     expected = [f"{(Decimal(total) / count / 10).quantize(Decimal('0.1'), ROUND_HALF_EVEN)}%" for total, count in pairs]
-    texts = evaluate(lambda pair: format_mean_percent(F.get(pair, 0), F.get(pair, 1)), [*pairs, (None, 0)], "array<bigint>")
+    texts = evaluate(
+        lambda pair: format_mean_percent(F.get(pair, 0), F.get(pair, 1)), [*pairs, (None, 0)], "array<bigint>"
+    )
     assert texts == [*expected, "—"]
 
 
 def test_company_key_merges_spellings_but_not_companies(evaluate):
     companies = [
-        ["SANTÉ VERTE LTÉE", " santé  verte ltée.", "SANTÉ VERTE LTÉE", "Sante-Verte Limited"],
+        ["SANTÉ VERTE LTÉE", " santé  verte ltée.", "SANTE\u0301 VERTE LTE\u0301E", "Sante-Verte Limited"],
         ["ACME & CO., LLC", "Acme and Company L.L.C."],
         ["ACME INC", "Acme, Incorporated"],
         ["ACME LTD"],

@@ -14,7 +14,7 @@ from shortfall.plans import evaluation, scoring
 from shortfall.plans.features import training_set
 from shortfall.runtime import small_table
 from tests import exact_model
-from tests.support import assert_same_rows, csv_rows, defined_rows, rows_of, utc, values_of
+from tests.support import assert_same_rows, csv_rows, defined_rows, only, rows_of, utc, values_of
 
 FIT_TOLERANCE = 1e-4
 FEATURES = ", ".join(f"{name} double" for name in exact_model.NUMERIC) + ", class_bucket string"
@@ -33,7 +33,9 @@ def test_the_fit_reaches_the_optimum(spark, request, tables):
     assert [(row["position"], row["term"]) for row in terms] == list(enumerate(["intercept", *exact.terms]))
     assert [row["mean"] for row in terms] == pytest.approx([0, *exact.means], rel=1e-12)
     assert [row["deviation"] for row in terms] == pytest.approx([1, *exact.deviations], rel=1e-12)
-    assert [row["coefficient"] for row in terms] == pytest.approx([exact.intercept, *exact.coefficients], abs=FIT_TOLERANCE)
+    assert [row["coefficient"] for row in terms] == pytest.approx(
+        [exact.intercept, *exact.coefficients], abs=FIT_TOLERANCE
+    )
 
 
 class TestMainJob:
@@ -52,7 +54,7 @@ class TestMainJob:
         exact = exact_model.fit(defined_rows(awkward_dir, "training_set")).scores(current)
         columns = list(scores[0])[:-1]
         expected = [row | {"risk_score": float(score)} for row, score in zip(current, exact, strict=True)]
-        assert_same_rows(*([{name: row[name] for name in columns} for row in rows] for rows in (scores, expected)), FIT_TOLERANCE)
+        assert_same_rows(only(scores, columns), only(expected, columns), FIT_TOLERANCE)
 
     def test_ranks_by_score_then_din(self, scores):
         assert [row["risk_rank"] for row in scores] == list(range(1, len(scores) + 1))
@@ -60,7 +62,9 @@ class TestMainJob:
 
     def test_saves_the_ranking_and_the_combined_table(self, awkward_dir, output, scores):
         saved = csv_rows(output / "published_scores.csv")
-        assert [(row["din"], float(row["risk_score"])) for row in saved] == [(row["din"], row["risk_score"]) for row in scores]
+        assert [(row["din"], float(row["risk_score"])) for row in saved] == [
+            (row["din"], row["risk_score"]) for row in scores
+        ]
         assert len(csv_rows(output / "combined.csv")) == len(defined_rows(awkward_dir, "combined_reports"))
 
     def test_the_saved_model_gives_the_same_scores(self, spark, awkward_dir, output, scores, tmp_path):
@@ -90,14 +94,18 @@ def test_constant_and_null_inputs_get_no_weight(spark):
 def test_scoring_survives_unseen_buckets_and_extreme_inputs(spark):
     inputs = (ModelInput("manufacturer_count", 0, 0), ModelInput("class_A", 0.5, 0.5), ModelInput("retired", 1, 1))
     model = RiskModel(inputs, (1.0, 2.0, 4.0), intercept=6.0)
-    rows = [(0.0, 0.0, 0.0, makers, 0.0, 0.0, bucket) for makers, bucket in [(None, "B"), (0, "A"), (-1e300, "A"), (1e300, "A")]]
+    rows = [
+        (0.0, 0.0, 0.0, makers, 0.0, 0.0, bucket)
+        for makers, bucket in [(None, "B"), (0, "A"), (-1e300, "A"), (1e300, "A")]
+    ]
     scored = values_of(model.score(small_table(spark, rows, FEATURES)), "log_odds", "risk_score")
     assert scored == [(-1e300, 0), (0, 0.5), (4, pytest.approx(0.98201379)), (1e300, 1)]
 
 
 def test_the_largest_stored_model_scores_and_a_larger_one_is_refused(spark):
     def stored(size):
-        return RiskModel(tuple(ModelInput(f"class_{n}") for n in range(size)), tuple(map(float, range(size))), 0.5).to_table(spark)
+        inputs = tuple(ModelInput(f"class_{number}") for number in range(size))
+        return RiskModel(inputs, tuple(map(float, range(size))), intercept=0.5).to_table(spark)
 
     features = small_table(spark, [(0.0,) * 6 + ("7", "1")], f"{FEATURES}, din string").coalesce(1)
     model = RiskModel.from_table(stored(MAX_TERMS - 1))
@@ -120,7 +128,12 @@ def test_holdout_evaluation(spark, small_dir, training):
     train, test = exact_model.holdout(training)
     scores, labels = exact_model.fit(train).scores(test), exact_model.labels(test)
     flagged = scores > 0.5
-    rates = (exact_model.auc(scores, labels), flagged[labels == 1].mean(), labels[flagged].mean(), (flagged == labels).mean())
+    rates = (
+        exact_model.auc(scores, labels),
+        flagged[labels == 1].mean(),
+        labels[flagged].mean(),
+        (flagged == labels).mean(),
+    )
     [measured] = values_of(evaluation.holdout_evaluation(spark, small_dir))
     assert measured == pytest.approx((len(train), len(test), labels.sum(), *rates))
 
@@ -133,7 +146,9 @@ def test_penalty_tuning(spark, small_dir, training):
     def mean_auc(inverse_penalty):
         folds = [[row for row in training if exact_model.bucket(row) % 5 == fold] for fold in range(5)]
         rests = [[row for row in training if row not in fold] for fold in folds]
-        return fmean(exact_auc(rest, fold, inverse_penalty=inverse_penalty) for rest, fold in zip(rests, folds, strict=True))
+        return fmean(
+            exact_auc(rest, fold, inverse_penalty=inverse_penalty) for rest, fold in zip(rests, folds, strict=True)
+        )
 
     tuned = values_of(evaluation.tune_model_penalty(spark, small_dir))
     assert [row[:3] for row in tuned] == [(c, 5, pytest.approx(mean_auc(c))) for c in (0.01, 0.1, 1, 10, 100)]
@@ -156,7 +171,8 @@ def test_ablation(spark, small_dir, training):
 
 def test_backtest(spark, small_dir):
     rolling = defined_rows(small_dir, "rolling_training_sets")
-    for year, measured in zip((2020, 2021, 2022), values_of(evaluation.backtest_risk_model(spark, small_dir)), strict=True):
+    results = values_of(evaluation.backtest_risk_model(spark, small_dir))
+    for year, measured in zip((2020, 2021, 2022), results, strict=True):
         train, test = ([row for row in rolling if row["cutoff_year"] == cutoff] for cutoff in (year, year + 2))
         scores, labels = exact_model.fit(train).scores(test), exact_model.labels(test)
         quality = (exact_model.auc(scores, labels), np.mean((scores - labels) ** 2))
@@ -171,7 +187,9 @@ def test_per_class_models(spark, awkward_dir):
         if exact_model.has_both_labels(group):
             exact = exact_model.fit(group, without="class")
             for term, value in zip(["intercept", *exact.terms], [exact.intercept, *exact.coefficients], strict=True):
-                expected.append({"class_bucket": bucket, "term": term, "training_rows": len(group), "coefficient": float(value)})
+                expected.append(
+                    {"class_bucket": bucket, "term": term, "training_rows": len(group), "coefficient": float(value)}
+                )
     assert expected
     assert_same_rows(rows_of(evaluation.per_class_risk_models(spark, awkward_dir)), expected, FIT_TOLERANCE)
 
@@ -187,7 +205,9 @@ def test_experiments_give_nulls_where_a_label_is_missing(spark, small_dir):
 
 def test_the_challenger_comes_close_to_the_logistic_model(spark, medium_dir):
     train, test = exact_model.holdout(defined_rows(medium_dir, "training_set"))
-    dins, labels, scores = map(np.array, zip(*values_of(evaluation.challenger_risk_model(spark, medium_dir)), strict=True))
+    dins, labels, scores = map(
+        np.array, zip(*values_of(evaluation.challenger_risk_model(spark, medium_dir)), strict=True)
+    )
     assert list(zip(dins, labels, strict=True)) == sorted((row["din"], row["label"]) for row in test)
     assert 0 <= scores.min() and scores.max() <= 1
     assert exact_model.auc(scores, labels) >= exact_auc(train, test) - 0.05
@@ -211,7 +231,9 @@ def test_calibration_is_the_least_squares_rising_fit(spark, request, many_partit
     def fitted(index):
         """The greatest, over all starts, of the least mean of a stretch that covers the level."""
         ends = slice(index + 1, None)
-        return max(np.min((positives[ends] - positives[start]) / (drugs[ends] - drugs[start])) for start in range(index + 1))
+        return max(
+            np.min((positives[ends] - positives[start]) / (drugs[ends] - drugs[start])) for start in range(index + 1)
+        )
 
     expected = [(level, len(labels[i]), sum(labels[i]), pytest.approx(fitted(i))) for i, level in enumerate(levels)]
     assert values_of(evaluation.calibrate_published_scores(spark, folder)) == expected

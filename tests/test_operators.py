@@ -1,6 +1,7 @@
 """The general operators, against brute force on rows that span many partitions."""
 
 import random
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -36,7 +37,9 @@ def test_running_aggregates_carry_across_slices(spark, skewed_rows, keys):
         earlier = [value for _, place, value in group(row, skewed_rows) if place < row[1] and value is not None]
         with_totals.append((*row, sum(earlier), max(earlier, default=None)))
     kept = [row for row in with_totals if row[3] % 7 == 0]
-    expected = {(*row, min((other[3] for other in group(row, kept) if other[1] > row[1]), default=None)) for row in kept}
+    expected = {
+        (*row, min((other[3] for other in group(row, kept) if other[1] > row[1]), default=None)) for row in kept
+    }
 
     running = (
         OrderedGroups.of(small_table(spark, skewed_rows, "key string, place int, value int"), keys, ["place"])
@@ -58,7 +61,9 @@ def test_numbering_follows_the_order_across_partitions(spark, skewed_rows):
 def test_quantiles_are_exact(spark, skewed_rows):
     rows = [row for row in skewed_rows if row[2] is not None]
     shares = {"lowest": 0, "middle": 0.5, "high": 0.9, "highest": 1}
-    measured = values_of(exact_quantiles(small_table(spark, rows, "key string, place int, value int"), ["key"], "value", shares))
+    measured = values_of(
+        exact_quantiles(small_table(spark, rows, "key string, place int, value int"), ["key"], "value", shares)
+    )
     assert {row[0] for row in measured} == {row[0] for row in rows}
     for key, *figures in measured:
         values = [value for other, _, value in rows if other == key]
@@ -68,7 +73,7 @@ def test_quantiles_are_exact(spark, skewed_rows):
 def test_components_span_long_chains_stars_and_rings(spark):
     nodes = random.Random(3).sample(range(10_000), 3_000)
     chain, star, ring, pair = nodes[:2_000], nodes[2_000:2_900], nodes[2_900:2_998], nodes[2_998:]
-    edges = [*zip(chain, chain[1:], strict=False), *((star[0], leaf) for leaf in star), *zip(ring, ring[1:] + ring[:1], strict=True)]
+    edges = [*pairwise(chain), *((star[0], leaf) for leaf in star), *pairwise(ring + ring[:1])]
     edges += [tuple(pair), tuple(reversed(pair)), (-1, -1), (None, chain[0])]
     members = {}
     for node, component in values_of(connected_components(small_table(spark, edges, "a int, b int"))):

@@ -59,5 +59,7 @@ def test_nothing_that_happens_later_moves_a_feature(spark, small_dir, tmp_path):
         products=[*tables["products"], product(fresh, str(fresh), "Newcomer")],
         ingredients=ingredients + [row | {"seq": fresh + row["seq"], "drug_code": fresh} for row in ingredients],
     )
-    features, future_features = (values_of(leak_free_training_set(spark, folder).drop("label")) for folder in (small_dir, future))
+    features, future_features = (
+        values_of(leak_free_training_set(spark, folder).drop("label")) for folder in (small_dir, future)
+    )
     assert features == future_features != []

@@ -13,7 +13,7 @@ from shortfall.sources.schemas import PUBLISHED_SCORES
 from shortfall.sources.versioned import score_table
 from tests import exact_model
 from tests.awkward_data import awkward_tables
-from tests.support import assert_same_rows, defined_rows, rows_of, utc, values_of, write_part, write_tables
+from tests.support import assert_same_rows, defined_rows, only, rows_of, utc, values_of, write_part, write_tables
 
 
 def expected_scores(folder, scratch):
@@ -36,7 +36,7 @@ def expected_scores(folder, scratch):
     current = defined_rows(plain, "current_drug_features")
     scores = exact_model.fit(defined_rows(plain, "training_set")).scores(current)
     scored = [row | {"risk_score": float(score)} for row, score in zip(current, scores, strict=True)]
-    return [{name: row[name] for name in PUBLISHED_SCORES.columns} for row in scored]
+    return only(scored, PUBLISHED_SCORES.columns)
 
 
 def test_scores_from_the_sample_responses(spark, medium_dir, tmp_path):
@@ -61,7 +61,8 @@ def test_a_stopped_refresh_keeps_the_old_scores_and_resumes(spark, tmp_path, mon
     finished = set(Path(output).glob("runs/*/*/part-*"))
     with caplog.at_level(logging.INFO, "shortfall"):
         resumed = refresh_from_downloads(spark, folder, output)
-    assert {path.parent.name for path in finished ^ set(Path(output).glob("runs/*/*/part-*"))} == {"published_scores.parquet"}
+    rewritten = finished ^ set(Path(output).glob("runs/*/*/part-*"))
+    assert {path.parent.name for path in rewritten} == {"published_scores.parquet"}
     assert_same_rows(rows_of(resumed), expected_scores(folder, tmp_path / "plain"), 1e-4)
     for name in ("reports", "products", "ingredients", "combined", "saved_model", "published_scores"):
         assert f"/{name}.parquet" in caplog.text

@@ -31,7 +31,9 @@ def largest_partition_share(rows):
 @pytest.mark.parametrize(("how", "match_nulls"), [("left", False), ("inner", False), ("left_semi", True)])
 def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, how, match_nulls):
     with settings(spark, AS_IF_LARGE):
-        rows = spark.range(0, 60_000, 1, 8).selectExpr("string(if(id % 3 = 0, 0, id)) AS key", "md5(string(id)) AS text")
+        rows = spark.range(0, 60_000, 1, 8).selectExpr(
+            "string(if(id % 3 = 0, 0, id)) AS key", "md5(string(id)) AS text"
+        )
         table = spark.range(60_000).selectExpr("string(id) AS key").groupBy("key").count()
         joined = lookup(rows, table, ["key"], how, match_nulls).agg(F.count("text"), F.max(F.struct("*")))
         assert joined.collect()[0][0] == 60_000
@@ -59,7 +61,9 @@ def test_top_lists_are_cut_before_the_shuffle(spark, small_dir, job):
 
 
 def test_scans_read_only_the_columns_used(spark, small_dir):
-    assert re.findall("ReadSchema: (.*)", plan_of(recurrence_rate(spark, small_dir))) == ["struct<id:bigint,din:string,type:string>"]
+    assert re.findall("ReadSchema: (.*)", plan_of(recurrence_rate(spark, small_dir))) == [
+        "struct<id:bigint,din:string,type:string>"
+    ]
 
 
 def test_filters_do_not_decode_a_cell_again(spark, small_dir):

@@ -14,9 +14,9 @@ from shortfall.functions.csv_text import MISSING_VALUE_TOKENS
 from shortfall.plans import cleaning, dashboard, ingest
 from shortfall.plans.catalog import drug_dimension
 from shortfall.sources.output import JobOutput
-from shortfall.sources.schemas import PRODUCTS, PUBLISHED_SCORES, REPORT_FIELDS, REPORTS, SchemaError
-from shortfall.sources.tables import read_table
-from tests.support import assert_same_rows, csv_rows, defined_rows, rows_of, stored_rows, values_of, write_tables
+from shortfall.sources.schemas import PRODUCTS, PUBLISHED_SCORES, REPORT_FIELDS, REPORTS, SchemaError, Table
+from shortfall.sources.tables import conform, read_table
+from tests.support import assert_same_rows, csv_rows, defined_rows, rows_of, stored_rows, utc, values_of, write_tables
 
 
 def test_a_missing_table_or_column_or_a_wrong_type_is_named(spark, tmp_path):
@@ -39,6 +39,11 @@ def test_columns_bind_by_name_and_widen(spark, tmp_path):
     assert values_of(products) == [(None, 1, "101", "A", None, None)]
 
 
+def test_stored_times_without_a_zone_are_in_utc(spark):
+    rows = spark.sql("SELECT TIMESTAMP_NTZ '2024-03-10 02:30:00.000001' AS seen")
+    assert values_of(conform(rows, Table("visits", {"seen": "timestamp"}))) == [(utc(2024, 3, 10, 2, 30, 0, 1),)]
+
+
 def test_a_csv_catalogue_keeps_its_file_order(spark, tmp_path):
     (tmp_path / "products.csv").write_text(
         "class_name,drug_code,drug_identification_number,company_name\nHuman,9,00000101,Acme\nHuman,2.0,101.0,Birch\n"
@@ -50,16 +55,41 @@ def test_a_csv_catalogue_keeps_its_file_order(spark, tmp_path):
 
 
 def test_exported_scores_come_back_unchanged_and_in_order(spark, awkward_dir, many_partitions, tmp_path):
-    texts = ['a,"b"', '"', '""', "\\", 'a\\"', "a\nb", "a\r\nb", "a\rb", "\n", " ", "  é😀 ", "\t", "#x", "a\0b", "﻿a", " NA"]
+    texts = [
+        'a,"b"',
+        '"',
+        '""',
+        "\\",
+        'a\\"',
+        "a\nb",
+        "a\r\nb",
+        "a\rb",
+        "\n",
+        " ",
+        "  é😀 ",
+        "\t",
+        "#x",
+        "a\0b",
+        "\ufeffa",
+        " NA",
+    ]
     scores = stored_rows(awkward_dir, "published_scores")
-    scores += [scores[0] | {"din": f"9{index:04d}", "brand_name": text} for index, text in enumerate([*texts, *MISSING_VALUE_TOKENS])]
+    scores += [
+        scores[0] | {"din": f"9{index:04d}", "brand_name": text}
+        for index, text in enumerate([*texts, *MISSING_VALUE_TOKENS])
+    ]
     folder = write_tables(tmp_path / "in", published_scores=scores)
     dashboard.export_ranked_scores(spark, folder, str(tmp_path / "out"))
     exported = dashboard.export_ranked_scores(spark, folder, str(tmp_path / "out"))
 
-    cleaned = [{name: None if value != value or value in MISSING_VALUE_TOKENS else value for name, value in row.items()} for row in scores]
+    cleaned = [
+        {name: None if value != value or value in MISSING_VALUE_TOKENS else value for name, value in row.items()}
+        for row in scores
+    ]
     ranked = sorted(cleaned, key=lambda row: (row["risk_score"] is None, -(row["risk_score"] or 0), row["din"]))
-    assert_same_rows(rows_of(exported), [{"position": place} | row for place, row in enumerate(ranked, start=1)], tolerance=0)
+    assert_same_rows(
+        rows_of(exported), [{"position": place} | row for place, row in enumerate(ranked, start=1)], tolerance=0
+    )
     saved = csv_rows(tmp_path / "out/ranked_scores.csv")
     assert list(saved[0]) == list(PUBLISHED_SCORES.columns)
     assert [row["din"] for row in saved] == [row["din"] for row in ranked]
@@ -75,8 +105,12 @@ def load_with_python(files):
             if len(record) > len(header) or not re.fullmatch(r"\d{1,18}", cells.get("id", "")):
                 rejected += 1
                 continue
-            flags = {name: {"true": True, "false": False}.get(cells.get(name, "").lower()) for name in ("resolved", "avoided", "tier_3")}
-            loaded.append({"file_id": file["file_id"]} | {name: cells.get(name) for name in REPORT_FIELDS} | flags | {"id": int(cells["id"])})
+            flags = {
+                name: {"true": True, "false": False}.get(cells.get(name, "").lower())
+                for name in ("resolved", "avoided", "tier_3")
+            }
+            texts = {name: cells.get(name) for name in REPORT_FIELDS}
+            loaded.append({"file_id": file["file_id"]} | texts | flags | {"id": int(cells["id"])})
     return loaded, rejected
 
 
@@ -90,8 +124,9 @@ def test_report_files_load_as_with_pythons_reader(spark, request, tmp_path, tabl
 
 def test_report_files_load_from_a_folder(spark, tmp_path):
     long_comment = 'line "one",\r\n' * 10_000
+    quoted = long_comment.replace('"', '""')
     files = {
-        "a.csv": '﻿id,din,en_comments\r\n\r\n1,101,"' + long_comment.replace('"', '""') + '"\r\n2,5" vial\r\n3,1,x,extra\r\n',
+        "a.csv": '\ufeffid,din,en_comments\r\n\r\n1,101,"' + quoted + '"\r\n2,5" vial\r\n3,1,x,extra\r\n',
         "b.csv": '\n"en_comments",id\n"a"b,4\nno id,\n"",5',
         "notes.txt": "id\n6\n",
     }
@@ -99,8 +134,14 @@ def test_report_files_load_from_a_folder(spark, tmp_path):
     for name, content in files.items():
         (tmp_path / "csv" / name).write_bytes(content.encode())
     loaded = ingest.load_report_files(spark, str(tmp_path), str(tmp_path), csv_dir=str(tmp_path / "csv"))
-    assert values_of(loaded, "id", "din", "en_comments") == [(1, "101", long_comment), (2, '5" vial', None), (4, None, "ab"), (5, None, None)]
-    assert sorted((row["file_name"][-5:], row["record"], row["cause"]) for row in stored_rows(tmp_path, "rejected_records")) == [
+    assert values_of(loaded, "id", "din", "en_comments") == [
+        (1, "101", long_comment),
+        (2, '5" vial', None),
+        (4, None, "ab"),
+        (5, None, None),
+    ]
+    rejected = stored_rows(tmp_path, "rejected_records")
+    assert sorted((row["file_name"][-5:], row["record"], row["cause"]) for row in rejected) == [
         ("a.csv", "3,1,x,extra", "too_many_cells"),
         ("b.csv", "no id,", "no_integer_id"),
     ]
@@ -139,8 +180,12 @@ def test_the_ingest_jobs_write_a_folder_that_other_jobs_read(spark, awkward_dir,
     assert Counter(row["en_comments"] for row in csv_rows(tmp_path / "reports.csv")) == Counter(
         row["en_comments"] or "" for row in rows_of(reports)
     )
-    saved = {"drugproduct": csv_rows(tmp_path / "products.csv"), "activeingredient": csv_rows(tmp_path / "ingredients.csv")}
-    assert sorted((endpoint, int(row["seq"])) for endpoint, rows in saved.items() for row in rows) == values_of(catalog, "endpoint", "seq")
+    saved = {
+        "drugproduct": csv_rows(tmp_path / "products.csv"),
+        "activeingredient": csv_rows(tmp_path / "ingredients.csv"),
+    }
+    saved_order = sorted((endpoint, int(row["seq"])) for endpoint, rows in saved.items() for row in rows)
+    assert saved_order == values_of(catalog, "endpoint", "seq")
     causes = {row["cause"] for row in stored_rows(tmp_path, "unreadable_payloads")}
     assert causes == {"unknown_endpoint", "no_body", "not_a_json_array"}
 
@@ -150,7 +195,9 @@ def test_validation_divides_the_reports_without_changing_them(spark, awkward_dir
         cleaning.validate_reports(spark, awkward_dir, str(tmp_path))
     quarantined, valid = stored_rows(tmp_path, "quarantined_reports"), stored_rows(tmp_path, "valid_reports")
     originals = {row["id"]: row for row in stored_rows(awkward_dir, "reports")}
-    assert_same_rows([{name: row[name] for name in REPORTS.columns} for row in quarantined + valid], list(originals.values()))
+    assert_same_rows(
+        [{name: row[name] for name in REPORTS.columns} for row in quarantined + valid], list(originals.values())
+    )
     failures = defined_rows(awkward_dir, "validate_reports")
     assert_same_rows([{"id": row["id"], "rule": rule} for row in quarantined for rule in row["rules"]], failures)
     for rule, count in Counter(row["rule"] for row in failures).items():
@@ -180,8 +227,17 @@ def test_responses_load_from_json_files_in_name_order(spark, tmp_path):
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text(body)
     folder = str(tmp_path)
-    assert values_of(ingest.ingest_report_pages(spark, folder), "page_id", "id") == [(1, 1), (1, 2), (2, 3), (3, 1), (3, 2)]
-    assert values_of(ingest.report_pull_restart_points(spark, folder).drop("pull_id")) == [(False, 2, 1, 2), (True, None, 2, 3)]
+    assert values_of(ingest.ingest_report_pages(spark, folder), "page_id", "id") == [
+        (1, 1),
+        (1, 2),
+        (2, 3),
+        (3, 1),
+        (3, 2),
+    ]
+    assert values_of(ingest.report_pull_restart_points(spark, folder).drop("pull_id")) == [
+        (False, 2, 1, 2),
+        (True, None, 2, 3),
+    ]
     assert values_of(ingest.ingest_catalog(spark, folder), "endpoint", "seq", "drug_code") == [
         ("activeingredient", 1, 7),
         ("drugproduct", 1, 9),

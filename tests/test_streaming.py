@@ -1,5 +1,6 @@
 """The streaming jobs give the same result however their input is batched, and wherever they are stopped."""
 
+import os
 import random
 
 import pytest
@@ -29,6 +30,7 @@ def test_shuffled_batches_and_a_stop_after_a_write_change_nothing(spark, tmp_pat
 
     write_part(folder, streamed, rows[1::3], "part-1")
     write_part(folder, streamed, rows[2::3], "part-2")
+    os.utime(tmp_path / f"in/{streamed}.parquet/part-2.parquet", times=(1e9, 1e9))
     merge = VersionedTable.merge
 
     def merge_then_stop(*arguments):

@@ -3,11 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shortfall.definitions import sql_for
 from shortfall.plans.updates import refresh_drug_history, upsert_report_updates
 from shortfall.runtime import small_table
 from shortfall.sources.versioned import VersionedTable
 from tests.support import assert_same_rows, defined_rows, query, rows_of, stored_rows, values_of, write_tables
-from shortfall.definitions import sql_for
 
 
 @pytest.fixture
@@ -38,7 +38,8 @@ def test_merges_insert_replace_and_delete_through_compactions(table, changes):
 
 def test_a_failed_write_leaves_the_table_as_it_was(table, changes):
     table.replace(changes({"a": 1}))
-    failing = changes({"a": 2, "b": 3}).repartition(2).withColumn("value", F.expr("if(key = 'b', raise_error('stop'), value)"))
+    fails_midway = F.expr("if(key = 'b', raise_error('stop'), value)")
+    failing = changes({"a": 2, "b": 3}).repartition(2).withColumn("value", fails_midway)
     for write in (table.merge, table.replace):
         with pytest.raises(Exception, match="stop"):
             write(failing)

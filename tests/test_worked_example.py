@@ -15,7 +15,9 @@ from tests.support import listed_ingredients, product, report, values_of, write_
 
 def drug_report(id, din, label, brand, atc, start, anticipated, resolved, tier_3):
     names = {"en_drug_brand_name": brand, "atc_description": atc}
-    return report(id, din, start, label=label, anticipated_start_date=anticipated, resolved=resolved, tier_3=tier_3, **names)
+    return report(
+        id, din, start, label=label, anticipated_start_date=anticipated, resolved=resolved, tier_3=tier_3, **names
+    )
 
 
 @pytest.fixture(scope="module")
