@@ -4,20 +4,20 @@ The fits of one experiment run side by side, and all their scores are measured i
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from statistics import fmean
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shortfall.model.inputs import ALL_CLASSES, Design, describe_buckets
 from shortfall.model.metrics import confusion_counts, roc_auc, with_rates
 from shortfall.model.risk_model import INTERCEPT, RiskModel
-from shortfall.model.training import fit_logistic
+from shortfall.model.training import fit_logistic, weighted_examples
 from shortfall.operators.features import NUMERIC_FEATURES
 from shortfall.operators.grouping import union_all
-from shortfall.runtime import concurrently, small_table
+from shortfall.runtime import concurrently, materialize, small_table
 
 HOLDOUT_PERCENT = 20
 FOLD_COUNT = 5
@@ -25,19 +25,6 @@ INVERSE_PENALTIES = (0.01, 0.1, 1.0, 10.0, 100.0)
 NO_INPUT = "none"
 
 
-@dataclass(frozen=True)
-class Fit:
-    """One model to fit."""
-
-    rows: DataFrame
-    design: Design
-    inverse_penalty: float = 1.0
-
-    def run(self) -> RiskModel | None:
-        """The model, or None if the rows lack a label."""
-        return fit_logistic(self.rows, self.design, self.inverse_penalty) if self.design.has_both_labels else None
-
-
 def hash_bucket() -> Column:
     """A number from 0 to 99 that depends on ``din`` alone, so that a drug never changes sides."""
     return F.expr("int(pmod(bigint(conv(left(md5(din), 8), 16, 10)), 100))")
@@ -53,8 +40,16 @@ def split_holdout(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.where(~is_held_out()), rows.where(is_held_out())
 
 
-def _fit_all(fits: Sequence[Fit]) -> list[RiskModel | None]:
-    return concurrently(fits[0].rows.sparkSession, [fit.run for fit in fits]) if fits else []
+def _fit(rows: DataFrame, design: Design) -> RiskModel | None:
+    """The model of some training rows, or None if they lack a label."""
+    return fit_logistic(weighted_examples(rows, design), design) if design.has_both_labels else None
+
+
+def _fit_each_penalty(rows: DataFrame, design: Design, inverse_penalties: Sequence[float]) -> list[RiskModel | None]:
+    if not design.has_both_labels:
+        return [None] * len(inverse_penalties)
+    examples = materialize(weighted_examples(rows, design))
+    return [fit_logistic(examples, design, inverse_penalty) for inverse_penalty in inverse_penalties]
 
 
 def _score_with_each(rows: DataFrame, models: Sequence[RiskModel | None], part: int = 0) -> DataFrame:
@@ -75,7 +70,7 @@ def evaluate_holdout(training: DataFrame) -> DataFrame:
     train, test = split_holdout(training)
     groups = describe_buckets(training, is_held_out().alias("held_out"))
     design, held_out = (Design.pool([group for group in groups if group.held_out == side]) for side in (False, True))
-    scored = _score_with_each(test, [Fit(train, design).run()])
+    scored = _score_with_each(test, [_fit(train, design)])
     rates = with_rates(confusion_counts(scored)).select("recall", "precision", "accuracy")
     test_rates, aucs = concurrently(spark, [rates.first, partial(_aucs, scored)])
     return small_table(
@@ -91,16 +86,15 @@ def cross_validate(
 ) -> DataFrame:
     """The mean AUC over the folds for each penalty. The best is marked, the stronger penalty on a tie."""
     fold = F.pmod(hash_bucket(), folds)
-    rests = [training.where(fold != index) for index in range(folds)]
     groups = describe_buckets(training, fold.alias("fold"))
-    designs = [Design.pool([group for group in groups if group.fold != index]) for index in range(folds)]
-    models = iter(_fit_all([Fit(*pair, c) for pair in zip(rests, designs, strict=True) for c in inverse_penalties]))
-    aucs = _aucs(
-        union_all(
-            _score_with_each(training.where(fold == index), [next(models) for _ in inverse_penalties], index)
-            for index in range(folds)
-        )
-    )
+
+    def scored_fold(index: int) -> DataFrame:
+        design = Design.pool([group for group in groups if group.fold != index])
+        models = _fit_each_penalty(training.where(fold != index), design, inverse_penalties)
+        return _score_with_each(training.where(fold == index), models, index)
+
+    scored = concurrently(training.sparkSession, [partial(scored_fold, index) for index in range(folds)])
+    aucs = _aucs(union_all(scored))
     results = []
     for model, inverse_penalty in enumerate(inverse_penalties):
         measured = [aucs[index, model] for index in range(folds) if (index, model) in aucs]
@@ -118,7 +112,8 @@ def ablate(training: DataFrame) -> DataFrame:
     train, test = split_holdout(training)
     full = Design.measure(train)
     designs = {left_out: full.without(left_out) for left_out in (NO_INPUT, ALL_CLASSES, *NUMERIC_FEATURES)}
-    aucs = _aucs(_score_with_each(test, _fit_all([Fit(train, design) for design in designs.values()])))
+    models = concurrently(training.sparkSession, [partial(_fit, train, design) for design in designs.values()])
+    aucs = _aucs(_score_with_each(test, models))
     results = [
         (left_out, len(design.inputs), aucs.get((0, index)), aucs[0, 0] - aucs[0, index] if aucs else None)
         for index, (left_out, design) in enumerate(designs.items())
@@ -132,8 +127,9 @@ def backtest(training_by_year: Mapping[int, DataFrame], years_ahead: int) -> Dat
     if not years:
         raise ValueError(f"No two cutoffs lie {years_ahead} years apart")
     trains = [training_by_year[year] for year in years]
-    designs = concurrently(trains[0].sparkSession, [partial(Design.measure, rows) for rows in trains])
-    models = _fit_all([Fit(*pair) for pair in zip(trains, designs, strict=True)])
+    spark = trains[0].sparkSession
+    designs = concurrently(spark, [partial(Design.measure, rows) for rows in trains])
+    models = concurrently(spark, [partial(_fit, *pair) for pair in zip(trains, designs, strict=True)])
     scored = union_all(
         _score_with_each(training_by_year[year + years_ahead], [model], year)
         for year, model in zip(years, models, strict=True)
@@ -141,7 +137,7 @@ def backtest(training_by_year: Mapping[int, DataFrame], years_ahead: int) -> Dat
     per_year = scored.groupBy("part").agg(
         F.count("*"), F.expr("count_if(label = 1)"), F.expr("avg(pow(risk_score - label, 2))")
     )
-    totals, aucs = concurrently(scored.sparkSession, [per_year.collect, partial(_aucs, scored)])
+    totals, aucs = concurrently(spark, [per_year.collect, partial(_aucs, scored)])
     figures = {year: rest for year, *rest in totals}
     results = []
     for year, design in zip(years, designs, strict=True):
@@ -149,7 +145,7 @@ def backtest(training_by_year: Mapping[int, DataFrame], years_ahead: int) -> Dat
         auc = aucs.get((year, 0))
         results.append((year, year + years_ahead, design.size, size, positives, auc, None if auc is None else brier))
     return small_table(
-        scored.sparkSession,
+        spark,
         results,
         "train_year int, test_year int, train_rows bigint, test_rows bigint, test_positives bigint, "
         "auc double, brier_score double",
@@ -161,13 +157,14 @@ def fit_per_class(training: DataFrame) -> DataFrame:
 
     Each is a distributed fit, as one bucket may hold most of the drugs.
     """
-    buckets = {group.class_bucket: Design.pool([group]).without(ALL_CLASSES) for group in describe_buckets(training)}
-    fits = [Fit(training.where(F.col("class_bucket") == bucket), design) for bucket, design in buckets.items()]
-    results = [
-        (bucket, term, fit.design.size, coefficient)
-        for bucket, fit, model in zip(buckets, fits, _fit_all(fits), strict=True)
-        if model
-        for term, coefficient in ({INTERCEPT: model.intercept} | model.coefficients_by_term()).items()
-    ]
+
+    def coefficient_rows(group: Row) -> list[tuple]:
+        rows = training.where(F.col("class_bucket") == group.class_bucket)
+        model = _fit(rows, Design.pool([group]).without(ALL_CLASSES))
+        terms = {INTERCEPT: model.intercept} | model.coefficients_by_term() if model else {}
+        return [(group.class_bucket, term, group.size, coefficient) for term, coefficient in terms.items()]
+
+    fits = [partial(coefficient_rows, group) for group in describe_buckets(training)]
+    results = chain.from_iterable(concurrently(training.sparkSession, fits))
     schema = "class_bucket string, term string, training_rows bigint, coefficient double"
     return small_table(training.sparkSession, results, schema)

@@ -1,16 +1,16 @@
 """Distributed fits with MLlib."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shortfall.model.inputs import Design
 from shortfall.model.risk_model import RiskModel
-from shortfall.operators.features import FeatureSet
+from shortfall.operators.features import NUMERIC_FEATURES, FeatureSet
 
 MAX_ITERATIONS = 1_000
 
@@ -26,11 +26,22 @@ FOREST_SETTINGS = {"numTrees": 48, "maxDepth": 6, "minInstancesPerNode": 10, "se
 
 def train_model(training: FeatureSet) -> RiskModel:
     """Fits the risk model on a whole training set."""
-    return fit_logistic(training.rows, Design.measure(training.rows), classes=training.classes)
+    design = Design.measure(training.rows)
+    return fit_logistic(weighted_examples(training.rows, design), design, classes=training.classes)
+
+
+def weighted_examples(rows: DataFrame, design: Design) -> DataFrame:
+    """The ``features``, ``label`` and ``weight`` to fit on, with drugs that are alike as one heavier example.
+
+    The loss is the same, but the features are counts and days, so in a large table most drugs have
+    many equals. Merging them once shrinks every step of the fit and the data that it keeps cached.
+    """
+    alike = rows.groupBy(*NUMERIC_FEATURES, "class_bucket", "label").count()
+    return _examples(alike, design, design.weight() * F.col("count"))
 
 
 def fit_logistic(
-    rows: DataFrame, design: Design, inverse_penalty: float = 1.0, classes: Sequence[str] = ()
+    examples: DataFrame, design: Design, inverse_penalty: float = 1.0, classes: Sequence[str] = ()
 ) -> RiskModel:
     """Minimizes the weighted sum of log losses plus ``|coefficients|² / (2 * inverse_penalty)``.
 
@@ -43,7 +54,7 @@ def fit_logistic(
         standardization=False,
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
-    ).fit(_examples(rows, design))
+    ).fit(examples)
     return RiskModel(design.inputs, tuple(fitted.coefficients.toArray().tolist()), fitted.intercept, tuple(classes))
 
 
@@ -56,10 +67,10 @@ def forest_scores(train: DataFrame, scored: DataFrame) -> DataFrame:
     design = Design.measure(train)
     design.require_both_labels()
     learner = RandomForestRegressor(weightCol="weight", predictionCol="risk_score", **FOREST_SETTINGS)
-    forest = learner.fit(_examples(train, design))
+    forest = learner.fit(_examples(train, design, design.weight()))
     return forest.transform(scored.withColumn("features", array_to_vector(design.scaled_values()))).drop("features")
 
 
-def _examples(rows: DataFrame, design: Design) -> DataFrame:
-    prepared = rows.withColumns({"features": array_to_vector(design.scaled_values()), "weight": design.weight()})
-    return prepared.select("features", "label", "weight").coalesce(math.ceil(design.size / MIN_EXAMPLES_PER_TASK))
+def _examples(rows: DataFrame, design: Design, weight: Column) -> DataFrame:
+    prepared = rows.withColumns({"features": array_to_vector(design.scaled_values()), "weight": weight})
+    return prepared.select("features", "label", "weight").coalesce(max(design.size // MIN_EXAMPLES_PER_TASK, 1))

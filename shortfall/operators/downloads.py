@@ -106,7 +106,7 @@ def field_profile(pages: DataFrame) -> DataFrame:
         objects.selectExpr(
             "page_id",
             "if(place = 0, 'envelope', 'record') AS scope",
-            "map_keys(map_filter(object, (name, value) -> value IS NULL)) AS null_fields",
+            "filter(map_entries(object), entry -> entry.value IS NULL).key AS null_fields",
             "array_append(array_distinct(map_keys(object)), NULL) AS fields",
         )
         .withColumn("field_name", F.explode("fields"))

@@ -88,6 +88,16 @@ def top_classes(reports: DataFrame, periods: Sequence[Period], count: int = TOP_
     return top_rows_per_group(per_period, ["period"], [F.desc("report_count"), "atc_description"], count, "class_rank")
 
 
+def top_class_names(
+    reports: DataFrame, periods: Sequence[Period], count: int = TOP_CLASS_COUNT
+) -> list[tuple[str, ...]]:
+    """For each period, the classes that get a bucket of their own, in code point order."""
+    ranked = top_classes(reports, periods, count).collect() if periods else []
+    return [
+        tuple(sorted(row.atc_description for row in ranked if row.period == index)) for index in range(len(periods))
+    ]
+
+
 def bucket_class(therapeutic_class: str, classes: Sequence[str]) -> Column:
     """The class itself if it is one of ``classes``. All others, and null, are pooled."""
     column = F.col(therapeutic_class)
@@ -136,13 +146,18 @@ def fill_with_median(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.fillna(known) if known else rows
 
 
+def _latest_start(history: DataFrame) -> Column:
+    (micros,) = history.agg(F.expr("max(unix_micros(most_recent_date))")).first()
+    return F.timestamp_micros(F.lit(micros))
+
+
 def history_features(history: DataFrame, classes: Sequence[str], as_of: datetime | None = None) -> DataFrame:
     """Turns stored histories with manufacturer counts into features. A ``label`` column is kept.
 
     Recency is measured up to ``as_of``. By default that is the latest start in the data, so the
     day on which a job runs never matters.
     """
-    now = F.lit(as_of) if as_of else history.agg(F.max("most_recent_date")).scalar()
+    now = F.lit(as_of) if as_of else _latest_start(history)
     features = history.where("din IS NOT NULL").withColumns(
         {
             "class_bucket": bucket_class("first_report_class", classes),
@@ -150,7 +165,7 @@ def history_features(history: DataFrame, classes: Sequence[str], as_of: datetime
         }
     )
     filled = fill_with_median(features, ["manufacturer_count", "days_since_last_shortage"])
-    return filled.selectExpr(*FEATURE_COLUMNS, *({"label"} & set(history.columns)))
+    return filled.selectExpr(*FEATURE_COLUMNS, *(["label"] if "label" in history.columns else []))
 
 
 class DrugHistories:
@@ -182,14 +197,12 @@ class DrugHistories:
             per_drug = typed_reports(reports, *order, *HISTORY_INPUTS).groupBy("din").agg(*map(F.expr, aggregates))
             return materialize(with_manufacturers(per_drug, dimension))
 
-        def rank_classes() -> list:
-            return top_classes(reports, periods, class_count).collect() if periods else []
-
-        self._histories, self._top_classes = concurrently(self._spark, [store_histories, rank_classes])
+        find_classes = partial(top_class_names, reports, periods, class_count)
+        self._histories, self._classes = concurrently(self._spark, [store_histories, find_classes])
 
     def classes(self, period: int = 0) -> tuple[str, ...]:
         """The classes with a bucket of their own at a cutoff, in code point order."""
-        return tuple(sorted(row.atc_description for row in self._top_classes if row.period == period))
+        return self._classes[period]
 
     def training(self, period: int = 0) -> FeatureSet:
         """The features at a cutoff. ``label`` is 1 if the drug has a later report of any type."""

@@ -17,7 +17,7 @@ from shortfall.operators.features import (
     Period,
     drug_history,
     history_features,
-    top_classes,
+    top_class_names,
     with_manufacturers,
 )
 from shortfall.operators.joins import lookup
@@ -67,7 +67,7 @@ def training_set_as_of(
     states = materialize(report_states(reports, updates, cutoff))
     filed = reports_as_of(states, cutoff)
     past, _ = split_by_time(filed, cutoff)
-    classes = tuple(sorted(row.atc_description for row in top_classes(past, [Period(cutoff)]).collect()))
+    [classes] = top_class_names(past, [Period(cutoff)])
 
     on_market = lookup(with_din(products), filed.select("din").distinct(), ["din"], "left_semi")
     history = with_manufacturers(drug_history(past), build_dimension(materialize(on_market), ingredients))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shortfall.model.experiments import HOLDOUT_PERCENT, hash_bucket
 from shortfall.model.inputs import Design, input_matrix
-from shortfall.operators.features import NUMERIC_FEATURES, DrugHistories, Period, top_classes
+from shortfall.operators.features import NUMERIC_FEATURES, DrugHistories, Period, top_class_names, top_classes
 from shortfall.operators.findings import label_rates
 from shortfall.operators.grouping import union_all
 from shortfall.operators.point_in_time import training_set_as_of
@@ -36,8 +36,9 @@ def training_set(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_
 def current_drug_features(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Builds each reported drug's features over its whole history. The cutoff only picks the classes."""
     inputs = Inputs(spark, data_dir)
-    histories = DrugHistories(inputs.reports, inputs.dimension, [Period(cutoff)], with_current=True)
-    return histories.current(histories.classes())
+    find_classes = partial(top_class_names, inputs.reports, [Period(cutoff)])
+    [classes], histories = concurrently(spark, [find_classes, inputs.whole_histories])
+    return histories.current(classes)
 
 
 def training_matrix(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:

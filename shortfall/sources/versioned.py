@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +17,22 @@ DELETED = "deleted"
 COMPACT_AT_SHARE = 0.1
 
 
+class _Write(NamedTuple):
+    """A complete folder, named ``<number>-v<version>-<full|changes>-<unique text>``."""
+
+    number: int
+    version: int
+    is_full: bool
+    path: str
+
+
 class VersionedTable:
     """A folder of numbered Parquet folders, each with either the full table or the changed rows.
 
     Every write goes to a new folder, which counts only once Spark has marked it complete. A stop
     therefore leaves the previous version readable, and a merge writes just the rows it changes.
-    Writing a version again, as a replayed stream batch does, applies it once. There must be one
-    writer at a time.
+    Writing a version again, as a replayed stream batch does, takes the place of that version and
+    any after it. There must be one writer at a time.
 
     Every ``compact_every`` merges, the table is written in full if the changes have reached a tenth
     of its size. That keeps reads cheap, and the bytes written in proportion to the bytes changed.
@@ -38,21 +48,21 @@ class VersionedTable:
         self.compact_every = compact_every
 
     def latest_version(self) -> int | None:
-        """The number of the last complete version, or None before the first write."""
-        full, changes = self._complete_folders()
-        return max(full | changes, default=None)
+        """The last complete version, or None before the first write."""
+        writes = self._writes()
+        return writes[-1].version if writes else None
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of a version, by default the latest. It is empty before the first write."""
-        full, changes = self._live_folders(version)
-        schema = schema_of(self.columns)
-        if full is None:
-            return small_table(self.spark, [], schema)
-        stored = self.spark.read.schema(schema).parquet(full)
+        paths = self._paths(version)
+        if not paths:
+            return small_table(self.spark, [], schema_of(self.columns))
+        full, *changes = paths
+        stored = self.spark.read.schema(schema_of(self.columns)).parquet(full)
         if not changes:
             return stored
-        changed = self.spark.read.schema(schema_of(self.columns | {DELETED: "boolean", "version": "bigint"}))
-        changed = changed.parquet(*changes)
+        change_schema = schema_of(self.columns | {DELETED: "boolean", "version": "bigint"})
+        changed = self.spark.read.schema(change_schema).parquet(*changes)
         if len(changes) > 1:
             changed = last_per_key(changed, self.keys, ["version"])
         untouched = lookup(stored, changed.select(*self.keys), self.keys, "left_anti", match_nulls=True)
@@ -60,58 +70,61 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Makes these rows the whole table."""
-        self._write(rows.select(*self.columns), self._or_next(version), "full")
+        self._write(rows.select(*self.columns), self._version_to_write(version), "full")
 
     def merge(self, changes: DataFrame, version: int | None = None) -> None:
         """Inserts or replaces rows, given once per key. A true ``deleted`` column removes the key."""
-        version = self._or_next(version)
+        version = self._version_to_write(version)
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        full, pending = self._live_folders(version - 1)
-        if full is None:
+        earlier = self._paths(version - 1)
+        if not earlier:
             self.replace(changes.where(f"{DELETED} IS NOT TRUE"), version)
             return
-        numbered = changes.selectExpr(*self.columns, DELETED, f"{version}L AS version")
-        self._write(numbered, version, "changes")
-        if (len(pending) + 1) % self.compact_every == 0 and self._changed_share(version) >= COMPACT_AT_SHARE:
-            self.replace(self.read(version), version)
+        self._write(changes.selectExpr(*self.columns, DELETED, f"{version}L AS version"), version, "changes")
+        if len(earlier) % self.compact_every == 0:
+            full_size, *change_sizes = (folders.size_in_bytes(self.spark, path) for path in self._paths(version))
+            if sum(change_sizes) >= COMPACT_AT_SHARE * full_size:
+                self.replace(self.read(version), version)
 
     def expired_folders(self, keep_versions: int = 2) -> list[str]:
         """Complete folders that the last versions don't need. Deleting them is left to the table's owner."""
-        full, changes = self._complete_folders()
-        oldest_kept = max(full | changes, default=0) - keep_versions + 1
-        base = max((number for number in full if number <= oldest_kept), default=-1)
-        expired = [path for number, path in full.items() if number < base]
-        return sorted(expired + [path for number, path in changes.items() if number <= base])
-
-    def _changed_share(self, version: int) -> float:
-        full, changes = self._live_folders(version)
-        changed_bytes = sum(folders.size_in_bytes(self.spark, path) for path in changes)
-        return changed_bytes / folders.size_in_bytes(self.spark, full)
-
-    def _or_next(self, version: int | None) -> int:
-        if version is not None:
-            return version
+        writes = self._writes()
+        kept_versions = [writes[-1].version - age for age in range(keep_versions)] if writes else []
+        needed = {path for version in kept_versions for path in self._paths(version)}
+        return [write.path for write in writes if write.path not in needed]
+
+    def _version_to_write(self, version: int | None) -> int:
         latest = self.latest_version()
-        return 0 if latest is None else latest + 1
+        if version is None:
+            return 0 if latest is None else latest + 1
+        if version > (latest or 0) + 1:
+            raise ValueError(f"Version {version} of {self.path} cannot be written, since the one before it is missing")
+        return version
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        number = max((write.number for write in self._writes()), default=0) + 1
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex}")
-
-    def _complete_folders(self) -> tuple[dict[int, str], dict[int, str]]:
-        by_kind = {"full": {}, "changes": {}}
-        for marker in folders.glob(self.spark, self.path, "[0-9]*-{full,changes}-*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            number, kind, _ = folder.rpartition("/")[2].split("-")
-            by_kind[kind][int(number)] = folder
-        return by_kind["full"], by_kind["changes"]
-
-    def _live_folders(self, version: int | None) -> tuple[str | None, list[str]]:
-        full, changes = self._complete_folders()
-        newest = max(full | changes, default=-1) if version is None else version
-        base = max((number for number in full if number <= newest), default=-1)
-        return full.get(base), [path for number, path in changes.items() if base < number <= newest]
+        writer.parquet(f"{self.path}/{number:010d}-v{version}-{kind}-{uuid.uuid4().hex}")
+
+    def _writes(self) -> list[_Write]:
+        writes = []
+        for marker in folders.glob(self.spark, self.path, "[0-9]*-v*/_SUCCESS"):
+            path = marker.removesuffix("/_SUCCESS")
+            number, version, kind, _ = path.rpartition("/")[2].split("-")
+            writes.append(_Write(int(number), int(version.removeprefix("v")), kind == "full", path))
+        return sorted(writes)
+
+    def _paths(self, version: int | None) -> list[str]:
+        """The folders that make up a version: a full table, then the changes to it."""
+        paths = []
+        for write in reversed(self._writes()):
+            if version is None or write.version <= version:
+                paths.insert(0, write.path)
+                version = write.version - 1
+                if write.is_full:
+                    break
+        return paths
 
 
 def score_table(spark: SparkSession, folder: str) -> VersionedTable:

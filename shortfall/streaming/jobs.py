@@ -2,7 +2,10 @@
 
 Each works through the files that have landed in the data folder, returns its table and stops.
 Run again with the same ``output_dir``, it resumes from its saved progress and takes only new
-files. None uses a watermark: versions arrive years late and must still count.
+files. With ``poll_seconds`` it keeps looking for files instead, with the catalogue, the model and
+the published scores as they were at its start.
+
+None uses a watermark: versions arrive years late and must still count.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,7 +55,11 @@ _CURRENT_FIELDS = (
 
 
 def stream_page_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Ingests report pages as they land, and keeps each report's last fetched values and how often it was seen.
 
@@ -76,7 +83,7 @@ def stream_page_ingest(
         fields = (f"report.{name}" for name in _CURRENT_FIELDS[1:])
         return flatten_reports(rows.where("cause IS NULL").selectExpr("report.id", "page_id", "times_seen", *fields))
 
-    run = StreamRun(spark, output_dir)
+    run = StreamRun(spark, output_dir, poll_seconds)
     reports = run.table("reports", report_rows(latest), ["id"])
     unusable = run.table("unusable_pages", latest.select("page_id", "cause"), ["page_id"])
 
@@ -85,12 +92,16 @@ def stream_page_ingest(
         unusable.merge(changed.where("cause IS NOT NULL"), version)
         reports.merge(report_rows(changed), version)
 
-    run.catch_up(latest, apply_batch)
+    run.consume(latest, apply_batch)
     return reports.read()
 
 
 def stream_combined_reports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keeps the winning version of each streamed report, with its drug's attributes from the catalogue."""
     versions = typed_reports(
@@ -98,29 +109,37 @@ def stream_combined_reports(
         *("id", "update_id", "updated_at", "din", "report_type", "status", "start_time", "resolved", "tier_3"),
     )
     dimension = materialize(Inputs(spark, data_dir).dimension)
-    run = StreamRun(spark, output_dir)
+    run = StreamRun(spark, output_dir, poll_seconds)
     combined = run.table("combined", enrich_reports(versions, dimension), ["id"])
 
     def apply_batch(batch: DataFrame, version: int) -> None:
         combined.merge(enrich_reports(winning_updates(batch, combined.read(version - 1)), dimension), version)
 
-    run.catch_up(versions, apply_batch)
+    run.consume(versions, apply_batch)
     return combined.read().drop("updated_at")
 
 
 def stream_drug_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keeps each drug's history figures current as versions arrive, taking back what corrections replace."""
     versions = history_versions(stream_table(spark, data_dir, REPORT_UPDATES, files_per_batch))
-    run = StreamRun(spark, output_dir)
+    run = StreamRun(spark, output_dir, poll_seconds)
     history = LiveHistory(run, versions)
-    run.catch_up(versions, history.apply)
+    run.consume(versions, history.apply)
     return history.drugs.read().where("din IS NOT NULL").drop("first_report_class", "brand_name", "atc_description")
 
 
 def stream_weekly_activity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Counts the report changes of each week and class, and those delivered more than a week after they were made.
 
@@ -136,7 +155,7 @@ def stream_weekly_activity(
             "update_id", *keys, *(f"bigint(({test}) IS TRUE) AS {name}" for name, test in DELIVERY_COUNTS.items())
         )
     )
-    run = StreamRun(spark, output_dir)
+    run = StreamRun(spark, output_dir, poll_seconds)
     counted = run.table("counted_updates", deliveries.select("update_id"), ["update_id"])
     weekly = run.table("weekly_activity", deliveries.drop("update_id"), keys)
 
@@ -150,12 +169,16 @@ def stream_weekly_activity(
         counted.merge(fresh, version)
         weekly.merge(totals.agg(*(F.expr(f"sum({name}) AS {name}") for name in DELIVERY_COUNTS)), version)
 
-    run.catch_up(deliveries, apply_batch)
+    run.consume(deliveries, apply_batch)
     return weekly.read()
 
 
 def stream_high_risk_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Raises one alert per report and drug when a drug published as high risk is in an unresolved shortage."""
     updates = stream_table(spark, data_dir, REPORT_UPDATES, files_per_batch)
@@ -166,19 +189,23 @@ def stream_high_risk_alerts(
         .where(f"risk_percent > {HIGH_RISK_PERCENT}")
         .select("din", "brand_name", "risk_percent")
     )
-    run = StreamRun(spark, output_dir)
+    run = StreamRun(spark, output_dir, poll_seconds)
     alerts = run.table("alerts", lookup(open_shortages, high_risk, ["din"]), ["id", "din"])
 
     def apply_batch(batch: DataFrame, version: int) -> None:
         qualifying = lookup(batch.distinct(), high_risk, ["din"], "inner")
         alerts.merge(qualifying.join(alerts.read(version - 1), alerts.keys, "left_anti"), version)
 
-    run.catch_up(open_shortages, apply_batch)
+    run.consume(open_shortages, apply_batch)
     return alerts.read()
 
 
 def stream_risk_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keeps all scores current with the stored model, starting from the full download, as versions arrive.
 
@@ -187,7 +214,7 @@ def stream_risk_scores(
     """
     inputs = Inputs(spark, data_dir)
     versions = history_versions(stream_table(spark, data_dir, REPORT_UPDATES, files_per_batch))
-    run = StreamRun(spark, output_dir)
+    run = StreamRun(spark, output_dir, poll_seconds)
     history = LiveHistory(run, versions)
     scores = score_table(spark, run.folder)
     model, dimension = concurrently(spark, [lambda: inputs.saved_model, lambda: materialize(inputs.dimension)])
@@ -203,5 +230,5 @@ def stream_risk_scores(
     if scores.latest_version() is None:
         history.load(inputs.reports)
         publish(INITIAL_VERSION)
-    run.catch_up(versions, apply_batch)
+    run.consume(versions, apply_batch)
     return scores.read().select("din", "prior_shortage_count", "days_since_last_shortage", "risk_score")

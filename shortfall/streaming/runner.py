@@ -14,31 +14,32 @@ INITIAL_VERSION = 0
 
 
 class StreamRun:
-    """The folder of a streaming job, with its tables and its saved progress, which belong together.
+    """The folder of a streaming job, with its tables and its saved progress.
 
     Batch ``n`` reads version ``n`` of the tables and writes version ``n + 1``. A batch that is
     replayed after a stop therefore starts from the same state and writes the same version again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None, poll_seconds: int | None = None):
         self.spark = spark
         self.folder = folder or new_run_folder(spark)
+        self.trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
 
     def table(self, name: str, like: DataFrame, keys: Sequence[str]) -> VersionedTable:
         """The job's table of that name, with the columns of ``like``."""
         return VersionedTable(self.spark, f"{self.folder}/{name}", dict(like.dtypes), keys)
 
-    def catch_up(self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None]) -> None:
-        """Calls ``apply_batch(rows, version)`` for all input that has landed since the last run, then returns."""
+    def consume(self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None]) -> None:
+        """Calls ``apply_batch(rows, version)`` until no new input is left or, when polling, until stopped."""
+        log.info("Keeping the tables in %s up to date", self.folder)
         query = (
             stream.writeStream.outputMode("update")
             .foreachBatch(lambda rows, batch_id: apply_batch(rows, INITIAL_VERSION + batch_id + 1))
             .option("checkpointLocation", f"{self.folder}/progress")
-            .trigger(availableNow=True)
+            .trigger(**self.trigger)
             .start()
         )
         try:
             query.awaitTermination()
         finally:
             query.stop()
-        log.info("The tables in %s are up to date", self.folder)

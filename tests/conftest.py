@@ -22,7 +22,6 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

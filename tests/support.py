@@ -65,11 +65,12 @@ def listed_ingredients(*pairs):
 
 
 def write_part(folder, name, rows, part="part-0"):
-    """Adds one Parquet file to a table's folder."""
+    """Adds one Parquet file to a table's folder. It appears at once, so a running stream never sees it partly."""
     schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in TABLES[name].columns.items()})
     table_folder = Path(folder, f"{name}.parquet")
     table_folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), table_folder / f"{part}.parquet")
+    pq.write_table(pa.Table.from_pylist(rows, schema), table_folder / "_landing")
+    (table_folder / "_landing").rename(table_folder / f"{part}.parquet")
 
 
 def write_tables(folder, **tables) -> str:

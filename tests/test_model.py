@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 
 from shortfall.model import experiments
-from shortfall.model.inputs import Design, ModelInput, SingleLabelError
+from shortfall.model.inputs import ModelInput, SingleLabelError
 from shortfall.model.risk_model import MAX_TERMS, RiskModel
-from shortfall.model.training import fit_logistic, forest_scores
+from shortfall.model.training import forest_scores, train_model
+from shortfall.operators.features import FeatureSet
 from shortfall.plans import evaluation, scoring
 from shortfall.plans.features import training_set
 from shortfall.runtime import small_table
@@ -85,7 +86,7 @@ def test_training_refuses_a_single_label(spark, small_dir, job):
 def test_constant_and_null_inputs_get_no_weight(spark):
     rows = [(float(index % 5), 0.0, 3.0, None, float(index), 0.1, "OTHER", int(index % 5 > 2)) for index in range(30)]
     table = small_table(spark, rows, f"{FEATURES}, label int")
-    model = fit_logistic(table, Design.measure(table))
+    model = train_model(FeatureSet(table, classes=()))
     constant = [1, 2, 3, 5, 6]
     assert [model.coefficients[index] for index in constant] == [0] * 5
     assert [model.inputs[index].deviation for index in constant] == [1] * 5

@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from shortfall.sources.versioned import VersionedTable
 from shortfall.streaming import jobs
 from tests.awkward_data import awkward_tables
-from tests.support import assert_same_rows, defined_rows, rows_of, values_of, write_part, write_tables
+from tests.support import assert_same_rows, defined_rows, rows_of, update, values_of, write_part, write_tables
 
 STREAMED_TABLES = {
     jobs.stream_page_ingest: "report_pages",
@@ -51,3 +53,27 @@ def test_page_ingest_sets_unusable_pages_aside_and_idles_without_new_files(spark
     usable = [(row["page_id"],) for row in defined_rows(awkward_dir, "usable_pages")]
     assert sorted(values_of(unusable.read()) + usable) == [(page_id,) for page_id in range(120)]
     assert unusable.latest_version() == 1
+
+
+def test_a_polling_stream_takes_files_as_they_land(spark, tmp_path):
+    scores = [{"din": "1", "risk_score": 0.9}]
+    folder = write_tables(tmp_path / "in", published_scores=scores, report_updates=[update(1, 10, "1", None)])
+    alerts = VersionedTable(spark, str(tmp_path / "out/alerts"), {"id": "bigint"}, ["id"])
+
+    def wait_for_version(version):
+        deadline = time.monotonic() + 120
+        while alerts.latest_version() != version:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.stream_high_risk_alerts, spark, folder, str(tmp_path / "out"), poll_seconds=1)
+        try:
+            wait_for_version(1)
+            write_part(folder, "report_updates", [update(2, 10, "1", None), update(3, 11, "01", None)], "part-1")
+            wait_for_version(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert values_of(running.result(), "id", "din") == [(10, "1"), (11, "1")]

@@ -32,8 +32,13 @@ def test_merges_insert_replace_and_delete_through_compactions(table, changes):
     for version, state in enumerate(states[1:]):
         rows = values_of(table.read(version))
         assert len(rows) == len(state) and dict(rows) == state
-    assert [int(path.rpartition("/")[2][:10]) for path in table.expired_folders()] == [0, 1, 2, 3]
-    assert table.expired_folders(keep_versions=4) == []
+
+    def expired(keep_versions):
+        return [path.rsplit("-", 3)[1:3] for path in table.expired_folders(keep_versions)]
+
+    # Version 3 was compacted, so its changes are never needed again.
+    assert expired(keep_versions=4) == [["v3", "changes"]]
+    assert expired(keep_versions=2) == [["v0", "full"], ["v1", "changes"], ["v2", "changes"], ["v3", "changes"]]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(table, changes):
@@ -54,6 +59,14 @@ def test_a_version_written_twice_counts_once(table, changes):
     assert values_of(table.read()) == [("a", 1), ("b", 2)]
 
 
+def test_a_version_written_anew_replaces_itself_and_later_ones_but_leaves_no_gap(table, changes):
+    for version, values in [(0, {"a": 1}), (1, {"b": 2}), (2, {"c": 3}), (1, {"d": 4})]:
+        table.merge(changes(values), version)
+    assert values_of(table.read()) == values_of(table.read(2)) == [("a", 1), ("d", 4)]
+    with pytest.raises(ValueError, match="missing"):
+        table.merge(changes({}), 3)
+
+
 @pytest.fixture
 def deliveries(awkward_dir, tmp_path):
     """Data folders that deliver the updates in two overlapping parts, the later part first, and then again."""
