@@ -8,8 +8,10 @@ from datetime import UTC, datetime
 from typing import get_args, get_origin
 
 from shortfall.jobs import JOBS
+from shortfall.model.inputs import SingleLabelError
 from shortfall.runtime import session_builder
 from shortfall.sources.csv_files import write_csv
+from shortfall.sources.schemas import SchemaError
 
 PREVIEW_ROWS = 20
 
@@ -55,7 +57,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shortfall").setLevel(logging.INFO)
 
-    result = JOBS[name](session_builder(f"shortfall {name}").getOrCreate(), **options)
+    try:
+        result = JOBS[name](session_builder(f"shortfall {name}").getOrCreate(), **options)
+    except (FileNotFoundError, FileExistsError, SchemaError, SingleLabelError) as unusable_input:
+        raise SystemExit(f"shortfall {name}: {unusable_input}") from None
     if result_path is None:
         result.show(PREVIEW_ROWS)
     elif result_path.endswith(".csv"):

@@ -15,7 +15,8 @@ from shortfall.operators.features import NUMERIC_FEATURES, FeatureSet
 MAX_ITERATIONS = 1_000
 
 # One heavily reported drug dominates the spread of the counts, which leaves the loss very flat along
-# them. MLlib's default tolerance stops well short of the optimum there.
+# them. MLlib's default tolerance stops well short of the optimum there. At this one the search may end by
+# running out of floating point precision, which MLlib logs as a failed line search.
 TOLERANCE = 1e-12
 
 # Every step of a fit is a Spark job. Tasks with fewer rows than this take longer to start than to run.

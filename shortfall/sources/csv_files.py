@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shortfall.functions.csv_text import cell_value
 from shortfall.operators.ranking import number_runs
+from shortfall.sources.folders import escape_glob
 from shortfall.sources.schemas import Table
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -16,7 +17,8 @@ def scan_csv(spark: SparkSession, path: str, table: Table, position: str | None
     ``position`` names an extra column that numbers the records from 1, with files in name order.
     A file whose header differs from the others fails the read; ``sources.report_files`` loads those.
     """
-    cells = spark.read.csv(path, multiLine=True, enforceSchema=False, **_DIALECT)
+    header = spark.read.csv(escape_glob(path), **_DIALECT).schema
+    cells = spark.read.csv(escape_glob(path), header, multiLine=True, enforceSchema=False, **_DIALECT)
     order_column = position or table.order_column
     if order_column and order_column not in cells.columns:
         cells = number_runs(cells, F.col("_metadata.file_path"), order_column)

@@ -29,7 +29,7 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 
 def escape_glob(path: str) -> str:
-    """A glob pattern that matches just this path."""
+    """A glob pattern that matches just this path. Spark takes every path that it reads as a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 

@@ -39,14 +39,14 @@ class JobOutput:
         """Overwrites the folder ``<name>.parquet`` and returns the rows as stored."""
         path = self._claim(f"{name}.parquet")
         self._save(name, rows, path, lambda counted: counted.write.parquet(path, mode="overwrite"))
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(folders.escape_glob(path))
 
     def resume_table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored table if an earlier attempt completed it. Otherwise it is built and saved."""
         path = self.path(f"{name}.parquet")
         if not folders.exists(self.spark, f"{path}/_SUCCESS"):
             return self.save_table(name, build())
-        stored = self.spark.read.parquet(path)
+        stored = self.spark.read.parquet(folders.escape_glob(path))
         self.saved_rows[name] = stored.count()
         log.info("Kept %d rows in %s", self.saved_rows[name], path)
         return stored

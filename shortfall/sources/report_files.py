@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortfall.functions.csv_text import cell_value, split_cells, split_records, unquoted_sql
+from shortfall.sources.folders import escape_glob
 from shortfall.sources.schemas import REPORT_FIELDS
 
 _INTEGER = r"^ *[+-]?\d+ *\z"
@@ -15,7 +16,7 @@ _INTEGER = r"^ *[+-]?\d+ *\z"
 
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files below a folder as ``file_id``, ``file_name`` and ``content``. The id hashes the path."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    files = spark.read.text(escape_glob(folder), wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
     return files.selectExpr(
         "xxhash64(_metadata.file_path) AS file_id", "_metadata.file_path AS file_name", "value AS content"
     )

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shortfall.operators.ranking import numbered
+from shortfall.sources.folders import escape_glob
 
 
 def _bodies(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON files below a folder as ``path`` and ``body``, with a ``number`` in path order."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
+    files = spark.read.text(escape_glob(folder), wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
     return numbered(files.selectExpr("_metadata.file_path AS path", "value AS body"), ["path"], "number")
 
 

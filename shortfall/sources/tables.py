@@ -28,7 +28,7 @@ def read_table(spark: SparkSession, data_dir: str, table: Table, spread_by: str
     """
     stem = f"{data_dir}/{table.name}"
     if folders.exists(spark, path := f"{stem}.parquet"):
-        rows = conform(spark.read.parquet(path), table)
+        rows = conform(spark.read.parquet(folders.escape_glob(path)), table)
     elif folders.exists(spark, path := f"{stem}.csv"):
         rows = scan_csv(spark, path, table)
     else:

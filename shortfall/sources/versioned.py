@@ -57,7 +57,7 @@ class VersionedTable:
         paths = self._paths(version)
         if not paths:
             return small_table(self.spark, [], schema_of(self.columns))
-        full, *changes = paths
+        full, *changes = map(folders.escape_glob, paths)
         stored = self.spark.read.schema(schema_of(self.columns)).parquet(full)
         if not changes:
             return stored

@@ -29,6 +29,11 @@ def test_a_result_is_shown_or_saved_but_never_overwritten(spark, small_dir, tmp_
         main([*arguments, "--result", str(tmp_path / "top.csv")])
 
 
+def test_unusable_input_ends_with_a_plain_message(spark, tmp_path):
+    with pytest.raises(SystemExit, match="recurrence_rate: Neither .*reports.parquet"):
+        main(["recurrence_rate", str(tmp_path)])
+
+
 def fake_session(master, conf):
     chosen = []
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)

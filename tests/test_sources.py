@@ -16,7 +16,18 @@ from shortfall.plans.catalog import drug_dimension
 from shortfall.sources.output import JobOutput
 from shortfall.sources.schemas import PRODUCTS, PUBLISHED_SCORES, REPORT_FIELDS, REPORTS, SchemaError, Table
 from shortfall.sources.tables import conform, read_table
-from tests.support import assert_same_rows, csv_rows, defined_rows, rows_of, stored_rows, utc, values_of, write_tables
+from shortfall.streaming.jobs import stream_high_risk_alerts
+from tests.support import (
+    assert_same_rows,
+    csv_rows,
+    defined_rows,
+    rows_of,
+    stored_rows,
+    update,
+    utc,
+    values_of,
+    write_tables,
+)
 
 
 def test_a_missing_table_or_column_or_a_wrong_type_is_named(spark, tmp_path):
@@ -246,6 +257,15 @@ def test_responses_load_from_json_files_in_name_order(spark, tmp_path):
     ]
 
 
+def test_folder_names_are_never_taken_as_patterns(spark, tmp_path):
+    tables = {"published_scores": [{"din": "1", "risk_score": 0.9}], "report_updates": [update(1, 7, "1", None)]}
+    folder = write_tables(tmp_path / "run [1] {é,*} 5%", **tables)
+    assert values_of(dashboard.export_ranked_scores(spark, folder, folder), "position", "din") == [(1, "1")]
+    assert values_of(stream_high_risk_alerts(spark, folder, folder), "id", "din") == [(7, "1")]
+    for _ in range(2):
+        assert JobOutput(spark, folder).resume_table("numbers", lambda: spark.range(3)).count() == 3
+
+
 def test_output_counts_rows_also_when_there_are_none(spark, tmp_path):
     output = JobOutput(spark, str(tmp_path))
     output.save_csv("some", spark.range(7).orderBy("id"))
