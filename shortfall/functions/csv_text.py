@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shortfall.functions.numbers import whole_number
-from shortfall.functions.sql_text import text_sql
+from shortfall.functions.sql_text import matches_sql
 from shortfall.functions.times import parse_instant
 
 # Cell texts that spreadsheets and pandas write for a missing value.
@@ -57,7 +57,7 @@ def unquoted_sql(cell: str) -> str:
 def cell_value(column: str, data_type: str) -> Column:
     """A column of cell texts as values of a type. Missing and unreadable values are null."""
     if data_type == "boolean":
-        return F.expr(f"CASE WHEN {column} RLIKE {text_sql(_FLAG)} THEN boolean({column}) END")
+        return F.expr(f"CASE WHEN {matches_sql(column, _FLAG)} THEN boolean({column}) END")
     if data_type in ("bigint", "int"):
         return whole_number(column).try_cast(data_type)
     if data_type == "double":

@@ -1,19 +1,28 @@
-"""Entries of dictionaries that a CSV export has flattened to Python literals."""
+"""Entries of dictionaries that a CSV export has flattened to Python literals.
+
+Such cells are not JSON: a single ``None``, ``True`` or Python-only escape makes ``from_json`` drop
+the whole cell. Nearly all of them are read by one regular expression, and the rest are rewritten
+as JSON first.
+"""
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shortfall.functions.json_text import document_sql
-from shortfall.functions.sql_text import text_sql, with_value
+from shortfall.functions.sql_text import matches_sql, text_sql, with_value
 
-_IN_SINGLE_QUOTES = r"[^'\\\r\n]*(?:\\.[^'\\\r\n]*)*+"
-_IN_DOUBLE_QUOTES = r'[^"\\\r\n]*(?:\\.[^"\\\r\n]*)*+'
+_CHARACTER_CODE = r"x\p{XDigit}{2}|u\p{XDigit}{4}|U00(?:10|0\p{XDigit})\p{XDigit}{4}"
+_ESCAPE = rf"\\(?:[^xuU]|{_CHARACTER_CODE})"
+_IN_SINGLE_QUOTES = rf"[^'\\\r\n]*(?:{_ESCAPE}[^'\\\r\n]*)*+"
+_IN_DOUBLE_QUOTES = rf'[^"\\\r\n]*(?:{_ESCAPE}[^"\\\r\n]*)*+'
 _TEXT = rf"""(?>'{_IN_SINGLE_QUOTES}'|"{_IN_DOUBLE_QUOTES}")"""
 _CONSTANT = r"(?:None|True|False|[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?)"
-_TOKEN = rf"(?s){_TEXT}|{_CONSTANT}|,\s*+[\])}}]|."
-_TEXT_PIECE = r"[^\\]++|\\(?:x\p{XDigit}{2}|u\p{XDigit}{4}|U00(?:10|0\p{XDigit})\p{XDigit}{4}|[0-7]{1,3}|.)"
+
+# A trailing comma counts as part of the closing bracket after it.
+_PUNCTUATION = r"(?:,\s*+[\])}]|[\[\](){},:\s])"
 
 # The letters of Python's one-letter escapes, and the characters that they stand for.
 _ESCAPE_LETTERS = "\\'\"abfnrtv"
@@ -25,51 +34,57 @@ def dictionary_text(column: str, key: str) -> Column:
 
     A malformed cell, a value that is no dictionary, and an absent or non-text entry give null.
     """
-    may_hold_it = f"""{column} RLIKE {text_sql(rf"(?s){re.escape(key)}.\s*:\s*{_TEXT}.*\}}")}"""
+    may_hold_it = matches_sql(column, rf"(?s){re.escape(key)}.\s*:\s*{_TEXT}.*\}}")
     written = f"coalesce({_usual_entry(column, key)}, if({may_hold_it}, {_any_entry(column, key)}, NULL))"
-    has_escape = f"contains(written, {text_sql('\\')})"
-    return F.expr(with_value(written, "written", f"if({has_escape}, {_unescaped('written')}, written)"))
+    backslash = text_sql("\\")
+    return F.expr(with_value(written, "text", f"if(contains(text, {backslash}), {_unescaped('text')}, text)"))
 
 
 def _usual_entry(cell: str, key: str) -> str:
     """Checks and reads the usual cell in one match: it has plain keys and at most one level of nesting."""
     name = r"""(?:'\w*'|"\w*"): """
     scalar = rf"(?>\d+|{_TEXT}|None|True|False)"
-    other = rf"(?!.{re.escape(key)}){name}(?:{scalar}|\{{{name}{scalar}(?:, {name}{scalar})*+\}})"
-    entry = rf"""(['"])((?<='){_IN_SINGLE_QUOTES}|(?<="){_IN_DOUBLE_QUOTES})\1"""
-    wanted = rf"""(?:'{re.escape(key)}'|"{re.escape(key)}"): {entry}"""
+    inner_dictionary = rf"\{{{name}{scalar}(?:, {name}{scalar})*+\}}"
+    other = rf"(?!.{re.escape(key)}){name}(?:{scalar}|{inner_dictionary})"
+    quote_and_text = rf"""(['"])((?<='){_IN_SINGLE_QUOTES}|(?<="){_IN_DOUBLE_QUOTES})\1"""
+    wanted = rf"""(?:'{re.escape(key)}'|"{re.escape(key)}"): {quote_and_text}"""
     whole_cell = rf"^\{{(?:{other}, )*+{wanted}(?:, {other})*+\}}\z"
     return f"get(regexp_extract_all({cell}, {text_sql(whole_cell)}, 2), 0)"
 
 
 def _any_entry(cell: str, key: str) -> str:
-    """Rewrites the cell token by token as JSON, and leaves its structure to Spark's JSON reader.
+    """Rewrites the cell as JSON, and leaves its structure to Spark's JSON reader.
 
     Texts become their hexadecimal digits. That spares translating their escapes, and a value
     that does not decode from hexadecimal afterwards was no text.
     """
-    as_json = f"""CASE WHEN token RLIKE {text_sql(f"^{_TEXT}")} THEN '"' || hex(substr(token, 2, len(token) - 2)) || '"'
-                       WHEN token RLIKE {text_sql(f"^{_CONSTANT}")} THEN '"constant"'
-                       WHEN token RLIKE {text_sql(r"^[\[\](){},:\s]")} THEN translate(right(token, 1), '()', '[]')
-                       ELSE '?' END"""
+    as_json = {
+        _TEXT: """'"' || hex(substr(token, 2, len(token) - 2)) || '"'""",
+        _CONSTANT: """'"constant"'""",
+        _PUNCTUATION: "translate(right(token, 1), '()', '[]')",
+        "(?s:.)": "'malformed'",
+    }
     field = key.encode().hex().upper()
-    document = document_sql(_rewritten(cell, _TOKEN, as_json), f"struct<`{field}`: string>")
+    document = document_sql(_rewritten(cell, as_json), f"struct<`{field}`: string>")
     return f"string(unhex({document}.`{field}`))"
 
 
 def _unescaped(text: str) -> str:
-    def character(hex_code: str) -> str:
-        return f"substr(decode(unhex('00000020' || lpad({hex_code}, 8, '0')), 'UTF-32'), 2)"
-
-    letters, characters = text_sql(_ESCAPE_LETTERS), text_sql(_ESCAPED_CHARACTERS)
-    meaning = f"""CASE WHEN token RLIKE {text_sql(r"^\\[xuU].")} THEN {character("substr(token, 3)")}
-                       WHEN token RLIKE {text_sql(r"^\\[0-7]")} THEN {character("conv(substr(token, 2), 8, 16)")}
-                       WHEN token RLIKE {text_sql(rf"^\\[{re.escape(_ESCAPE_LETTERS)}]")}
-                           THEN translate(right(token, 1), {letters}, {characters})
-                       ELSE token END"""
-    return _rewritten(text, _TEXT_PIECE, meaning)
-
-
-def _rewritten(text: str, token_pattern: str, replacement: str) -> str:
-    tokens = f"regexp_extract_all({text}, {text_sql(token_pattern)}, 0)"
-    return f"array_join(transform({tokens}, token -> {replacement}), '')"
+    utf32_digits = r"replace(replace(replace(token, r'\x', '000000'), r'\u', '0000'), r'\U', '')"
+    meanings = {
+        # The space in front keeps the decoder from dropping a byte order mark.
+        rf"(?:\\(?:{_CHARACTER_CODE}))++": f"substr(decode(unhex('00000020' || {utf32_digits}), 'UTF-32'), 2)",
+        r"\\[0-7]{1,3}": "decode(unhex(lpad(conv(substr(token, 2), 8, 16), 8, '0')), 'UTF-32')",
+        rf"\\[{re.escape(_ESCAPE_LETTERS)}]": (
+            f"translate(right(token, 1), {text_sql(_ESCAPE_LETTERS)}, {text_sql(_ESCAPED_CHARACTERS)})"
+        ),
+        r"\\?[^\\]++": "token",
+    }
+    return _rewritten(text, meanings)
+
+
+def _rewritten(text: str, replacements: Mapping[str, str]) -> str:
+    """Cuts text into matches of some patterns, and replaces each by its pattern's expression over ``token``."""
+    tokens = f"regexp_extract_all({text}, {text_sql('|'.join(replacements))}, 0)"
+    cases = " ".join(f"WHEN {matches_sql('token', '^' + pattern)} THEN {new}" for pattern, new in replacements.items())
+    return f"array_join(transform({tokens}, token -> CASE {cases} END), '')"

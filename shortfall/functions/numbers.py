@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shortfall.functions.sql_text import text_sql
+from shortfall.functions.sql_text import matches_sql
 
 HIGH_RISK_PERCENT = 70
 NO_VALUE_TEXT = "—"
@@ -20,9 +20,9 @@ def whole_number(column: str) -> Column:
     """
     decimal = f"try_cast({column} AS decimal(38, 19))"
     return F.expr(
-        f"""CASE WHEN {column} RLIKE {text_sql(_PLAIN_WHOLE_NUMBER)}
+        f"""CASE WHEN {matches_sql(column, _PLAIN_WHOLE_NUMBER)}
                      THEN try_cast(substring_index({column}, '.', 1) AS bigint)
-                 WHEN {column} RLIKE {text_sql(_OTHER_DECIMAL)} AND {decimal} = floor({decimal})
+                 WHEN {matches_sql(column, _OTHER_DECIMAL)} AND {decimal} = floor({decimal})
                      THEN try_cast({decimal} AS bigint) END"""
     )
 

@@ -11,6 +11,11 @@ def text_sql(value: str) -> str:
     return f"string(X'{value.encode().hex()}')"
 
 
+def matches_sql(value: str, pattern: str) -> str:
+    """Whether a value holds a match of a regular expression."""
+    return f"{value} RLIKE {text_sql(pattern)}"
+
+
 def with_value(value: str, name: str, expression: str) -> str:
     """An expression in which ``name`` stands for a costly value, which is then computed only once."""
     return f"transform(array({value}), {name} -> {expression})[0]"

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shortfall.functions.sql_text import text_sql
+from shortfall.functions.sql_text import matches_sql
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -20,7 +20,7 @@ def parse_instant(column: str) -> Column:
     """
 
     def has_form(pattern: str) -> str:
-        return f"{column} RLIKE {text_sql(rf'^ *{pattern} *\z')}"
+        return matches_sql(column, rf"^ *{pattern} *\z")
 
     return F.expr(
         f"""try_cast(CASE WHEN {has_form(_DATE + _TIME + _OFFSET)} THEN {column}

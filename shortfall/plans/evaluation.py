@@ -1,4 +1,4 @@
-"""Jobs that judge the published scores, the model, and alternatives to it."""
+"""Jobs that evaluate the published scores, the model, and alternatives to it."""
 
 from collections.abc import Sequence
 from datetime import datetime

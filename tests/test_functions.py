@@ -110,6 +110,9 @@ def test_dictionary_cells_read_as_in_python(evaluate):
         '{"label": "l\'a", "on": True}',
         r"{'label': 'a\'b\"c\\xa0\xa0\n\u2028'}",
         r"{'label': '\ufeff\a\101\U0001f600\ufffe'}",
+        r"{'label': 'x', 'path': 'C:\users'}",
+        r"{'label': '\xZZ'}",
+        r"{'label': '\U00110000'}",
         "{'label': ''}",
         "{'label': '{\"a\": [1]}', 'x': [[]]}",
         "{'label': {'label': 'inner'}}",
@@ -138,6 +141,11 @@ def test_dictionary_cells_read_as_in_python(evaluate):
     assert_maps(evaluate, lambda cell: dictionary_text(cell, "label"), {cell: python_label(cell) for cell in cells})
 
 
+def test_surrogate_and_unknown_escapes_never_fail_a_job(evaluate):
+    cells = [r"{'label': '\ud83d\ude00'}", r"{'label': 'a\ud800b'}", r"{'label': 'a\qb'}"]
+    assert evaluate(lambda cell: dictionary_text(cell, "label"), cells) == ["😀", "a?b", r"a\qb"]
+
+
 TEXTS = st.text(st.sampled_from("'\"\\{}[](),: xuUN\n\xa0\U000e0001") | st.characters(codec="utf-8"), max_size=6)
 KEYS = st.sampled_from(["label", "id", "None"]) | TEXTS
 VALUES = st.recursive(
