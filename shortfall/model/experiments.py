@@ -17,7 +17,7 @@ from shortfall.model.risk_model import INTERCEPT, RiskModel
 from shortfall.model.training import fit_logistic, weighted_examples
 from shortfall.operators.features import NUMERIC_FEATURES
 from shortfall.operators.grouping import union_all
-from shortfall.runtime import concurrently, materialize, small_table
+from shortfall.runtime import concurrently, small_table
 
 HOLDOUT_PERCENT = 20
 FOLD_COUNT = 5
@@ -48,7 +48,7 @@ def _fit(rows: DataFrame, design: Design) -> RiskModel | None:
 def _fit_each_penalty(rows: DataFrame, design: Design, inverse_penalties: Sequence[float]) -> list[RiskModel | None]:
     if not design.has_both_labels:
         return [None] * len(inverse_penalties)
-    examples = materialize(weighted_examples(rows, design))
+    examples = weighted_examples(rows, design)
     return [fit_logistic(examples, design, inverse_penalty) for inverse_penalty in inverse_penalties]
 
 

@@ -2,8 +2,9 @@
 
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import combinations
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Row
@@ -64,26 +65,41 @@ def describe_buckets(training: DataFrame, *keys: Column) -> list[Row]:
         figures.append(
             f"(avg({value}) AS mean, var_pop({value}) AS variance, min({value}) AS low, max({value}) AS high) AS {name}"
         )
+    for a, b in combinations(NUMERIC_FEATURES, 2):
+        figures.append(f"sum({ModelInput(a).raw_sql} * {ModelInput(b).raw_sql}) AS {a}_by_{b}")
     return sorted(training.groupBy("class_bucket", *keys).agg(*map(F.expr, figures)).collect())
 
 
+def _varies(name: str, groups: Sequence[Row]) -> bool:
+    """Goes by the extremes, since floating point error can leave a constant a tiny variance."""
+    return len({value for group in groups for value in (group[name].low, group[name].high)}) > 1
+
+
 def _pooled_input(name: str, groups: Sequence[Row], size: int) -> ModelInput:
-    # A constant is told by its extremes, since floating point error can leave it a tiny variance.
-    extremes = {value for group in groups for value in (group[name].low, group[name].high)}
-    if len(extremes) <= 1:
-        return ModelInput(name, mean=max(extremes, default=0.0))
+    if not _varies(name, groups):
+        return ModelInput(name, mean=groups[0][name].low if groups else 0.0)
     mean = sum(group.size * group[name].mean for group in groups) / size
     variance = sum(group.size * (group[name].variance + (group[name].mean - mean) ** 2) for group in groups) / size
     return ModelInput(name, mean, math.sqrt(variance))
 
 
+def _pooled_correlations(inputs: Sequence[ModelInput], groups: Sequence[Row], size: int) -> dict:
+    varying = [item for item in inputs if _varies(item.term, groups)]
+    correlations = {(item.term, item.term): 1.0 for item in varying}
+    for a, b in combinations(varying, 2):
+        covariance = sum(group[f"{a.term}_by_{b.term}"] for group in groups) / size - a.mean * b.mean
+        correlations[a.term, b.term] = correlations[b.term, a.term] = covariance / (a.deviation * b.deviation)
+    return correlations
+
+
 @dataclass(frozen=True)
 class Design:
-    """The inputs and the label counts of a set of training rows."""
+    """The inputs and label counts of some training rows, and the correlations of the numeric inputs that vary."""
 
     inputs: tuple[ModelInput, ...]
     negatives: int
     positives: int
+    correlations: Mapping[tuple[str, str], float]
 
     @classmethod
     def measure(cls, training: DataFrame) -> Self:
@@ -98,10 +114,11 @@ class Design:
             bucket_sizes[group.class_bucket] += group.size
         size, positives = bucket_sizes.total(), sum(group.positives for group in groups)
         inputs = [_pooled_input(name, groups, size) for name in NUMERIC_FEATURES]
+        correlations = _pooled_correlations(inputs, groups, size)
         for bucket, bucket_size in sorted(bucket_sizes.items()):
             share = bucket_size / size
             inputs.append(ModelInput(CLASS_PREFIX + bucket, share, math.sqrt(share * (1 - share)) or 1.0))
-        return cls(tuple(inputs), size - positives, positives)
+        return cls(tuple(inputs), size - positives, positives, correlations)
 
     @property
     def size(self) -> int:

@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shortfall.model.axes import principal_axes, with_rotated_values
 from shortfall.model.inputs import Design
 from shortfall.model.risk_model import RiskModel
 from shortfall.operators.features import NUMERIC_FEATURES, FeatureSet
+from shortfall.runtime import materialize
 
 MAX_ITERATIONS = 1_000
 
@@ -38,7 +40,12 @@ def weighted_examples(rows: DataFrame, design: Design) -> DataFrame:
     many equals. Merging them once shrinks every step of the fit and the data that it keeps cached.
     """
     alike = rows.groupBy(*NUMERIC_FEATURES, "class_bucket", "label").count()
-    return _examples(alike, design, design.weight() * F.col("count"))
+    examples = with_rotated_values(alike, design, "features").withColumns(
+        {"features": array_to_vector(F.col("features")), "weight": design.weight() * F.col("count")}
+    )
+    # MLlib evaluates its input several times.
+    stored = materialize(examples.select("features", "label", "weight"))
+    return stored.coalesce(max(design.size // MIN_EXAMPLES_PER_TASK, 1))
 
 
 def fit_logistic(
@@ -46,7 +53,8 @@ def fit_logistic(
 ) -> RiskModel:
     """Minimizes the weighted sum of log losses plus ``|coefficients|² / (2 * inverse_penalty)``.
 
-    MLlib averages the losses, so its penalty is this one divided by the total weight.
+    The examples are the design's ``weighted_examples``. MLlib averages the losses, so its penalty is
+    this one divided by the total weight.
     """
     design.require_both_labels()
     fitted = LogisticRegression(
@@ -56,7 +64,8 @@ def fit_logistic(
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
     ).fit(examples)
-    return RiskModel(design.inputs, tuple(fitted.coefficients.toArray().tolist()), fitted.intercept, tuple(classes))
+    coefficients = principal_axes(design) @ fitted.coefficients.toArray()
+    return RiskModel(design.inputs, tuple(coefficients.tolist()), fitted.intercept, tuple(classes))
 
 
 def forest_scores(train: DataFrame, scored: DataFrame) -> DataFrame:
@@ -68,10 +77,6 @@ def forest_scores(train: DataFrame, scored: DataFrame) -> DataFrame:
     design = Design.measure(train)
     design.require_both_labels()
     learner = RandomForestRegressor(weightCol="weight", predictionCol="risk_score", **FOREST_SETTINGS)
-    forest = learner.fit(_examples(train, design, design.weight()))
-    return forest.transform(scored.withColumn("features", array_to_vector(design.scaled_values()))).drop("features")
-
-
-def _examples(rows: DataFrame, design: Design, weight: Column) -> DataFrame:
-    prepared = rows.withColumns({"features": array_to_vector(design.scaled_values()), "weight": weight})
-    return prepared.select("features", "label", "weight").coalesce(max(design.size // MIN_EXAMPLES_PER_TASK, 1))
+    features = array_to_vector(design.scaled_values())
+    forest = learner.fit(train.withColumns({"features": features, "weight": design.weight()}))
+    return forest.transform(scored.withColumn("features", features)).drop("features")

@@ -92,6 +92,16 @@ def test_constant_and_null_inputs_get_no_weight(spark):
     assert [model.inputs[index].deviation for index in constant] == [1] * 5
 
 
+@pytest.mark.parametrize("size", [2, 3, 40])
+def test_inputs_that_copy_each_other_share_their_weight(spark, size):
+    rows = [
+        (n % 7.0, 2 * (n % 7.0), n % 2.0, 1.0, n * 1.5, 0.1 * (n % 3), "AB"[n % 2], int(n % 7 > 0)) for n in range(size)
+    ]
+    table = small_table(spark, rows, f"{FEATURES}, label int")
+    exact, model = exact_model.fit(rows_of(table)), train_model(FeatureSet(table, classes=()))
+    assert model.coefficients == pytest.approx(exact.coefficients, abs=FIT_TOLERANCE)
+
+
 def test_scoring_survives_unseen_buckets_and_extreme_inputs(spark):
     inputs = (ModelInput("manufacturer_count", 0, 0), ModelInput("class_A", 0.5, 0.5), ModelInput("retired", 1, 1))
     model = RiskModel(inputs, (1.0, 2.0, 4.0), intercept=6.0)
