@@ -1,9 +1,8 @@
 """Building input tables, running the SQL definitions, and comparing results."""
 
 import csv
-import io
 import math
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -123,9 +122,8 @@ def only(rows: list[dict], columns) -> list[dict]:
 
 def plan_of(frame) -> str:
     """The physical plan, with what adaptive execution made of it if the DataFrame has been collected."""
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain("formatted")
-    return text.getvalue()
+    # ``explain`` prints its text, which cannot be captured reliably while several jobs run side by side.
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
 def assert_same_rows(actual: list[dict], expected: list[dict], tolerance: float = 1e-9) -> None:
