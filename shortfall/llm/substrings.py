@@ -16,6 +16,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -73,7 +74,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, anchor: int = 8)
     """
     anchoring = _Anchoring.of(window, anchor)
     rows = docs.select(F.col("doc_id").cast("bigint"), "text")
-    texts = top_rows_per_group(rows.dropna(subset="doc_id"), ["doc_id"], [F.desc("text")], 1, "copy").drop("copy")
+    texts = _mark_copies(top_rows_per_group(rows.where("doc_id IS NOT NULL"), ["doc_id"], [F.desc("text")], 1, "rank"))
 
     anchors = texts.mapInArrow(partial(_hash_anchors, anchoring), "hash bigint, start int, doc_id bigint")
     counted = anchors.withColumn("times", F.count("*").over(Window.partitionBy("hash")))
@@ -85,11 +86,19 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, anchor: int = 8)
     )
     judged = marked.join(_starts_by_document(earliest, "originals"), "doc_id", "left")
 
-    everything = judged.unionByName(rows.where("doc_id IS NULL"), allowMissingColumns=True)
+    # Spark leaves aliases in a union's first branch, which would keep it from reusing the shuffled texts there.
+    everything = rows.where("doc_id IS NULL").unionByName(judged, allowMissingColumns=True)
     cut = everything.mapInArrow(partial(_cut, anchoring), from_arrow_schema(_RESULT))
     return cut.withColumn("text", F.col("text").cast("string"))
 
 
+def _mark_copies(texts: DataFrame) -> DataFrame:
+    """Adds whether an earlier document has the same text. All windows of such a copy repeat, so it needs no anchors."""
+    firsts = texts.groupBy(F.unhex(F.sha2("text", 256))).agg(F.min("doc_id").alias("first_id")).select("first_id")
+    marked = texts.join(firsts, F.expr("doc_id = first_id"), "left")
+    return marked.select("doc_id", "text", F.isnull("first_id").alias("is_copy"))
+
+
 def _starts_by_document(places: DataFrame, name: str) -> DataFrame:
     # Places arrive in hash order, where gathering them before the shuffle would combine next to nothing.
     shuffled = places.select("start", "doc_id").repartition("doc_id")
@@ -102,7 +111,7 @@ def _hash_anchors(anchoring: _Anchoring, batches: Iterable[pa.RecordBatch]) -> I
     Anchors that repeat within the batch meet each other under a hash that is salted for the batch.
     The rows come sorted by id, so a repeated task forms the same batches.
     """
-    for rows, texts in text_batches(batches):
+    for rows, texts in text_batches(batch.filter(pc.invert(batch["is_copy"])) for batch in batches):
         words = [Words(text) for text in texts]
         starts = [anchoring.anchor_starts(len(each)) for each in words]
         digests = (b"".join(map(xxh3_64_digest, each.runs(at, anchoring.anchor))) for each, at in zip(words, starts))
@@ -133,9 +142,10 @@ def _cut(anchoring: _Anchoring, batches: Iterable[pa.RecordBatch]) -> Iterator[p
     """Removes the compared windows that were not the earliest of their kind."""
     for rows, texts in text_batches(batches):
         results = []
-        for text, anchors, originals in zip(texts, _lists(rows["anchors"]), _lists(rows["originals"])):
+        marks = zip(rows["is_copy"].to_pylist(), _lists(rows["anchors"]), _lists(rows["originals"]))
+        for text, (is_copy, anchors, originals) in zip(texts, marks):
             words = Words(text)
-            is_repeat = anchoring.around(anchors, len(words))
+            is_repeat = anchoring.around(anchors, len(words)) | bool(is_copy)
             is_repeat[originals] = False
             removed = _covered(np.flatnonzero(is_repeat), anchoring.window, len(words))
             starts, ends = np.flatnonzero(np.diff(removed, prepend=True, append=True)).reshape(-1, 2).T

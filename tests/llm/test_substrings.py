@@ -32,9 +32,11 @@ def test_a_cover_has_every_difference(period):
 def test_sample_documents_are_shuffled_once_and_match_every_window(spark, medium_dir):
     rows = by_every_window(sample_texts(medium_dir))
     expected = [(*row[:3], hashlib.sha256(row[3].encode()).hexdigest()) for row in rows]
-    result = repeated_passages(spark, medium_dir)
-    assert sorted(map(tuple, result.collect())) == expected
-    assert "ReusedExchange" in plan_of(result)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = repeated_passages(spark, medium_dir)
+        assert sorted(map(tuple, result.collect())) == expected
+    executed = plan_of(result).partition("== Initial Plan ==")[0]
+    assert executed.count("Scan parquet") == 2, "one scan for the rows with an id, and one for those without"
 
 
 def test_a_single_window_is_found_at_every_pair_of_offsets(spark):
