@@ -86,7 +86,8 @@ def test_held_out_labels_have_no_influence(spark, small_dir, tmp_path):
 def test_odd_rows_and_labels(spark):
     corpus = labelled_texts(200)
     rows = [(100 + number, text, "web") for number, (text, _) in enumerate(corpus)]
-    rows += [*odd_rows(), (50, f"{prose('long', 60_000)} OAF", None), (51, corpus[0][0], None), (None, corpus[0][0], None)]
+    rows += [*odd_rows(), (50, f"{prose('long', 60_000)} OAF", None)]
+    rows += [(51, corpus[0][0], None), (None, corpus[0][0], None)]
     known = [(100 + number, toxic) for number, (_, toxic) in enumerate(corpus)]
     known += [(100, 0), (101, 0), (None, 1), (102, None), (999, 1), (1, 0), (6, 0), (7, 0)]
     settings = NeighbourSettings(min_terms=0, max_examples=150)
