@@ -16,8 +16,9 @@ DISTINCT_SKETCH_BITS = 14
 # An estimated quantile lies within 1 / QUANTILE_ACCURACY of its rank.
 QUANTILE_ACCURACY = 10_000
 
-# With this many counters, a frequent value's count is off by less than 0.03% of the rows.
-FREQUENT_VALUE_COUNTERS = 10_000
+# With this many counters for each value that could hold a share, counts are off by under 6% of that share.
+COUNTERS_PER_FREQUENT_VALUE = 45
+SPARK_MAX_COUNTERS = 1_000_000
 
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]) -> DataFrame:
@@ -133,12 +134,16 @@ def estimate_quantiles(rows: DataFrame, columns: Sequence[str], percentiles: Seq
 def estimate_frequent_values(rows: DataFrame, dimensions: Mapping[str, str], min_share: float) -> DataFrame:
     """The values of each dimension's column whose estimated count is at least a share of all rows.
 
-    Each task keeps a fixed number of counters per dimension, so no values are shuffled.
+    Each task keeps as many counters per dimension as the share needs, so no values are shuffled.
+    A share that needs more than Spark allows raises ``ValueError``.
     """
+    if min_share * SPARK_MAX_COUNTERS < COUNTERS_PER_FREQUENT_VALUE or min_share > 1:
+        raise ValueError(f"min_share must be from {COUNTERS_PER_FREQUENT_VALUE / SPARK_MAX_COUNTERS:f} to 1")
+    counters = round(COUNTERS_PER_FREQUENT_VALUE / min_share)
     # No more values than this can each hold the share, even with the error of their estimates.
-    most = min(int(2 / min_share), FREQUENT_VALUE_COUNTERS)
+    most = int(2 / min_share)
     sketches = ", ".join(
-        f"('{name}' AS dimension, approx_top_k({column}, {most}, {FREQUENT_VALUE_COUNTERS}) AS frequent)"
+        f"('{name}' AS dimension, approx_top_k({column}, {most}, {counters}) AS frequent)"
         for name, column in dimensions.items()
     )
     return (

@@ -63,3 +63,10 @@ def test_sketches_hold_their_bounds_once_they_overflow(spark):
     ]
     estimated = dict(values_of(estimate_distinct_cube(rows, ["half"], "value", "estimate")))
     assert estimated[None] == pytest.approx(rows.select("value").distinct().count(), rel=0.03)
+
+
+def test_a_small_share_gives_every_value_or_an_error(spark):
+    rows = spark.range(0, 200_000, 1, 4).selectExpr("string(id % 20000) AS value")
+    assert estimate_frequent_values(rows, {"any": "value"}, 0.000046).count() == 20_000
+    with pytest.raises(ValueError, match="min_share"):
+        estimate_frequent_values(rows, {"any": "value"}, 0.00004)
