@@ -47,6 +47,9 @@ class ModelInput:
     def scaled_sql(self) -> str:
         return f"(({self.raw_sql} - {double_sql(self.mean)}) / {double_sql(self.deviation or 1)})"
 
+    def scaled(self, value: float) -> float:
+        return (value - self.mean) / (self.deviation or 1)
+
 
 def term_names(inputs: Sequence[ModelInput]) -> Column:
     """The inputs' names as a constant array."""

@@ -1,18 +1,22 @@
 """A fitted logistic model, which scores through plain column expressions."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from math import fsum
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shortfall.functions.sql_text import double_sql
+from shortfall.functions.sql_text import double_sql, text_sql
 from shortfall.model.inputs import ModelInput, term_names
+from shortfall.operators.features import NUMERIC_FEATURES
 from shortfall.runtime import small_table
 from shortfall.sources.schemas import SAVED_MODEL, schema_of
 
 INTERCEPT = "intercept"
-MAX_TERMS = 250
+
+_ENTRY_TYPE = "struct<weakness: double, term_index: int, input_value: double, contribution: double>"
 
 
 @dataclass(frozen=True)
@@ -20,7 +24,8 @@ class RiskModel:
     """Coefficients on the standardized scale, with all that scoring needs: scaling, input order and classes.
 
     Each input looks up its own value by name, so features never have to be aligned to the
-    training columns. A bucket that training did not see sets every indicator to 0.
+    training columns. A bucket that training did not see sets every indicator to 0. Since a row sets
+    one indicator at most, the others are constants, and the expressions stay flat for any number of terms.
     """
 
     inputs: tuple[ModelInput, ...]
@@ -31,9 +36,7 @@ class RiskModel:
     @classmethod
     def from_table(cls, terms: DataFrame) -> Self:
         """Loads a stored model. Where it has no class list, the classes are those that its terms name."""
-        rows = terms.orderBy("position", "term").limit(MAX_TERMS + 1).collect()
-        if len(rows) > MAX_TERMS:
-            raise ValueError(f"A risk model has at most {MAX_TERMS} terms")
+        rows = terms.orderBy("position", "term").collect()
         weighted = [row for row in rows if row.term != INTERCEPT]
         inputs = tuple(ModelInput(row.term, row.mean, row.deviation) for row in weighted)
         named_classes = [item.bucket for item in inputs if item.bucket is not None]
@@ -70,14 +73,22 @@ class RiskModel:
     def explain(self, features: DataFrame, count: int) -> DataFrame:
         """For each drug, the ``count`` inputs that move its log odds most. They are ranked within the row."""
         by_name = sorted(self._weighted_inputs(), key=lambda pair: pair[0].term)
-        entries = ", ".join(
-            f"(-abs({_contribution(*pair)}), {index}, {pair[0].raw_sql}, {_contribution(*pair)})"
-            for index, pair in enumerate(by_name)
-        )
-        entry_type = "struct<weakness: double, term_index: int, input_value: double, contribution: double>"
-        strongest = f"slice(sort_array(CAST(array({entries}) AS array<{entry_type}>)), 1, {count})"
+        numeric, own_class, at_zero = [], {}, []
+        for index, (item, coefficient) in enumerate(by_name):
+            if item.term in NUMERIC_FEATURES:
+                numeric.append(_entry(index, item.raw_sql, _contribution(item, coefficient)))
+                continue
+            at_zero.append((index, coefficient * item.scaled(0)))
+            if item.bucket is not None:
+                own_class[item.bucket] = _entry(index, "1D", double_sql(coefficient * item.scaled(1)))
+        # One more than is needed, as the row's own class drops out of them.
+        at_zero = sorted(at_zero, key=lambda pair: -abs(pair[1]))[: count + 1]
+        entries = ", ".join(["own", *numeric, *(_entry(index, "0D", double_sql(value)) for index, value in at_zero)])
+        applies = "entry IS NOT NULL AND (entry = own OR NOT entry.term_index <=> own.term_index)"
+        strongest = f"slice(sort_array(filter(array({entries}), entry -> {applies})), 1, {count})"
         return (
-            features.selectExpr("din", f"posexplode({strongest})")
+            features.withColumn("own", F.expr(_for_class(own_class, _ENTRY_TYPE)))
+            .selectExpr("din", f"posexplode({strongest})")
             .withColumn("term", F.get(term_names([item for item, _ in by_name]), F.col("col.term_index")))
             .selectExpr("din", "pos + 1 AS position", "term", "col.input_value", "col.contribution")
         )
@@ -86,8 +97,26 @@ class RiskModel:
         return list(zip(self.inputs, self.coefficients, strict=True))
 
     def _log_odds_sql(self) -> str:
-        return " + ".join([*(_contribution(*pair) for pair in self._weighted_inputs()), double_sql(self.intercept)])
+        numeric = [_contribution(*pair) for pair in self._weighted_inputs() if pair[0].term in NUMERIC_FEATURES]
+        others = [pair for pair in self._weighted_inputs() if pair[0].term not in NUMERIC_FEATURES]
+        constant = fsum([self.intercept, *(coefficient * item.scaled(0) for item, coefficient in others)])
+        gains = {
+            item.bucket: double_sql(coefficient * (item.scaled(1) - item.scaled(0)))
+            for item, coefficient in others
+            if item.bucket is not None
+        }
+        return " + ".join([*numeric, f"coalesce({_for_class(gains, 'double')}, 0D)", double_sql(constant)])
 
 
 def _contribution(item: ModelInput, coefficient: float) -> str:
     return f"{double_sql(coefficient)} * {item.scaled_sql}"
+
+
+def _entry(index: int, value: str, contribution: str) -> str:
+    return f"CAST((-abs({contribution}), {index}, {value}, {contribution}) AS {_ENTRY_TYPE})"
+
+
+def _for_class(values: Mapping[str, str], data_type: str) -> str:
+    """The constant that is listed for a row's class bucket, else null."""
+    pairs = ", ".join(f"{text_sql(bucket)}, {value}" for bucket, value in values.items())
+    return f"CAST(map({pairs}) AS map<string, {data_type}>)[class_bucket]"

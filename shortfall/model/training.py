@@ -21,9 +21,6 @@ MAX_ITERATIONS = 1_000
 # running out of floating point precision, which MLlib logs as a failed line search.
 TOLERANCE = 1e-12
 
-# Every step of a fit is a Spark job. Tasks with fewer rows than this take longer to start than to run.
-MIN_EXAMPLES_PER_TASK = 50_000
-
 FOREST_SETTINGS = {"numTrees": 48, "maxDepth": 6, "minInstancesPerNode": 10, "seed": 7}
 
 
@@ -44,8 +41,7 @@ def weighted_examples(rows: DataFrame, design: Design) -> DataFrame:
         {"features": array_to_vector(F.col("features")), "weight": design.weight() * F.col("count")}
     )
     # MLlib evaluates its input several times.
-    stored = materialize(examples.select("features", "label", "weight"))
-    return stored.coalesce(max(design.size // MIN_EXAMPLES_PER_TASK, 1))
+    return materialize(examples.select("features", "label", "weight"))
 
 
 def fit_logistic(
