@@ -1,13 +1,12 @@
 """Positions and top lists that never gather a whole table in one task."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shortfall.runtime import materialize, small_table
-
-MAX_BROADCAST_RUNS = 200_000
+from shortfall.runtime import materialize
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -22,15 +21,17 @@ def number_runs(rows: DataFrame, run: Column, name: str) -> DataFrame:
     file. Only one count per run is collected. The rows are stored with their row ids first, so
     a task that is repeated cannot number them differently.
     """
-    stored = materialize(rows.withColumns({"_run": run, "_row_id": F.monotonically_increasing_id()}))
-    runs = stored.groupBy("_run").agg(F.min("_row_id"), F.count("*")).collect()
-    shifts, next_number = [], 1
-    for run_key, first_row_id, size in sorted(runs):
-        shifts.append((run_key, next_number - first_row_id))
+    marks = {"_run": run, "_partition": F.spark_partition_id(), "_row_id": F.monotonically_increasing_id()}
+    stored = materialize(rows.withColumns(marks))
+    runs = stored.groupBy("_run", "_partition").agg(F.min("_row_id"), F.count("*")).collect()
+    shifts, next_number = [{} for _ in range(stored.rdd.getNumPartitions())], 1
+    for run_key, partition, first_row_id, size in sorted(runs):
+        shifts[partition][run_key] = next_number - first_row_id
         next_number += size
-    table = small_table(rows.sparkSession, shifts, f"_run {dict(stored.dtypes)['_run']}, _shift bigint")
-    shifted = stored.join(F.broadcast(table) if len(shifts) <= MAX_BROADCAST_RUNS else table, "_run")
-    return shifted.withColumn(name, F.expr("_row_id + _shift")).drop("_run", "_row_id", "_shift")
+    # As a constant and not a joined table, the shifts cannot disturb the order.
+    table = F.from_json(F.lit(json.dumps(shifts)), "array<map<string, bigint>>")
+    shift = table[F.col("_partition")][F.col("_run").cast("string")]
+    return stored.withColumn(name, F.col("_row_id") + shift).drop(*marks)
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int, name: str) -> DataFrame:
