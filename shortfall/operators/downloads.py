@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shortfall.functions.json_text import document_sql
 from shortfall.operators.grouping import last_per_key
-from shortfall.operators.joins import lookup
+from shortfall.operators.joins import lookup, salted_lookup
 from shortfall.runtime import materialize
 from shortfall.sources.responses import FIRST_ERROR_STATUS, decode_pages
 
@@ -64,7 +64,8 @@ def restart_points(pages: DataFrame) -> DataFrame:
     )
     steps = summaries.groupBy("pull_id").agg(F.expr("greatest(max(page_limit), 1) AS step"))
     latest = last_per_key(summaries.where("is_usable"), ["pull_id", "page_offset"], ["page_id"])
-    on_grid = lookup(latest, steps, ["pull_id"]).where("page_offset >= 0 AND page_offset DIV step * step = page_offset")
+    stepped = salted_lookup(latest, steps, ["pull_id"], by="page_offset")
+    on_grid = stepped.where("page_offset >= 0 AND page_offset DIV step * step = page_offset")
 
     stops = (
         on_grid.selectExpr("pull_id", "stack(2, page_offset, is_final, try_add(page_offset, step), NULL)")
@@ -77,7 +78,7 @@ def restart_points(pages: DataFrame) -> DataFrame:
         .agg(F.expr("min(stop_offset) AS stop_offset"), F.expr("min_by(is_final IS TRUE, stop_offset) AS finished"))
     )
     kept = (
-        lookup(on_grid, stops, ["pull_id"])
+        salted_lookup(on_grid, stops, ["pull_id"], by="page_offset")
         .where("page_offset <= stop_offset")
         .groupBy("pull_id")
         .agg(F.expr("count(*) AS pages_kept"), F.expr("sum(records) AS records_kept"))

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SALTS = 128
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", match_nulls: bool = False
@@ -21,3 +23,14 @@ def lookup(
     equals = "<=>" if match_nulls else "="
     condition = " AND ".join(f"{key} {equals} {copy}" for key, copy in copies.items())
     return rows.join(keyed, F.expr(condition), how).drop(*copies.values())
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], by: str, how: str = "left") -> DataFrame:
+    """Like ``lookup``, for a table with few keys: a hash of the column ``by`` deals each key's rows to many tasks.
+
+    Adaptive execution does not split a join that a grouping on its key follows, since the grouping
+    would reuse the join's partitions. The salt splits it, at the cost of a copy of the table for each.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(by), SALTS))
+    copies = table.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
+    return lookup(salted, copies, [*keys, "_salt"], how).drop("_salt")

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from shortfall.functions.numbers import format_mean_percent, is_high_risk, nan_to_null, risk_percent, risk_tenths
 from shortfall.functions.sql_text import double_sql, text_sql
-from shortfall.operators.joins import lookup
+from shortfall.operators.joins import salted_lookup
 from shortfall.operators.ranking import numbered
 from shortfall.operators.reports import label_later_reports, typed_reports
 
 ANY_CLASS = "All"
 TOP_COUNT = 15
-MAX_INLINED_SETTINGS = 256
 
 # Case is ignored for all of Unicode, so that an accented capital matches its small letter.
 _SEARCH_FLAGS = "(?iU)"
@@ -52,10 +51,6 @@ def _is_shown(search: str, therapeutic_class: str, min_risk: str) -> str:
         AND ({search} = '' OR brand_name RLIKE '{_SEARCH_FLAGS}' || {search})"""
 
 
-def _is_shown_with(search: str, therapeutic_class: str, min_risk: float) -> str:
-    return _is_shown(text_sql(search), text_sql(therapeutic_class), double_sql(min_risk))
-
-
 def _compiles(search: str) -> str:
     """Whether a search is a valid regular expression. Spark has no ``try_rlike``, so Java is asked directly."""
     return f"try_reflect('java.util.regex.Pattern', 'compile', '{_SEARCH_FLAGS}' || {search}) IS NOT NULL"
@@ -67,14 +62,13 @@ def filter_scores(
     """The drugs whose name holds a match of a Java regular expression, of a class, from a risk percentage up."""
     if search and not scores.sparkSession.sql(f"SELECT {_compiles(text_sql(search))}").first()[0]:
         raise ValueError(f"The search {search!r} is not a valid regular expression")
-    return with_percent(scores).where(_is_shown_with(search, therapeutic_class, min_risk))
+    return with_percent(scores).where(_is_shown(text_sql(search), text_sql(therapeutic_class), double_sql(min_risk)))
 
 
-def match_settings(scores: DataFrame, settings: DataFrame, max_inlined: int = MAX_INLINED_SETTINGS) -> DataFrame:
+def match_settings(scores: DataFrame, settings: DataFrame) -> DataFrame:
     """The drugs that each row of a settings table shows, with its ``filter_id``. Invalid searches show none.
 
-    Up to ``max_inlined`` settings become constant predicates, so that one scan without a join
-    serves them all and each search is compiled once per task. More than that are joined by class.
+    A drug meets the settings for its class and those for all classes. The latter key holds every drug, so it is salted.
     """
     scored = with_percent(scores)
     valid = settings.selectExpr(
@@ -84,16 +78,10 @@ def match_settings(scores: DataFrame, settings: DataFrame, max_inlined: int = MA
         "coalesce(min_risk, 0) AS min_risk",
     ).where(_compiles("search_text"))
 
-    few = valid.limit(max_inlined + 1).collect()
-    if len(few) <= max_inlined:
-        ids = ", ".join(f"if({_is_shown_with(*controls)}, {filter_id}L, NULL)" for filter_id, *controls in few)
-        shown = scored.selectExpr(f"explode(CAST(array({ids}) AS array<bigint>)) AS filter_id", "*")
-        return shown.where("filter_id IS NOT NULL")
-
     choices = scored.withColumn(
         "selected_class", F.expr(f"explode(array_distinct(array('{ANY_CLASS}', atc_description)))")
     )
-    candidates = lookup(choices, valid, ["selected_class"], "inner")
+    candidates = salted_lookup(choices, valid, ["selected_class"], by="din", how="inner")
     return candidates.where(_is_shown("search_text", "selected_class", "min_risk")).select("filter_id", *scored.columns)
 
 
@@ -101,14 +89,19 @@ def summarize_settings(scores: DataFrame, settings: DataFrame) -> DataFrame:
     """For every setting, the number of drugs shown, their mean risk and how many are high risk."""
     shown = match_settings(scores, settings).select("filter_id", "risk_score", "risk_percent")
     every_setting = shown.unionByName(settings.select("filter_id"), allowMissingColumns=True)
-    totals = every_setting.groupBy("filter_id").agg(
+    return headline_figures(every_setting, "filter_id")
+
+
+def headline_figures(shown: DataFrame, *keys: str) -> DataFrame:
+    """Per group of filtered scores, the number of drugs, their mean risk and how many are high risk."""
+    totals = shown.groupBy(*keys).agg(
         F.expr("count(risk_score) AS drugs_shown"),
         F.expr("avg(risk_percent) AS average_risk"),
         F.try_sum(risk_tenths("risk_score").try_cast("bigint")).alias("total_tenths"),
         F.count_if(is_high_risk("risk_score")).alias("high_risk"),
     )
     average_text = format_mean_percent(F.col("total_tenths"), F.col("drugs_shown")).alias("average_text")
-    return totals.select("filter_id", "drugs_shown", "average_risk", average_text, "high_risk")
+    return totals.select(*keys, "drugs_shown", "average_risk", average_text, "high_risk")
 
 
 def class_options(scores: DataFrame) -> DataFrame:
