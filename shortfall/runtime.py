@@ -1,12 +1,11 @@
 """The Spark session and the shared working folder that jobs run with."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -36,7 +35,8 @@ def session_builder(app_name: str = "shortfall") -> SparkSession.Builder:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session, which has a single machine, falls back to a temporary folder.
+    Only a local session, which has a single machine, falls back to Spark's own folder for the
+    session. Spark removes that when the session ends.
     """
     context = spark.sparkContext
     active = context.getCheckpointDir()
@@ -44,7 +44,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="shortfall-")
+        folder = SparkFiles.getRootDirectory()
     if not active:
         context.setCheckpointDir(folder)
     return folder

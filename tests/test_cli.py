@@ -45,7 +45,7 @@ def test_the_configured_shared_folder_is_used():
     assert [shared_folder(session)] == chosen == ["hdfs:///shared"]
 
 
-def test_only_a_local_session_falls_back_to_a_temporary_folder():
+def test_only_a_local_session_falls_back_to_its_own_folder(spark):
     session, chosen = fake_session("local[2]", {})
     assert [shared_folder(session)] == chosen
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
