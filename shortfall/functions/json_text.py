@@ -1,6 +1,6 @@
 """Strict decoding of JSON text, as SQL expressions over a column or another expression."""
 
-from shortfall.functions.sql_text import with_value
+from shortfall.functions.sql_text import text_sql, with_value
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
 
@@ -9,12 +9,27 @@ def document_sql(text: str, data_type: str) -> str:
     """The value of text that is exactly one complete JSON document of the given type, else null.
 
     ``from_json`` alone returns parts of a broken document and ignores whatever follows a
-    complete one. Decoding the text inside an enclosing document exposes both.
+    complete one. Decoding the text inside an enclosing document exposes both. The keys before and
+    after the text hold its hash, so the text cannot close the enclosure and open one like it.
     """
-    enclosed = f"""'{{"documents":[' || {text} || '],"closed":true}}'"""
-    decoded = f"from_json({enclosed}, 'documents array<{data_type}>, closed boolean, corrupt string', {_STRICT})"
-    is_sound = "outcome.closed AND outcome.corrupt IS NULL AND size(outcome.documents) = 1"
-    return with_value(decoded, "outcome", f"if({is_sound}, outcome.documents[0], NULL)")
+    opening, closing = (f"'{side}' || xxhash64({text})" for side in ("open", "close"))
+    enclosed = f"""'{{"parts":{{"' || {opening} || '":[' || {text} || '],"' || {closing} || '":null}}}}'"""
+    decoded = f"from_json({enclosed}, 'parts map<string, array<{data_type}>>, corrupt string', {_STRICT})"
+    documents = "get(map_values(outcome.parts), 0)"
+    is_enclosed = f"map_keys(outcome.parts) = array({opening}, {closing})"
+    is_sound = f"outcome.corrupt IS NULL AND {is_enclosed} AND size({documents}) = 1"
+    return with_value(decoded, "outcome", f"if({is_sound}, {documents}[0], NULL)")
+
+
+def with_number_as_text(text: str, key: str) -> str:
+    """JSON text with the fractions under a key put in quotes. Spark would print them anew, some with an exponent."""
+    fraction = rf'("{key}"\s*:\s*)(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)'
+    return f"""regexp_replace({text}, {text_sql(fraction)}, '$1"$2"')"""
+
+
+def each_record_sql(elements: str, record_type: str) -> str:
+    """An array of JSON texts as structs. A value of an unexpected type nulls only its own field or element."""
+    return f"transform({elements}, element -> from_json(element, '{record_type}'))"
 
 
 def records_sql(text: str, record_type: str) -> str:
@@ -23,5 +38,5 @@ def records_sql(text: str, record_type: str) -> str:
     A value of an unexpected type nulls only its own field or element. Arrays with such
     values are decoded a second time, element by element.
     """
-    one_by_one = f"transform({document_sql(text, 'array<string>')}, element -> from_json(element, '{record_type}'))"
+    one_by_one = each_record_sql(document_sql(text, "array<string>"), record_type)
     return f"coalesce({document_sql(text, f'array<{record_type}>')}, {one_by_one})"

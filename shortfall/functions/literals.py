@@ -19,11 +19,19 @@ _ESCAPE = rf"\\(?:[^xuU]|{_CHARACTER_CODE})"
 _IN_SINGLE_QUOTES = rf"[^'\\\r\n]*(?:{_ESCAPE}[^'\\\r\n]*)*+"
 _IN_DOUBLE_QUOTES = rf'[^"\\\r\n]*(?:{_ESCAPE}[^"\\\r\n]*)*+'
 _TEXT = rf"""(?>'{_IN_SINGLE_QUOTES}'|"{_IN_DOUBLE_QUOTES}")"""
-_CONSTANT = r"(?:None|True|False|[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?)"
+_NUMBER = r"[+-]?(?:(?:\d++\.\d*+|\.\d++|\d++(?=[eE]))(?:[eE][+-]?\d++)?|0++|[1-9]\d*+)"
+_CONSTANT = rf"(?:None|True|False|{_NUMBER})"
+_SCALAR = rf"(?:{_TEXT}|{_CONSTANT})"
+_FLAT_TUPLE = rf"\(\s*+(?:{_SCALAR}\s*+(?:,\s*+|(?=\))))*+\)"
+_SET = rf"\{{\s*+(?:(?:{_SCALAR}|{_FLAT_TUPLE})\s*+(?:,\s*+|(?=\}})))++\}}"
+_LEADING_COMMA = r"[\[({]\s*+,"
 
 # A trailing comma counts as part of the closing bracket after it.
 _PUNCTUATION = r"(?:,\s*+[\])}]|[\[\](){},:\s])"
 
+# In JSON, lists and tuples take forms that cannot close each other.
+_JSON_BRACKETS = """map('[', '[[', ']', ']]', '(', '{"":[', ')', ']}')"""
+
 # The letters of Python's one-letter escapes, and the characters that they stand for.
 _ESCAPE_LETTERS = "\\'\"abfnrtv"
 _ESCAPED_CHARACTERS = "\\'\"\a\b\f\n\r\t\v"
@@ -43,7 +51,7 @@ def dictionary_text(column: str, key: str) -> Column:
 def _usual_entry(cell: str, key: str) -> str:
     """Checks and reads the usual cell in one match: it has plain keys and at most one level of nesting."""
     name = r"""(?:'\w*'|"\w*"): """
-    scalar = rf"(?>\d+|{_TEXT}|None|True|False)"
+    scalar = rf"(?>0|[1-9]\d*|{_TEXT}|None|True|False)"
     inner_dictionary = rf"\{{{name}{scalar}(?:, {name}{scalar})*+\}}"
     other = rf"(?!.{re.escape(key)}){name}(?:{scalar}|{inner_dictionary})"
     quote_and_text = rf"""(['"])((?<='){_IN_SINGLE_QUOTES}|(?<="){_IN_DOUBLE_QUOTES})\1"""
@@ -60,8 +68,9 @@ def _any_entry(cell: str, key: str) -> str:
     """
     as_json = {
         _TEXT: """'"' || hex(substr(token, 2, len(token) - 2)) || '"'""",
-        _CONSTANT: """'"constant"'""",
-        _PUNCTUATION: "translate(right(token, 1), '()', '[]')",
+        f"(?:{_CONSTANT}|{_SET})": """'"constant"'""",
+        _LEADING_COMMA: "'malformed'",
+        _PUNCTUATION: f"coalesce({_JSON_BRACKETS}[right(token, 1)], right(token, 1))",
         "(?s:.)": "'malformed'",
     }
     field = key.encode().hex().upper()

@@ -3,13 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shortfall.functions.sql_text import matches_sql
+from shortfall.functions.sql_text import matches_sql, text_sql
 
 HIGH_RISK_PERCENT = 70
 NO_VALUE_TEXT = "—"
 
 _PLAIN_WHOLE_NUMBER = r"^ *[+-]?\d+(?:\.0*)? *\z"
-_OTHER_DECIMAL = r"^ *[+-]?(?:(?:\d++\.?\d*+|\.\d++)[eE][+-]?\d{1,4}|\.0++) *\z"
+_OTHER_DECIMAL = r"^ *([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d{1,4}))? *\z"
 
 
 def whole_number(column: str) -> Column:
@@ -18,12 +18,16 @@ def whole_number(column: str) -> Column:
     Only text with the right shape reaches a cast, because Spark handles a failed cast by
     raising and catching an exception for the row.
     """
-    decimal = f"try_cast({column} AS decimal(38, 19))"
+    pattern = text_sql(_OTHER_DECIMAL)
+    sign, whole, fraction, exponent = (f"regexp_extract({column}, {pattern}, {group})" for group in range(1, 5))
+    # A cast to decimal would round a tiny fraction away, so the digits themselves are shifted by the exponent.
+    digits = f"trim(TRAILING '0' FROM {whole} || {fraction})"
+    zeros = f"length({whole}) + int(coalesce(nullif({exponent}, ''), '0')) - length({digits})"
     return F.expr(
         f"""CASE WHEN {matches_sql(column, _PLAIN_WHOLE_NUMBER)}
                      THEN try_cast(substring_index({column}, '.', 1) AS bigint)
-                 WHEN {matches_sql(column, _OTHER_DECIMAL)} AND {decimal} = floor({decimal})
-                     THEN try_cast({decimal} AS bigint) END"""
+                 WHEN {matches_sql(column, _OTHER_DECIMAL)} AND ({digits} = '' OR {zeros} >= 0)
+                     THEN try_cast({sign} || '0' || {digits} || repeat('0', {zeros}) AS bigint) END"""
     )
 
 

@@ -52,7 +52,10 @@ def test_din_spellings_become_one_key(evaluate):
         ".",
     ]
     junk += ["NaN", "0x10", "101L", "1_0", "--1", "1.5e0", str(2**63)]
+    junk += ["1e-25", "1.00000000000000000001e0", "1e", "e1", "+", "1e9999"]
+    spellings += ["0." + "0" * 40 + "101e43", "101" + "0" * 40 + "e-40"]
     edges = {"0": "0", "-0.0": "0", ".0": "0", "-7": "-7", str(2**63 - 1): str(2**63 - 1), str(-(2**63)): str(-(2**63))}
+    edges |= {text: str(int(Decimal(text))) for text in ("0e-25", "-2.5e3", ".1e19", "2.242963E7")}
     assert_maps(evaluate, normalize_din, dict.fromkeys(spellings, "101") | dict.fromkeys(junk) | edges)
 
 
@@ -123,6 +126,11 @@ def test_dictionary_cells_read_as_in_python(evaluate):
         " { 'label' : 'spaced' , } ",
         "{1: (2, -3.5e-07), None: (), 'label': '(x,)'}",
         "{'label': 5}",
+        *(f"{{'label': 'shortage', 'x': {value}}}" for value in ("(1, 2]", "[1, 2)", "[(1])", "[,]", "(,)", "{,}")),
+        *(f"{{'label': 'shortage', 'x': {value}}}" for value in ("007", "00", "007.5", "01e2", "1e", "[1,,]", "[1,]")),
+        *(f"{{'label': 'shortage', 'x': {value}}}" for value in ("{1, 2}", "{'a', (1, 'b'),}", "{1 2}", "{1, 2: 3}")),
+        "{'label': 'shortage', 'x': [1)",
+        "{'label': {'shortage'}}",
         "{'label': ['a']}",
         "{'Label': 'x'}",
         "{'label': 'x', 'y': null}",
