@@ -28,12 +28,20 @@ class Inputs:
 
     @cached_property
     def reports(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, schemas.REPORTS, spread_by="id")
+        return read_table(self.spark, self.data_dir, schemas.REPORTS)
 
     @cached_property
     def report_updates(self) -> DataFrame:
         return read_table(self.spark, self.data_dir, schemas.REPORT_UPDATES)
 
+    @cached_property
+    def report_filings(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, schemas.REPORT_FILINGS)
+
+    @cached_property
+    def market_periods(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, schemas.MARKET_PERIODS)
+
     @cached_property
     def products(self) -> DataFrame:
         return read_table(self.spark, self.data_dir, schemas.PRODUCTS)
@@ -46,7 +54,7 @@ class Inputs:
     def report_pages(self) -> DataFrame:
         if folder := self._plain_folder(schemas.REPORT_PAGES):
             return read_page_files(self.spark, folder)
-        return read_table(self.spark, self.data_dir, schemas.REPORT_PAGES, spread_by="page_id")
+        return read_table(self.spark, self.data_dir, schemas.REPORT_PAGES)
 
     @cached_property
     def catalog_payloads(self) -> DataFrame:
@@ -56,7 +64,7 @@ class Inputs:
 
     @cached_property
     def report_files(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, schemas.REPORT_FILES, spread_by="file_id")
+        return read_table(self.spark, self.data_dir, schemas.REPORT_FILES)
 
     @cached_property
     def published_scores(self) -> DataFrame:
@@ -76,6 +84,10 @@ class Inputs:
     def dimension(self) -> DataFrame:
         return build_dimension(self.products, self.ingredients)
 
+    def if_present(self, table: schemas.Table) -> DataFrame:
+        """A table that a job can do without. It is empty if the folder lacks it."""
+        return read_table(self.spark, self.data_dir, table, missing_ok=True)
+
     def training(self, cutoff: datetime, with_names: bool = False) -> FeatureSet:
         return DrugHistories(self.reports, self.dimension, [Period(cutoff)], with_names=with_names).training()
 

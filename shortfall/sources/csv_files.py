@@ -27,6 +27,7 @@ def scan_csv(spark: SparkSession, path: str, table: Table, position: str | None
         name: cell_value(name, data_type) if name in cells.columns else F.lit(None).cast(data_type)
         for name, data_type in table.columns.items()
     }
+    values |= {name: F.coalesce(name, F.lit("")) for name in table.verbatim}
     return cells.withColumns(values).select(*([position] if position else []), *table.columns)
 
 

@@ -13,13 +13,15 @@ class Table:
     """An input table: its file name, and its column types in Spark's DDL.
 
     ``optional`` columns are null where the input lacks them. ``order_column`` holds the download
-    order, which a CSV input may give by the order of its records instead.
+    order, which a CSV input may give by the order of its records instead. ``verbatim`` columns hold
+    text that is never null, so in a CSV input even an empty cell or ``NA`` is a value.
     """
 
     name: str
     columns: Mapping[str, str]
     optional: tuple[str, ...] = ()
     order_column: str | None = None
+    verbatim: tuple[str, ...] = ()
 
     def require_columns(self, present: list[str]) -> None:
         """Raises ``SchemaError`` unless all needed columns are among the present ones."""
@@ -92,6 +94,12 @@ REPORT_UPDATES = Table(
     optional=("en_comments",),
 )
 
+REPORT_ARCHIVE = Table("report_archive", {"archive_id": "bigint"} | REPORTS.columns, optional=("en_comments",))
+
+REPORT_FILINGS = Table("report_filings", {"id": "bigint", "filed_at": "timestamp"})
+
+MARKET_PERIODS = Table("market_periods", {"drug_code": "bigint", "entered_at": "timestamp", "left_at": "timestamp"})
+
 REPORT_PAGES = Table(
     "report_pages",
     {
@@ -119,6 +127,7 @@ PUBLISHED_SCORES = Table(
         "days_since_last_shortage": "double",
         "risk_score": "double",
     },
+    verbatim=("din",),
 )
 
 SAVED_MODEL = Table(

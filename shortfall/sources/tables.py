@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shortfall.runtime import small_table
 from shortfall.sources import folders
 from shortfall.sources.csv_files import scan_csv
 from shortfall.sources.schemas import NESTED_FIELDS, SchemaError, Table, schema_of
@@ -14,28 +15,21 @@ _STAND_INS = {
     "string": ("int", "bigint", "double"),
 }
 
-# A Parquet table in this size range takes a while to decode, but has too few row groups to share out.
-_SPREAD_SIZES = range(1 << 18, 1 << 26)
 
-
-def read_table(spark: SparkSession, data_dir: str, table: Table, spread_by: str | None = None) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, table: Table, missing_ok: bool = False) -> DataFrame:
     """Reads ``<name>.parquet``, or else ``<name>.csv``, from a folder. Either may be a file or a folder.
 
-    Extra columns are dropped, NaN becomes null, and times without a zone are in UTC.
-
-    ``spread_by`` names a column by which a small input is spread over all cores, for rows that
-    are costly to decode. A large input has enough splits of its own and is never shuffled here.
+    Extra columns are dropped, NaN becomes null, and times without a zone are in UTC. With
+    ``missing_ok``, a table that the folder lacks is empty.
     """
     stem = f"{data_dir}/{table.name}"
     if folders.exists(spark, path := f"{stem}.parquet"):
-        rows = conform(spark.read.parquet(folders.escape_glob(path)), table)
-    elif folders.exists(spark, path := f"{stem}.csv"):
-        rows = scan_csv(spark, path, table)
-    else:
-        raise FileNotFoundError(f"Neither {stem}.parquet nor {stem}.csv exists")
-    if spread_by and folders.size_in_bytes(spark, path) in _SPREAD_SIZES:
-        return rows.repartition(spark.sparkContext.defaultParallelism, spread_by)
-    return rows
+        return conform(spark.read.parquet(folders.escape_glob(path)), table)
+    if folders.exists(spark, path := f"{stem}.csv"):
+        return scan_csv(spark, path, table)
+    if missing_ok:
+        return small_table(spark, [], schema_of(table.columns))
+    raise FileNotFoundError(f"Neither {stem}.parquet nor {stem}.csv exists")
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
