@@ -59,8 +59,8 @@ def load_report_files(
     The files are those in ``csv_dir``, or else the rows of the table ``report_files``. Records
     with a bad id or too many cells go to ``rejected_records.parquet``.
     """
-    files = read_csv_folder(spark, csv_dir) if csv_dir else Inputs(spark, data_dir).report_files
-    records = materialize(split_report_files(files))
+    inputs = Inputs(spark, data_dir)
+    records = materialize(read_csv_folder(spark, csv_dir) if csv_dir else split_report_files(inputs.report_files))
     output = JobOutput(spark, output_dir)
     reports, _ = concurrently(
         spark,

@@ -1,43 +1,70 @@
 """Report CSV files whose headers differ from one file to the next.
 
-Spark's CSV source applies a single header to a whole folder. Here each file is cut into records
-by column expressions and bound to the report columns through its own header.
+Spark's CSV source applies a single header to a whole folder. Here each record is bound to the
+report columns through the header of its own file.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortfall.functions.csv_text import cell_value, split_cells, split_records, unquoted_sql
+from shortfall.operators.joins import lookup
+from shortfall.runtime import materialize
 from shortfall.sources.folders import escape_glob
 from shortfall.sources.schemas import REPORT_FIELDS
 
 _INTEGER = r"^ *[+-]?\d+ *\z"
+_BEFORE_RECORD = r"\A\x{FEFF}?(?:\r?\n)*+"
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files below a folder as ``file_id``, ``file_name`` and ``content``. The id hashes the path."""
-    files = spark.read.text(escape_glob(folder), wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    return files.selectExpr(
-        "xxhash64(_metadata.file_path) AS file_id", "_metadata.file_path AS file_name", "value AS content"
+    """The records of the CSV files below a folder, as ``split_report_files`` gives them. ``file_id`` hashes the path.
+
+    Spark's CSV reader streams through each file, so a file may have any size. Told to expect one
+    cell, it hands over the whole text of every record that has more.
+    """
+    found = spark.read.options(multiLine=True, escape='"', columnNameOfCorruptRecord="cells").csv(
+        escape_glob(folder), "cell string, cells string", pathGlobFilter="*.csv", recursiveFileLookup=True
+    )
+    text = F.expr("""coalesce(cells, '"' || replace(cell, '"', '""') || '"', '""')""")
+    records = materialize(
+        found.select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.monotonically_increasing_id().alias("row_id"),
+            F.regexp_replace(text, _BEFORE_RECORD, "").alias("record"),
+        )
     )
+    files = records.groupBy("file_name").agg(F.expr("min(struct(row_id, record)) AS first"))
+    placed = lookup(records, _with_layout(files, F.col("first.record")), ["file_name"])
+    numbers = {"file_id": F.xxhash64("file_name"), "record_no": F.expr("row_id - first.row_id")}
+    return _bind(placed.withColumns(numbers))
 
 
 def split_report_files(files: DataFrame) -> DataFrame:
     """One row per record with its file and its ``record_no``, and either ``cells`` or a ``cause`` to reject it.
 
-    ``cells`` holds the texts of the report columns in their declared order. A rejected record
-    keeps its whole text in ``record``.
+    ``files`` has each file's whole ``content``. ``cells`` holds the texts of the report columns in
+    their declared order. A rejected record keeps its whole text in ``record``.
     """
+    split = _with_layout(files.withColumn("records", split_records("content")), F.get("records", 0))
+    return _bind(split.selectExpr("*", "posexplode(records) AS (record_no, record)"))
+
+
+def _with_layout(files: DataFrame, header: Column) -> DataFrame:
+    """Adds the ``width`` of a file's header, and the ``places`` of the report columns in it."""
     names = ", ".join(f"'{name}'" for name in REPORT_FIELDS)
-    records = (
-        files.withColumn("records", split_records("content"))
-        .withColumn("header", split_cells(F.get("records", 0)))
+    return (
+        files.withColumn("header", split_cells(header))
         .withColumn("header", F.expr(f"transform(header, cell -> {unquoted_sql('cell')})"))
         .withColumn("places", F.expr(f"transform(array({names}), name -> int(array_position(header, name)) - 1)"))
-        .selectExpr(
-            "file_id", "file_name", "places", "size(header) AS width", "posexplode(records) AS (record_no, record)"
-        )
-        .where("record_no > 0")
+        .withColumn("width", F.size("header"))
+        .drop("header")
+    )
+
+
+def _bind(records: DataFrame) -> DataFrame:
+    records = (
+        records.where("record_no > 0")
         .withColumn("raw_cells", split_cells("record"))
         .withColumn("cells", F.expr(f"transform(places, place -> {unquoted_sql('get(raw_cells, place)')})"))
     )

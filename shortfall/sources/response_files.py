@@ -1,6 +1,7 @@
 """Service responses that were saved as one JSON file each, in place of a table of responses."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shortfall.operators.ranking import numbered
 from shortfall.sources.folders import escape_glob
@@ -8,8 +9,12 @@ from shortfall.sources.folders import escape_glob
 
 def _bodies(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON files below a folder as ``path`` and ``body``, with a ``number`` in path order."""
-    files = spark.read.text(escape_glob(folder), wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
-    return numbered(files.selectExpr("_metadata.file_path AS path", "value AS body"), ["path"], "number")
+    listing = {"path": escape_glob(folder), "pathGlobFilter": "*.json", "recursiveFileLookup": True}
+    path = "_metadata.file_path AS path"
+    numbers = numbered(spark.read.load(format="binaryFile", **listing).selectExpr(path), ["path"], "number")
+    bodies = spark.read.load(format="text", wholetext=True, **listing).selectExpr(path, "value AS body")
+    # The numbers take less room than the file listing that Spark already holds for the scan.
+    return bodies.join(F.broadcast(numbers), "path")
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,16 +1,15 @@
 """Saved responses of the report service and the catalogue service."""
 
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortfall.functions.json_text import document_sql, records_sql
+from shortfall.functions.json_text import document_sql, each_record_sql, records_sql, with_number_as_text
 from shortfall.functions.sql_text import with_value
 from shortfall.operators.columns import with_costly_columns
-from shortfall.operators.ranking import number_runs
-from shortfall.runtime import concurrently, materialize
+from shortfall.operators.ordered import OrderedGroups
+from shortfall.runtime import materialize
 from shortfall.sources.schemas import INGREDIENT_FIELDS, NESTED_FIELDS, PRODUCT_FIELDS, REPORT_FIELDS, struct_of
 
 FIRST_ERROR_STATUS = 400
@@ -35,8 +34,9 @@ def decode_pages(pages: DataFrame, record_type: str = REPORT_RECORD) -> DataFram
     A page is usable if the request succeeded and the body is one complete JSON object. Fields
     that ``record_type`` leaves out are skipped without being decoded.
     """
-    well_typed = document_sql("body", struct_of(ENVELOPE_FIELDS | {"data": f"array<{record_type}>"}))
-    page = F.expr(f"if(http_status < {FIRST_ERROR_STATUS}, coalesce({well_typed}, {_loose_page(record_type)}), NULL)")
+    well_typed = document_sql("json", struct_of(ENVELOPE_FIELDS | {"data": f"array<{record_type}>"}))
+    content = with_value(with_number_as_text("body", "din"), "json", f"coalesce({well_typed}, {_loose(record_type)})")
+    page = F.expr(f"if(http_status < {FIRST_ERROR_STATUS}, {content}, NULL)")
     cause = F.expr(
         f"""CASE WHEN http_status >= {FIRST_ERROR_STATUS} THEN 'http_error'
                  WHEN NOT has_body THEN 'no_body'
@@ -46,13 +46,14 @@ def decode_pages(pages: DataFrame, record_type: str = REPORT_RECORD) -> DataFram
     return decoded.withColumn("cause", cause).drop("body", "has_body")
 
 
-def _loose_page(record_type: str) -> str:
-    """Decodes a page in which some value has an unexpected type, and nulls only that value."""
-    as_text = document_sql("body", struct_of(dict.fromkeys([*ENVELOPE_FIELDS, "data"], "string")))
+def _loose(record_type: str) -> str:
+    """Decodes a page's ``json`` in which some value has an unexpected type, and nulls only that value."""
+    as_text = document_sql("json", struct_of(dict.fromkeys(ENVELOPE_FIELDS, "string")))
+    elements = document_sql("json", "struct<data: array<string>>") + ".data"
     figures = (
         f"try_cast(try_cast(loose.{name} AS double) AS {kind}) AS {name}" for name, kind in ENVELOPE_FIELDS.items()
     )
-    typed = f"struct({', '.join(figures)}, {records_sql('loose.data', record_type)} AS data)"
+    typed = f"struct({', '.join(figures)}, {each_record_sql(elements, record_type)} AS data)"
     return with_value(as_text, "loose", f"if(loose IS NULL, NULL, {typed})")
 
 
@@ -70,8 +71,8 @@ def page_reports(decoded: DataFrame) -> DataFrame:
 def decode_catalog(payloads: DataFrame) -> Catalog:
     """Turns catalogue responses into products and ingredients, and lists the unreadable responses.
 
-    ``seq`` numbers each endpoint's records in download order. Only the responses are sorted;
-    their records are numbered as they come out.
+    ``seq`` numbers each endpoint's records in download order. Only the responses' record counts are
+    sorted for that: a record's number is their running sum plus its position.
     """
     records = {
         endpoint: F.expr(f"if(endpoint = '{endpoint}', {records_sql('body', struct_of(fields))}, NULL)")
@@ -82,12 +83,15 @@ def decode_catalog(payloads: DataFrame) -> Catalog:
                  WHEN body IS NULL THEN 'no_body'
                  WHEN {PRODUCT_ENDPOINT} IS NULL AND {INGREDIENT_ENDPOINT} IS NULL THEN 'not_a_json_array' END"""
     )
-    decoded = materialize(payloads.orderBy("payload_id").withColumns(records).withColumn("cause", cause).drop("body"))
+    decoded = materialize(payloads.withColumns(records).withColumn("cause", cause).drop("body"))
+    size = f"coalesce(array_size({PRODUCT_ENDPOINT}), array_size({INGREDIENT_ENDPOINT})) AS size"
+    sizes = OrderedGroups.of(decoded.selectExpr("endpoint", "payload_id", size), ["endpoint"], ["payload_id"])
+    offsets = materialize(sizes.preceding(sum={"earlier": "size"}).rows().select("payload_id", "earlier"))
 
     def table(endpoint: str) -> DataFrame:
-        elements = decoded.selectExpr("endpoint", "payload_id", f"posexplode({endpoint}) AS (position, record)")
-        in_order = number_runs(elements, F.spark_partition_id(), "seq")
-        return in_order.select("endpoint", "seq", "payload_id", "position", "record.*")
+        placed = decoded.join(offsets, "payload_id").where(f"{endpoint} IS NOT NULL")
+        elements = placed.selectExpr("*", f"posexplode({endpoint}) AS (position, record)")
+        return elements.selectExpr("endpoint", "earlier + position + 1 AS seq", "payload_id", "position", "record.*")
 
-    products, ingredients = concurrently(payloads.sparkSession, [partial(table, name) for name in ENDPOINT_FIELDS])
+    products, ingredients = map(table, ENDPOINT_FIELDS)
     return Catalog(products, ingredients, decoded.where("cause IS NOT NULL").select("payload_id", "endpoint", "cause"))

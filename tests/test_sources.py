@@ -21,6 +21,7 @@ from tests.support import (
     assert_same_rows,
     csv_rows,
     defined_rows,
+    only,
     rows_of,
     stored_rows,
     update,
@@ -106,6 +107,12 @@ def test_exported_scores_come_back_unchanged_and_in_order(spark, awkward_dir, ma
     assert [row["din"] for row in saved] == [row["din"] for row in ranked]
 
 
+def test_an_exported_din_is_never_taken_for_a_missing_value(spark, tmp_path):
+    folder = write_tables(tmp_path, published_scores=[{"din": token} for token in MISSING_VALUE_TOKENS])
+    exported = values_of(dashboard.export_ranked_scores(spark, folder), "position", "din")
+    assert exported == list(enumerate(sorted(MISSING_VALUE_TOKENS), start=1))
+
+
 def load_with_python(files):
     """The accepted reports and the number of rejected records, by Python's CSV reader."""
     loaded, rejected = [], 0
@@ -133,6 +140,19 @@ def test_report_files_load_as_with_pythons_reader(spark, request, tmp_path, tabl
     assert len(stored_rows(tmp_path, "rejected_records")) == rejected > 0
 
 
+def test_a_folder_of_files_loads_as_with_pythons_reader(spark, awkward_dir, medium_dir, tmp_path):
+    files = stored_rows(awkward_dir, "report_files") + stored_rows(medium_dir, "report_files")
+    files.append({"file_id": 0, "content": "id\n1\n\n2"})
+    files.append({"file_id": 0, "content": "id,en_comments\n" + f'7,"{"line, two\n" * 5000}"\n' * 80})
+    (tmp_path / "csv").mkdir()
+    for number, file in enumerate(files):
+        (tmp_path / f"csv/{number}.csv").write_bytes(file["content"].encode())
+    expected, rejected = load_with_python(files)
+    loaded = ingest.load_report_files(spark, str(tmp_path), str(tmp_path), csv_dir=str(tmp_path / "csv"))
+    assert_same_rows(rows_of(loaded.drop("file_id")), only(expected, REPORT_FIELDS))
+    assert len(stored_rows(tmp_path, "rejected_records")) == rejected
+
+
 def test_report_files_load_from_a_folder(spark, tmp_path):
     long_comment = 'line "one",\r\n' * 10_000
     quoted = long_comment.replace('"', '""')
@@ -166,6 +186,9 @@ def test_unusable_pages_are_set_aside_and_mistyped_ones_kept(spark, tmp_path, ca
         (500, '{"data": [{"id": 4}]}'),
         (200, None),
         (200, '{"data": [{"id": 5}, {"id"'),
+        (200, '{"data": [{"id": 6, "din": 22429630.0}, {"id": 7, "din": "2.5E7"}]}'),
+        (200, '{"data":[{"id":1}]}],"x":[1'),
+        (200, r'{"data":"[{\"id\":2}]"}'),
     ]
     pages = [
         {"page_id": index, "pull_id": 1, "page_offset": 0, "page_limit": 5, "http_status": status, "body": body}
@@ -177,10 +200,12 @@ def test_unusable_pages_are_set_aside_and_mistyped_ones_kept(spark, tmp_path, ca
         (0, 0, 1, "101", "shortage"),
         (1, 0, 2, " 7", None),
         (1, 1, None, None, None),
+        (6, 0, 6, "22429630.0", None),
+        (6, 1, 7, "2.5E7", None),
     ]
     causes = {row["page_id"]: row["cause"] for row in stored_rows(tmp_path, "unusable_pages")}
-    assert causes == {3: "http_error", 4: "no_body", 5: "not_a_json_object"}
-    assert f"Saved 3 rows to {tmp_path}/reports.csv" in caplog.text
+    assert causes == {3: "http_error", 4: "no_body", 5: "not_a_json_object", 7: "not_a_json_object"}
+    assert f"Saved 5 rows to {tmp_path}/reports.csv" in caplog.text
 
 
 def test_the_ingest_jobs_write_a_folder_that_other_jobs_read(spark, awkward_dir, tmp_path):
