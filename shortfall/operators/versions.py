@@ -47,6 +47,11 @@ def winning_updates(updates: DataFrame, stored: DataFrame, *stored_columns: str)
     return last_per_key(updates, ["id"], VERSION_ORDER).join(previous, "id", "left").where(is_newer)
 
 
+def affected_drugs(winners: DataFrame) -> DataFrame:
+    """The DINs that winning updates move a report to or from."""
+    return winners.selectExpr("explode(if(previous IS NULL, array(din), array(din, previous.din))) AS din").distinct()
+
+
 def rebuild_affected_drugs(
     winners: DataFrame, reports: DataFrame, summarize: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
@@ -55,8 +60,7 @@ def rebuild_affected_drugs(
     ``reports`` is the state with the updates applied. A drug that has no report left is marked
     ``deleted``. Figures are rebuilt, not adjusted, because a latest date cannot be taken back.
     """
-    dins = "explode(if(previous IS NULL, array(din), array(din, previous.din))) AS din"
-    affected = winners.selectExpr(dins).distinct()
+    affected = affected_drugs(winners)
     summaries = summarize(lookup(reports, affected, ["din"], "left_semi", match_nulls=True))
     rebuilt = lookup(affected, summaries.withColumn("deleted", F.lit(False)), ["din"], match_nulls=True)
     return rebuilt.fillna({"deleted": True})

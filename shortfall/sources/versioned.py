@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortfall.operators.grouping import last_per_key
@@ -15,14 +15,17 @@ from shortfall.sources.schemas import PUBLISHED_SCORES, schema_of
 
 DELETED = "deleted"
 COMPACT_AT_SHARE = 0.1
+BUCKETS = 4096
+
+_FULL, _CHANGES, _ALL_CHANGES = "full", "changes", "merged"
 
 
 class _Write(NamedTuple):
-    """A complete folder, named ``<number>-v<version>-<full|changes>-<unique text>``."""
+    """A complete folder, named ``<number>-v<version>-<kind>-<unique text>``."""
 
     number: int
     version: int
-    is_full: bool
+    kind: str
     path: str
 
 
@@ -34,97 +37,136 @@ class VersionedTable:
     Writing a version again, as a replayed stream batch does, takes the place of that version and
     any after it. There must be one writer at a time.
 
-    Every ``compact_every`` merges, the table is written in full if the changes have reached a tenth
-    of its size. That keeps reads cheap, and the bytes written in proportion to the bytes changed.
+    Once there are ``compact_every`` folders of changes they are merged into one, so a read never
+    opens more. If they have reached a tenth of the table's size, it is written in full instead.
+    With ``cluster_by``, each file of the full table holds only some hash buckets of that column.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, columns: Mapping[str, str], keys: Sequence[str], compact_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: Mapping[str, str],
+        keys: Sequence[str],
+        compact_every: int = 16,
+        cluster_by: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.columns = dict(columns)
         self.keys = list(keys)
         self.compact_every = compact_every
+        self.cluster_by = cluster_by
 
     def latest_version(self) -> int | None:
         """The last complete version, or None before the first write."""
         writes = self._writes()
         return writes[-1].version if writes else None
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as of a version, by default the latest. It is empty before the first write."""
-        paths = self._paths(version)
-        if not paths:
-            return small_table(self.spark, [], schema_of(self.columns))
-        full, *changes = map(folders.escape_glob, paths)
-        stored = self.spark.read.schema(schema_of(self.columns)).parquet(full)
-        if not changes:
-            return stored
-        change_schema = schema_of(self.columns | {DELETED: "boolean", "version": "bigint"})
-        changed = self.spark.read.schema(change_schema).parquet(*changes)
-        if len(changes) > 1:
-            changed = last_per_key(changed, self.keys, ["version"])
-        untouched = lookup(stored, changed.select(*self.keys), self.keys, "left_anti", match_nulls=True)
-        return untouched.unionByName(changed.where(f"{DELETED} IS NOT TRUE").select(*self.columns))
+    def read(self, version: int | None = None, around: DataFrame | None = None) -> DataFrame:
+        """The table as of a version, by default the latest. It is empty before the first write.
+
+        With ``around``, only the rows that share a value of ``cluster_by`` with those are sure to be
+        there. Parquet then skips the row groups that hold none of their buckets.
+        """
+        return self._read(_parts(self._writes(), version), around)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Makes these rows the whole table."""
-        self._write(rows.select(*self.columns), self._version_to_write(version), "full")
+        writes = self._writes()
+        self._write_full(writes, rows, self._version_to_write(writes, version))
 
     def merge(self, changes: DataFrame, version: int | None = None) -> None:
         """Inserts or replaces rows, given once per key. A true ``deleted`` column removes the key."""
-        version = self._version_to_write(version)
+        writes = self._writes()
+        version = self._version_to_write(writes, version)
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        earlier = self._paths(version - 1)
-        if not earlier:
-            self.replace(changes.where(f"{DELETED} IS NOT TRUE"), version)
+        if not _parts(writes, version - 1):
+            self._write_full(writes, changes.where(f"{DELETED} IS NOT TRUE"), version)
             return
-        self._write(changes.selectExpr(*self.columns, DELETED, f"{version}L AS version"), version, "changes")
-        if len(earlier) % self.compact_every == 0:
-            full_size, *change_sizes = (folders.size_in_bytes(self.spark, path) for path in self._paths(version))
+        self._write(writes, changes.selectExpr(*self.columns, DELETED, f"{version}L AS version"), version, _CHANGES)
+        parts = _parts(writes, version)
+        if len(parts) > self.compact_every:
+            full_size, *change_sizes = (folders.size_in_bytes(self.spark, part.path) for part in parts)
             if sum(change_sizes) >= COMPACT_AT_SHARE * full_size:
-                self.replace(self.read(version), version)
+                self._write_full(writes, self._read(parts), version)
+            else:
+                self._write(writes, self._changes(parts[1:]), version, _ALL_CHANGES)
 
     def expired_folders(self, keep_versions: int = 2) -> list[str]:
         """Complete folders that the last versions don't need. Deleting them is left to the table's owner."""
         writes = self._writes()
         kept_versions = [writes[-1].version - age for age in range(keep_versions)] if writes else []
-        needed = {path for version in kept_versions for path in self._paths(version)}
-        return [write.path for write in writes if write.path not in needed]
+        needed = {part for version in kept_versions for part in _parts(writes, version)}
+        return [write.path for write in writes if write not in needed]
+
+    def _read(self, parts: list[_Write], around: DataFrame | None = None) -> DataFrame:
+        if not parts:
+            return small_table(self.spark, [], schema_of(self.columns))
+        stored = self._scan(parts[:1], {"_bucket": "int"})
+        if around is not None:
+            buckets = [str(bucket) for (bucket,) in around.select(self._bucket()).distinct().collect()]
+            stored = stored.where(f"_bucket IN ({', '.join(buckets) or 'NULL'})")
+        stored = stored.drop("_bucket")
+        if len(parts) == 1:
+            return stored
+        changed = self._changes(parts[1:])
+        untouched = lookup(stored, changed.select(*self.keys), self.keys, "left_anti", match_nulls=True)
+        return untouched.unionByName(changed.where(f"{DELETED} IS NOT TRUE").select(*self.columns))
+
+    def _changes(self, parts: list[_Write]) -> DataFrame:
+        changed = self._scan(parts, {DELETED: "boolean", "version": "bigint"})
+        return last_per_key(changed, self.keys, ["version"]) if len(parts) > 1 else changed
 
-    def _version_to_write(self, version: int | None) -> int:
-        latest = self.latest_version()
+    def _scan(self, parts: list[_Write], more_columns: Mapping[str, str]) -> DataFrame:
+        reader = self.spark.read.schema(schema_of(self.columns | more_columns))
+        return reader.parquet(*(folders.escape_glob(part.path) for part in parts))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self.cluster_by), BUCKETS)
+
+    def _version_to_write(self, writes: list[_Write], version: int | None) -> int:
         if version is None:
-            return 0 if latest is None else latest + 1
-        if version > (latest or 0) + 1:
+            return writes[-1].version + 1 if writes else 0
+        if version > (writes[-1].version if writes else 0) + 1:
             raise ValueError(f"Version {version} of {self.path} cannot be written, since the one before it is missing")
         return version
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        number = max((write.number for write in self._writes()), default=0) + 1
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{number:010d}-v{version}-{kind}-{uuid.uuid4().hex}")
+    def _write_full(self, writes: list[_Write], rows: DataFrame, version: int) -> None:
+        rows = rows.select(*self.columns)
+        if self.cluster_by:
+            bucketed = rows.withColumn("_bucket", self._bucket())
+            rows = bucketed.hint("rebalance", "_bucket").sortWithinPartitions("_bucket")
+        self._write(writes, rows, version, _FULL)
+
+    def _write(self, writes: list[_Write], rows: DataFrame, version: int, kind: str) -> None:
+        """Writes the next folder, and adds it to ``writes``."""
+        number = writes[-1].number + 1 if writes else 1
+        path = f"{self.path}/{number:010d}-v{version}-{kind}-{uuid.uuid4().hex}"
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        writes.append(_Write(number, version, kind, path))
 
     def _writes(self) -> list[_Write]:
         writes = []
         for marker in folders.glob(self.spark, self.path, "[0-9]*-v*/_SUCCESS"):
             path = marker.removesuffix("/_SUCCESS")
             number, version, kind, _ = path.rpartition("/")[2].split("-")
-            writes.append(_Write(int(number), int(version.removeprefix("v")), kind == "full", path))
+            writes.append(_Write(int(number), int(version.removeprefix("v")), kind, path))
         return sorted(writes)
 
-    def _paths(self, version: int | None) -> list[str]:
-        """The folders that make up a version: a full table, then the changes to it."""
-        paths = []
-        for write in reversed(self._writes()):
-            if version is None or write.version <= version:
-                paths.insert(0, write.path)
-                version = write.version - 1
-                if write.is_full:
-                    break
-        return paths
+
+def _parts(writes: list[_Write], version: int | None) -> list[_Write]:
+    """The folders that make up a version: a full table, then the changes to it."""
+    parts = []
+    for write in reversed(writes):
+        if version is None or write.version <= version:
+            if write.kind == _FULL:
+                return [write, *parts]
+            if not parts or parts[0].kind != _ALL_CHANGES:
+                parts.insert(0, write)
+            version = write.version - 1
+    return parts
 
 
 def score_table(spark: SparkSession, folder: str) -> VersionedTable:

@@ -1,11 +1,19 @@
 """The current reports and each drug's history, kept up to date batch by batch."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from shortfall.operators.features import HISTORY_INPUTS, drug_history
 from shortfall.operators.reports import typed_reports
-from shortfall.operators.versions import VERSION_ORDER, as_stored, rebuild_affected_drugs, winning_updates
-from shortfall.runtime import materialize
+from shortfall.operators.versions import (
+    VERSION_ORDER,
+    affected_drugs,
+    as_stored,
+    rebuild_affected_drugs,
+    winning_updates,
+)
+from shortfall.runtime import concurrently, materialize
 from shortfall.streaming.runner import INITIAL_VERSION, StreamRun
 
 
@@ -15,22 +23,29 @@ def history_versions(versions: DataFrame) -> DataFrame:
 
 
 class LiveHistory:
-    """Two tables: ``reports``, with the winning version of each, and ``drugs``, with their history per DIN.
+    """The winning version of each report in ``reports``, and their history per DIN in ``drugs``.
 
     A batch writes only the reports that it replaces and the drugs that those belong or belonged to.
+    It finds them in the narrow ``index``, which is laid out by id, and then reads ``reports``, which
+    is laid out by DIN, once. A small batch skips most files of both.
     """
 
     def __init__(self, run: StreamRun, versions: DataFrame):
-        self.reports = run.table("reports", versions, ["id"])
+        self.index = run.table("report_index", versions.select("id", *VERSION_ORDER, "din"), ["id"], cluster_by="id")
+        self.reports = run.table("reports", versions, ["id"], cluster_by="din")
         self.drugs = run.table("drug_history", drug_history(versions), ["din"])
 
     def load(self, reports: DataFrame) -> None:
-        """Starts both tables from a full download."""
+        """Starts the tables from a full download."""
         self.reports.replace(history_versions(as_stored(reports)).distinct(), INITIAL_VERSION)
-        self.drugs.replace(drug_history(self.reports.read(INITIAL_VERSION)), INITIAL_VERSION)
+        stored = self.reports.read(INITIAL_VERSION)
+        self.index.replace(stored, INITIAL_VERSION)
+        self.drugs.replace(drug_history(stored), INITIAL_VERSION)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        """Merges a batch of typed versions into both tables."""
-        winners = materialize(winning_updates(batch, self.reports.read(version - 1), "din"))
-        self.reports.merge(winners, version)
-        self.drugs.merge(rebuild_affected_drugs(winners, self.reports.read(version), drug_history), version)
+        """Merges a batch of typed versions into the tables."""
+        winners = materialize(winning_updates(batch, self.index.read(version - 1, around=batch), "din"))
+        merges = [partial(table.merge, winners, version) for table in (self.index, self.reports)]
+        concurrently(batch.sparkSession, merges)
+        nearby = self.reports.read(version, around=affected_drugs(winners))
+        self.drugs.merge(rebuild_affected_drugs(winners, nearby, drug_history), version)

@@ -25,9 +25,9 @@ class StreamRun:
         self.folder = folder or new_run_folder(spark)
         self.trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
 
-    def table(self, name: str, like: DataFrame, keys: Sequence[str]) -> VersionedTable:
+    def table(self, name: str, like: DataFrame, keys: Sequence[str], cluster_by: str | None = None) -> VersionedTable:
         """The job's table of that name, with the columns of ``like``."""
-        return VersionedTable(self.spark, f"{self.folder}/{name}", dict(like.dtypes), keys)
+        return VersionedTable(self.spark, f"{self.folder}/{name}", dict(like.dtypes), keys, cluster_by=cluster_by)
 
     def consume(self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None]) -> None:
         """Calls ``apply_batch(rows, version)`` until no new input is left or, when polling, until stopped."""

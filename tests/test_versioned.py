@@ -7,7 +7,7 @@ from shortfall.definitions import sql_for
 from shortfall.plans.updates import refresh_drug_history, upsert_report_updates
 from shortfall.runtime import small_table
 from shortfall.sources.versioned import VersionedTable
-from tests.support import assert_same_rows, defined_rows, query, rows_of, stored_rows, values_of, write_tables
+from tests.support import assert_same_rows, defined_rows, plan_of, query, rows_of, stored_rows, values_of, write_tables
 
 
 @pytest.fixture
@@ -41,6 +41,26 @@ def test_merges_insert_replace_and_delete_through_compactions(table, changes):
     assert expired(keep_versions=2) == [["v0", "full"], ["v1", "changes"], ["v2", "changes"], ["v3", "changes"]]
 
 
+def test_small_merges_into_a_large_table_keep_reads_to_few_folders(spark, table, changes):
+    table.replace(spark.range(20_000).selectExpr("md5(string(id)) AS key", "-1 AS value"))
+    first_key = table.read().first().key
+    for number in range(12):
+        table.merge(changes({f"new {number % 5}": number} | ({first_key: None} if number == 1 else {})))
+        opened = {path.split("/")[-2] for path in table.read().inputFiles()}
+        assert len(opened) <= table.compact_every and "-v0-full-" in min(opened)
+    assert sorted(dict(values_of(table.read().where("value >= 0"))).values()) == [7, 8, 9, 10, 11]
+    assert [table.read(version).count() for version in (1, 4, 12)] == [20_001, 20_003, 20_004]
+
+
+def test_a_read_around_some_values_reaches_only_their_buckets(spark, tmp_path, changes):
+    table = VersionedTable(spark, str(tmp_path), {"key": "string", "value": "int"}, ["key"], cluster_by="value")
+    table.replace(spark.range(20_000).selectExpr("string(id) AS key", "int(id % 10000) AS value"))
+    table.merge(changes({"7": 8, "9": 7}))
+    nearby = table.read(around=changes({"any": 7}))
+    assert values_of(nearby.where("value = 7"), "key") == [("10007",), ("9",)]
+    assert nearby.count() < 50 and "EqualTo(_bucket," in plan_of(nearby)
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(table, changes):
     table.replace(changes({"a": 1}))
     fails_midway = F.expr("if(key = 'b', raise_error('stop'), value)")
