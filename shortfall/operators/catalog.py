@@ -76,13 +76,19 @@ def first_products(products: DataFrame, keep_null_din: bool = False) -> DataFram
     )
 
 
-def build_dimension(products: DataFrame, ingredients: DataFrame, keep_null_din: bool = False) -> DataFrame:
-    """One row per DIN: its first product, that product's primary ingredient and the ingredient's makers."""
-    makers = count_manufacturers(products, ingredients).selectExpr(
+def build_dimension(
+    products: DataFrame, ingredients: DataFrame, keep_null_din: bool = False, supplying: DataFrame | None = None
+) -> DataFrame:
+    """One row per DIN: its first product, that product's primary ingredient and the ingredient's makers.
+
+    The makers are those of the ``supplying`` products, by default of all.
+    """
+    makers = count_manufacturers(products if supplying is None else supplying, ingredients).selectExpr(
         "ingredient_name AS primary_ingredient", "manufacturer_count"
     )
-    drugs = lookup(first_products(products, keep_null_din), first_ingredients(ingredients), ["drug_code"])
-    return lookup(drugs, makers, ["primary_ingredient"])
+    drugs = first_products(products, keep_null_din).join(first_ingredients(ingredients), "drug_code", "left")
+    columns = ("din", "drug_code", "company_name", "drug_class", "primary_ingredient")
+    return lookup(drugs.select(*columns), makers, ["primary_ingredient"])
 
 
 def enrich_reports(reports: DataFrame, dimension: DataFrame, match_null_din: bool = False) -> DataFrame:

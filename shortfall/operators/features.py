@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortfall.functions.times import days_between
-from shortfall.operators.joins import lookup
 from shortfall.operators.ranking import top_rows_per_group
 from shortfall.operators.reports import DEFAULT_CUTOFF, IS_DISCONTINUATION, IS_SHORTAGE, typed_reports
 from shortfall.runtime import concurrently, materialize
@@ -47,10 +46,14 @@ TOP_CLASS_COUNT = 10
 
 @dataclass(frozen=True)
 class Period:
-    """Features come from reports that start before ``cutoff``, and the label from those up to ``label_end``."""
+    """Features come from reports that start before ``cutoff``, and the label from those up to ``label_end``.
+
+    ``label_reports`` is the SQL condition under which such a later report counts for the label.
+    """
 
     cutoff: datetime = DEFAULT_CUTOFF
     label_end: datetime | None = None
+    label_reports: str = "true"
 
     @property
     def is_past(self) -> str:
@@ -58,7 +61,8 @@ class Period:
 
     @property
     def is_outcome(self) -> str:
-        return f"NOT {self.is_past} AND {_starts_before(self.label_end) if self.label_end else 'true'}"
+        in_time = _starts_before(self.label_end) if self.label_end else "true"
+        return f"NOT {self.is_past} AND {in_time} AND {self.label_reports}"
 
 
 @dataclass(frozen=True)
@@ -77,25 +81,31 @@ def _starts_before(moment: datetime) -> str:
 
 def top_classes(reports: DataFrame, periods: Sequence[Period], count: int = TOP_CLASS_COUNT) -> DataFrame:
     """The most reported classes before each cutoff. ``period`` is the cutoff's index among the periods."""
-    counts = ", ".join(f"count_if({period.is_past})" for period in periods)
-    per_period = (
-        typed_reports(reports.where("atc_description IS NOT NULL"), "atc_description", "start_time")
-        .groupBy("atc_description")
-        .agg(F.expr(f"array({counts}) AS counts"))
-        .selectExpr("atc_description", "posexplode(counts) AS (period, report_count)")
-        .where("report_count > 0")
-    )
-    return top_rows_per_group(per_period, ["period"], [F.desc("report_count"), "atc_description"], count, "class_rank")
+    typed = typed_reports(reports.where("atc_description IS NOT NULL"), "atc_description", "start_time")
+    return _rank_classes(typed.groupBy("atc_description").agg(F.expr(_past_counts(periods))), count)
 
 
 def top_class_names(
     reports: DataFrame, periods: Sequence[Period], count: int = TOP_CLASS_COUNT
 ) -> list[tuple[str, ...]]:
     """For each period, the classes that get a bucket of their own, in code point order."""
-    ranked = top_classes(reports, periods, count).collect() if periods else []
-    return [
-        tuple(sorted(row.atc_description for row in ranked if row.period == index)) for index in range(len(periods))
-    ]
+    return _class_names(top_classes(reports, periods, count), len(periods))
+
+
+def _past_counts(periods: Sequence[Period]) -> str:
+    counts = ", ".join(f"count_if({period.is_past})" for period in periods)
+    return f"CAST(array({counts}) AS array<bigint>) AS past_counts"
+
+
+def _rank_classes(per_class: DataFrame, count: int) -> DataFrame:
+    per_period = per_class.selectExpr("atc_description", "posexplode(past_counts) AS (period, report_count)")
+    reported = per_period.where("atc_description IS NOT NULL AND report_count > 0")
+    return top_rows_per_group(reported, ["period"], [F.desc("report_count"), "atc_description"], count, "class_rank")
+
+
+def _class_names(ranked: DataFrame, periods: int) -> list[tuple[str, ...]]:
+    rows = ranked.collect() if periods else []
+    return [tuple(sorted(row.atc_description for row in rows if row.period == index)) for index in range(periods)]
 
 
 def bucket_class(therapeutic_class: str, classes: Sequence[str]) -> Column:
@@ -132,7 +142,7 @@ def drug_history(typed: DataFrame, order: Sequence[str] = ("id",)) -> DataFrame:
 
 def with_manufacturers(history: DataFrame, dimension: DataFrame) -> DataFrame:
     """Adds ``manufacturer_count``. Joining after the reports are summed up leaves no hot key to join."""
-    return lookup(history, dimension.selectExpr("din", "double(manufacturer_count) AS manufacturer_count"), ["din"])
+    return history.join(dimension.selectExpr("din", "double(manufacturer_count) AS manufacturer_count"), "din", "left")
 
 
 def fill_with_median(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -169,7 +179,7 @@ def history_features(history: DataFrame, classes: Sequence[str], as_of: datetime
 
 
 class DrugHistories:
-    """The history of every drug at any number of cutoffs, from a single shuffle of the reports.
+    """The history of every drug at any number of cutoffs, from a single scan and shuffle of the reports.
 
     ``with_current`` also keeps the history over all reports, for ``current``. The training sets
     have null names unless ``with_names`` is set, since no model needs them and they are most of
@@ -193,19 +203,21 @@ class DrugHistories:
             aggregates.append(f"{_history(period.is_past, order, with_names)} AS past_{index}")
             aggregates.append(f"int(count_if({period.is_outcome}) > 0) AS label_{index}")
 
-        def store_histories() -> DataFrame:
-            per_drug = typed_reports(reports, *order, *HISTORY_INPUTS).groupBy("din").agg(*map(F.expr, aggregates))
-            return materialize(with_manufacturers(per_drug, dimension))
-
-        find_classes = partial(top_class_names, reports, periods, class_count)
-        self._histories, self._classes = concurrently(self._spark, [store_histories, find_classes])
+        # Grouping sets give a row per drug and, to find the most reported classes, a row per class.
+        typed = typed_reports(reports, *order, *HISTORY_INPUTS).selectExpr("*", "atc_description AS counted_class")
+        groups = typed.groupingSets([["din"], ["counted_class"]] if periods else [["din"]], "din", "counted_class")
+        totals = groups.agg(*map(F.expr, ["grouping(din) = 0 AS is_drug", _past_counts(periods), *aggregates]))
+        stored = materialize(with_manufacturers(totals, dimension))
+        per_class = stored.selectExpr("counted_class AS atc_description", "past_counts")
+        self._histories = stored.where("is_drug")
+        self._classes = _class_names(_rank_classes(per_class, class_count), len(periods))
 
     def classes(self, period: int = 0) -> tuple[str, ...]:
         """The classes with a bucket of their own at a cutoff, in code point order."""
         return self._classes[period]
 
     def training(self, period: int = 0) -> FeatureSet:
-        """The features at a cutoff. ``label`` is 1 if the drug has a later report of any type."""
+        """The features at a cutoff. ``label`` is 1 if the drug has a later report that the period counts."""
         past = self._histories.selectExpr("din", "manufacturer_count", f"past_{period}.*", f"label_{period} AS label")
         rows = history_features(past.where("report_count > 0"), self.classes(period), self._periods[period].cutoff)
         return FeatureSet(rows, self.classes(period))

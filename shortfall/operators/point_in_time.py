@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortfall.operators.catalog import build_dimension, with_din
+from shortfall.operators.catalog import build_dimension
 from shortfall.operators.features import (
     HISTORY_INPUTS,
     FeatureSet,
@@ -20,56 +20,81 @@ from shortfall.operators.features import (
     top_class_names,
     with_manufacturers,
 )
-from shortfall.operators.joins import lookup
-from shortfall.operators.reports import label_later_reports, split_by_time
-from shortfall.operators.versions import VERSION_ORDER, all_versions
+from shortfall.operators.grouping import union_all
+from shortfall.operators.market import with_market_status
+from shortfall.operators.reports import label_later_reports, split_by_time, typed_reports
 from shortfall.runtime import materialize
+from shortfall.sources.schemas import SchemaError
 
+# Where a version comes from, in the order that decides between versions of the same time.
+_ARCHIVED, _STORED, _DELIVERED = range(3)
 
-def report_states(reports: DataFrame, updates: DataFrame, cutoff: datetime) -> DataFrame:
-    """Per report, its ``earliest`` and ``latest`` version, and the one ``known`` at the cutoff if it was kept."""
+
+def report_states(
+    reports: DataFrame, updates: DataFrame, archive: DataFrame, filings: DataFrame, cutoff: datetime
+) -> DataFrame:
+    """Per report, its ``earliest`` and ``latest`` version, the one ``known`` at the cutoff, and what dates its filing.
+
+    ``known`` is null if no version from before the cutoff was kept, and ``latest`` if the report was withdrawn.
+    """
     columns = (*HISTORY_INPUTS, "end_time")
-    state, order = F.struct(*columns), F.struct(*VERSION_ORDER)
-    return (
-        all_versions(reports, updates, *columns)
-        .groupBy("id")
-        .agg(
-            F.max_by(state, F.when(F.col("updated_at") < cutoff, order)).alias("known"),
-            F.min_by(state, order).alias("earliest"),
-            F.max_by(F.struct("din", "start_time"), order).alias("latest"),
-        )
+
+    def versions(rows: DataFrame, origin: int, entry: str, received: str = "timestamp(NULL)") -> DataFrame:
+        marked = rows.withColumns({"origin": F.lit(origin), "entry": F.expr(entry), "received": F.expr(received)})
+        return typed_reports(marked, "id", "updated_at", "origin", "entry", "received", *columns)
+
+    every_version = union_all(
+        [
+            versions(archive, _ARCHIVED, "archive_id"),
+            versions(reports, _STORED, "0L"),
+            versions(updates, _DELIVERED, "update_id", "received_at"),
+        ]
     )
+    state, order, origin = F.struct(*columns), F.struct("updated_at", "origin", "entry"), F.col("origin")
+    states = every_version.groupBy("id").agg(
+        F.max_by(state, F.when(F.col("updated_at") < cutoff, order)).alias("known"),
+        F.min_by(state, order).alias("earliest"),
+        F.max_by(F.struct("din", "start_time"), F.when(origin != _ARCHIVED, order)).alias("latest"),
+        F.bool_or(origin != _DELIVERED).alias("was_downloaded"),
+        F.min(F.when(origin == _STORED, F.col("updated_at")).otherwise(F.col("received"))).alias("first_seen"),
+    )
+    return states.join(filings, "id", "left")
 
 
 def reports_as_of(states: DataFrame, cutoff: datetime) -> DataFrame:
     """The reports that had been filed by the cutoff, as they stood then.
 
-    Ids rise in filing order, so a report was filed if it or a higher id has a version from
-    before the cutoff. Where its own version from then is lost, leaving it out would drop exactly
-    the shortages that were still running. Its earliest version is rolled back instead: it is
-    resolved only if it had ended, and its severity is unknown.
+    The register's ``filed_at`` decides. Without one, a report was filed if it had been seen by then,
+    or if it is in the download and a higher id was filed, as ids rise in filing order. The dates that
+    delivered and archived versions give themselves never count for this, since they can be backdated.
+
+    Where a report's version from then is lost, leaving it out would drop exactly the shortages
+    that were still running. Its earliest version stands in, resolved only if it had ended. Severity
+    has no date and stays as it is, so that a later touch of a report does not change it.
     """
-    last_filed = states.where("known IS NOT NULL").agg(F.max("id")).scalar()
+    registered, seen = F.col("filed_at") < cutoff, F.col("first_seen") < cutoff
+    highest_ids = (F.max(F.when(condition, F.col("id"))) for condition in (registered, seen))
+    count, dated, last_filed = states.agg(F.count("*"), F.count("known"), F.coalesce(*highest_ids)).first()
+    if count and (not dated or last_filed is None):
+        raise SchemaError(f"The state at {cutoff} cannot be recovered: no report has an updated_at before it")
+    inferred = seen | (F.col("was_downloaded") & (F.col("id") <= F.lit(last_filed)))
     had_ended = F.coalesce(F.col("earliest.end_time") < cutoff, F.lit(False))
-    rolled_back = F.col("earliest").withField("resolved", had_ended).withField("tier_3", F.expr("boolean(NULL)"))
-    filed = states.where(F.col("id") <= last_filed)
-    return filed.withColumn("state", F.coalesce("known", rolled_back)).select("id", "state.*").drop("end_time")
+    state = F.coalesce("known", F.col("earliest").withField("resolved", had_ended))
+    filed = states.where(F.coalesce(registered, inferred))
+    return filed.withColumn("state", state).select("id", "state.*").drop("end_time")
 
 
-def training_set_as_of(
-    reports: DataFrame, updates: DataFrame, products: DataFrame, ingredients: DataFrame, cutoff: datetime
-) -> FeatureSet:
-    """The usual training columns, with features from the state at the cutoff and labels from the latest state.
+def dimension_as_of(products: DataFrame, ingredients: DataFrame, periods: DataFrame, cutoff: datetime) -> DataFrame:
+    """The drugs that had entered the market by the cutoff, with the makers that were on it then."""
+    entered = materialize(with_market_status(products, periods, cutoff).where("has_entered"))
+    return build_dimension(entered, ingredients, supplying=entered.where("on_market"))
 
-    The catalogue has no dates. A product counts as on the market if a report had named its DIN
-    by the cutoff, which makes ``manufacturer_count`` a lower bound that later products cannot raise.
-    """
-    states = materialize(report_states(reports, updates, cutoff))
-    filed = reports_as_of(states, cutoff)
-    past, _ = split_by_time(filed, cutoff)
-    [classes] = top_class_names(past, [Period(cutoff)])
 
-    on_market = lookup(with_din(products), filed.select("din").distinct(), ["din"], "left_semi")
-    history = with_manufacturers(drug_history(past), build_dimension(materialize(on_market), ingredients))
+def training_set_as_of(states: DataFrame, dimension: DataFrame, cutoff: datetime) -> FeatureSet:
+    """The usual training columns, with features from the state at the cutoff and labels from the latest state."""
+    states = materialize(states)
+    past, _ = split_by_time(reports_as_of(states, cutoff), cutoff)
+    [classes] = top_class_names(past, [Period(cutoff)])
+    history = with_manufacturers(drug_history(past), dimension)
     labelled = materialize(label_later_reports(history, states.select("latest.*"), cutoff))
     return FeatureSet(history_features(labelled, classes, cutoff), classes)

@@ -51,7 +51,7 @@ def substitutes(products: DataFrame, ingredients: DataFrame, short_dins: DataFra
 
     Those are summed up per recipe before the join, so no pairs of drugs are formed.
     """
-    with_recipe = lookup(first_products(products), recipes(ingredients), ["drug_code"], "inner")
+    with_recipe = first_products(products).join(recipes(ingredients), "drug_code")
     drugs = materialize(_mark_short(with_recipe, short_dins))
     kind = ["recipe", "ingredient_count", "drug_class"]
     available = (

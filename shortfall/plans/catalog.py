@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from shortfall.operators.catalog import count_manufacturers, first_ingredients, ingredient_suppliers
 from shortfall.operators.companies import resolve_names, with_canonical_names
-from shortfall.operators.joins import lookup
 from shortfall.operators.quality import catalog_issues
 from shortfall.operators.supply import ingredient_groups
 from shortfall.plans.inputs import Inputs
@@ -21,7 +20,7 @@ def primary_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gives every product the ingredient that it lists first, which decides its manufacturer count."""
     inputs = Inputs(spark, data_dir)
     products = inputs.products.select("drug_code", "brand_name")
-    return lookup(products, first_ingredients(inputs.ingredients), ["drug_code"])
+    return products.join(first_ingredients(inputs.ingredients), "drug_code", "left")
 
 
 def drug_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

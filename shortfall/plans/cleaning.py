@@ -67,8 +67,8 @@ def combined_reports(
     first product without one, as they would in a pandas merge.
     """
     inputs = Inputs(spark, data_dir)
-    dimension = build_dimension(inputs.products, inputs.ingredients, keep_null_din=match_null_din)
-    combined = materialize(combine(inputs.reports, dimension, match_null_din))
+    dimension = materialize(build_dimension(inputs.products, inputs.ingredients, keep_null_din=match_null_din))
+    combined = combine(inputs.reports, dimension, match_null_din)
     JobOutput(spark, output_dir).save_csv("combined", combined)
     return combined
 

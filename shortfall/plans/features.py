@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shortfall.model.experiments import HOLDOUT_PERCENT, hash_bucket
 from shortfall.model.inputs import Design, input_matrix
-from shortfall.operators.features import NUMERIC_FEATURES, DrugHistories, Period, top_class_names, top_classes
+from shortfall.operators.features import NUMERIC_FEATURES, DrugHistories, Period, top_classes
 from shortfall.operators.findings import label_rates
 from shortfall.operators.grouping import union_all
-from shortfall.operators.point_in_time import training_set_as_of
+from shortfall.operators.point_in_time import dimension_as_of, report_states, training_set_as_of
 from shortfall.operators.reports import DEFAULT_CUTOFF, distinct_reports, split_by_time, typed_reports
 from shortfall.operators.statistics import correlations, drift
 from shortfall.operators.timeline import history_before
 from shortfall.plans.inputs import Inputs
 from shortfall.runtime import concurrently
+from shortfall.sources.schemas import MARKET_PERIODS, REPORT_ARCHIVE, REPORT_FILINGS
 
 CUTOFF_YEARS = (2020, 2021, 2022, 2023, 2024)
 LABEL_YEARS = 2
@@ -36,9 +37,8 @@ def training_set(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_
 def current_drug_features(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Builds each reported drug's features over its whole history. The cutoff only picks the classes."""
     inputs = Inputs(spark, data_dir)
-    find_classes = partial(top_class_names, inputs.reports, [Period(cutoff)])
-    [classes], histories = concurrently(spark, [find_classes, inputs.whole_histories])
-    return histories.current(classes)
+    histories = DrugHistories(inputs.reports, inputs.dimension, [Period(cutoff)], with_current=True)
+    return histories.current(histories.classes())
 
 
 def training_matrix(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
@@ -68,10 +68,14 @@ def rolling_training_sets(
 def leak_free_training_set(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Builds the training set from reports, flags and manufacturers as they stood at the cutoff.
 
-    It has the columns of ``training_set``. ``operators.point_in_time`` tells how that state is recovered.
+    It has the columns of ``training_set``. ``operators.point_in_time`` tells how that state is recovered,
+    with the help of ``report_archive``, ``report_filings`` and ``market_periods`` where the folder has them.
     """
     inputs = Inputs(spark, data_dir)
-    return training_set_as_of(inputs.reports, inputs.report_updates, inputs.products, inputs.ingredients, cutoff).rows
+    archive, filings, periods = map(inputs.if_present, (REPORT_ARCHIVE, REPORT_FILINGS, MARKET_PERIODS))
+    states = report_states(inputs.reports, inputs.report_updates, archive, filings, cutoff)
+    dimension = dimension_as_of(inputs.products, inputs.ingredients, periods, cutoff)
+    return training_set_as_of(states, dimension, cutoff).rows
 
 
 def history_at_each_report(spark: SparkSession, data_dir: str) -> DataFrame:

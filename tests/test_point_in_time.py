@@ -1,64 +1,115 @@
 """The training set from what was known at the cutoff."""
 
+import pytest
+
 from shortfall.operators.reports import DEFAULT_CUTOFF
 from shortfall.plans.features import leak_free_training_set, training_set
-from tests.support import listed_ingredients, product, report, stored_rows, update, utc, values_of, write_tables
+from shortfall.sources.schemas import SchemaError
+from tests.support import (
+    listed_ingredients,
+    product,
+    report,
+    stored_rows,
+    update,
+    utc,
+    values_of,
+    write_part,
+    write_tables,
+)
 
 BEFORE, AFTER = utc(2023, 12, 1), utc(2024, 6, 1)
+SEVERE_AND_OVER = {"resolved": True, "tier_3": True}
+FIGURES = ("din", "resolved_rate", "prior_tier3_count", "manufacturer_count", "label")
 
 
-def test_features_show_the_state_at_the_cutoff(spark, tmp_path):
-    severe_and_over = {"resolved": True, "tier_3": True}
-    folder = write_tables(
-        tmp_path,
-        reports=[
+def test_the_download_and_its_updates_alone_give_the_state_at_the_cutoff(spark, tmp_path):
+    tables = {
+        "reports": [
             # Over before the cutoff, and corrected to another drug after it.
-            report(1, "1", "2023-01-01", "2023-02-01", updated_at=BEFORE, **severe_and_over),
+            report(1, "1", "2023-01-01", "2023-02-01", updated_at=BEFORE, **SEVERE_AND_OVER),
             # Open at the cutoff, as an old version shows.
-            report(2, "2", "2023-01-01", "2024-03-01", updated_at=AFTER, **severe_and_over),
-            # Open at the cutoff, and over before it, each without a version from then.
-            report(3, "3", "2023-01-01", "2024-03-01", updated_at=AFTER, **severe_and_over),
-            report(4, "4", "2023-01-01", "2023-03-01", updated_at=None, **severe_and_over),
+            report(2, "2", "2023-01-01", "2024-03-01", updated_at=AFTER, **SEVERE_AND_OVER),
+            # Open at the cutoff, and over before it. Both were touched later, and stay severe.
+            report(3, "3", "2023-01-01", "2024-03-01", updated_at=AFTER, **SEVERE_AND_OVER),
+            report(4, "4", "2023-01-01", "2023-02-01", updated_at=AFTER, **SEVERE_AND_OVER),
             # The last one filed before the cutoff, then one filed afterwards with an old start.
             report(5, "5", "2023-11-01", updated_at=BEFORE, resolved=False),
             report(6, "6", "2023-01-01", updated_at=AFTER),
         ],
-        report_updates=[
+        "report_updates": [
             update(1, 1, "99", AFTER, "2023-01-01"),
-            update(2, 2, "2", BEFORE, "2023-01-01", resolved=False, tier_3=True),
+            update(2, 2, "2", BEFORE, "2023-01-01", resolved=False, tier_3=False),
             update(3, 7, "5", AFTER, "2024-05-01"),
+            # Backdated, which admits neither itself nor report 6.
+            update(4, 8, "8", BEFORE, "2023-01-01"),
+        ],
+        "products": [product(1, "1", "Acme"), product(2, "2", "Birch"), product(3, "77", "Never reported")],
+        "ingredients": listed_ingredients((1, "ALPHA"), (2, "ALPHA"), (3, "ALPHA")),
+    }
+    for name, rows in tables.items():
+        write_part(tmp_path, name, rows)
+    leak_free = leak_free_training_set(spark, str(tmp_path))
+    assert leak_free.dtypes == training_set(spark, str(tmp_path)).dtypes
+    assert values_of(leak_free, *FIGURES) == [
+        ("1", 1.0, 1, 3.0, 0),
+        ("2", 0.0, 0, 3.0, 0),
+        ("3", 0.0, 1, 3.0, 0),
+        ("4", 1.0, 1, 3.0, 0),
+        ("5", 0.0, 0, 3.0, 1),
+    ]
+
+
+def test_the_register_the_archive_and_market_periods_decide_where_they_know(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        reports=[report(id, str(id), "2023-01-01", updated_at=AFTER, **SEVERE_AND_OVER) for id in (1, 2, 4, 5)],
+        report_archive=[
+            report(1, "1", "2023-01-01", archive_id=1, updated_at=BEFORE, resolved=False, tier_3=False),
+            # Withdrawn since, and backdated to before its filing.
+            report(3, "3", "2023-01-01", archive_id=2, updated_at=BEFORE, resolved=True),
+            report(4, "4", "2023-01-01", archive_id=3, updated_at=BEFORE),
+        ],
+        report_filings=[{"id": id, "filed_at": at} for id, at in [(1, BEFORE), (3, BEFORE), (4, DEFAULT_CUTOFF)]],
+        products=[product(1, "1", "Left"), product(2, "2", "Stayed"), product(3, "3", "New"), product(4, "4", "Old")],
+        ingredients=listed_ingredients(*((code, "ALPHA") for code in (1, 2, 3, 4))),
+        market_periods=[
+            {"drug_code": 1, "left_at": DEFAULT_CUTOFF},
+            {"drug_code": 2, "entered_at": BEFORE, "left_at": AFTER},
+            {"drug_code": 3, "entered_at": AFTER},
         ],
-        products=[product(1, "1", "Acme"), product(2, "2", "Birch"), product(6, "6", "Newcomer")],
-        ingredients=listed_ingredients((1, "ALPHA"), (2, "ALPHA"), (6, "ALPHA")),
     )
-    leak_free = leak_free_training_set(spark, folder)
-    assert leak_free.dtypes == training_set(spark, folder).dtypes
-    assert values_of(leak_free, "din", "resolved_rate", "prior_tier3_count", "manufacturer_count", "label") == [
-        ("1", 1.0, 1, 2.0, 0),
+    assert values_of(leak_free_training_set(spark, folder), *FIGURES) == [
+        ("1", 0.0, 0, 2.0, 0),
         ("2", 0.0, 1, 2.0, 0),
-        ("3", 0.0, 0, 2.0, 0),
-        ("4", 1.0, 0, 2.0, 0),
-        ("5", 0.0, 0, 2.0, 1),
+        ("3", 1.0, 0, 2.0, 0),
     ]
 
 
+def test_reports_without_dates_of_change_are_refused(spark, tmp_path):
+    with pytest.raises(SchemaError, match="updated_at"):
+        leak_free_training_set(spark, write_tables(tmp_path, reports=[report(1, "1", "2023-01-01")]))
+
+
 def test_nothing_that_happens_later_moves_a_feature(spark, small_dir, tmp_path):
-    tables = {name: stored_rows(small_dir, name) for name in ("reports", "report_updates", "products", "ingredients")}
-    reports, ingredients, later, fresh = tables["reports"], tables["ingredients"], utc(2030, 1, 1), 10**12
+    names = "reports report_updates report_archive report_filings products ingredients market_periods".split()
+    tables = {name: stored_rows(small_dir, name) for name in names}
+    reports, later, fresh = tables["reports"], utc(2030, 1, 1), 10**12
+    archived = {row["id"] for row in tables["report_archive"] if (row["updated_at"] or later) < DEFAULT_CUTOFF}
 
     def with_flipped_flags(row):
+        flags = ("resolved", "tier_3") if row["id"] in archived else ("resolved",)
         changed_since = row["updated_at"] and row["updated_at"] >= DEFAULT_CUTOFF
-        return row | {"resolved": not row["resolved"], "tier_3": not row["tier_3"]} if changed_since else row
+        return row | {flag: not row[flag] for flag in flags} if changed_since else row
 
-    corrections = [update(fresh + row["id"], row["id"], "1", later, "2020-01-01", tier_3=True) for row in reports]
-    late_filings = [row | {"id": fresh + row["id"], "updated_at": later} for row in reports]
-    future = write_tables(
-        tmp_path,
-        reports=[*map(with_flipped_flags, reports), *late_filings],
-        report_updates=tables["report_updates"] + corrections,
-        products=[*tables["products"], product(fresh, str(fresh), "Newcomer")],
-        ingredients=ingredients + [row | {"seq": fresh + row["seq"], "drug_code": fresh} for row in ingredients],
-    )
+    additions = {
+        "reports": [row | {"id": fresh + row["id"], "updated_at": later} for row in reports],
+        "report_updates": [update(fresh + row["id"], row["id"], "1", later, "2020-01-01") for row in reports],
+        "products": [product(fresh, str(fresh), "Newcomer")],
+        "ingredients": [row | {"seq": fresh + row["seq"], "drug_code": fresh} for row in tables["ingredients"]],
+        "market_periods": [{"drug_code": fresh, "entered_at": later}],
+    }
+    tables["reports"] = list(map(with_flipped_flags, reports))
+    future = write_tables(tmp_path, **{name: rows + additions.get(name, []) for name, rows in tables.items()})
     features, future_features = (
         values_of(leak_free_training_set(spark, folder).drop("label")) for folder in (small_dir, future)
     )
