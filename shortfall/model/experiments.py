@@ -64,13 +64,16 @@ def _aucs(scored: DataFrame) -> dict[tuple[int, int], float]:
     return {(row.part, row.model): row.auc for row in measured.collect()}
 
 
-def evaluate_holdout(training: DataFrame) -> DataFrame:
-    """One row with the sizes of the split, and the quality on held-out drugs of a fit on the others."""
+def evaluate_holdout(training: DataFrame, model: RiskModel | None = None) -> DataFrame:
+    """One row with the sizes of the split, and the quality on held-out drugs of a fit on the others.
+
+    ``model`` is that fit, if it has been made already.
+    """
     spark = training.sparkSession
     train, test = split_holdout(training)
     groups = describe_buckets(training, is_held_out().alias("held_out"))
     design, held_out = (Design.pool([group for group in groups if group.held_out == side]) for side in (False, True))
-    scored = _score_with_each(test, [_fit(train, design)])
+    scored = _score_with_each(test, [model or _fit(train, design)])
     rates = with_rates(confusion_counts(scored)).select("recall", "precision", "accuracy")
     test_rates, aucs = concurrently(spark, [rates.first, partial(_aucs, scored)])
     return small_table(

@@ -5,12 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortfall.functions.times import days_between, utc_date
+from shortfall.functions.times import MICROS_PER_DAY, days_between, utc_date
 from shortfall.operators.catalog import enrich_reports
 from shortfall.operators.features import Period
 from shortfall.operators.grouping import with_share
 from shortfall.operators.ranking import top_rows
 from shortfall.operators.reports import IS_DISCONTINUATION, IS_SHORTAGE, distinct_reports, shortages, typed_reports
+from shortfall.operators.statistics import exact_quantiles
+from shortfall.runtime import materialize
 
 MANUFACTURER_BAND = """CASE WHEN manufacturer_count >= 5 THEN '5+'
                             WHEN manufacturer_count >= 2 THEN '2-4'
@@ -76,6 +78,44 @@ def share_by_class(reports: DataFrame) -> DataFrame:
     return _shares(per_drug, "atc_description")
 
 
+def class_representation(reports: DataFrame) -> DataFrame:
+    """Per class, its share of the shortages over its share of the reported drugs. A drug has its first known class."""
+    per_class = (
+        distinct_reports(reports, "din", "report_type", "atc_description")
+        .groupBy("din")
+        .agg(
+            F.expr("min_by(atc_description, id) FILTER (WHERE atc_description IS NOT NULL) AS atc_description"),
+            F.expr(f"count_if({IS_SHORTAGE}) AS shortages"),
+        )
+        .where("din IS NOT NULL AND atc_description IS NOT NULL")
+        .groupBy("atc_description")
+        .agg(F.expr("count(*) AS drug_count"), F.expr("sum(shortages) AS shortage_count"))
+    )
+    shares = with_share(with_share(per_class, "drug_count", "drug_share"), "shortage_count", "shortage_share")
+    return shares.withColumn("representation_ratio", F.expr("shortage_share / drug_share"))
+
+
+def advance_notice(reports: DataFrame, filings: DataFrame) -> DataFrame:
+    """Per start year and severity, how many shortages were filed before they began, and the exact median notice."""
+    keys = ["start_year", "severe"]
+    started = shortages(reports, "start_time", "tier_3").where("start_time IS NOT NULL")
+    notices = materialize(
+        started.join(filings, "id", "left").select(
+            F.year(utc_date("start_time")).alias("start_year"),
+            F.expr("tier_3 IS TRUE AS severe"),
+            F.expr(f"(unix_micros(start_time) - unix_micros(filed_at)) / {MICROS_PER_DAY} AS days"),
+        )
+    )
+    counts = notices.groupBy(*keys).agg(
+        F.expr("count(*) AS shortage_count"),
+        F.expr("count(days) AS dated_count"),
+        F.expr("count_if(days > 0) AS warned_count"),
+        F.expr("try_divide(count_if(days > 0), count(days)) AS warned_share"),
+    )
+    medians = exact_quantiles(notices.where("days IS NOT NULL"), keys, "days", {"median_notice_days": 0.5})
+    return counts.join(medians.drop("size", "mean"), keys, "left")
+
+
 def share_by_month(reports: DataFrame) -> DataFrame:
     """Shortages by the month of the year in which they start, for all twelve months."""
     started = shortages(reports, "start_time").where("start_time IS NOT NULL")

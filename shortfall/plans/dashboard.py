@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shortfall.operators.ranking import top_rows_per_group
+from shortfall.operators.ranking import top_rows, top_rows_per_group
 from shortfall.operators.scores import (
     ANY_CLASS,
     DISPLAY_TITLES,
@@ -10,6 +10,7 @@ from shortfall.operators.scores import (
     by_risk,
     class_options,
     filter_scores,
+    headline_figures,
     match_settings,
     rank_by_risk,
     summarize_settings,
@@ -52,6 +53,25 @@ def explore_example_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore_scores(spark, data_dir, search="éth|forte", min_risk=30)
 
 
+def dashboard_overview(
+    spark: SparkSession,
+    data_dir: str,
+    search: str = "",
+    therapeutic_class: str = ANY_CLASS,
+    min_risk: float = 0,
+    count: int = TOP_COUNT,
+) -> DataFrame:
+    """Gives the headline figures, at position 0, and the chart of the 15 highest risks for typed controls."""
+    shown = filter_scores(Inputs(spark, data_dir).published_scores, search, therapeutic_class, min_risk)
+    chart = top_rows(shown, by_risk(), count, "position").select("position", "din", "brand_name", "risk_percent")
+    return headline_figures(shown).selectExpr("0 AS position", "*").unionByName(chart, allowMissingColumns=True)
+
+
+def example_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shows ``dashboard_overview`` at work: a name search within one class, from 20% risk up."""
+    return dashboard_overview(spark, data_dir, "éth|ine|ol|forte", "LEBMIVIN RECEPTOR BLOCKERS", min_risk=20)
+
+
 def dashboard_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gives the three headline figures for each saved filter setting: drugs shown, mean risk and high risks."""
     inputs = Inputs(spark, data_dir)

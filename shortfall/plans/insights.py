@@ -39,6 +39,17 @@ def shortage_class_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.share_by_class(Inputs(spark, data_dir).reports)
 
 
+def class_over_representation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shows which therapeutic classes have more shortages than their share of the reported drugs suggests."""
+    return findings.class_representation(Inputs(spark, data_dir).reports)
+
+
+def shortage_advance_notice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures how often, and how long, shortages are filed before they start."""
+    inputs = Inputs(spark, data_dir)
+    return findings.advance_notice(inputs.reports, inputs.report_filings)
+
+
 def yearly_report_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts each year's shortages, discontinuations, affected drugs and newly affected drugs."""
     return findings.volume_by_year(Inputs(spark, data_dir).reports)

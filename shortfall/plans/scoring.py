@@ -1,15 +1,17 @@
 """Jobs that train the risk model and score drugs with it."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shortfall.model.experiments import evaluate_holdout, is_held_out
 from shortfall.model.risk_model import RiskModel
 from shortfall.model.training import train_model
 from shortfall.operators.catalog import combine
-from shortfall.operators.features import DrugHistories, Period
-from shortfall.operators.reports import DEFAULT_CUTOFF
+from shortfall.operators.features import DrugHistories, FeatureSet, Period
+from shortfall.operators.reports import DEFAULT_CUTOFF, IS_SHORTAGE
 from shortfall.operators.scores import by_risk, compare_scores, rank_by_risk
 from shortfall.plans.inputs import Inputs
 from shortfall.runtime import concurrently, materialize, small_table
@@ -17,6 +19,7 @@ from shortfall.sources.output import JobOutput
 from shortfall.sources.schemas import PUBLISHED_SCORES, SAVED_MODEL
 
 EXPLAINED_INPUTS = 3
+FORECAST_END = datetime(2026, 1, 1, tzinfo=UTC)
 
 
 def risk_scores(
@@ -44,6 +47,40 @@ def risk_scores(
     return scores
 
 
+def new_shortage_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: datetime = DEFAULT_CUTOFF,
+    label_end: datetime = FORECAST_END,
+) -> DataFrame:
+    """Predicts a new shortage, not just any later report: trains, tests on held-out drugs and scores every drug.
+
+    The label is a shortage that starts from the cutoff up to ``label_end``. Training drugs also get
+    their ``split`` and their score at the cutoff. Saves ``saved_model.parquet``, the test figures
+    as ``holdout_metrics.parquet`` and, highest risk first, ``published_scores.csv``.
+    """
+    inputs = Inputs(spark, data_dir)
+    period = Period(cutoff, label_end, label_reports=IS_SHORTAGE)
+    histories = DrugHistories(inputs.reports, inputs.dimension, [period], with_current=True)
+    training, current = concurrently(spark, [histories.training, partial(histories.current, histories.classes())])
+    model = train_model(FeatureSet(training.rows.where(~is_held_out()), training.classes))
+    scores = model.score(current).select(*PUBLISHED_SCORES.columns)
+
+    output = JobOutput(spark, output_dir)
+    concurrently(
+        spark,
+        [
+            partial(output.save_table, SAVED_MODEL.name, model.to_table(spark)),
+            partial(output.save_csv, PUBLISHED_SCORES.name, scores.orderBy(by_risk())),
+            lambda: output.save_table("holdout_metrics", evaluate_holdout(training.rows, model)),
+        ],
+    )
+    split = F.when(is_held_out(), "test").otherwise("train")
+    at_cutoff = training.rows.select("din", split.alias("split"), "label", model.risk_score().alias("cutoff_score"))
+    return at_cutoff.join(scores.select("din", "risk_score"), "din", "right")
+
+
 def train_risk_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shortfall.operators import spells
 from shortfall.operators.catalog import first_ingredients, first_products
 from shortfall.operators.joins import lookup
+from shortfall.operators.market import supply_timeline
 from shortfall.operators.reports import shortages
 from shortfall.operators.supply import substitutes, supply_exposure
 from shortfall.operators.timeline import SPILLOVER_DAYS, forerunners
@@ -43,6 +44,12 @@ def ingredient_supply_exposure(spark: SparkSession, data_dir: str, moment: datet
     return supply_exposure(inputs.products, inputs.ingredients, spells.drugs_short_at(inputs.reports, moment))
 
 
+def ingredient_supply_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traces how many manufacturers had each ingredient on the market, as stretches of time with one count."""
+    inputs = Inputs(spark, data_dir)
+    return supply_timeline(inputs.products, inputs.ingredients, inputs.market_periods)
+
+
 def substitute_products(spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_MOMENT) -> DataFrame:
     """Finds, for each drug in shortage at a moment, the available drugs with the same active ingredients."""
     inputs = Inputs(spark, data_dir)
@@ -52,6 +59,6 @@ def substitute_products(spark: SparkSession, data_dir: str, moment: datetime = D
 def shortage_spillover(spark: SparkSession, data_dir: str, days: int = SPILLOVER_DAYS) -> DataFrame:
     """Counts, for each shortage, the recent shortages of other drugs with the same primary ingredient."""
     inputs = Inputs(spark, data_dir)
-    drugs = lookup(first_products(inputs.products), first_ingredients(inputs.ingredients), ["drug_code"], "inner")
+    drugs = first_products(inputs.products).join(first_ingredients(inputs.ingredients), "drug_code")
     started = shortages(inputs.reports, "din", "start_time").where("start_time IS NOT NULL")
     return forerunners(lookup(started, drugs.select("din", "primary_ingredient"), ["din"], "inner"), days)

@@ -36,6 +36,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "published_scores": maker.scores(),
         "saved_model": maker.model(),
         "dashboard_filters": maker.filters(),
+        "market_periods": maker.market_periods(),
+        "report_filings": maker.filings(),
     }
 
 
@@ -216,3 +218,17 @@ class _Maker(random.Random):
             }
             for filter_id in range(40)
         ]
+
+    def moment(self, first_day, last_day):
+        return None if self.random() < 0.2 else utc(2024, 1, 1) + timedelta(days=30 * self.randint(first_day, last_day))
+
+    def market_periods(self):
+        codes = [None, *range(210, 20, -1)]
+        rows = [
+            {"drug_code": self.skewed(codes), "entered_at": self.moment(-9, 3), "left_at": self.moment(-6, 6)}
+            for _ in range(400)
+        ]
+        return self.with_repeats(rows)
+
+    def filings(self):
+        return [{"id": 2**33 + id, "filed_at": self.moment(-70, 25)} for id in range(30, 520)]

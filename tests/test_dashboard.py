@@ -2,10 +2,10 @@
 
 import pytest
 
-from shortfall.operators.scores import match_settings
-from shortfall.plans.dashboard import dashboard_summaries, explore_scores
+from shortfall.operators.scores import filter_scores, match_settings
+from shortfall.plans.dashboard import dashboard_overview, dashboard_summaries, explore_scores
 from shortfall.plans.inputs import Inputs
-from tests.support import defined_rows, values_of, write_tables
+from tests.support import plan_of, settings, values_of, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -16,14 +16,14 @@ def folder(tmp_path_factory):
         ("10", None, None, 0.9),
         ("4", "éther", "A", None),
     ]
-    settings = [(1, None, None, 70), (2, "a{", None, None), (3, r"\p{Lu}TH", "A", None)]
+    saved = [(1, None, None, 70), (2, "a{", None, None), (3, r"\p{Lu}TH", "A", None)]
     return write_tables(
         tmp_path_factory.mktemp("dashboard"),
         published_scores=[
             dict(zip(("din", "brand_name", "atc_description", "risk_score"), drug, strict=True)) for drug in drugs
         ],
         dashboard_filters=[
-            dict(zip(("filter_id", "search_text", "selected_class", "min_risk"), row, strict=True)) for row in settings
+            dict(zip(("filter_id", "search_text", "selected_class", "min_risk"), row, strict=True)) for row in saved
         ],
     )
 
@@ -60,8 +60,21 @@ def test_an_invalid_search_is_an_error_when_typed_and_empty_when_saved(spark, fo
     assert summaries == [(1, 3, "83.3%", 2), (2, 0, "—", 0), (3, 1, "70.0%", 0)]
 
 
-def test_too_many_settings_to_inline_show_the_same_drugs(spark, awkward_dir):
-    inputs = Inputs(spark, awkward_dir)
-    shown = match_settings(inputs.published_scores, inputs.dashboard_filters, max_inlined=7)
-    expected = sorted((row["filter_id"], row["din"]) for row in defined_rows(awkward_dir, "shown_drugs"))
-    assert values_of(shown, "filter_id", "din") == expected
+def test_few_and_many_settings_use_the_same_plan(spark, awkward_dir):
+    scores, plans = Inputs(spark, awkward_dir).published_scores, []
+    for count in (24, 300):
+        controls = ("id AS filter_id", "string(id) || '|' AS search_text", "'All' AS selected_class", "0 AS min_risk")
+        shown = match_settings(scores, spark.range(count).selectExpr(*controls))
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            plans.append(plan_of(shown).partition("\n\n")[0])
+        assert shown.count() == count * filter_scores(scores, search="|").count()
+    assert plans[0] == plans[1]
+
+
+def test_typed_controls_give_the_headline_and_the_chart(spark, folder):
+    assert values_of(dashboard_overview(spark, folder, min_risk=70, count=2)) == [
+        (0, 3, pytest.approx(250 / 3), "83.3%", 2, None, None, None),
+        (1, None, None, None, None, "10", None, 90),
+        (2, None, None, None, None, "2", "ETHANOL", 90),
+    ]
+    assert values_of(dashboard_overview(spark, folder, search="no such drug")) == [(0, 0, None, "—", 0, *[None] * 3)]

@@ -10,6 +10,8 @@ FIXED_ROW_COUNTS = {
     "approx_feature_quantiles": 30,
     "backtest_risk_model": 3,
     "dashboard_class_options": 1,
+    "dashboard_overview": 1,
+    "example_overview": 1,
     "feature_ablation": 8,
     "feature_correlations": 21,
     "feature_drift": 6,
@@ -25,6 +27,7 @@ FIXED_ROW_COUNTS = {
 NEED_BOTH_LABELS = {
     "challenger_risk_model",
     "feature_importance",
+    "new_shortage_forecast",
     "refresh_from_downloads",
     "risk_scores",
     "train_risk_model",

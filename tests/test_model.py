@@ -8,14 +8,14 @@ import pytest
 
 from shortfall.model import experiments
 from shortfall.model.inputs import ModelInput, SingleLabelError
-from shortfall.model.risk_model import MAX_TERMS, RiskModel
+from shortfall.model.risk_model import RiskModel
 from shortfall.model.training import forest_scores, train_model
 from shortfall.operators.features import FeatureSet
 from shortfall.plans import evaluation, scoring
 from shortfall.plans.features import training_set
 from shortfall.runtime import small_table
 from tests import exact_model
-from tests.support import assert_same_rows, csv_rows, defined_rows, only, rows_of, utc, values_of
+from tests.support import assert_same_rows, csv_rows, defined_rows, only, rows_of, stored_rows, utc, values_of
 
 FIT_TOLERANCE = 1e-4
 FEATURES = ", ".join(f"{name} double" for name in exact_model.NUMERIC) + ", class_bucket string"
@@ -113,17 +113,48 @@ def test_scoring_survives_unseen_buckets_and_extreme_inputs(spark):
     assert scored == [(-1e300, 0), (0, 0.5), (4, pytest.approx(0.98201379)), (1e300, 1)]
 
 
-def test_the_largest_stored_model_scores_and_a_larger_one_is_refused(spark):
-    def stored(size):
-        inputs = tuple(ModelInput(f"class_{number}") for number in range(size))
-        return RiskModel(inputs, tuple(map(float, range(size))), intercept=0.5).to_table(spark)
-
-    features = small_table(spark, [(0.0,) * 6 + ("7", "1")], f"{FEATURES}, din string").coalesce(1)
-    model = RiskModel.from_table(stored(MAX_TERMS - 1))
-    assert values_of(model.score(features), "log_odds") == [(7.5,)]
-    assert values_of(model.explain(features, 1), "term", "contribution") == [("class_7", 7)]
-    with pytest.raises(ValueError, match="at most"):
-        RiskModel.from_table(stored(MAX_TERMS))
+@pytest.mark.parametrize("size", [0, 1000])
+def test_a_stored_model_of_any_size_scores_and_explains(spark, size):
+    inputs = (ModelInput("resolved_rate"), *(ModelInput(f"class_{number}", 0.25, 0.5) for number in range(size)))
+    model = RiskModel.from_table(RiskModel(inputs, (3.0, *map(float, range(size))), intercept=0.5).to_table(spark))
+    buckets = ["7", "999", "unseen"]
+    rows = [(1.0,) * 6 + (bucket, bucket) for bucket in buckets]
+    features = small_table(spark, rows, f"{FEATURES}, din string").coalesce(1)
+    log_odds, strongest = [], []
+    for bucket in buckets:
+        parts = {f"class_{number}": number * (1.5 if str(number) == bucket else -0.5) for number in range(size)}
+        ranked = sorted((parts | {"resolved_rate": 3}).items(), key=lambda part: -abs(part[1]))
+        log_odds.append((bucket, 0.5 + sum(value for _, value in ranked)))
+        strongest += [(bucket, place, *part) for place, part in enumerate(ranked[:3], start=1)]
+    assert values_of(model.score(features), "din", "log_odds") == log_odds
+    assert values_of(model.explain(features, 3), "din", "position", "term", "contribution") == strongest
+
+
+def test_the_forecast_learns_new_shortages_from_the_train_drugs_alone(spark, small_dir, training, tmp_path):
+    shortages = defined_rows(small_dir, "shortages")
+    short_again = {row["din"] for row in shortages if row["start_time"] and row["start_time"].year in (2024, 2025)}
+    relabelled = [row | {"label": int(row["din"] in short_again)} for row in training]
+    assert relabelled != training
+    train, test = exact_model.holdout(relabelled)
+    exact, current = exact_model.fit(train), defined_rows(small_dir, "current_drug_features")
+    at_cutoff = {
+        row["din"]: {"split": split, "label": row["label"], "cutoff_score": float(score)}
+        for split, rows in (("train", train), ("test", test))
+        for row, score in zip(rows, exact.scores(rows), strict=True)
+    }
+    untrained = dict.fromkeys(["split", "label", "cutoff_score"])
+    expected = [
+        {"din": row["din"]} | at_cutoff.get(row["din"], untrained) | {"risk_score": float(score)}
+        for row, score in zip(current, exact.scores(current), strict=True)
+    ]
+    forecast = rows_of(scoring.new_shortage_forecast(spark, small_dir, str(tmp_path)))
+    assert_same_rows(forecast, expected, FIT_TOLERANCE)
+
+    [metrics] = stored_rows(tmp_path, "holdout_metrics")
+    assert metrics["auc"] == pytest.approx(exact_model.auc(exact.scores(test), exact_model.labels(test)), abs=0.005)
+    ranked = sorted(forecast, key=lambda row: (-row["risk_score"], row["din"]))
+    assert [row["din"] for row in csv_rows(tmp_path / "published_scores.csv")] == [row["din"] for row in ranked]
+    assert len(stored_rows(tmp_path, "saved_model")) == len(exact.terms) + 1
 
 
 def test_feature_importance(spark, small_dir, training, tmp_path):

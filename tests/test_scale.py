@@ -5,13 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shortfall.operators.joins import lookup
+from shortfall.jobs import JOBS
+from shortfall.operators.joins import lookup, salted_lookup
 from shortfall.operators.ordered import OrderedGroups
 from shortfall.operators.timeline import history_before
 from shortfall.plans.dashboard import dashboard_top_risk, top_risk_per_class
 from shortfall.plans.insights import recurrence_rate
 from shortfall.plans.supply import daily_drugs_in_shortage
-from tests.support import plan_of, settings
+from tests.support import csv_rows, plan_of, settings, values_of
 
 # With these, a few thousand rows are treated as Spark would treat tables too large to broadcast.
 AS_IF_LARGE = {
@@ -40,6 +41,52 @@ def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, how, match_nulls)
         assert "skew=true" in plan_of(joined)
 
 
+def test_a_salted_join_deals_a_dominant_key_evenly_without_adaptive_execution(spark):
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        pages = spark.range(30_000).selectExpr("if(id % 3 = 0, id % 50, 0) AS pull_id", "id * 100 AS page_offset")
+        joined = salted_lookup(pages, pages.groupBy("pull_id").count(), ["pull_id"], by="page_offset", how="inner")
+        assert largest_partition_share(joined) < 0.1
+
+
+def test_pages_meet_their_download_only_in_salted_joins(spark, small_dir):
+    with settings(spark, AS_IF_LARGE):
+        joins = re.findall(r"Left keys.*", plan_of(JOBS["report_pull_restart_points"](spark, small_dir)))
+    assert len(joins) > 2 and all("_salt" in keys for keys in joins[:-1])
+
+
+@pytest.fixture
+def plans_run(spark, monkeypatch):
+    """The plan of every action from now on."""
+    frame_type, plans = type(spark.range(1)), []
+
+    def recorded(action):
+        return lambda frame: plans.append(plan_of(frame)) or action(frame)
+
+    for name in ("checkpoint", "collect"):
+        monkeypatch.setattr(frame_type, name, recorded(getattr(frame_type, name)))
+    monkeypatch.setattr(frame_type, "write", property(recorded(frame_type.write.fget)))
+    return plans
+
+
+@pytest.mark.parametrize(
+    ("name", "scans"), [("training_set", 1), ("current_drug_features", 1), ("train_risk_model", 1), ("risk_scores", 2)]
+)
+def test_features_take_one_scan_of_the_reports(spark, small_dir, plans_run, name, scans):
+    JOBS[name](spark, small_dir).collect()
+    assert len(re.findall(r"Location: .*/reports\.parquet", "".join(plans_run))) == scans
+
+
+def test_catalogue_bodies_are_never_shuffled(spark, small_dir, plans_run):
+    JOBS["ingest_catalog"](spark, small_dir).collect()
+    assert not re.findall(r"Exchange\nInput .*body#", "".join(plans_run))
+
+
+def test_the_score_file_is_in_order_without_broadcasts(spark, small_dir, tmp_path):
+    with settings(spark, AS_IF_LARGE):
+        ranked = values_of(JOBS["risk_scores"](spark, small_dir, str(tmp_path)), "risk_rank", "din")
+    assert list(enumerate((row["din"] for row in csv_rows(tmp_path / "published_scores.csv")), start=1)) == ranked
+
+
 def test_a_single_group_is_shared_among_all_tasks(spark, many_partitions):
     rows = spark.range(40_000).selectExpr("'hot' AS key", "id")
     totals = OrderedGroups.of(rows, ["key"], ["id"]).preceding(sum={"before": "1"}).rows()
