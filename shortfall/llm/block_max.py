@@ -31,7 +31,7 @@ class BlockMaxIndex:
         terms = np.concatenate([np.empty(0, np.int64), *(vector.terms for vector in vectors)])
         by_term = np.argsort(terms, kind="stable")
         sizes = [len(vector.terms) for vector in vectors]
-        self._vectors = np.repeat(np.arange(len(vectors), dtype=np.int32), sizes)[by_term]
+        self._vectors = np.repeat(np.arange(len(vectors)), sizes)[by_term]
         self._weights = np.concatenate([[], *(vector.weights for vector in vectors)])[by_term]
 
         # A segment is the part of one term's list that lies in one block.
@@ -51,18 +51,23 @@ class BlockMaxIndex:
         blocks = self._blocks[segments]
         bounds = np.bincount(blocks, factors * self._maxima[segments], self._n_blocks).round(_DECIMALS)
         waiting, at_once = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)], 2
+        floor = 0.0
         while len(waiting):
-            chosen = np.isin(blocks, waiting[:at_once], kind="table")
+            is_next = np.zeros(self._n_blocks, bool)
+            is_next[waiting[:at_once]] = True
+            chosen = np.flatnonzero(is_next[blocks])
             found, products = self._score(segments[chosen], factors[chosen])
             best, scores = np.append(best, found), np.append(scores, products)
-            top = np.lexsort((best, -scores))[:count]
-            best, scores, waiting, at_once = best[top], scores[top], waiting[at_once:], 2 * at_once
-            if len(best) == count:
-                waiting = waiting[bounds[waiting] >= scores[-1]]
-        return best, scores
+            if len(scores) >= count:
+                floor = np.partition(scores, -count)[-count]
+                best, scores = best[scores >= floor], scores[scores >= floor]
+            waiting, at_once = waiting[at_once:][bounds[waiting[at_once:]] >= floor], 4 * at_once
+        top = np.lexsort((best, -scores))[:count]
+        return best[top], scores[top]
 
     def _score(self, segments: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        postings = ranges(self._starts[segments], self._lengths[segments])
-        found, slots = np.unique(self._vectors[postings], return_inverse=True)
-        products = np.bincount(slots, np.repeat(factors, self._lengths[segments]) * self._weights[postings])
-        return found, products.round(_DECIMALS)
+        lengths = self._lengths[segments]
+        postings = ranges(self._starts[segments], lengths)
+        products = np.bincount(self._vectors.take(postings), np.repeat(factors, lengths) * self._weights.take(postings))
+        found = np.flatnonzero(products > 0)
+        return found, products[found].round(_DECIMALS)
