@@ -70,8 +70,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: NeighbourSettin
     voted = corpus.mapInArrow(voters.vote, from_arrow_schema(_VOTES))
     if known.isEmpty():
         return voted.withColumnRenamed("vote", "score")
-    calibration = IsotonicRegression(featuresCol="vote", labelCol="toxic", predictionCol="score")
-    fitted = calibration.fit(materialize(known.mapInArrow(voters.vote_on_each_other, "toxic int, vote double")))
+    trials = known.mapInArrow(voters.vote_on_each_other, "toxic int, vote double")
+    per_vote = trials.groupBy("vote").agg(F.avg("toxic").alias("label"), F.count("*").alias("weight"))
+    calibration = IsotonicRegression(featuresCol="vote", weightCol="weight", predictionCol="score")
+    fitted = calibration.fit(materialize(per_vote))
     return fitted.transform(voted).select("doc_id", "score", "evidence")
 
 
