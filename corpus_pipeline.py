@@ -26,6 +26,13 @@ from shortfall.runtime import new_run_folder
 from shortfall.sources.folders import escape_glob
 from shortfall.sources.tables import conform, read_table
 
+ARROW_BATCH_BYTES = 1 << 20
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Python workers keep their peak memory from stage to stage, so the session hands them little text at a time."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Removes each source's boilerplate lines, and the documents that are null, short, repetitive or depleted."""
@@ -34,6 +41,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one row of each group of near duplicates, the one with the smallest id. Null ids come last."""
+    _use_small_batches(spark)
     return drop_near_duplicates(conform(docs, DOCUMENTS), SHINGLE_WORDS, MAX_BIT_DISTANCE)
 
 
@@ -44,11 +52,13 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces every secret by a marker. All rows stay, and null texts stay null."""
+    _use_small_batches(spark)
     return redact_secrets(conform(docs, DOCUMENTS))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encodes every row, null text as empty, and gives each piece with its token ids and its place in a sequence."""
+    _use_small_batches(spark)
     pieces = cut_into_pieces(docs, tokenizer_path(), SEQUENCE_TOKENS, END_ID)
     return pack_pieces(pieces, SEQUENCE_TOKENS).select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset", "ids"
