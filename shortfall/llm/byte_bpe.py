@@ -12,10 +12,10 @@ tokens alone as in the whole.
 """
 
 import json
+import os
 import string
-import struct
 from collections.abc import Sequence
-from itertools import pairwise
+from itertools import batched, chain, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -23,9 +23,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
+ID_BYTES = 4
 MAX_REMEMBERED_BYTES = 1 << 23
 
+_PIECES_AT_ONCE = 512
+
 
 class Encoding(NamedTuple):
     """The token ``ids`` of texts laid end to end, and the ``tokens_before`` each of the byte offsets in ``bounds``.
@@ -57,6 +61,7 @@ class ByteBpe:
         self._definition = spark.sparkContext.broadcast(json.dumps(definition | {"truncation": None, "padding": None}))
         self._stable_pairs = _stable_pairs([token["content"].encode() for token in definition["added_tokens"]])
         self._space_endings = _wide_space_endings()
+        self._token_bytes = _token_bytes(definition)
         self._tokenizer = None
         self._remembered: dict[bytes, bytes] = {}
         self._remembered_bytes = 0
@@ -65,45 +70,67 @@ class ByteBpe:
         """Encodes UTF-8 texts, each on its own. Bytes that are not UTF-8 count as the replacement character."""
         joined = b"".join(texts)
         edges = np.cumsum([0, *map(len, texts)])
-        bounds = self._bounds(np.frombuffer(joined, np.uint8), edges)
+        is_bound = self._is_stable(joined)
+        is_bound[edges] = True
+        bounds = np.flatnonzero(is_bound)
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(joined)]
         pieces = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
         packed = pa.array(self._packed_ids(pieces.dictionary.to_pylist()), pa.large_binary()).take(pieces.indices)
         _, offsets, ids = packed.buffers()
-        tokens_before = np.frombuffer(offsets, np.int64, len(bounds)) // 4
+        tokens_before = np.frombuffer(offsets, np.int64, len(bounds)) // ID_BYTES
         return Encoding(np.frombuffer(ids, "<u4", tokens_before[-1]), bounds, tokens_before, edges)
 
-    def _bounds(self, data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    def _is_stable(self, text: bytes) -> np.ndarray:
+        data = np.frombuffer(text, np.uint8)
         pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
-        is_bound = np.zeros(len(data) + 1, bool)
-        is_bound[1:-1] = self._stable_pairs.take(pairs)
-        is_bound[2:] &= ~self._space_endings.take(pairs)
-        is_bound[edges] = True
-        return np.flatnonzero(is_bound)
+        is_stable = np.zeros(len(data) + 1, bool)
+        is_stable[1:-1] = self._stable_pairs.ravel()[pairs]
+        is_stable[2:] &= ~self._space_endings.ravel()[pairs]
+        return is_stable
 
     def _packed_ids(self, pieces: list[bytes]) -> list[bytes]:
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition.value)
         if self._remembered_bytes > MAX_REMEMBERED_BYTES:
             self._remembered, self._remembered_bytes = {}, 0
-        for piece in pieces:
-            if piece not in self._remembered:
-                ids = self._tokenizer.encode(piece.decode(errors="replace"), add_special_tokens=False).ids
-                self._remembered[piece] = struct.pack(f"<{len(ids)}I", *ids)
-                self._remembered_bytes += len(piece)
+        for unknown in batched([piece for piece in pieces if piece not in self._remembered], _PIECES_AT_ONCE):
+            self._remembered.update(zip(unknown, self._encode_pieces(unknown)))
+            self._remembered_bytes += sum(map(len, unknown))
         return [self._remembered[piece] for piece in pieces]
 
+    def _encode_pieces(self, pieces: Sequence[bytes]) -> list[bytes]:
+        """Calls cost as much as short pieces do, so pieces that meet at stable boundaries go in as one text."""
+        if self._tokenizer is None:
+            # A task has one core, so the library must not start a thread for each core of the machine.
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
+            self._tokenizer = Tokenizer.from_str(self._definition.value)
+        valid = [piece.decode(errors="replace").encode() for piece in pieces]
+        joined, edges = b"".join(valid), np.cumsum([0, *map(len, valid)])
+        texts = [joined[start:end].decode() for start, end in pairwise(edges[~self._is_stable(joined)[edges]])]
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(text.ids for text in encoded), "<u4")
+        cuts = np.searchsorted(np.cumsum(self._token_bytes[ids]), edges, side="right") * ID_BYTES
+        packed = ids.tobytes()
+        return [packed[start:end] for start, end in pairwise(cuts.tolist())]
+
 
 def _has_stable_boundaries(definition: dict) -> bool:
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
         and not (splitter.get("add_prefix_space") or definition.get("normalizer") or model.get("dropout"))
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in definition["added_tokens"])
     )
 
 
+def _token_bytes(definition: dict) -> np.ndarray:
+    """How many bytes of text each id stands for."""
+    sizes = {number: len(token) for token, number in definition["model"]["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in definition["added_tokens"]}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)], np.int32)
+
+
 def _stable_pairs(added_tokens: list[bytes]) -> np.ndarray:
     """For each byte and the next, whether a run ends between them, white space beyond ASCII aside."""
     stable = np.zeros((256, 256), bool)

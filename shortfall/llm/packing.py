@@ -16,11 +16,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shortfall.llm.batches import ranges, text_batches
-from shortfall.llm.byte_bpe import ByteBpe
+from shortfall.llm.byte_bpe import ID_BYTES, ByteBpe
 from shortfall.llm.frames import shuffle_partitions
 from shortfall.runtime import materialize, small_table
 
-ID_BYTES = 4
 SALTS_PER_PARTITION = 4
 
 
