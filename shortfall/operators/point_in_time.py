@@ -76,7 +76,7 @@ def reports_as_of(states: DataFrame, cutoff: datetime) -> DataFrame:
     highest_ids = (F.max(F.when(condition, F.col("id"))) for condition in (registered, seen))
     count, dated, last_filed = states.agg(F.count("*"), F.count("known"), F.coalesce(*highest_ids)).first()
     if count and (not dated or last_filed is None):
-        raise SchemaError(f"The state at {cutoff} cannot be recovered: no report has an updated_at before it")
+        raise SchemaError(f"The state at {cutoff} cannot be recovered without reports whose updated_at is earlier")
     inferred = seen | (F.col("was_downloaded") & (F.col("id") <= F.lit(last_filed)))
     had_ended = F.coalesce(F.col("earliest.end_time") < cutoff, F.lit(False))
     state = F.coalesce("known", F.col("earliest").withField("resolved", had_ended))
