@@ -29,7 +29,7 @@ class LineLimits:
 def assess_quality(docs: DataFrame, limits: LineLimits = LineLimits(), host: str = "source") -> DataFrame:
     """Judges every row, and gives its text without the lines that are frequent on its ``host``.
 
-    The result has the input ``row`` as a struct, the fields of ``text_metrics``, ``n_removed_lines``,
+    The result has the other columns as ``row``, the fields of ``text_metrics``, ``n_removed_lines``,
     ``n_removed_words``, ``clean_text``, and ``kept``, which is false if the base rules fail or the
     document is depleted. Lines compare without regard to case, spacing and the values of numbers.
 
@@ -38,10 +38,13 @@ def assess_quality(docs: DataFrame, limits: LineLimits = LineLimits(), host: str
     are still copies then. Null text has no words and is not kept, and blank lines stay. The null
     host is one host. Texts of any length count in whole. No other column is read or changed.
     """
-    rows = docs.select(F.struct("*").alias("row"), "text", F.xxhash64(whole_text()).alias("text_hash"))
-    measured = with_costly_columns(rows, {"metrics": text_metrics(whole_text())}).drop("text")
+    # The text travels beside the row, so that Spark leaves it out of the join where only figures are wanted.
+    other_columns = F.struct("*").withField("text", F.lit(None).cast("string"))
+    rows = docs.select(other_columns.alias("row"), "text", F.xxhash64(whole_text()).alias("text_hash"))
+    measured = with_costly_columns(rows, {"metrics": text_metrics(whole_text())})
     judged = lookup(measured, _boilerplate(docs, limits, host), ["text_hash"]).select(
         "row",
+        "text",
         "metrics.*",
         F.coalesce("line_numbers", F.array()).alias("line_numbers"),
         F.coalesce("n_removed_words", F.lit(0)).alias("n_removed_words"),
@@ -51,10 +54,10 @@ def assess_quality(docs: DataFrame, limits: LineLimits = LineLimits(), host: str
     return judged.withColumns(
         {
             "n_removed_lines": F.size("line_numbers").cast("bigint"),
-            "clean_text": _without_lines(F.col("row.text"), F.col("line_numbers")),
+            "clean_text": _without_lines(F.col("text"), F.col("line_numbers")),
             "kept": ~F.col("base_failed") & ~depleted,
         }
-    ).drop("line_numbers")
+    ).drop("text", "line_numbers")
 
 
 def filter_by_quality(docs: DataFrame, limits: LineLimits = LineLimits(), host: str = "source") -> DataFrame:

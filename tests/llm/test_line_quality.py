@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -31,7 +32,8 @@ def test_sample_documents(spark, medium_dir):
     assert [row[:-1] for row in rows] == expected
     outcomes = Counter(row[-2:] for row in rows)
     assert outcomes[True, True] == 0 and outcomes[False, True] > 50 * outcomes[False, False]
-    assert not any("text#" in step for step in plan_of(verdicts).split("\n\n") if ") Exchange" in step)
+    plan = plan_of(verdicts)
+    assert not re.findall(r"Exchange\nInput .*\btext#", plan) and not re.findall(r"text, text#\d+.* AS row", plan)
 
 
 def test_metrics_of_repetitive_and_odd_texts(spark):
