@@ -5,12 +5,17 @@ the last return the columns of ``documents`` and drop any others. No documents g
 treats nulls, repeated rows and ties is stated with it, and in full with its operator.
 """
 
+import argparse
+import uuid
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortfall.llm.decontamination import drop_contaminated
 from shortfall.llm.line_quality import filter_by_quality
-from shortfall.llm.packing import cut_into_pieces, pack_pieces
+from shortfall.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from shortfall.llm.queries import (
     BENCHMARK,
     DOCUMENTS,
@@ -22,16 +27,18 @@ from shortfall.llm.queries import (
 )
 from shortfall.llm.secret_scan import redact_secrets
 from shortfall.llm.simhash import drop_near_duplicates
-from shortfall.runtime import new_run_folder
-from shortfall.sources.folders import escape_glob
+from shortfall.runtime import new_run_folder, session_builder
+from shortfall.sources import folders
 from shortfall.sources.tables import conform, read_table
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = 1 << 20
+INPUT_FILES = "{documents,benchmark}.*"
 
 
 def _use_small_batches(spark: SparkSession) -> None:
     """Python workers keep their peak memory from stage to stage, so the session hands them little text at a time."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+    spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,12 +81,44 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies the stages to ``documents``. Each result is written below the shared folder and read from there."""
-    folder = new_run_folder(spark)
-    docs = read_table(spark, sf_dir, DOCUMENTS)
-    for name, stage in STAGES:
-        path = f"{folder}/{name}.parquet"
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(escape_glob(path))
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Applies the stages to ``documents``. Each result is written below the shared folder and read from there.
+
+    With a ``work_dir`` the results go there instead, and a later run over the same input files goes on
+    after the last stage that was completed. The session's settings are left as they were found.
+    """
+    folder = f"{work_dir}/{folders.fingerprint(spark, sf_dir, INPUT_FILES)}" if work_dir else new_run_folder(spark)
+    docs, batch_bytes = read_table(spark, sf_dir, DOCUMENTS), spark.conf.get(ARROW_BATCH_SETTING)
+    try:
+        for name, stage in STAGES:
+            docs = _stored(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
+    finally:
+        spark.conf.set(ARROW_BATCH_SETTING, batch_bytes)
     return docs
+
+
+def _stored(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The result of a completed attempt, or else of a new one. Each has its own folder, so nothing is replaced."""
+    if completed := folders.glob(spark, folder, "*/_SUCCESS"):
+        path = completed[0].removesuffix("/_SUCCESS")
+    else:
+        path = f"{folder}/{uuid.uuid4().hex}.parquet"
+        build().write.parquet(path)
+    return spark.read.parquet(folders.escape_glob(path))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Runs the pipeline from the command line, and writes one row per training sequence."""
+    parser = argparse.ArgumentParser(description="Turns raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="folder with the tables documents and benchmark")
+    parser.add_argument("result", help="new folder for the sequences, as Parquet")
+    parser.add_argument("--work-dir", help="folder for each stage's result, from which a stopped run goes on")
+    options = parser.parse_args(arguments)
+    spark = session_builder("shortfall corpus").getOrCreate()
+    if folders.exists(spark, options.result):
+        parser.error(f"{options.result} exists already")
+    assemble_sequences(run(spark, options.data_dir, options.work_dir)).write.parquet(options.result)
+
+
+if __name__ == "__main__":
+    main()
