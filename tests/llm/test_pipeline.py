@@ -6,7 +6,7 @@ import corpus_pipeline
 from shortfall.llm.queries import DOCUMENTS
 from shortfall.runtime import small_table
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
-from tests.support import rows_of, values_of
+from tests.support import rows_of, settings, values_of
 
 LOWEST = -(2**63)
 KEPT_OF_ODD_ROWS = {
@@ -50,3 +50,39 @@ def test_each_stage_takes_odd_rows_and_no_rows(spark, small_dir, name, stage):
         assert result.columns == list(DOCUMENTS.columns)
     assert [doc_id for (doc_id,) in values_of(result, "doc_id")] == KEPT_OF_ODD_ROWS[name]
     assert rows_of(stage(spark, documents(spark, []), small_dir)) == []
+
+
+def test_a_stopped_run_goes_on_unless_its_input_changed(spark, tmp_path, monkeypatch):
+    started = []
+
+    def first(spark, docs, sf_dir):
+        started.append("first")
+        return docs.where("doc_id > 0")
+
+    def second(spark, docs, sf_dir):
+        started.append("second")
+        return docs.where("raise_error('stopped') IS NULL") if started == ["first", "second"] else docs
+
+    def texts_kept():
+        return values_of(corpus_pipeline.run(spark, f"{tmp_path}/data", f"{tmp_path}/work [1]"), "text")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    documents(spark, ["a", "b"]).write.parquet(f"{tmp_path}/data/documents.parquet")
+    with pytest.raises(Exception, match="stopped"):
+        texts_kept()
+    assert texts_kept() == [("b",)] and started[2:] == ["second"]
+    documents(spark, [(2, "c")]).write.parquet(f"{tmp_path}/data/documents.parquet", mode="append")
+    assert texts_kept() == [("b",), ("c",)] and started[3:] == ["first", "second"]
+
+
+def test_the_command_line_writes_sequences_and_keeps_the_batch_size(spark, tmp_path, monkeypatch, token_ids):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    documents(spark, ["one text"]).write.parquet(f"{tmp_path}/documents.parquet")
+    arguments = [str(tmp_path), f"{tmp_path}/sequences"]
+    with settings(spark, {corpus_pipeline.ARROW_BATCH_SETTING: "4096"}):
+        corpus_pipeline.main(arguments)
+        assert spark.conf.get(corpus_pipeline.ARROW_BATCH_SETTING) == "4096"
+    [(ids,)] = values_of(spark.read.parquet(f"{tmp_path}/sequences"), "ids")
+    assert struct.unpack(f"<{len(ids) // 4}I", ids) == (*token_ids("one text"), 2)
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
