@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from shortfall.operators.catalog import named_ingredients
 from shortfall.operators.joins import lookup
 from shortfall.operators.ordered import OrderedGroups
+from shortfall.runtime import materialize
 
 # The beginning of time, in microseconds.
 _ALWAYS = f"{-(2**63)}L"
 _COVERS_TIME = "(left_at <= entered_at) IS NOT TRUE"
+_DAY_MICROS = 86_400_000_000
 
 
 def with_market_status(products: DataFrame, periods: DataFrame, moment: datetime) -> DataFrame:
@@ -65,6 +67,67 @@ def supply_timeline(products: DataFrame, ingredients: DataFrame, periods: DataFr
     )
 
 
+def makers_at_start(events: DataFrame, timeline: DataFrame, lookback_days: int) -> DataFrame:
+    """Gives events the makers that a ``supply_timeline`` shows at their start, and some days of 24 hours before it.
+
+    ``events`` has one row per ``id``, with a ``din``, a ``primary_ingredient`` and a ``start_time``. They
+    are sorted in among the stretches and take the count of the last one before them, so no event is
+    paired with all stretches of its ingredient.
+    """
+    if lookback_days < 0:
+        raise ValueError("lookback_days must not be negative")
+    start = "unix_micros(start_time)"
+    probes = events.selectExpr(
+        "primary_ingredient AS ingredient_name",
+        f"stack(2, {start}, false, {start} - {lookback_days * _DAY_MICROS}L, true) AS (micros, is_earlier)",
+        "id",
+        "din",
+        "start_time",
+    )
+    stretches = timeline.selectExpr(
+        "ingredient_name", f"coalesce(unix_micros(valid_from), {_ALWAYS}) AS micros", "manufacturer_count AS makers"
+    )
+    merged = materialize(probes.unionByName(stretches, allowMissingColumns=True))
+    # A stretch has no id, so it sorts before the events of its first instant.
+    return (
+        OrderedGroups.of(merged, ["ingredient_name"], ["micros", "id", "is_earlier"])
+        .preceding(max={"stretch": "if(id IS NULL, struct(micros, makers), NULL)"})
+        .rows()
+        .where("id IS NOT NULL")
+        .groupBy("id", "din", F.col("ingredient_name").alias("primary_ingredient"), "start_time")
+        .agg(
+            F.expr("min_by(stretch.makers, is_earlier) AS makers_at_start"),
+            F.expr("max_by(stretch.makers, is_earlier) AS makers_before"),
+        )
+    )
+
+
+def market_concentration(
+    products: DataFrame, ingredients: DataFrame, periods: DataFrame, moment: datetime
+) -> DataFrame:
+    """Per ingredient on the market at a moment, how its products are spread over their makers.
+
+    ``concentration`` is the Herfindahl index, the sum of the makers' squared shares: 1 for a sole
+    supplier, and 1/n for n equal ones. Products without a company are left out. Of makers with equally
+    many products, the first by name is the ``leading_company``.
+    """
+    offered = with_market_status(products, periods, moment).where("on_market AND company_name IS NOT NULL")
+    listed = named_ingredients(ingredients).distinct()
+    return (
+        lookup(listed, offered.select("drug_code", "company_name"), ["drug_code"], "inner")
+        .groupBy("ingredient_name", "company_name")
+        .agg(F.expr("count(*) AS offers"))
+        .groupBy("ingredient_name")
+        .agg(
+            F.expr("sum(offers) AS product_count"),
+            F.expr("count(*) AS manufacturer_count"),
+            F.expr("min(struct(-offers, company_name)).company_name AS leading_company"),
+            F.expr("max(offers) / sum(offers) AS leading_share"),
+            F.expr("sum(pow(offers, 2)) / pow(sum(offers), 2) AS concentration"),
+        )
+    )
+
+
 def _market_steps(products: DataFrame, periods: DataFrame) -> DataFrame:
     """For the products that have a maker, by how much the number of their open periods changes at each instant."""
     # Periods that cover nothing give steps of 0, which tells their products from those without periods.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shortfall.operators import spells
 from shortfall.operators.catalog import first_ingredients, first_products
 from shortfall.operators.joins import lookup
-from shortfall.operators.market import supply_timeline
+from shortfall.operators.market import makers_at_start, market_concentration, supply_timeline
 from shortfall.operators.reports import shortages
 from shortfall.operators.supply import substitutes, supply_exposure
 from shortfall.operators.timeline import SPILLOVER_DAYS, forerunners
@@ -50,6 +50,19 @@ def ingredient_supply_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return supply_timeline(inputs.products, inputs.ingredients, inputs.market_periods)
 
 
+def ingredient_concentration(spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_MOMENT) -> DataFrame:
+    """Measures how far each ingredient's marketed products rest on one maker, which a count of makers hides."""
+    inputs = Inputs(spark, data_dir)
+    return market_concentration(inputs.products, inputs.ingredients, inputs.market_periods, moment)
+
+
+def makers_at_shortage_start(spark: SparkSession, data_dir: str, lookback_days: int = 365) -> DataFrame:
+    """Gives each shortage its ingredient's makers when it began and a year before, to show if suppliers had left."""
+    inputs = Inputs(spark, data_dir)
+    timeline = supply_timeline(inputs.products, inputs.ingredients, inputs.market_periods)
+    return makers_at_start(_shortages_by_ingredient(inputs), timeline, lookback_days)
+
+
 def substitute_products(spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_MOMENT) -> DataFrame:
     """Finds, for each drug in shortage at a moment, the available drugs with the same active ingredients."""
     inputs = Inputs(spark, data_dir)
@@ -58,7 +71,11 @@ def substitute_products(spark: SparkSession, data_dir: str, moment: datetime = D
 
 def shortage_spillover(spark: SparkSession, data_dir: str, days: int = SPILLOVER_DAYS) -> DataFrame:
     """Counts, for each shortage, the recent shortages of other drugs with the same primary ingredient."""
-    inputs = Inputs(spark, data_dir)
+    return forerunners(_shortages_by_ingredient(Inputs(spark, data_dir)), days)
+
+
+def _shortages_by_ingredient(inputs: Inputs) -> DataFrame:
+    """The shortages that have a start and whose drug has a primary ingredient."""
     drugs = first_products(inputs.products).join(first_ingredients(inputs.ingredients), "drug_code")
     started = shortages(inputs.reports, "din", "start_time").where("start_time IS NOT NULL")
-    return forerunners(lookup(started, drugs.select("din", "primary_ingredient"), ["din"], "inner"), days)
+    return lookup(started, drugs.select("din", "primary_ingredient"), ["din"], "inner")
