@@ -1,4 +1,11 @@
-"""Strict JSON parsing and JSON Schema validation, as column expressions over variants."""
+"""Strict JSON parsing and JSON Schema validation, as column expressions over variants.
+
+A schema is compiled once into typed rules, one for each JSON pointer in it. A value is then walked
+level by level, each part with the rules that apply to it. Every alternative of a choice such as
+``anyOf`` has a scope of its own for its violations, and choices are settled last, from the inside out.
+"""
+
+from operator import ge, gt, le, lt
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,6 +13,29 @@ from pyspark.sql import functions as F
 from shortfall.llm.frames import let
 
 _OBJECT, _ARRAY = "map<string, variant>", "array<variant>"
+_VIOLATION = "struct<scope: bigint, text: string>"
+_CHOICE = f"struct<scopes: array<bigint>, least: int, most: int, violation: {_VIOLATION}>"
+_ROOT_SCOPE = 0
+
+# Spark parses no JSON that is nested deeper.
+_MAX_DEPTH = 1000
+
+# Each limit with the measure that it applies to, and how the two compare when it is broken.
+_LIMITS = {
+    "minimum": ("number", gt),
+    "maximum": ("number", lt),
+    "exclusiveMinimum": ("number", ge),
+    "exclusiveMaximum": ("number", le),
+    "minLength": ("length", gt),
+    "maxLength": ("length", lt),
+    "minItems": ("items", gt),
+    "maxItems": ("items", lt),
+    "minProperties": ("properties", gt),
+    "maxProperties": ("properties", lt),
+}
+
+# Each choice with the least and the most of its alternatives that may hold.
+_CHOICES = {"anyOf": (1, 2**31 - 1), "oneOf": (1, 1), "not": (0, 0)}
 
 
 def parse_strictly(text: Column) -> Column:
@@ -16,88 +46,222 @@ def parse_strictly(text: Column) -> Column:
     return F.when(in_array.isNotNull(), F.try_variant_get(in_object, "$.value", "variant"))
 
 
-def schema_violations(value: Column, schema: Column) -> Column:
-    """Where a value breaks a schema, as sorted texts such as ``$.filters[0].year: maximum``. Both are variants.
+def compile_schema(schema: Column) -> Column:
+    """The rules of a schema, which is a variant, as ``schema_violations`` takes them. Null gives null."""
+
+    def descend(state: Column, _: Column) -> Column:
+        below = F.flatten(F.transform(state["level"], _subschemas))
+        return _struct(level=below, passed=F.concat(state["passed"], state["level"]))
+
+    root = F.array(_struct(pointer="#", schema=schema))
+    start = _struct(level=root, passed=F.slice(root, 1, 0))
+    parts = F.aggregate(F.array_repeat(F.lit(0), _levels(schema)), start, descend)["passed"]
+    rules = F.transform(parts, lambda part: F.struct(part["pointer"], _rule(part["pointer"], part["schema"])))
+    return F.when(schema.isNotNull(), F.map_from_entries(rules))
+
+
+def schema_violations(value: Column, rules: Column) -> Column:
+    """Where a variant breaks a compiled schema, as sorted texts such as ``$.filters[0].year: maximum``.
+
+    Checked at any depth are
 
-    Checked at any depth are ``type``, ``enum``, ``minimum``, ``maximum``, ``minLength``, ``maxLength``,
-    ``minItems``, ``maxItems``, ``items``, ``required``, ``properties`` and ``additionalProperties``.
-    Other keywords are ignored.
+    - ``type``, ``enum``, ``const``, ``allOf``, ``anyOf``, ``oneOf``, ``not`` and ``$ref``, which may recur;
+    - ``minimum``, ``maximum``, ``exclusiveMinimum``, ``exclusiveMaximum`` and ``multipleOf``;
+    - ``minLength``, ``maxLength`` and ``pattern``, unless that is no regular expression to Java;
+    - ``items``, ``prefixItems``, ``minItems``, ``maxItems`` and ``uniqueItems``;
+    - ``properties``, ``additionalProperties``, ``required``, ``minProperties`` and ``maxProperties``.
+
+    Other keywords are ignored. A reference to anything but a part of the same schema gives ``unknown schema``.
     """
 
     def descend(state: Column, _: Column) -> Column:
-        below = F.flatten(F.transform(state["nodes"], _children))
-        found = F.concat(state["found"], F.flatten(F.transform(state["nodes"], _own_violations)))
-        return F.struct(below.alias("nodes"), found.alias("found"))
+        def advance(visits: Column) -> Column:
+            gathered = {name: F.concat(F.flatten(visits[name]), state[name]) for name in ("found", "choices")}
+            return _struct(nodes=F.flatten(visits["nodes"]), **gathered)
+
+        visits = F.transform(state["nodes"], lambda node: _visit(node, rules))
+        return F.when(F.size(state["nodes"]) > 0, let(visits, advance)).otherwise(state)
+
+    def settle(found: Column, choice: Column) -> Column:
+        holding = F.size(F.array_except(choice["scopes"], found["scope"]))
+        is_met = holding.between(choice["least"], choice["most"])
+        return F.when(is_met, found).otherwise(F.concat(found, F.array(choice["violation"])))
 
-    # A schema has at most one level more than it has objects.
-    levels = F.array_repeat(F.lit(0), F.regexp_count(F.to_json(schema), F.lit("[{]")) + 1)
-    root = _node(F.lit("$"), value, schema)
-    start = F.struct(F.array(root).alias("nodes"), F.array().cast("array<string>").alias("found"))
-    return F.aggregate(levels, start, descend, lambda state: F.sort_array(state["found"]))
+    def finish(state: Column) -> Column:
+        found = F.aggregate(state["choices"], state["found"], settle)
+        return F.sort_array(F.array_distinct(F.filter(found, lambda one: one["scope"] == _ROOT_SCOPE)["text"]))
 
+    root = _node(F.lit("$"), value, F.lit("#"), F.lit(_ROOT_SCOPE).cast("bigint"), _empty("string"))
+    start = _struct(nodes=F.array(root), found=_empty(_VIOLATION), choices=_empty(_CHOICE))
+    return F.aggregate(F.array_repeat(F.lit(0), _levels(value) * (F.size(rules) + 1)), start, descend, finish)
 
-def _node(path: Column, value: Column, schema: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"))
 
+def _subschemas(part: Column) -> Column:
+    """The members or elements of a part of a schema that can be or hold schemas: objects, arrays and booleans."""
 
-def _keyword(node: Column, name: str, data_type: str = "variant") -> Column:
-    return F.try_variant_get(node["schema"], f"$.{name}", data_type)
+    def below(step: Column, schema: Column) -> Column:
+        return _struct(pointer=_pointer(part["pointer"], step), schema=schema)
 
+    members = F.transform(F.map_entries(part["schema"].try_cast(_OBJECT)), lambda one: below(one["key"], one["value"]))
+    elements = F.transform(part["schema"].try_cast(_ARRAY), lambda one, at: below(at.cast("string"), one))
+    return F.filter(F.coalesce(members, elements, F.array()), lambda one: F.to_json(one["schema"]).rlike(r"^[{\[tf]"))
 
-def _children(node: Column) -> Column:
-    """The members or elements of a value for which its schema has a schema."""
 
-    def members(properties: Column) -> Column:
-        return F.transform(
-            F.map_entries(node["value"].try_cast(_OBJECT)),
-            lambda member: _node(
-                F.concat_ws(".", node["path"], member["key"]),
-                member["value"],
-                F.coalesce(properties[member["key"]], _keyword(node, "additionalProperties")),
-            ),
-        )
+def _rule(pointer: Column, schema: Column) -> Column:
+    """The keywords of one schema as typed fields, with pointers in place of its subschemas."""
 
-    elements = F.transform(
-        node["value"].try_cast(_ARRAY),
-        lambda element, at: _node(F.format_string("%s[%d]", node["path"], at), element, _keyword(node, "items")),
+    def keyword(name: str, data_type: str = "variant") -> Column:
+        return F.try_variant_get(schema, f"$.{name}", data_type)
+
+    def one(name: str) -> Column:
+        return F.when(keyword(name).isNotNull(), F.concat(pointer, F.lit(f"/{name}")))
+
+    def several(name: str) -> Column:
+        return F.transform(keyword(name, _ARRAY), lambda _, at: F.concat_ws("/", pointer, F.lit(name), at))
+
+    def choice(name: str, least: int, most: int) -> Column:
+        pointers = F.array_compact(F.array(one(name))) if name == "not" else several(name)
+        return _struct(keyword=name, pointers=pointers, least=least, most=most)
+
+    choices = F.array(*(choice(name, *bounds) for name, bounds in _CHOICES.items()))
+    pattern, single_type = keyword("pattern", "string"), keyword("type", "string")
+    return _struct(
+        forbidden=F.to_json(schema) == "false",
+        types=F.coalesce(keyword("type", "array<string>"), F.when(single_type.isNotNull(), F.array(single_type))),
+        enum=F.transform(keyword("enum", _ARRAY), lambda allowed: F.to_json(allowed)),
+        const=F.to_json(keyword("const")),
+        multipleOf=keyword("multipleOf", "decimal(38, 18)"),
+        # Matching a malformed pattern would fail the job, so it becomes null here.
+        pattern=F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern),
+        uniqueItems=keyword("uniqueItems", "boolean").eqNullSafe(True),
+        required=F.array_compact(keyword("required", "array<string>")),
+        properties=F.transform_values(keyword("properties", _OBJECT), lambda key, _: _pointer(one("properties"), key)),
+        additionalProperties=one("additionalProperties"),
+        prefixItems=several("prefixItems"),
+        items=one("items"),
+        also=F.array_compact(F.array_append(F.coalesce(several("allOf"), F.array()), keyword("$ref", "string"))),
+        choices=F.filter(choices, lambda listed: F.array_size(listed["pointers"]) > 0),
+        **{name: F.to_json(keyword(name)).try_cast("double") for name in _LIMITS},
     )
-    children = F.coalesce(let(_keyword(node, "properties", _OBJECT), members), elements, F.array())
-    return F.filter(children, lambda child: child["schema"].isNotNull())
-
-
-def _own_violations(node: Column) -> Column:
-    def broken_keywords(text: Column) -> Column:
-        number = F.when(text.rlike("^[-0-9]"), node["value"].try_cast("double"))
-        length = F.when(text.startswith('"'), F.length(node["value"].try_cast("string")))
-        items = F.array_size(node["value"].try_cast(_ARRAY))
-        types = F.coalesce(_keyword(node, "type", "array<string>"), F.array(_keyword(node, "type", "string")))
-        broken = {
-            "not allowed": node["schema"].try_cast("boolean") == F.lit(False),
-            "type": ~F.arrays_overlap(types, _types_of(text, number)),
-            "enum": ~F.exists(_keyword(node, "enum", _ARRAY), lambda choice: F.to_json(choice) == text),
-            "minimum": number < _keyword(node, "minimum", "double"),
-            "maximum": number > _keyword(node, "maximum", "double"),
-            "minLength": length < _keyword(node, "minLength", "bigint"),
-            "maxLength": length > _keyword(node, "maxLength", "bigint"),
-            "minItems": items < _keyword(node, "minItems", "bigint"),
-            "maxItems": items > _keyword(node, "maxItems", "bigint"),
-        }
-        found = (F.when(is_broken, F.concat(node["path"], F.lit(f": {name}"))) for name, is_broken in broken.items())
-        return F.array_compact(F.array(*found))
-
-    absent = F.array_except(_keyword(node, "required", "array<string>"), F.map_keys(node["value"].try_cast(_OBJECT)))
-    missing = F.transform(absent, lambda key: F.format_string("%s.%s: required", node["path"], key))
-    return F.concat(let(F.to_json(node["value"]), broken_keywords), F.coalesce(missing, F.array()))
+
+
+def _node(path: Column, value: Column, pointer: Column, scope: Column, applied: Column) -> Column:
+    """A value that is due for a rule. The rules already ``applied`` to it on the way there end circular references."""
+    return _struct(path=path, value=value, pointer=pointer, scope=scope, applied=applied)
+
+
+def _visit(node: Column, rules: Column) -> Column:
+    """The violations ``found`` at a node, the ``choices`` that it opens, and the ``nodes`` that it leads to."""
+
+    def outcome(seen: Column) -> Column:
+        found = F.transform(_broken_keywords(seen), lambda text: _violation(node, text))
+        choices = F.transform(seen["rule"]["choices"], lambda choice: _open_choice(node, choice))
+        nodes = F.concat(_children(node, seen), _retrials(node, seen))
+        return _struct(found=found, choices=F.coalesce(choices, F.array()), nodes=F.coalesce(nodes, F.array()))
+
+    value = node["value"]
+    parts = {"members": value.try_cast(_OBJECT), "elements": value.try_cast(_ARRAY)}
+    return let(_struct(rule=rules[node["pointer"]], value=value, text=F.to_json(value), **parts), outcome)
+
+
+def _broken_keywords(seen: Column) -> Column:
+    """What a value itself breaks, as the texts that follow its path."""
+    rule, value, text, elements = seen["rule"], seen["value"], seen["text"], seen["elements"]
+    is_number, keys = F.lit("-0123456789").contains(F.substring(text, 1, 1)), F.map_keys(seen["members"])
+    number, string = F.when(is_number, value.try_cast("double")), F.when(text.startswith('"'), value.try_cast("string"))
+    items = F.array_size(elements)
+    measures = {"number": number, "length": F.length(string), "items": items, "properties": F.array_size(keys)}
+    distinct_items = F.array_size(F.array_distinct(F.transform(elements, lambda element: F.to_json(element))))
+    broken = {
+        "unknown schema": rule.isNull(),
+        "not allowed": rule["forbidden"],
+        "type": ~F.arrays_overlap(rule["types"], _types_of(text, number)),
+        "enum": ~F.array_contains(rule["enum"], text),
+        "const": rule["const"] != text,
+        "multipleOf": F.try_mod(F.when(is_number, value.try_cast("decimal(38, 18)")), rule["multipleOf"]) != 0,
+        "pattern": ~F.rlike(string, rule["pattern"]),
+        "uniqueItems": rule["uniqueItems"] & (distinct_items < items),
+    } | {name: breaks(rule[name], measures[measure]) for name, (measure, breaks) in _LIMITS.items()}
+    named = F.array_compact(F.array(*(F.when(is_broken, f": {name}") for name, is_broken in broken.items())))
+    absent = F.filter(rule["required"], lambda key: ~F.array_contains(keys, key))
+    missing = F.transform(absent, lambda key: F.format_string(".%s: required", key))
+    return F.concat(named, F.coalesce(missing, F.array()))
 
 
 def _types_of(text: Column, number: Column) -> Column:
     """The schema types that a value with this JSON text has."""
     return (
-        F.when(number % 1 == 0, F.lit(["number", "integer"]))
-        .when(number.isNotNull(), F.lit(["number"]))
-        .when(text.startswith('"'), F.lit(["string"]))
+        F.when(text.startswith('"'), F.lit(["string"]))
         .when(text.startswith("{"), F.lit(["object"]))
         .when(text.startswith("["), F.lit(["array"]))
+        .when(number % 1 == 0, F.lit(["number", "integer"]))
+        .when(number.isNotNull(), F.lit(["number"]))
         .when(text == "null", F.lit(["null"]))
         .otherwise(F.lit(["boolean"]))
     )
+
+
+def _children(node: Column, seen: Column) -> Column:
+    """The members or elements of a value for which its rule names a rule."""
+    rule = seen["rule"]
+
+    def child(step: Column, value: Column, *pointers: Column) -> Column:
+        return _node(F.concat(node["path"], step), value, F.coalesce(*pointers), node["scope"], _empty("string"))
+
+    def member(entry: Column) -> Column:
+        key = entry["key"]
+        return child(F.concat(F.lit("."), key), entry["value"], rule["properties"][key], rule["additionalProperties"])
+
+    def element(value: Column, at: Column) -> Column:
+        return child(F.concat(F.lit("["), at, F.lit("]")), value, F.get(rule["prefixItems"], at), rule["items"])
+
+    members, elements = F.transform(F.map_entries(seen["members"]), member), F.transform(seen["elements"], element)
+    return F.filter(F.coalesce(members, elements, F.array()), lambda one: one["pointer"].isNotNull())
+
+
+def _retrials(node: Column, seen: Column) -> Column:
+    """The same value again, for the rules that it must meet as well and for each alternative of a choice."""
+    applied = F.concat(node["applied"], F.array(node["pointer"]))
+
+    def again(pointer: Column, scope: Column) -> Column:
+        return _node(node["path"], node["value"], pointer, scope, applied)
+
+    as_well = F.transform(seen["rule"]["also"], lambda pointer: again(pointer, node["scope"]))
+    alternatives = F.flatten(seen["rule"]["choices"]["pointers"])
+    instead = F.transform(alternatives, lambda pointer: again(pointer, _scope(node, pointer)))
+    return F.filter(F.concat(as_well, instead), lambda one: ~F.array_contains(one["applied"], one["pointer"]))
+
+
+def _open_choice(node: Column, choice: Column) -> Column:
+    return _struct(
+        scopes=F.transform(choice["pointers"], lambda pointer: _scope(node, pointer)),
+        least=choice["least"],
+        most=choice["most"],
+        violation=_violation(node, F.concat(F.lit(": "), choice["keyword"])),
+    )
+
+
+def _scope(node: Column, alternative: Column) -> Column:
+    return F.xxhash64(node["scope"], node["path"], alternative)
+
+
+def _violation(node: Column, text: Column) -> Column:
+    return _struct(scope=node["scope"], text=F.concat(node["path"], text))
+
+
+def _pointer(parent: Column, key: Column) -> Column:
+    escaped = F.replace(F.replace(key, F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
+    return F.concat(parent, F.lit("/"), escaped)
+
+
+def _levels(value: Column) -> Column:
+    """A bound on the levels of a variant: one more than it has objects and arrays."""
+    return F.least(F.regexp_count(F.to_json(value), F.lit(r"[{\[]")), F.lit(_MAX_DEPTH)) + 1
+
+
+def _struct(**fields: Column | str | int) -> Column:
+    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+
+
+def _empty(element_type: str) -> Column:
+    return F.array().cast(f"array<{element_type}>")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortfall.llm.frames import indexes, let
-from shortfall.llm.json_schema import parse_strictly, schema_violations
+from shortfall.llm.json_schema import compile_schema, parse_strictly, schema_violations
 from shortfall.operators.grouping import union_all
 from shortfall.operators.joins import lookup
 from shortfall.operators.ordered import OrderedGroups
@@ -121,7 +121,8 @@ def _waves(calls: Column) -> Column:
 
 
 def _validated(calls: DataFrame, tools: DataFrame) -> DataFrame:
-    schemas = tools.groupBy("name").agg(parse_strictly(F.max("parameters")).alias("schema"))
+    parsed = tools.groupBy("name").agg(parse_strictly(F.max("parameters")).alias("schema"))
+    schemas = parsed.withColumn("schema", compile_schema(F.col("schema")))
     violations = (
         F.when(F.col("arguments").try_cast("map<string, variant>").isNull(), F.lit(["malformed_arguments"]))
         .when(F.col("schema").isNull(), F.lit(["unknown_tool"]))

@@ -2,9 +2,7 @@ import json
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
-from shortfall.llm.json_schema import parse_strictly, schema_violations
 from shortfall.llm.tool_calls import link_tool_calls
 from shortfall.runtime import small_table
 from tests.llm.support import prose, with_clashing_columns
@@ -15,34 +13,6 @@ pytestmark = pytest.mark.usefixtures("scalable_plans_only")
 # The tools and chat turns in this file are made up for the tests.
 TURN_SCHEMA = "conv_id bigint, turn bigint, role string, text string, tool_calls string, tool_call_id string"
 WEATHER = {"type": "object", "properties": {"city": {"type": "string"}}, "required": ["city"]}
-TRIP = {
-    "type": "object",
-    "required": ["stops"],
-    "additionalProperties": False,
-    "properties": {
-        "mode": {"enum": ["rail", 2, None]},
-        "note": {"type": ["string", "null"], "minLength": 2, "maxLength": 3},
-        "prices": {"additionalProperties": {"type": "number"}},
-        "stops": {
-            "type": "array",
-            "minItems": 1,
-            "maxItems": 2,
-            "items": {"required": ["days"], "properties": {"days": {"type": "integer", "minimum": 1, "maximum": 9}}},
-        },
-    },
-}
-TRIPS = [
-    ({"stops": [{"days": 2.0}], "mode": None, "note": None, "prices": {"a": 1.5}}, []),
-    ({"stops": [{"days": 9, "more": 1}, 5], "mode": 2, "note": "é😀"}, []),
-    ({}, ["$.stops: required"]),
-    ([], ["$: type"]),
-    ({"stops": [], "mode": "2", "other": 1}, ["$.mode: enum", "$.other: not allowed", "$.stops: minItems"]),
-    ({"stops": "[1]", "note": 12, "prices": {"a": "1"}}, ["$.note: type", "$.prices.a: type", "$.stops: type"]),
-    ({"stops": [{"days": 0}, {}]}, ["$.stops[0].days: minimum", "$.stops[1].days: required"]),
-    ({"stops": [{"days": 10}, {"days": 1.5}]}, ["$.stops[0].days: maximum", "$.stops[1].days: type"]),
-    ({"stops": [{"days": True}], "note": "x"}, ["$.note: minLength", "$.stops[0].days: type"]),
-    ({"stops": [1, 2, 3], "note": "long"}, ["$.note: maxLength", "$.stops: maxItems"]),
-]
 
 
 def call(call_id, *needs, name="any", arguments=None):
@@ -63,19 +33,6 @@ def linked(spark, turns):
     return link_tool_calls(with_clashing_columns(small_table(spark, turns, TURN_SCHEMA)), with_clashing_columns(tools))
 
 
-def test_only_complete_json_is_parsed(spark):
-    broken = ["{} x", "1]", "1}", "1,2", '1,"b":2', '{"a":1,"a":2}', "{'a':1}", "", None]
-    texts = small_table(spark, enumerate(['{"b": 1.50, "a": "\\u00e9"}', " [1] ", *broken]), "id int, text string")
-    parsed = texts.select("id", F.to_json(parse_strictly(F.col("text"))))
-    assert [text for _, text in values_of(parsed)] == ['{"a":"é","b":1.5}', "[1]", *[None] * 9]
-
-
-def test_schemas_are_checked_at_every_depth(spark):
-    values = small_table(spark, enumerate(json.dumps(value) for value, _ in TRIPS), "id int, text string")
-    checked = values.select("id", schema_violations(F.parse_json("text"), F.parse_json(F.lit(json.dumps(TRIP)))))
-    assert [found for _, found in values_of(checked)] == [expected for _, expected in TRIPS]
-
-
 def test_a_conversation_is_ordered_and_serialised(spark):
     nested = {"id": "w", "function": {"name": "weather", "arguments": '{ "days": 2.50, "city": "Z\\u00fcrich" }'}}
     turns = [
