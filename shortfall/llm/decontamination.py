@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shortfall.llm.frames import broadcast_if_small, indexes, row_key, whole_text
+from shortfall.llm.frames import broadcast_if_small, indexes, row_key, whole_text, wide_hash
 from shortfall.operators.joins import lookup
 from shortfall.runtime import materialize
 
@@ -68,10 +68,11 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules
     ``coverage`` and whether it was ``reparameterised``. Ties go to the smallest id, and items with
     equal texts are one item. Texts of any length are searched in whole; null and empty ones match
     nothing. Rows with null or repeated ids are each judged by their own text. Other columns are ignored.
+
+    Documents with the same matching windows at the same distances are judged once for all. So an
+    instruction that many documents and many items share does not pair each of them with each.
     """
-    best = F.min(F.struct(-F.col("coverage"), "item_id", "coverage", "reparameterised")).alias("best")
-    found = _leaks(docs, benchmark, rules).groupBy("key").agg(F.count("*").alias("n_items"), best)
-    return lookup(docs.select(row_key().alias("key")), found, ["key"]).select(
+    return lookup(docs.select(row_key().alias("key")), _findings(docs, benchmark, rules), ["key"]).select(
         "key.doc_id",
         F.col("n_items").isNotNull().alias("contaminated"),
         F.coalesce("n_items", F.lit(0)).alias("n_items"),
@@ -83,23 +84,45 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
     """The rows, with all their columns, that ``flag_contamination`` finds clean."""
-    contaminated = broadcast_if_small(_leaks(docs, benchmark, rules).select("key").distinct())
+    contaminated = broadcast_if_small(_findings(docs, benchmark, rules).select("key"))
     rows = docs.select(F.struct("*").alias("row"), row_key().alias("key"))
     return lookup(rows, contaminated, ["key"], "left_anti").select("row.*")
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFrame:
-    """One row for each document and item that it holds."""
+def _findings(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFrame:
+    """One row for each contaminated document, with its ``n_items`` and the ``best`` covered of them."""
     known = materialize(_item_windows(benchmark, rules))
+    hits = materialize(_hits(docs, known, rules))
+    members = _hit_patterns(hits)
+    examples = members.groupBy("pattern").agg(F.min("key").alias("key"))
+    leaks = _leaks(lookup(hits, examples, ["key"], "inner").drop("key").distinct(), known, rules)
+    best = F.min(F.struct(-F.col("coverage"), "item_id", "coverage", "reparameterised")).alias("best")
+    return lookup(members, leaks.groupBy("pattern").agg(F.count("*").alias("n_items"), best), ["pattern"], "inner")
+
+
+def _hits(docs: DataFrame, known: DataFrame, rules: MatchRules) -> DataFrame:
+    """The windows of the documents that have the hash of a known one."""
     widths = sorted(row.width for row in known.select("width").distinct().collect()) or [rules.window]
     templates = _templates(docs.select(row_key().alias("key"), whole_text().alias("text")))
     windows = _windows(templates.withColumn("width", F.explode(F.lit(widths))), ["key"], rules).drop("width")
-    hits = lookup(windows, broadcast_if_small(known.select("hash").distinct()), ["hash"], "left_semi")
+    return lookup(windows, broadcast_if_small(known.select("hash").distinct()), ["hash"], "left_semi")
+
+
+def _hit_patterns(hits: DataFrame) -> DataFrame:
+    """For each document, a hash of all that decides its verdict: the tokens of its hits and their distances."""
+    mark = F.struct("start", F.xxhash64("shapes", "words").alias("tokens"))
+    marked = hits.groupBy("key").agg(F.sort_array(F.collect_set(mark)).alias("marks"), F.min("start").alias("first"))
+    distances = F.transform("marks.start", lambda start: start - F.col("first"))
+    return marked.select("key", wide_hash(distances, "marks.tokens").alias("pattern"))
+
+
+def _leaks(hits: DataFrame, known: DataFrame, rules: MatchRules) -> DataFrame:
+    """One row for each pattern of hits and item that it holds."""
     in_item = known.withColumnsRenamed({"start": "item_start", "words": "item_words"})
     aligned = _consistent_parts(lookup(hits, in_item, ["hash", "shapes"], "inner"))
 
     positions = aligned.select("*", F.explode("positions").alias("position")).drop("positions")
-    covered = positions.groupBy("key", "item").agg(
+    covered = positions.groupBy("pattern", "item").agg(
         F.size(F.collect_set("position")).alias("tokens"), F.bool_or("changed").alias("reparameterised")
     )
     leaks = covered.select("*", "item.item_id", (F.col("tokens") / F.col("item.length")).alias("coverage"))
@@ -154,7 +177,7 @@ def _windows(templates: DataFrame, keys: Sequence[str], rules: MatchRules) -> Da
 def _consistent_parts(matches: DataFrame) -> DataFrame:
     """For each way that an item lines up with a document, the item's ``positions`` that count as found."""
     tokens = matches.select(
-        "key",
+        "pattern",
         "item",
         "item_start",
         (F.col("start") - F.col("item_start")).alias("shift"),
@@ -170,7 +193,7 @@ def _consistent_parts(matches: DataFrame) -> DataFrame:
     one_value_per_slot = distinct(is_slot, "item_words", "words") == distinct(is_slot, "item_words")
     names_stay_apart = distinct(is_name, "words") == distinct(is_name, "item_words")
     consistent = one_value_per_slot & names_stay_apart
-    return tokens.groupBy("key", "item", "shift").agg(
+    return tokens.groupBy("pattern", "item", "shift").agg(
         F.when(consistent, F.collect_set(position))
         .otherwise(F.collect_set(F.when(F.col("unchanged"), position)))
         .alias("positions"),

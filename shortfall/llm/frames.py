@@ -30,6 +30,11 @@ def row_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
+def wide_hash(*values: Column | str) -> Column:
+    """A hash of 128 bits, since 64 would confuse a few of ten billion values."""
+    return F.struct(F.xxhash64(*values).alias("high"), F.xxhash64(F.lit(1), *values).alias("low"))
+
+
 def with_text(docs: DataFrame, text: Column) -> DataFrame:
     """Replaces each text, and brings ``n_chars`` up to date if the documents have it."""
     changed = docs.withColumn("text", text)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shortfall.llm.frames import broadcast_if_small, indexes, let, whole_text, with_text
+from shortfall.llm.frames import broadcast_if_small, indexes, let, whole_text, wide_hash, with_text
 from shortfall.llm.text_metrics import MIN_WORDS, text_metrics
 from shortfall.operators.columns import with_costly_columns
 from shortfall.operators.joins import lookup
@@ -40,7 +40,7 @@ def assess_quality(docs: DataFrame, limits: LineLimits = LineLimits(), host: str
     """
     # The text travels beside the row, so that Spark leaves it out of the join where only figures are wanted.
     other_columns = F.struct("*").withField("text", F.lit(None).cast("string"))
-    rows = docs.select(other_columns.alias("row"), "text", _text_hash().alias("text_hash"))
+    rows = docs.select(other_columns.alias("row"), "text", wide_hash(whole_text()).alias("text_hash"))
     measured = with_costly_columns(rows, {"metrics": text_metrics(whole_text())})
     judged = lookup(measured, _boilerplate(docs, limits, host), ["text_hash"]).select(
         "row",
@@ -70,7 +70,7 @@ def filter_by_quality(docs: DataFrame, limits: LineLimits = LineLimits(), host:
 def _boilerplate(docs: DataFrame, limits: LineLimits, host: str) -> DataFrame:
     """For each text that has frequent lines, their ``line_numbers`` and how many words they hold."""
     split = docs.select(
-        F.xxhash64(host).alias("host"), _text_hash().alias("text_hash"), _normal_lines().alias("lines")
+        F.xxhash64(host).alias("host"), wide_hash(whole_text()).alias("text_hash"), _normal_lines().alias("lines")
     )
     hashed = split.select(
         "host",
@@ -93,11 +93,6 @@ def _frequent_lines(pages: DataFrame, limits: LineLimits) -> DataFrame:
     return sized.where(F.col("count") > limits.max_share * F.col("pages")).select("line")
 
 
-def _text_hash() -> Column:
-    """128 bits, since 64 would give a few of ten billion texts the line numbers of another."""
-    return F.struct(F.xxhash64(whole_text()).alias("high"), F.xxhash64(F.lit(1), whole_text()).alias("low"))
-
-
 def _normal_lines() -> Column:
     spaced = F.regexp_replace(F.lower(whole_text()), r"[\t\x0B\f\r][ \t\x0B\f\r]*| [ \t\x0B\f\r]+", " ")
     return F.transform(F.split(F.regexp_replace(spaced, "[0-9]+", "0"), "\n"), lambda line: F.trim(line))
