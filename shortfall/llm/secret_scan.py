@@ -16,6 +16,10 @@ from shortfall.llm.frames import with_text
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 _ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?"""
 
+# An armoured key may have header lines, and inside a JSON string its line ends are escaped.
+_KEY_LABEL = r"[A-Z ]*PRIVATE KEY(?: BLOCK)?"
+_KEY_BODY = r"(?:[A-Za-z0-9+/=\s\\:,.()]|-[A-Za-z0-9])+"
+
 
 class Rule(NamedTuple):
     """A ``secret`` that directly follows a ``context``. Both are regular expressions over UTF-8 bytes.
@@ -35,14 +39,16 @@ RULES = (
     Rule("assign", r"[A-Za-z0-9+/_.=-]+", 6, context=_ASSIGNMENT),
     Rule("access", r"AKIA[A-Z0-9]+", 20),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("github", r"gh[oprsu]_[A-Za-z0-9]+", 40),
+    Rule("github", r"gh[oprsu]_[A-Za-z0-9]+|github_pat_[A-Za-z0-9]+_[A-Za-z0-9]+", 40),
+    Rule("gitlab", r"glpat-[\w-]+", 26),
+    Rule("npm", r"npm_[A-Za-z0-9]+", 40),
     Rule("google", r"AIza[\w-]+", 39),
     Rule("slack", r"xox[abprs]-[\w-]+", 24),
     Rule("stripe", r"[rs]k_live_[A-Za-z0-9]+", 24),
     Rule("jwt", r"eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+", 32),
     Rule("bearer", r"[A-Za-z0-9+/_.=-]+", 24, context=r"Bearer +"),
     Rule("url_login", r"[\w.%-]+:[^\s:@/]+@", context=r"://"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", f"-----BEGIN {_KEY_LABEL}-----{_KEY_BODY}-----END {_KEY_LABEL}-----"),
 )
 
 

@@ -15,6 +15,8 @@ FAKE_SECRETS = {
     "access": "AKIA" + "X" * 16,
     "hex": "0a" * 12,
     "github": "ghp_" + "X" * 36,
+    "gitlab": "glpat-" + "x" * 20,
+    "npm": "npm_" + "X" * 36,
     "google": "AIza" + "x" * 35,
     "slack": "xoxb-" + "x" * 24,
     "stripe": "sk_live_" + "x" * 24,
@@ -96,6 +98,22 @@ def test_every_rule_finds_its_secret(spark):
     assert found == dict(enumerate(expected))
 
 
+def test_keys_are_redacted_in_each_of_their_forms_and_mere_mentions_stay(spark):
+    def armoured(label, body):
+        return f"-----BEGIN {label}-----{body}-----END {label}-----"
+
+    keys = [
+        armoured("PRIVATE KEY", r"\nXXXX\nXX==\n"),
+        armoured("RSA PRIVATE KEY", "\r\nProc-Type: 4,ENCRYPTED\r\nDEK-Info: AES-128-CBC,XX\r\n\r\nXXXX\r\n"),
+        armoured("PGP PRIVATE KEY BLOCK", "\nVersion: Fake v1.0 (any)\n\nXXXX\n=XXXX\n"),
+        f"github_pat_{'X' * 22}_{'x' * 59}",
+    ]
+    mentions = [armoured("PUBLIC KEY", "\nXXXX\n"), "-----BEGIN PRIVATE KEY----- opens one.", "npm_config_cache" * 3]
+    docs = documents(spark, [f"{key} and {key}" for key in keys] + mentions)
+    expected = ["[REDACTED] and [REDACTED]"] * len(keys) + mentions
+    assert values_of(redact_secrets(docs), "doc_id", "text") == list(enumerate(expected))
+
+
 def test_redaction_changes_only_the_secrets(spark):
     long = prose("before a secret", 60_000)
     overlapping = f'é token = "{"0a" * 20}.x" and {FAKE_SECRETS["access"]}'
