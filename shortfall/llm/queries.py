@@ -99,7 +99,10 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lists where every document holds secrets, with counts and a digest for the three basic kinds."""
+    """Lists where every document holds secrets, with counts and a digest for the three basic kinds.
+
+    The span of a basic kind is its whole match, so that of an assignment starts at the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -107,7 +110,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)))
 
-    return find_secrets(read_table(spark, data_dir, DOCUMENTS)).select(
+    return find_secrets(read_table(spark, data_dir, DOCUMENTS), with_context=BASE_SECRET_KINDS).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in BASE_SECRET_KINDS),
         F.sha2(listed(of_kinds(*BASE_SECRET_KINDS)), 256).alias("base_sha256"),

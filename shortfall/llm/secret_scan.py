@@ -1,8 +1,8 @@
 """Finds and redacts credentials, with all rules combined in one automaton."""
 
 from bisect import bisect
-from collections.abc import Iterator, Sequence
-from functools import cache
+from collections.abc import Collection, Iterator, Sequence
+from functools import cache, partial
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -58,15 +58,17 @@ class _Span(NamedTuple):
     end: int
 
 
-def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, with_context: Collection[str] = ()) -> DataFrame:
     """Adds ``secrets``: the ``kind``, ``start`` and ``end`` of each secret in ``text``, by start and then rule.
 
     Positions count code points from 0, with the end exclusive, and leave out the rule's context.
+    For the kinds in ``with_context`` they cover the whole match instead, from the context's start.
     Secrets of different rules may overlap. Texts of any length are scanned in whole, and null or
     empty text has none. Each row is scanned on its own and keeps its other columns, whatever they
     hold; a column ``secrets`` that it had is replaced.
     """
-    found = map_texts("text", _scanner(tuple(rules)).find, "array<struct<kind: string, start: bigint, end: bigint>>")
+    find = partial(_scanner(tuple(rules)).find, with_context=frozenset(with_context))
+    found = map_texts("text", find, "array<struct<kind: string, start: bigint, end: bigint>>")
     return docs.withColumn("secrets", found)
 
 
@@ -91,10 +93,10 @@ class _Scanner:
         if any(secret.accepts[0] for _, secret in self._parts):
             raise ValueError("A rule must not take empty text for a secret")
 
-    def find(self, texts: list[bytes]) -> list[list[tuple[str, int, int]]]:
+    def find(self, texts: list[bytes], with_context: Collection[str]) -> list[list[tuple[str, int, int]]]:
         """The secrets of each text, with positions in code points."""
         found = []
-        for text, spans in zip(texts, self._spans(texts)):
+        for text, spans in zip(texts, self._spans(texts, with_context)):
             code_points, previous = {0: 0}, 0
             for offset in sorted({edge for span in spans for edge in (span.start, span.end)}):
                 passed = len(text[previous:offset].translate(None, _CONTINUATION_BYTES))
@@ -107,7 +109,7 @@ class _Scanner:
         """Each text with its secrets replaced, or None if it has none."""
         return [marker.join(_between(text, spans)) if spans else None for text, spans in zip(texts, self._spans(texts))]
 
-    def _spans(self, texts: list[bytes]) -> list[list[_Span]]:
+    def _spans(self, texts: list[bytes], with_context: Collection[str] = ()) -> list[list[_Span]]:
         data = SEPARATOR.join(texts)
         origins = [0, *accumulate(len(text) + 1 for text in texts)]
         from_end, matched = self._combined.scan(data[::-1])
@@ -119,7 +121,8 @@ class _Scanner:
                 start, consumed[rule] = self._secret_at(data, mark, rule)
                 if consumed[rule] - start >= self._rules[rule].min_length:
                     text = bisect(origins, mark) - 1
-                    spans[text].append(_Span(start - origins[text], rule, consumed[rule] - origins[text]))
+                    first = mark if self._rules[rule].kind in with_context else start
+                    spans[text].append(_Span(first - origins[text], rule, consumed[rule] - origins[text]))
         return [sorted(each) for each in spans]
 
     def _secret_at(self, data: bytes, mark: int, rule: int) -> tuple[int, int]:

@@ -34,9 +34,10 @@ BASE = {
 }
 
 
-def base_spans(text):
+def base_spans(text, group=1):
+    """The spans of the secrets alone, or with group 0 of the whole matches."""
     matches = ((kind, match) for kind, (pattern, _) in BASE.items() for match in re.finditer(pattern, text or ""))
-    spans = [(kind, *match.span(1)) for kind, match in matches if len(match[1]) >= BASE[kind][1]]
+    spans = [(kind, *match.span(group)) for kind, match in matches if len(match[1]) >= BASE[kind][1]]
     return sorted(spans, key=lambda span: span[1])
 
 
@@ -76,11 +77,36 @@ def test_rules_beyond_an_automaton_are_refused(spark, secret):
 def test_sample_documents(spark, medium_dir):
     expected = []
     for doc_id, text in sample_texts(medium_dir).items():
-        listed = ",".join(":".join(map(str, span)) for span in base_spans(text))
+        listed = ",".join(":".join(map(str, span)) for span in base_spans(text, group=0))
         expected.append((doc_id, *map(listed.count, BASE), hashlib.sha256(listed.encode()).hexdigest(), listed))
     assert values_of(secret_findings(spark, medium_dir)) == sorted(expected)
 
 
+def test_findings_list_an_assignment_from_its_name_on(spark, tmp_path):
+    cases = {
+        "token=xxxxxx": "assign:0:12",
+        "password = 'xxxxx'": "",
+        "é😀 \"API_Key\" : 'xxxxxx' passwd:xxxxxx": "assign:4:22,assign:24:37",
+        f'token = "{FAKE_SECRETS["hex"]}"': "assign:0:33,hex:9:33",
+        f"secret={FAKE_SECRETS['access']}": "assign:0:27,access:7:27",
+        f"{'0' * 23}apikey=xxxxxx": "hex:0:24,assign:23:36",
+        "token=token =xxxxxx": "",
+        None: "",
+    }
+    documents(spark, list(cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, *map(listed.count, BASE), hashlib.sha256(listed.encode()).hexdigest(), listed)
+        for doc_id, listed in enumerate(cases.values())
+    ]
+    assert values_of(secret_findings(spark, str(tmp_path))) == expected
+
+
+def test_only_the_chosen_kinds_take_in_their_context(spark):
+    docs = documents(spark, [f"token=xxxxxx Bearer {'x' * 24}"])
+    assert spans_by_id(find_secrets(docs, with_context=["assign"])) == {0: [("assign", 0, 12), ("bearer", 20, 44)]}
+    assert spans_by_id(find_secrets(docs, with_context=["bearer"])) == {0: [("assign", 6, 12), ("bearer", 13, 44)]}
+
+
 def test_overlapping_and_failing_matches_follow_the_regular_expressions(spark):
     draw = random.Random(2)
     texts = ["".join(draw.choices(FRAGMENTS, k=draw.randrange(40))) for _ in range(4000)]
